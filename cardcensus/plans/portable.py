@@ -1,0 +1,15 @@
+"""The plain-SQL statement of what a job returns.
+
+Many jobs have a ``<job>.sql`` file beside their module. It says in DuckDB's dialect, with no regard
+for scale, what the job computes, and the tests hold the job to it.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def plain_sql(job: Callable) -> str | None:
+    """The SQL that states a job's result, or None if SQL cannot state it."""
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
