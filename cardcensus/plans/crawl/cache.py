@@ -11,7 +11,7 @@ from cardcensus.functions.values import has_text
 from cardcensus.operators.admission import admitted
 from cardcensus.operators.latest import latest
 from cardcensus.operators.ordered import Ordered
-from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, last_request_time, latest_pages, loaded, read_fetches
+from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, last_request_time, latest_pages, loaded
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
@@ -93,7 +93,7 @@ def cache_stats(spark: SparkSession, location: str) -> DataFrame:
 
     ``valid_default`` counts those that would be valid if every kind had the default lifetime.
     """
-    fetches = read_fetches(spark, location)
+    fetches = Warehouse(spark, location).read("page_fetches")
     entries = (
         latest_pages(fetches, _PAGE, F.octet_length("html").alias("size_bytes"))
         .withColumnRenamed("requested_at", "cached_at")
@@ -115,7 +115,8 @@ def cache_hit_rate(spark: SparkSession, location: str, lifetimes: Mapping[str, i
     lifetime admits. Every other request hits if the last of those is recent enough.
     """
     lookups = materialize(
-        read_fetches(spark, location)
+        Warehouse(spark, location)
+        .read("page_fetches")
         .select(
             *_PAGE,
             "crawl_id",
@@ -147,7 +148,7 @@ def page_changes(spark: SparkSession, location: str, split_at: datetime = utc(20
     is_old, old, new = F.col("requested_at") < split_at, F.col("old_checksum"), F.col("new_checksum")
     change = F.when(old.isNull(), "new").when(new.isNull(), "vanished").when(old == new, "unchanged")
     return (
-        loaded(read_fetches(spark, location))
+        loaded(Warehouse(spark, location).read("page_fetches"))
         .select("url", *FETCH_ORDER, F.md5("html").alias("checksum"))
         .groupBy("url")
         .agg(last_checksum(is_old).alias("old_checksum"), last_checksum(~is_old).alias("new_checksum"))

@@ -7,7 +7,7 @@ from cardcensus.functions import pages
 from cardcensus.functions.urls import authority_of
 from cardcensus.functions.values import has_text, is_digits, plain_number
 from cardcensus.operators.skew import lookup_join
-from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, read_fetches
+from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
@@ -31,20 +31,20 @@ def register_sql_functions(spark: SparkSession, site: Site = SITE) -> None:
 
 def extract_categories(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The sports on each stored root page, with their image and headline figures."""
-    entries = _entries(read_fetches(spark, location), "categories", site)
+    entries = _entries(Warehouse(spark, location), "categories", site)
     named = entries.select("fetch_id", "pos", item_name(F.col("name")).alias("name"), "image_url", *_figures())
     return named.dropna(subset="name")
 
 
 def extract_years(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The years on each stored sport page, with their headline figures."""
-    entries = _entries(read_fetches(spark, location), "years", site)
+    entries = _entries(Warehouse(spark, location), "years", site)
     return entries.select("fetch_id", "pos", year_name(F.col("name")).alias("year"), *_figures()).dropna(subset="year")
 
 
 def extract_sets(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The sets on each stored year page, with their non-empty grade cells."""
-    entries = _entries(read_fetches(spark, location), "sets", site)
+    entries = _entries(Warehouse(spark, location), "sets", site)
     return entries.select(
         "fetch_id", "pos", item_name(F.col("name")).alias("set_name"), F.array_remove("cells", "").alias("grades")
     ).dropna(subset="set_name")
@@ -52,7 +52,7 @@ def extract_sets(spark: SparkSession, location: str, site: Site = SITE) -> DataF
 
 def extract_cards(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The cards on each stored set page, with the absolute URL of their own page."""
-    entries = _entries(read_fetches(spark, location), "cards", site)
+    entries = _entries(Warehouse(spark, location), "cards", site)
     return entries.select(
         "fetch_id", "pos", item_name(F.col("name")).alias("card_name"), site.absolute("href").alias("card_url")
     ).dropna(subset="card_name")
@@ -60,21 +60,21 @@ def extract_cards(spark: SparkSession, location: str, site: Site = SITE) -> Data
 
 def extract_card_details(spark: SparkSession, location: str) -> DataFrame:
     """Player, image, subset and number of copies on each card page; ``parsed`` is false without content."""
-    fetches = _distinct_pages(read_fetches(spark, location).where(F.col("page_kind") == "card_details"))
+    fetches = _distinct_pages(Warehouse(spark, location), "card_details")
     summaries = fetches.select("fetch_id", has_text("html").alias("parsed"), pages.card_summary("html").alias("card"))
     return summaries.select("fetch_id", "parsed", "card.*")
 
 
 def extract_grade_rows(spark: SparkSession, location: str) -> DataFrame:
     """The table of graded copies on each card page, as printed."""
-    fetches = _distinct_pages(read_fetches(spark, location).where(F.col("page_kind") == "card_details"))
+    fetches = _distinct_pages(Warehouse(spark, location), "card_details")
     return _numbered(fetches, pages.graded_copies("html"))
 
 
 def extract_links(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The links to population reports on every stored page, with absolute URL and host."""
     register_sql_functions(spark, site)
-    links = _numbered(_distinct_pages(read_fetches(spark, location)), F.expr("report_links(html)"))
+    links = _numbered(_distinct_pages(Warehouse(spark, location)), F.expr("report_links(html)"))
     return links.select(
         "fetch_id", "pos", "href", F.col("text").alias("link_text"), site.absolute("href").alias("link_url")
     ).withColumn("host", authority_of("link_url"))
@@ -104,8 +104,11 @@ def card_detail_enrichment(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _distinct_pages(fetches: DataFrame) -> DataFrame:
+def _distinct_pages(warehouse: Warehouse, page_kind: str | None = None) -> DataFrame:
     """Redelivered rows are dropped first: shuffling a page costs far less than parsing it again."""
+    fetches = warehouse.read("page_fetches")
+    if page_kind:
+        fetches = fetches.where(F.col("page_kind") == page_kind)
     return fetches.select("fetch_id", "html").distinct()
 
 
@@ -114,9 +117,8 @@ def _numbered(fetches: DataFrame, items: Column) -> DataFrame:
     return exploded.select("fetch_id", (F.col("index") + 1).alias("pos"), "item.*")
 
 
-def _entries(fetches: DataFrame, page_kind: str, site: Site) -> DataFrame:
-    listings = _distinct_pages(fetches.where(F.col("page_kind") == page_kind))
-    return _numbered(listings, pages.listing_entries("html", site.link_marker))
+def _entries(warehouse: Warehouse, page_kind: str, site: Site) -> DataFrame:
+    return _numbered(_distinct_pages(warehouse, page_kind), pages.listing_entries("html", site.link_marker))
 
 
 def _figures() -> list[Column]:

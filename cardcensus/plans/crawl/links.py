@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from cardcensus.functions import pages
 from cardcensus.functions.urls import without_fragment
 from cardcensus.operators.graph import depths_from
-from cardcensus.plans.crawl.site import SITE, Site, loaded, read_fetches
+from cardcensus.plans.crawl.site import SITE, Site, loaded
 from cardcensus.sources.scratch import materialize
+from cardcensus.sources.warehouse import Warehouse
 
 
 def site_link_depth(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The fewest clicks from the root to each stored or linked page; null if no chain of links leads there."""
-    versions = loaded(read_fetches(spark, location)).select(F.col("url").alias("src"), "html").distinct()
+    fetches = Warehouse(spark, location).read("page_fetches")
+    versions = loaded(fetches).select(F.col("url").alias("src"), "html").distinct()
     # A page without links keeps one row, with a null target.
     anchors = versions.select("src", F.inline_outer(pages.anchors_udf()("html")))
     links = materialize(anchors.select("src", without_fragment(site.absolute("href")).alias("dst")).distinct())

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardcensus.functions.times import MICROS_PER_SECOND, seconds_between
 from cardcensus.functions.urls import request_host
 from cardcensus.operators.ordered import Ordered
-from cardcensus.plans.crawl.site import FETCH_ORDER, read_fetches
+from cardcensus.plans.crawl.site import FETCH_ORDER
+from cardcensus.sources.warehouse import Warehouse
 
 
 def host_request_schedule(spark: SparkSession, location: str, gap_seconds: float = 1.0) -> DataFrame:
@@ -15,7 +16,8 @@ def host_request_schedule(spark: SparkSession, location: str, gap_seconds: float
     "No sooner than one gap after the previous one" unrolls to "no sooner than n gaps after the one n
     places back, for every n". That is a running maximum, so even a single host is spread over tasks.
     """
-    requests = read_fetches(spark, location).select(request_host("url").alias("host"), *FETCH_ORDER).distinct()
+    fetches = Warehouse(spark, location).read("page_fetches")
+    requests = fetches.select(request_host("url").alias("host"), *FETCH_ORDER).distinct()
     send_at = F.col("requested_at")
     if gap_seconds > 0:
         queue_time = F.col(Ordered.POSITION) * round(gap_seconds * MICROS_PER_SECOND)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.operators.skew import lookup_join
-from cardcensus.plans.crawl.site import FETCH_ORDER, read_fetches
+from cardcensus.plans.crawl.site import FETCH_ORDER
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
@@ -54,7 +54,8 @@ def with_script_evidence(pages: DataFrame) -> DataFrame:
 
 def page_needs_javascript(spark: SparkSession, location: str) -> DataFrame:
     """For each stored page, whether it needs a browser to show its content, and why."""
-    return with_script_evidence(read_fetches(spark, location).select("fetch_id", "html").dropna()).distinct()
+    stored = Warehouse(spark, location).read("page_fetches").where(F.col("html").isNotNull())
+    return with_script_evidence(stored.select("fetch_id", "html")).distinct()
 
 
 def render_routing(spark: SparkSession, location: str, out: str | None = None, force: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,44 +31,59 @@ class LossyExport(RuntimeError):
     """An export reads back differently from the table it was made of."""
 
 
+class Export(NamedTuple):
+    """A finished export, as measured by reading it back. ``path`` is what a reporting tool should open."""
+
+    table_name: str
+    format: str
+    row_count: int
+    null_cells: int
+    text_chars: int
+    path: str
+
+
 def exported(spark: SparkSession, out: str, table: str, file_format: str) -> Table:
-    """The current export of a table in a format; its ``paths`` are what a reporting tool should read."""
+    """The current export of a table in a format."""
     return Table(spark, f"{out}/{table}/{file_format}", file_format=EXPORT_FORMATS[file_format])
 
 
-def bi_extract(
-    spark: SparkSession,
-    location: str,
-    out: str | None = None,
-    tables: Sequence[str] = CORE_TABLES,
-    formats: Sequence[str] = ("parquet", "csv", "json"),
-) -> DataFrame:
-    """Export tables to ``out/<table>/<format>``, in place of earlier exports, and measure what reads back.
+def export(warehouse: Warehouse, out: str, tables: Sequence[str], formats: Sequence[str]) -> list[Export]:
+    """Export tables to ``out/<table>/<format>``, in place of earlier exports.
 
-    Raises ``LossyExport`` unless the figures and a checksum of all rows equal the table's. CSV has no
-    lists, so there they become JSON text.
+    Raises ``LossyExport`` unless the figures and a checksum of what reads back equal the table's.
+    CSV has no lists, so there they become JSON text.
     """
-    warehouse, out = Warehouse(spark, location), out or scratch_path(spark, "extract")
+    spark = warehouse.spark
 
     def source(name: str) -> tuple[DataFrame, Row]:
-        table = warehouse.table(name)
-        rows, stored = table.read(), table.stored_schema().names
-        rows = rows.select([column for column in rows.columns if column in stored])
+        rows = warehouse.read_as_stored(name)
         return rows, _measure(rows)
 
     sources = dict(zip(tables, concurrently(spark, source, tables)))
 
-    def export(which: tuple[str, str]) -> tuple:
+    def write(which: tuple[str, str]) -> Export:
         name, file_format = which
         (rows, expected), target = sources[name], exported(spark, out, name, file_format)
         target.replace(_flat(rows) if file_format == "csv" else rows)
         found = _measure(target.read())
         if found != expected:
             raise LossyExport(f"{name} as {file_format}: wrote {expected}, read {found}")
-        return name, file_format, found.row_count, found.null_cells, found.text_chars
+        return Export(name, file_format, found.row_count, found.null_cells, found.text_chars, *target.paths)
 
-    columns = "table_name STRING, format STRING, row_count BIGINT, null_cells BIGINT, text_chars BIGINT"
-    return literal_rows(spark, concurrently(spark, export, product(tables, formats)), columns)
+    return concurrently(spark, write, product(tables, formats))
+
+
+def bi_extract(
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    tables: Sequence[str] = CORE_TABLES,
+    formats: Sequence[str] = ("parquet", "csv", "json"),
+) -> DataFrame:
+    """Export tables in several formats, and list the rows, nulls and characters that each reads back with."""
+    done = export(Warehouse(spark, location), out or scratch_path(spark, "extract"), tables, formats)
+    columns = "table_name STRING, format STRING, row_count BIGINT, null_cells BIGINT, text_chars BIGINT, path STRING"
+    return literal_rows(spark, done, columns).drop("path")
 
 
 def build_history_extract(warehouse: Warehouse, feed: DataFrame) -> None:
