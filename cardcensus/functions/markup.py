@@ -40,13 +40,14 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def parse(html: str) -> Element:
     """The document tree of ``html``. Any text gives a tree."""
     tree = _Tree()
     pieces = iter(_TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n")))
-    tree.add_text(unescape(next(pieces)))
+    tree.add_text(_decode(next(pieces)))
     for raw_tag, raw_attributes, raw_text, slash, tag, attributes, text in zip(*[pieces] * 7):
         if slash:
             tree.end(tag.lower())
@@ -54,11 +55,11 @@ def parse(html: str) -> Element:
             tree.start(tag.lower(), attributes)
         elif raw_tag:
             tree.start(raw_tag.lower(), raw_attributes)
-            tree.add_text(unescape(raw_text) if raw_tag.lower() in _DECODED_RAW_TEXT else raw_text)
+            tree.add_text(_decode(raw_text) if raw_tag.lower() in _DECODED_RAW_TEXT else raw_text)
         else:
             SubElement(tree.open[-1], "#comment")
         if text:
-            tree.add_text(unescape(text))
+            tree.add_text(_decode(text))
     return tree.open[0]
 
 
@@ -75,9 +76,14 @@ def attribute(element: Element, name: str) -> str | None:
     return None
 
 
+def _decode(text: str) -> str:
+    # Python refuses to read thousands of digits, and eight are already beyond the last code point.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     # Unlike in text, only whole names count here: '?a=1&copy=2' must stay a query string.
-    return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
 
 
 class _Tree:

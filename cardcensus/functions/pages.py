@@ -4,6 +4,7 @@ Repairing nested markup is the one step that Spark's own functions cannot do. Th
 than that; choosing, cleaning and typing what they return is left to column expressions.
 """
 
+import logging
 import sys
 from collections.abc import Callable, Iterable
 from xml.etree.ElementTree import Element
@@ -71,11 +72,18 @@ def card_summary(html: Column | str) -> Column:
 
 
 def _page_udf(name: str, read: Callable[[Element], object], result: pa.DataType) -> Callable[..., Column]:
-    """Null and empty pages give null. Equal pages within a batch are parsed once."""
+    """Null, empty and unreadable pages give null. Equal pages within a batch are parsed once."""
+
+    def read_page(html: str) -> object:
+        try:
+            return read(parse(html)) if html else None
+        except Exception:
+            logging.getLogger(__name__).exception("%s skipped a page of %d characters", name, len(html))
+            return None
 
     def read_batch(pages: pa.Array) -> pa.Array:
         encoded = pages.dictionary_encode()
-        values = [read(parse(html)) if html else None for html in encoded.dictionary.to_pylist()]
+        values = [read_page(html) for html in encoded.dictionary.to_pylist()]
         return pa.array(values, result).take(encoded.indices)
 
     read_batch.__name__ = name

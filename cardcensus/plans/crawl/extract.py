@@ -61,8 +61,8 @@ def extract_cards(spark: SparkSession, location: str, site: Site = SITE) -> Data
 def extract_card_details(spark: SparkSession, location: str) -> DataFrame:
     """Player, image, subset and number of copies on each card page; ``parsed`` is false without content."""
     fetches = _distinct_pages(Warehouse(spark, location), "card_details")
-    summaries = fetches.select("fetch_id", has_text("html").alias("parsed"), pages.card_summary("html").alias("card"))
-    return summaries.select("fetch_id", "parsed", "card.*")
+    summaries = fetches.select("fetch_id", pages.card_summary("html").alias("card"))
+    return summaries.select("fetch_id", F.col("card").isNotNull().alias("parsed"), "card.*")
 
 
 def extract_grade_rows(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from cardcensus import build_session
 from cardcensus.session import session_settings
+from cardcensus.sources.schemas import CORE_TABLES, FEEDS
+from tests.hostile import write_hostile_warehouse
+from tests.support import AS_IF_LARGE, sample, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -9,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny queries, for which the JVM's quick compiler is the better one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, to expose any job that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -22,7 +29,24 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs the way large ones are planned: no broadcast by size, and many partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def hostile(spark, tmp_path_factory):
+    return write_hostile_warehouse(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys([*CORE_TABLES, *FEEDS, "audit_logs"], []))
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "hostile", "empty"])
+def location(request, hostile, empty):
+    """Each kind of warehouse that a job must cope with."""
+    folder = {"hostile": hostile, "empty": empty}.get(request.param) or sample(request.param)
+    if request.param == "odd" and not Path(folder).exists():
+        pytest.skip("There is no sample with odd rows.")
+    return folder

@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,9 +16,31 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from cardcensus.jobs import plain_sql
 from cardcensus.sources.schemas import TABLES
+from cardcensus.sources.table import Table
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+# Plans small inputs the way large ones are planned: no broadcast by size, and many partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_at_write(name: str, after: bool = False) -> AbstractContextManager:
+    """Make a job crash just before, or just after, a write to the table ``name`` takes effect."""
+    commit = Table._commit
+
+    def crashing_commit(table: Table, version) -> None:
+        is_target = Path(table.folder.path).name == name
+        if after or not is_target:
+            commit(table, version)
+        if is_target:
+            raise Stopped(name)
+
+    return mock.patch.object(Table, "_commit", crashing_commit)
+
 
 def at(seconds: float) -> datetime:
     """A time that many seconds after ``START``."""
@@ -35,6 +59,8 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     def filler(column: pa.Field, number: int):
         if pa.types.is_timestamp(column.type):
             return at(number)
+        if pa.types.is_list(column.type):
+            return []
         return {pa.bool_(): True, pa.string(): column.name}.get(column.type, number)
 
     filled = [
@@ -71,13 +97,10 @@ def run_sql(location: str, sql: str) -> pa.Table:
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows, or some columns of them, as tuples with times in UTC."""
+    """The rows, or some columns of them, as tuples."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     picked = table.select(columns) if columns else table
-    return [
-        tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row)
-        for row in zip(*(column.to_pylist() for column in picked.columns))
-    ]
+    return list(zip(*(column.to_pylist() for column in picked.columns)))
 
 
 def assert_rows(found: DataFrame | list[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
@@ -104,8 +127,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    exact = (value for value in row if not isinstance(value, float))
+    texts = [str(value.astimezone(UTC)) if isinstance(value, datetime) else repr(value) for value in exact]
+    return texts, [value for value in row if isinstance(value, float)]
 
 
 def _same(left, right) -> bool:
