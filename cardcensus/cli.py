@@ -20,7 +20,7 @@ from cardcensus.plans.exports.guarded_sql import RefusedStatement, run_query
 from cardcensus.plans.quality import validation
 from cardcensus.plans.warehouse import deletes, discovery, entities, lifecycle, loading, snapshots, totals
 from cardcensus.session import build_session
-from cardcensus.sources.formats import EXPORT_FORMATS
+from cardcensus.sources.formats import FORMATS
 from cardcensus.sources.schemas import CORE_TABLES, WAREHOUSE_TABLES
 from cardcensus.sources.table import ConcurrentWrite, MissingTable
 from cardcensus.sources.warehouse import Warehouse
@@ -92,6 +92,13 @@ def _delete(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     deletes.delete_cascading(warehouse, {arguments.table: arguments.where}).show(truncate=False)
 
 
+def _compact(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Rewrite a table into few files, and list the folders that a retention job may then remove."""
+    table = warehouse.table(arguments.table)
+    table.replace(table.read())
+    print(*table.superseded(), sep="\n")
+
+
 def _validate(warehouse: Warehouse, _: argparse.Namespace) -> int:
     """Run all data checks; the exit code is 1 if any ends in an error."""
     summary = validation.validate(warehouse)
@@ -135,7 +142,7 @@ def _run(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         options["arrivals"] = Arrivals(arguments.landing, arguments.max_files, arguments.every, arguments.lateness)
     result = job(warehouse.spark, warehouse.location, **options)
     if arguments.save:
-        result.write.options(**EXPORT_FORMATS[arguments.format].write_options).save(arguments.save, arguments.format)
+        result.write.options(**FORMATS[arguments.format].write_options).save(arguments.save, arguments.format)
     else:
         result.show(SHOWN_ROWS, truncate=60)
 
@@ -174,10 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     delete.add_argument("table", choices=WAREHOUSE_TABLES, metavar="table")
     delete.add_argument("--where", required=True, help="an SQL condition on the table's rows")
 
+    command(_compact).add_argument("table")
+
     export = command(_export)
     export.add_argument("out", help="the folder to export to")
     export.add_argument("--tables", nargs="+", default=CORE_TABLES, metavar="TABLE")
-    export.add_argument("--formats", nargs="+", default=["parquet"], choices=EXPORT_FORMATS)
+    export.add_argument("--formats", nargs="+", default=["parquet"], choices=FORMATS)
 
     command(_refresh).add_argument("--today", type=_instant, default=_instant(f"{now:%Y-%m-%d}"))
 
@@ -188,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see 'jobs'")
     run.add_argument("--out", help="where the job's tables go; may be the warehouse itself (default: thrown away)")
     run.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
-    run.add_argument("--format", default="parquet", choices=EXPORT_FORMATS, help="the format for --save")
+    run.add_argument("--format", default="parquet", choices=FORMATS, help="the format for --save")
     run.add_argument("--landing", help="streams: the folder in which files arrive")
     run.add_argument("--max-files", type=int, help="streams: the most files in one batch")
     run.add_argument("--every", help="streams: keep running, with a batch at this interval")

@@ -14,7 +14,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def has_key(text: Column | str, key: str) -> Column:
     """True if the text is an object with ``key`` at its top level, even with the value null."""
-    return _is_object(text) & F.array_contains(F.json_object_keys(text), key)
+    return _may_spell(text, key) & F.array_contains(F.json_object_keys(text), key) & _is_object(text)
 
 
 def contains(text: Column | str, pattern: Mapping) -> Column:
@@ -23,7 +23,13 @@ def contains(text: Column | str, pattern: Mapping) -> Column:
     Types matter: the pattern ``{"n": 1}`` doesn't match ``{"n": "1"}``.
     """
     parsed = F.from_json(text, _shape_of(pattern), _STRICT)
-    return reduce(and_, [*_leaves_match(parsed, pattern), _is_object(text)])
+    spelled = (_may_spell(text, key) for key in pattern)
+    return reduce(and_, [*spelled, *_leaves_match(parsed, pattern), _is_object(text)])
+
+
+def _may_spell(text: Column | str, key: str) -> Column:
+    """A cheap test that spares most rows the parser: a key is there letter by letter, or escaped."""
+    return F.contains(text, F.lit(key)) | F.contains(text, F.lit("\\"))
 
 
 def _is_object(text: Column | str) -> Column:

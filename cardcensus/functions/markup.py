@@ -32,10 +32,13 @@ _IMPLIED = frozenset({"html", "head", "body", "colgroup"})
 _MAX_DEPTH = 512
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# A token is a cell of plain text (most of a page is those), an element of raw text, a tag, or
+# something to skip: a comment, a tag that is cut off, or a declaration.
 _TOKEN = re.compile(
-    rf"<({'|'.join(_RAW_TEXT)})(?=[\s/>])({_ATTRIBUTES})>(.*?)(?=</\1[\s/>]|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|</?[a-z].*|<(?:[!?]|/(?=.))[^>]*>?",
+    r"<(?:(t[dh])>([^<]*+)(?:</\1>|(?=<t[dhr]>))"
+    rf"|({'|'.join(_RAW_TEXT)})(?=[\s/>])({_ATTRIBUTES})>(.*?)(?=</\3[\s/>]|\Z)"
+    rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>"
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|/?[a-z].*|(?:[!?]|/(?=.))[^>]*>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -48,8 +51,10 @@ def parse(html: str) -> Element:
     tree = _Tree()
     pieces = iter(_TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n")))
     tree.add_text(_decode(next(pieces)))
-    for raw_tag, raw_attributes, raw_text, slash, tag, attributes, text in zip(*[pieces] * 7):
-        if slash:
+    for cell, cell_text, raw_tag, raw_attributes, raw_text, slash, tag, attributes, text in zip(*[pieces] * 9):
+        if cell:
+            tree.add_cell(cell.lower(), _decode(cell_text))
+        elif slash:
             tree.end(tag.lower())
         elif tag:
             tree.start(tag.lower(), attributes)
@@ -115,6 +120,14 @@ class _Tree:
             barriers = _SCOPE if tag in _STRUCTURE or tag == "a" else _STRUCTURE
             self._close(_HEADINGS if tag in _HEADINGS else {tag}, barriers)
 
+    def add_cell(self, tag: str, text: str) -> None:
+        if self.open[-1].tag == "tr":
+            SubElement(self.open[-1], tag).text = text
+        else:
+            self.start(tag, "")
+            self.add_text(text)
+            self.end(tag)
+
     def add_text(self, text: str) -> None:
         parent = self._parent()
         if len(parent):

@@ -1,20 +1,22 @@
 """Which requests a limit of so many per trailing window admits.
 
-Only admitted requests use up the allowance, so each decision depends on all earlier ones and no
-window function can make it: a key's requests must be walked in order. But a busy key has nearly
-all its requests refused, and the walk needn't see those.
-
-Time is cut into short cells, and Spark keeps only the first requests of each cell, before the
-shuffle. A key's walk thus grows with the time covered, not with its traffic. Where a cell was cut
-short, the walk checks that the allowance stays used up until the cell ends, which proves the rest
-refused. If it doesn't, the walk stops there, and another pass goes on from that request with cells
-that begin exactly when its grants expire. Every pass gets at least a window further, and a key
-that never overfills a cell is done in the first. The result is exact.
+Only admitted requests use up the allowance, so each decision depends on the earlier ones and no
+window function can make it: requests must be walked in order. Two things keep that walk short.
+
+A pause of a whole window restores the full allowance, so a busy key is split at such pauses into
+bursts, which different tasks walk.
+
+Within a dense burst nearly all requests are refused, and the walk needn't see those. Time is cut
+into short cells, and Spark keeps only the first requests of each cell, before the shuffle. A walk
+thus grows with the time covered, not with the traffic. Where a cell was cut short, the walk checks
+that the allowance stays used up until the cell ends, which proves the rest refused. If it doesn't,
+the walk stops there, and another pass goes on from that request, with cells that begin exactly
+when its grants expire. Every pass gets at least a window further, and bursts that never fill a
+cell are done in the first. The result is exact.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cardcensus.functions.times import whole_units
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.stack import stack
 from cardcensus.sources.scratch import materialize
 
 CELLS_PER_WINDOW = 16
@@ -34,21 +37,39 @@ def admitted(requests: DataFrame, keys: Sequence[str], limit: int, rows_per_cell
     """The requests that find fewer than ``limit`` admitted ones of their key less than a window back.
 
     ``requests`` are distinct rows of non-null ``keys``, ``at`` and ``window`` (both microseconds; one
-    window per key) and an ``id`` that orders equal times. Rows with a null id stand for at most
-    ``limit`` grants made before the key's first request; they use up allowance but aren't returned.
+    window per key) and an ``id`` that orders equal times. They are read more than once. Rows with a
+    null id stand for at most ``limit`` grants made before the key's first request; they use up
+    allowance but aren't returned.
     """
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    columns = [*keys, "at", "id", "window"]
-    pending = requests.select(*columns, _grid_end().alias("cell_end"))
+    columns, burst = [*keys, "at", "id", "window"], [*keys, "burst"]
+    rows_per_cell = max(rows_per_cell, 2 * limit)
+    requests = _with_bursts(requests.select(*columns), keys, rows_per_cell)
+    pending = requests.withColumn("cell_end", _grid_end())
     passes = []
     while True:
-        walked = materialize(_walk(_cell_heads(pending, keys, max(rows_per_cell, 2 * limit)), keys, limit))
-        passes.append(walked.where(F.col("grants").isNull()).select(*columns))
+        walked = materialize(_walk(_cell_heads(pending, burst, rows_per_cell), burst, limit))
+        passes.append(walked.where(F.col("grants").isNull() & F.col("id").isNotNull()).select(*columns))
         stops = walked.where(F.col("grants").isNotNull())
         if stops.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
-        pending = _resumed(requests.select(*columns), materialize(stops), keys)
+            return stack(passes)
+        pending = _resumed(requests, materialize(stops), burst)
+
+
+def _with_bursts(requests: DataFrame, keys: Sequence[str], busy_from: int) -> DataFrame:
+    """Number each busy key's bursts. Pauses are found on one summary row per key and window-long period."""
+    dated = requests.withColumn("period", F.col("at") - F.pmod("at", "window"))
+    key = Window.partitionBy(*keys)
+    after_pause = F.col("first") - F.lag("last").over(key.orderBy("period")) >= F.col("window")
+    bursts = (
+        dated.groupBy(*keys, "period", "window")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("requests"))
+        .withColumns({"is_busy": F.sum("requests").over(key) >= busy_from, "after_pause": after_pause})
+        .where("is_busy")
+        .select(*keys, "period", F.count_if("after_pause").over(key.orderBy("period")).alias("burst"))
+    )
+    return lookup_join(dated, materialize(bursts), [*keys, "period"]).drop("period").fillna({"burst": 0})
 
 
 def _grid_end() -> Column:
@@ -56,35 +77,35 @@ def _grid_end() -> Column:
     return F.col("at") - F.pmod("at", step) + step
 
 
-def _resumed(requests: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _resumed(requests: DataFrame, stops: DataFrame, burst: Sequence[str]) -> DataFrame:
     """The requests after each stop, preceded by the grants then in force."""
-    cursors = stops.select(*keys, F.struct("at", "id").alias("cursor"), "grants")
-    later = lookup_join(requests, cursors, keys, "inner").where(F.struct("at", "id") > F.col("cursor"))
-    in_force = stops.select(*keys, F.explode("grants").alias("at"), "window", "grants")
+    cursors = stops.select(*burst, F.struct("at", "id").alias("cursor"), "grants")
+    later = lookup_join(requests, cursors, burst, "inner").where(F.struct("at", "id") > F.col("cursor"))
+    in_force = stops.select(*burst, F.explode("grants").alias("at"), "window", "grants")
     after = F.col("at") + 1
     next_expiry = F.array_min(F.transform("grants", lambda grant: after + F.pmod(grant - after, "window")))
-    return later.unionByName(in_force, allowMissingColumns=True).select(
+    return stack([later, in_force]).select(
         *requests.columns, F.least(next_expiry, _grid_end()).alias("cell_end")
     )
 
 
-def _cell_heads(pending: DataFrame, keys: Sequence[str], rows_per_cell: int) -> DataFrame:
-    """The first requests of each cell. On the last one of a full cell, ``unseen_until`` is the cell's end."""
-    nth = F.row_number().over(Window.partitionBy(*keys, "cell_end").orderBy("at", "id"))
-    unseen_until = F.when(F.col("nth") == rows_per_cell, F.col("cell_end"))
+def _cell_heads(pending: DataFrame, burst: Sequence[str], rows_per_cell: int) -> DataFrame:
+    """The first requests of each cell. ``is_cut`` marks the last one kept of a full cell."""
+    nth = F.row_number().over(Window.partitionBy(*burst, "cell_end").orderBy("at", "id"))
     heads = pending.withColumn("nth", nth).where(F.col("nth") <= rows_per_cell)
-    return heads.select(*keys, "at", "id", "window", unseen_until.alias("unseen_until"))
+    return heads.withColumn("is_cut", F.col("nth") == rows_per_cell).drop("nth")
 
 
-def _walk(heads: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The admitted requests, and for each key that had to stop, that request with the last ``grants``."""
+def _walk(heads: DataFrame, burst: Sequence[str], limit: int) -> DataFrame:
+    """The admitted requests, and for each burst that had to stop, that request with the last ``grants``."""
+    needed = ["at", "window", "cell_end", "is_cut", *burst]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, grants, stopped = None, deque(maxlen=limit), False
         for batch in batches:
             picked, states = [], []
-            rows = zip(*(column.to_pylist() for column in batch.columns))
-            for index, (*key, at, request_id, window, unseen_until) in enumerate(rows):
+            rows = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in needed))
+            for index, (at, window, cell_end, is_cut, *key) in enumerate(rows):
                 if key != current:
                     current, stopped = key, False
                     grants.clear()
@@ -92,10 +113,9 @@ def _walk(heads: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
                     continue
                 if len(grants) < limit or grants[0] + window <= at:
                     grants.append(at)
-                    if request_id is not None:
-                        picked.append(index)
-                        states.append(None)
-                if unseen_until is not None and grants[0] + window < unseen_until:
+                    picked.append(index)
+                    states.append(None)
+                if is_cut and grants[0] + window < cell_end:
                     stopped = True
                     picked.append(index)
                     states.append(list(grants))
@@ -103,4 +123,4 @@ def _walk(heads: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
             yield taken.append_column("grants", pa.array(states, pa.list_(pa.int64())))
 
     schema = StructType(list(heads.schema)).add("grants", ArrayType(LongType()))
-    return heads.repartition(*keys).sortWithinPartitions(*keys, "at", "id").mapInArrow(walk, schema)
+    return heads.repartition(*burst).sortWithinPartitions(*burst, "at", "id").mapInArrow(walk, schema)

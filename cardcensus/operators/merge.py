@@ -7,6 +7,7 @@ and then joined with the stored rows.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,31 +49,35 @@ class MergePolicy:
     replace: bool = False
 
 
-def merge_into(
-    table: Table,
-    records: DataFrame,
-    policy: MergePolicy,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    batch: int | None = None,
-) -> DataFrame:
-    """Apply ``records`` to ``table`` and return the rows written, each with its ``action``.
+class PlannedMerge(NamedTuple):
+    """The merged ``rows``, each with its ``action``, and the function that stores them without it."""
+
+    rows: DataFrame
+    write: Callable[[DataFrame], None]
+
+
+def plan_merge(table: Table, records: DataFrame, policy: MergePolicy) -> PlannedMerge:
+    """Work out what applying ``records`` does to ``table``, without changing it yet.
 
     The action is inserted, updated, replaced or untouched. New rows get the ids after the greatest
-    stored one, in key order. ``finish`` may amend the merged rows before they are written. Of a
-    partitioned table, only partitions that the records fall in are read and rewritten.
+    stored one, in key order. Of a partitioned table, only partitions that the records fall in are
+    read and rewritten.
     """
     stored = table.read_or_empty()
     changes = _fold(records, policy)
     if not table.exists:
-        merged = finish(with_new_ids(_new_rows(changes, stored, policy), stored, policy.keys))
-        table.replace(merged.drop("action"), batch)
-        return merged
+        return PlannedMerge(with_new_ids(_new_rows(changes, stored, policy), stored, policy.keys), table.replace)
 
     changes = materialize(changes)
     affected, write = _affected_by(table, changes)
     kept, added = (_replace if policy.replace else _update)(affected, changes, policy)
-    merged = finish(kept.unionByName(with_new_ids(added, stored, policy.keys)))
-    write(merged.drop("action"), batch=batch)
+    return PlannedMerge(kept.unionByName(with_new_ids(added, stored, policy.keys)), write)
+
+
+def merge_into(table: Table, records: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Apply ``records`` to ``table`` and return the rows written, each with its ``action``."""
+    merged, write = plan_merge(table, records, policy)
+    write(merged.drop("action"))
     return merged
 
 
@@ -90,8 +95,8 @@ def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str], batch: int
 
 
 def append_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add one row for each key that the table doesn't hold yet, so that a rerun adds nothing."""
-    fresh = rows.dropDuplicates(list(keys))
+    """Add the rows whose key the table doesn't hold yet, once each. Rows with one key must be copies."""
+    fresh = rows.distinct()
     table.append(without_keys_of(fresh, table.read(), keys) if table.exists else fresh)
 
 

@@ -35,7 +35,7 @@ class Ordered:
         self._slices = len(counted)
         self._rows = placed.withColumns(
             {
-                "_slice": _sum_before(partition, [min(size, 1) for size in sizes]),
+                "_slice": _sum_before(partition, [min(size, 1) for size in sizes]).cast("int"),
                 self.POSITION: _sum_before(partition, sizes) + F.col("_place") % 2**_ROW_BITS + 1,
             }
         ).drop("_place")
@@ -58,7 +58,9 @@ class Ordered:
             .orderBy(self.POSITION)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        rows = self._rows.withColumns({name: fold(value).over(in_slice) for name, (fold, value, _) in totals.items()})
+        rows = self._rows.repartitionById(max(self._slices, 1), "_slice").withColumns(
+            {name: fold(value).over(in_slice) for name, (fold, value, _) in totals.items()}
+        )
         if self._slices > 1:
             continues = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in ["_slice", *self.keys]]
             rows = rows.join(F.broadcast(self._carried(totals)), continues, "left").withColumns(

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 8192
 # A key that isn't among this many largest holds less than 0.01% of the rows, and needs no salt.
 MAX_HOT_KEYS = 10_000

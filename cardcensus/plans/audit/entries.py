@@ -7,9 +7,12 @@ from cardcensus.functions.conditions import breaks
 from cardcensus.functions.times import MICROS_PER_SECOND, whole_units
 from cardcensus.operators import screening
 from cardcensus.operators.merge import append_absent, with_new_ids, without_keys_of
+from cardcensus.operators.stack import stack
+from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site
+from cardcensus.plans.crawl.traversal import Traversal
 from cardcensus.session import concurrently
 from cardcensus.sources.formats import JSON
-from cardcensus.sources.schemas import AUDIT_LEVELS, TABLES
+from cardcensus.sources.schemas import AUDIT_LEVELS, CARD_PATH, TABLES
 from cardcensus.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "audit_trail"
@@ -55,9 +58,8 @@ def audit_log_ingest(spark: SparkSession, location: str, out: str | None = None)
         F.from_json("value", AUDIT.schema, JSON.read_options).alias("entry"),
         F.size(F.json_object_keys("value")).alias("logged_fields"),
     )
-    return lines.select("entry.*", "logged_fields").select(
-        "id", "level", "component", "status", "created_at", (~breaks(*AUDIT.rules.values())).alias("stored"), "logged_fields"
-    )
+    logged = lines.select("entry.*", "logged_fields").withColumn("stored", ~breaks(*AUDIT.rules.values()))
+    return logged.select("id", "level", "component", "status", "created_at", "stored", "logged_fields")
 
 
 def entries_from_timings(samples: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def audit_rows_from_timings(spark: SparkSession, location: str, out: str | None
     table, key = warehouse.table(TIMING_ENTRIES_TABLE, AUDIT), ["run_id", "status"]
     stored = table.read_or_empty()
     new = without_keys_of(entries_from_timings(warehouse.read("metric_samples")), stored, key)
-    table.append(stored.limit(0).unionByName(with_new_ids(new, stored, ["created_at", *key]), allowMissingColumns=True))
+    table.append(stack([stored.limit(0), with_new_ids(new, stored, ["created_at", *key])]))
 
     context = F.from_json("context", "sample_id BIGINT, error_type STRING")
     return table.read().select(
@@ -111,3 +113,28 @@ def audit_rows_from_timings(spark: SparkSession, location: str, out: str | None
         context["error_type"].alias("error_type"),
         "created_at",
     )
+
+
+def audit_rows_from_crawls(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
+    """The audit entries that tell a stored crawl's story: a start and a completion for each listing it read.
+
+    The context names the sport, year and set listed, and on completion the number of items found.
+    Listings in which nothing was found give no entries.
+    """
+    traversal = Traversal(Warehouse(spark, location).read("page_fetches"), site=site)
+    listings = stack(
+        level.groupBy(*FETCH_ORDER, *CARD_PATH[:depth]).agg(F.count_distinct(CARD_PATH[depth]).alias("items_found"))
+        for depth, level in enumerate((traversal.years, traversal.sets, traversal.cards), start=1)
+    )
+    steps = F.explode(F.expr("map('SCRAPING_START', 'STARTED', 'SCRAPING_COMPLETE', 'SUCCESS')"))
+    found = F.when(F.col("status") == "SUCCESS", F.col("items_found")).alias("items_found")
+    return listings.select("*", steps.alias("operation", "status")).select(
+        F.concat(F.lit("fetch-"), F.col("fetch_id").cast("string")).alias("run_id"),
+        F.lit("INFO").alias("level"),
+        F.lit("scraper").alias("component"),
+        "operation",
+        "status",
+        F.format_string("Operation: %s", "operation").alias("message"),
+        F.to_json(F.struct("sport", "year", F.col("set_title").alias("set_name"), found)).alias("context"),
+        F.col("requested_at").alias("created_at"),
+    )

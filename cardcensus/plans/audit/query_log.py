@@ -20,6 +20,8 @@ MAX_STATEMENT_LENGTH = 1000
 REQUEST_LIMIT = 100
 LIMIT_WINDOW_SECONDS = 3600
 
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
 
 def logged_queries(log: DataFrame) -> DataFrame:
     return log.where(F.col("operation") == QUERY_OPERATION)
@@ -27,7 +29,8 @@ def logged_queries(log: DataFrame) -> DataFrame:
 
 def client_requests(log: DataFrame) -> DataFrame:
     """``id``, ``client`` and ``created_at`` of the queries whose client is known."""
-    return logged_queries(log).select("id", F.col("ip_address").alias("client"), "created_at").where("client IS NOT NULL")
+    known = logged_queries(log).where(F.col("ip_address").isNotNull())
+    return known.select("id", F.col("ip_address").alias("client"), "created_at")
 
 
 def screened(statements: DataFrame) -> DataFrame:
@@ -36,7 +39,11 @@ def screened(statements: DataFrame) -> DataFrame:
     The screen doesn't parse: a forbidden word counts even inside quotes or a comment.
     """
     text = F.col("message")
-    words = {word: text.rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}_]){word}(?![\p{{L}}\p{{N}}_])") for word in FORBIDDEN_WORDS}
+    # The plain search is far cheaper than the pattern, and rules out nearly every statement.
+    words = {
+        word: F.upper(text).contains(word) & text.rlike(f"(?iu)(?<!{_WORD_CHARACTER}){word}(?!{_WORD_CHARACTER})")
+        for word in FORBIDDEN_WORDS
+    }
     findings = {
         "forbidden": listed_where(words),
         "too_long": F.char_length(text) > MAX_STATEMENT_LENGTH,

@@ -11,6 +11,8 @@ from cardcensus.functions.values import has_text
 from cardcensus.operators.admission import admitted
 from cardcensus.operators.latest import latest
 from cardcensus.operators.ordered import Ordered
+from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, last_request_time, latest_pages, loaded
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
@@ -58,6 +60,26 @@ def cache_build(spark: SparkSession, location: str, out: str | None = None, site
     return cache.read().select("cache_key", "key_hash", "page_kind", "cached_at", "checksum", "size_bytes")
 
 
+def look_up(requests: DataFrame, entries: DataFrame, now: Column) -> DataFrame:
+    """Answer many requests for a ``page_kind`` and ``url`` at once; repeated requests share an entry.
+
+    Each gets an ``outcome``: 'hit', 'expired' or 'miss'. Only a hit gets the entry's ``html``.
+    """
+    judged = entries.withColumn("outcome", F.when(is_expired(now), "expired").otherwise("hit"))
+    answers = judged.select(*_PAGE, "outcome", "cached_at", F.expr("if(outcome = 'hit', html, NULL) AS html"))
+    return lookup_join(requests, answers, _PAGE).fillna({"outcome": "miss"})
+
+
+def card_page_lookup(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
+    """What the cache would answer now for each card's page, with the checksum of a fresh copy."""
+    warehouse = Warehouse(spark, location)
+    cards = warehouse.read("cards").where(has_text("detail_url"))
+    requests = cards.selectExpr("card_uid", "'card_details' AS page_kind", "detail_url AS url")
+    entries = latest(_candidates(warehouse, site).drop("cache_key"), _PAGE, _ENTRY_ORDER)
+    answered = look_up(requests, entries, last_request_time(warehouse.read("page_fetches")))
+    return answered.select("card_uid", "url", "outcome", "cached_at", F.md5("html").alias("checksum"))
+
+
 def cache_invalidate(
     spark: SparkSession,
     location: str,
@@ -129,7 +151,7 @@ def cache_hit_rate(spark: SparkSession, location: str, lifetimes: Mapping[str, i
     stores = admitted(lookups.where("loaded"), _PAGE, limit=1).withColumn("stored_at", F.col("at"))
 
     # Each store sorts right after the lookup that caused it, whose stored_at is null.
-    events = Ordered(lookups.unionByName(stores, allowMissingColumns=True), ["at", "id", "stored_at"], _PAGE)
+    events = Ordered(stack([lookups, stores]), ["at", "id", "stored_at"], _PAGE)
     return (
         events.with_earlier(maxima={"entry_at": F.col("stored_at")})
         .where(F.col("stored_at").isNull())

@@ -86,7 +86,7 @@ def card_detail_enrichment(spark: SparkSession, location: str) -> DataFrame:
     ``outcome`` is 'ok', 'error' if no request for the page succeeded, or 'unfetched' if none was made.
     """
     warehouse = Warehouse(spark, location)
-    cards = warehouse.read("cards").select("card_uid", "set_id", F.col("detail_url").alias("url")).where(has_text("url"))
+    cards = warehouse.read("cards").selectExpr("card_uid", "set_id", "detail_url AS url").where(has_text("url"))
     last_loaded = F.max_by("html", F.when(has_text("html"), F.struct(*FETCH_ORDER)))
     details = materialize(
         warehouse.read("page_fetches")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardcensus.functions import pages
 from cardcensus.functions.urls import without_fragment
 from cardcensus.operators.graph import depths_from
+from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.site import SITE, Site, loaded
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
@@ -20,10 +21,6 @@ def site_link_depth(spark: SparkSession, location: str, site: Site = SITE) -> Da
     links = materialize(anchors.select("src", without_fragment(site.absolute("href")).alias("dst")).distinct())
     edges = links.dropna()
 
-    mentions = (
-        depths_from(edges, site.root)
-        .toDF("url", "depth")
-        .unionByName(links.select(F.col("src").alias("url"), F.lit(True).alias("stored")), allowMissingColumns=True)
-        .unionByName(edges.select(F.col("dst").alias("url")), allowMissingColumns=True)
-    )
+    stored = links.select(F.col("src").alias("url"), F.lit(True).alias("stored"))
+    mentions = stack([depths_from(edges, site.root).toDF("url", "depth"), stored, edges.selectExpr("dst AS url")])
     return mentions.groupBy("url").agg(F.min("depth").alias("depth"), (F.count("stored") > 0).alias("has_page"))

@@ -1,5 +1,6 @@
 """Which pages need a browser, and which requests should therefore go to one."""
 
+import re
 from functools import reduce
 from operator import add, or_
 
@@ -41,7 +42,10 @@ def with_script_evidence(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``too_short``, ``signals``, ``has_content`` and the verdict ``needs_js``."""
 
     def occurs(pattern: str) -> Column:
-        return F.col("html").rlike(f"(?isu){pattern}")
+        # Searching the lower-cased page for the pattern's literal start is several times faster.
+        start = re.match(r"[^\\\[]*", pattern)[0]
+        found = F.col("lowered").contains(start.lower())
+        return found if start == pattern else found & F.col("lowered").rlike(f"(?s){pattern.lower()}")
 
     evidence = {
         "too_short": F.char_length("html") < MIN_STATIC_LENGTH,
@@ -49,7 +53,8 @@ def with_script_evidence(pages: DataFrame) -> DataFrame:
         "has_content": reduce(or_, map(occurs, CONTENT_PATTERNS)),
     }
     verdict = F.col("too_short") | (F.col("signals") > 0) | ~F.col("has_content")
-    return pages.withColumns(evidence).drop("html").withColumn("needs_js", verdict)
+    examined = pages.withColumn("lowered", F.lower("html")).withColumns(evidence)
+    return examined.drop("html", "lowered").withColumn("needs_js", verdict)
 
 
 def page_needs_javascript(spark: SparkSession, location: str) -> DataFrame:

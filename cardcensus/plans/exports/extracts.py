@@ -12,7 +12,7 @@ from cardcensus.operators.latest import latest
 from cardcensus.plans.warehouse.entities import POPULATION_REPORTS
 from cardcensus.plans.warehouse.history import REPORT_COLUMNS, REPORT_KEY
 from cardcensus.session import concurrently, literal_rows
-from cardcensus.sources.formats import EXPORT_FORMATS
+from cardcensus.sources.formats import FORMATS
 from cardcensus.sources.schemas import CORE_TABLES, REPORT_MONTH, TableSpec
 from cardcensus.sources.scratch import scratch_path
 from cardcensus.sources.table import Table
@@ -44,7 +44,7 @@ class Export(NamedTuple):
 
 def exported(spark: SparkSession, out: str, table: str, file_format: str) -> Table:
     """The current export of a table in a format."""
-    return Table(spark, f"{out}/{table}/{file_format}", file_format=EXPORT_FORMATS[file_format])
+    return Table(spark, f"{out}/{table}/{file_format}", file_format=FORMATS[file_format])
 
 
 def export(warehouse: Warehouse, out: str, tables: Sequence[str], formats: Sequence[str]) -> list[Export]:

@@ -19,9 +19,9 @@ LOG_COLUMNS = "started_at TIMESTAMP, statement STRING, seconds DOUBLE, success B
 PREVIEW_ROWS = 10
 
 CARDS_IN_YEARS = """
-SELECT count(*) AS card_count
-FROM cards
-JOIN card_sets ON card_sets.id = cards.set_id
+SELECT coalesce(sum(per_set.n), 0) AS card_count
+FROM (SELECT set_id, count(*) AS n FROM cards GROUP BY set_id) AS per_set
+JOIN card_sets ON card_sets.id = per_set.set_id
 JOIN category_years ON category_years.id = card_sets.year_id
 JOIN categories ON categories.id = category_years.category_id
 WHERE categories.name = :sport AND category_years.year BETWEEN :first_year AND :last_year

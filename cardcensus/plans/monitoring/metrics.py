@@ -60,7 +60,11 @@ def duration_histograms(spark: SparkSession, location: str) -> DataFrame:
         .select("sample_id", "kind", "value", *_label_columns(HISTOGRAM_LABELS))
         .distinct()
         .groupBy(*series)
-        .agg(F.array(*buckets).alias("buckets"), F.count("*").alias("sample_count"), F.sum("value").alias("sum_seconds"))
+        .agg(
+            F.array(*buckets).alias("buckets"),
+            F.count("*").alias("sample_count"),
+            F.sum("value").alias("sum_seconds"),
+        )
         .select(*series, F.inline("buckets"), "sample_count", "sum_seconds")
     )
 
@@ -68,7 +72,8 @@ def duration_histograms(spark: SparkSession, location: str) -> DataFrame:
 def recent_metric_stats(spark: SparkSession, location: str) -> DataFrame:
     """Each metric's last value, and its mean and range over the minutes before the newest sample."""
     samples = Warehouse(spark, location).read("metric_samples")
-    current = readings(samples).groupBy("name").agg(F.max_by("value", F.struct("ts", "sample_id")).alias("current_value"))
+    last_value = F.max_by("value", F.struct("ts", "sample_id"))
+    current = readings(samples).groupBy("name").agg(last_value.alias("current_value"))
     # Spark applies the rank filter in every task before the shuffle, so a busy metric stays small.
     newest_first = Window.partitionBy("name").orderBy(F.desc("ts"), F.desc("sample_id"))
     recent = (

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions.times import clock_text, seconds_between
+from cardcensus.operators.stack import stack
 from cardcensus.plans.monitoring import metrics
 from cardcensus.sources.formats import JSON
 from cardcensus.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def monitoring_report(spark: SparkSession, location: str, out: str | None = None
         "profiling_summary": _as_list(metrics.profile_bottlenecks(spark, location)),
     }
     slow = F.filter("profiling_summary", lambda section: section["is_bottleneck"])
-    shares = F.transform(slow, lambda section: F.struct(*(section[key].alias(key) for key in ("total_percentage", "name"))))
+    shares = F.transform(slow, lambda each: F.struct(*(each[key].alias(key) for key in ("total_percentage", "name"))))
 
     report = warehouse.table(REPORT, file_format=JSON)
     report.replace(
@@ -66,7 +67,5 @@ def _numbers(report: DataFrame) -> DataFrame:
         return values.unpivot(["section", "name"], list(measures), "measure", "value")
 
     runtime = report.select(F.lit("all").alias("name"), "runtime_stats.runtime_seconds")
-    numbers = unpivoted("runtime_stats", runtime, ("runtime_seconds",))
-    for section, measures in MEASURES.items():
-        numbers = numbers.unionByName(unpivoted(section, report.select(F.inline(section)), measures))
-    return numbers.where(F.col("value").isNotNull())
+    named = (unpivoted(section, report.select(F.inline(section)), names) for section, names in MEASURES.items())
+    return stack([unpivoted("runtime_stats", runtime, ("runtime_seconds",)), *named]).where("value IS NOT NULL")

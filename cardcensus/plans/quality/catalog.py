@@ -1,11 +1,11 @@
 """What the warehouse holds."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardcensus.operators.stack import stack
 from cardcensus.session import concurrently
 from cardcensus.sources.schemas import CORE_TABLES, TABLES
 from cardcensus.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def catalog_columns(
         )
         return rows.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
 
-    return reduce(DataFrame.unionByName, concurrently(spark, describe, tables))
+    return stack(concurrently(spark, describe, tables))
 
 
 def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -43,4 +43,4 @@ def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
             active = F.count_if("is_active") if "is_active" in spec.schema.names else F.lit(None).cast("long")
             columns = F.lit(name).alias("table_name"), F.count("*").alias("row_count"), active.alias("active_rows")
             counts.append(table.read().agg(*columns))
-    return reduce(DataFrame.unionByName, counts).orderBy("table_name")
+    return stack(counts).orderBy("table_name")

@@ -1,13 +1,13 @@
 """Range, domain, format and required-field rules."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions.conditions import Rules, breaks, non_negative, one_of, required
 from cardcensus.operators import screening
+from cardcensus.operators.stack import stack
 from cardcensus.plans.quality.subjects import Reader, delivery_id, rows_of
 from cardcensus.session import concurrently
 from cardcensus.sources import schemas
@@ -62,7 +62,7 @@ def breaches_of(read: Reader, tables: tuple[str, ...], constraints: Mapping[str,
 def check_constraints(spark: SparkSession, location: str) -> DataFrame:
     """The number of rows checked and broken for each named constraint."""
     read = Warehouse(spark, location).read
-    return reduce(DataFrame.unionByName, (breaches_of(read, *subject) for subject in CONSTRAINTS.items()))
+    return stack(breaches_of(read, *subject) for subject in CONSTRAINTS.items())
 
 
 def declared_rule_breaches(spark: SparkSession, location: str) -> DataFrame:
@@ -74,7 +74,7 @@ def declared_rule_breaches(spark: SparkSession, location: str) -> DataFrame:
             rules = required(*(column.name for column in spec.schema if not column.nullable)) | spec.rules
             breaches = count_breaches(table.read(), {rule: {rule: condition} for rule, condition in rules.items()})
             counts.append(breaches.select(F.lit(name).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, counts)
+    return stack(counts)
 
 
 def grade_row_quarantine(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:

@@ -1,13 +1,12 @@
 """Keys that occur more than once, and cards that were listed more than once."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions.values import digits_of, has_text
 from cardcensus.operators.graph import components
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.stack import stack
 from cardcensus.plans.quality.subjects import Reader, rows_of
 from cardcensus.sources.schemas import COPY_KEY, CORE_TABLES, TABLES
 from cardcensus.sources.scratch import materialize
@@ -38,7 +37,7 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """The repeats of every declared unique key, composite keys taken as a whole."""
     read = Warehouse(spark, location).read
     measured = (key_repeats(read, table).select(F.lit(table).alias("table_name"), "*") for table in UNIQUE_KEYS)
-    return reduce(DataFrame.unionByName, measured)
+    return stack(measured)
 
 
 def duplicate_card_clusters(spark: SparkSession, location: str) -> DataFrame:

@@ -4,11 +4,10 @@ Children are counted per parent before the join, so it compares two lists of key
 popular parent nor a mass of nulls can overload a task.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardcensus.operators.stack import stack
 from cardcensus.plans.quality.subjects import Reader, delivery_id, rows_of
 from cardcensus.sources.schemas import CARD_PATH, COPY_KEY, CORE_TABLES, TABLES, Parent
 from cardcensus.sources.warehouse import Warehouse
@@ -49,12 +48,11 @@ def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
         )
         for table, parent in LINKS
     )
-    return reduce(DataFrame.unionByName, found)
+    return stack(found)
 
 
 def discovery_orphans(spark: SparkSession, location: str) -> DataFrame:
     """The sports, years, sets and cards that were never discovered although something below them was."""
     read = Warehouse(spark, location).read
     found = (undiscovered_parents(read, level).withColumn("entity", F.lit(level)) for level in DISCOVERY_LEVELS)
-    together = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), found)
-    return together.select("entity", *CARD_PATH, "n_children")
+    return stack(found).select("entity", *CARD_PATH, "n_children")

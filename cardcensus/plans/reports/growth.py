@@ -61,21 +61,22 @@ def score_latest_snapshot(warehouse: Warehouse) -> DataFrame:
 def fit(examples: DataFrame) -> dict[str, float]:
     """Feature weights of least absolute error, by iteratively reweighted least squares.
 
-    Squared error would follow the few huge counts. Each step is one aggregation whose terms are
-    summed as decimals, so the weights don't depend on how the rows are partitioned.
+    Squared error would follow the few huge counts. Each step is one aggregation. The weights are
+    rounded, which removes the noise that comes from the order in which doubles are summed.
     """
     size = len(FEATURES)
     growth = F.col("total") - F.col("last_total")
-    values = [*(F.expr(feature).cast("double") for feature in FEATURES.values()), growth]
+    values = [value.alias(f"x{index}") for index, value in enumerate([*map(F.expr, FEATURES.values()), growth])]
     pairs = [(row, column) for row in range(size) for column in range(row, size + 1)]
     importance = 1 / (F.greatest("peak", "total") + 1)
     for _ in range(FITTING_STEPS):
-        terms = ((importance * values[row] * values[column]).cast("decimal(38,6)") for row, column in pairs)
+        terms = (F.expr(f"sum(importance * x{row} * x{column})") for row, column in pairs)
+        sums = examples.select(*values, importance.alias("importance")).agg(*terms).first()
         moments = np.zeros((size + 1, size + 1))
-        for (row, column), total in zip(pairs, examples.agg(*map(F.sum, terms)).first()):
+        for (row, column), total in zip(pairs, sums):
             moments[row, column] = moments[column, row] = total or 0
         solution = np.linalg.lstsq(moments[:size, :size], moments[:size, size], rcond=1e-9)[0]
-        weights = dict(zip(FEATURES, solution.tolist()))
+        weights = dict(zip(FEATURES, solution.round(6).tolist()))
         importance = 1 / F.greatest(F.abs(growth - _growth(weights)), F.lit(0.5))
     return weights
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardcensus.functions import json_text
 from cardcensus.functions.values import digits_of, names_where
 from cardcensus.operators.latest import latest
+from cardcensus.operators.stack import stack
 from cardcensus.plans.reports import star
 from cardcensus.plans.warehouse.entities import CARDS_PER_SET, SETS_PER_YEAR
 from cardcensus.sources.warehouse import Warehouse
@@ -91,4 +92,4 @@ def listing_search(
         keys, order = entity.policy.keys, entity.policy.order
         tested = entity.accepted(feed).select(*keys, *order, matches.alias("matches"))
         found.append(latest(tested, keys, order).where("matches").select(F.lit(search).alias("search"), *keys))
-    return found[0].unionByName(found[1], allowMissingColumns=True)
+    return stack(found)

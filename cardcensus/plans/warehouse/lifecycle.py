@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cardcensus.operators.merge import with_new_ids
+from cardcensus.operators.stack import stack
 from cardcensus.session import concurrently, literal_rows
 from cardcensus.sources.schemas import FLAG_DEFAULTS, TIME_STAMPS, WAREHOUSE_TABLES
 from cardcensus.sources.warehouse import Warehouse
@@ -53,7 +54,7 @@ def warehouse_setup(spark: SparkSession, location: str, out: str | None = None)
         .withColumn("table_name", F.lit(name))
         for name, stored in before.items()
     )
-    both = categories.unionByName(grades, allowMissingColumns=True).fillna({"inserted": True})
+    both = stack([categories, grades]).fillna({"inserted": True})
     return both.select("table_name", "name", "id", "grade_value", "is_active", "inserted")
 
 

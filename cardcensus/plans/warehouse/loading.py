@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from cardcensus.operators import screening
 from cardcensus.operators.merge import MergePolicy, append_absent, merge_into, with_new_ids
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse import entities
 from cardcensus.plans.warehouse.entities import Entity
-from cardcensus.session import concurrently
+from cardcensus.session import concurrently, together
 from cardcensus.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "upsert_feed_rejects"
@@ -28,13 +29,9 @@ def load(warehouse: Warehouse, feed: DataFrame, *loaded: Entity) -> list[DataFra
     Returns what ``merge_into`` returns for each entity. Loading the same records again changes
     nothing, so a load that stopped half-way is simply run again.
     """
-
-    def step(entity: Entity | None) -> DataFrame | None:
-        if entity is None:
-            return keep_rejects(warehouse, feed, *loaded)
-        return merge_into(warehouse.table(entity.table), entity.accepted(feed), entity.policy)
-
-    return concurrently(warehouse.spark, step, [*loaded, None])[:-1]
+    merges = [partial(merge_into, warehouse.table(each.table), each.accepted(feed), each.policy) for each in loaded]
+    *merged, _ = together(warehouse.spark, *merges, lambda: keep_rejects(warehouse, feed, *loaded))
+    return merged
 
 
 def keep_rejects(warehouse: Warehouse, feed: DataFrame, *loaded: Entity) -> None:
@@ -77,7 +74,7 @@ def warehouse_bulk_load(spark: SparkSession, location: str, out: str | None = No
         .groupBy("entity")
         .agg(F.count("*").alias("records"), F.count_if("refused").alias("rejected"))
     )
-    return received.join(reduce(DataFrame.unionByName, outcomes), "entity", "right").fillna(0)
+    return received.join(stack(outcomes), "entity", "right").fillna(0)
 
 
 def upsert_sets(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -97,7 +94,7 @@ def upsert_sets(spark: SparkSession, location: str, out: str | None = None) -> D
             *("year_id", "set_name", "category_id", "num_sets", "total_items", "is_active", "updated_at"),
         )
 
-    return reduce(DataFrame.unionByName, concurrently(spark, outcome, policies))
+    return stack(concurrently(spark, outcome, policies))
 
 
 def upsert_cards(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,11 +47,24 @@ class Folder:
 
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder under a new random name that lasts until the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._child(name))
+        name = self._make_unique(prefix)
         self._system.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new random name that lasts as long as the ``with`` block."""
+        name = self._make_unique(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._child(name), True)
+
+    def _make_unique(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._child(name))
+        return name
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -32,4 +32,4 @@ CSV = FileFormat(
     {**_RFC_4180, "multiLine": "true", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"},
 )
 
-EXPORT_FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON, FileFormat("orc"))}
+FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON, FileFormat("orc"))}

@@ -2,16 +2,32 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardcensus.sources.files import Folder
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``; it is removed when the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths given out inside the block when it ends, so that a stream doesn't pile them up."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,11 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary("cardcensus")
+    key = context.applicationId, shared
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, shared).make_temporary("cardcensus")
+    return _application_folders[key]

@@ -12,7 +12,7 @@ Nothing is ever deleted; ``superseded`` tells a retention job which folders are
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardcensus.sources.files import Folder
-from cardcensus.sources.formats import PARQUET, FileFormat
+from cardcensus.sources.formats import FORMATS, PARQUET, FileFormat
 from cardcensus.sources.schemas import Partitioning
 
 
@@ -48,7 +48,10 @@ class Version:
 
 
 class Table:
-    """A handle on the version that was current when it was opened, or that it last wrote."""
+    """A handle on the version that was current when it was opened, or that it last wrote.
+
+    ``partitioning`` and ``file_format`` apply to a new table; one that exists knows its own.
+    """
 
     def __init__(
         self,
@@ -157,17 +160,21 @@ class Table:
         number = int(name.removesuffix(".json")) if name else 0
         if number <= self._number:
             return False
-        self.version = Version(**json.loads(self.folder.read_text(f"_versions/{name}")))
-        self._number = number
+        content = json.loads(self.folder.read_text(f"_versions/{name}"))
+        self.file_format = FORMATS[content.pop("format")]
+        partitioning = content.pop("partitioning")
+        self.partitioning = partitioning and Partitioning(**partitioning)
+        self.version, self._number = Version(**content), number
         return True
 
     def _commit(self, version: Version) -> None:
-        content = asdict(version)
         if version.batch is None and self.exists:
-            content["batch"] = self.version.batch
-        if not self.folder.publish_text(f"_versions/{self._number + 1:010d}.json", json.dumps(content)):
+            version = replace(version, batch=self.version.batch)
+        layout = {"format": self.file_format.name, "partitioning": self.partitioning and asdict(self.partitioning)}
+        content = json.dumps(asdict(version) | layout)
+        if not self.folder.publish_text(f"_versions/{self._number + 1:010d}.json", content):
             raise ConcurrentWrite(self.folder.path)
-        self.version, self._number = Version(**content), self._number + 1
+        self.version, self._number = version, self._number + 1
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from cardcensus.functions.times import MICROS_PER_SECOND, millis_between, plus_s
 from cardcensus.operators.admission import admitted
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.stack import stack
 from cardcensus.plans.audit import operations
 from cardcensus.plans.audit.query_log import LIMIT_WINDOW_SECONDS, REQUEST_LIMIT, client_requests
 from cardcensus.sources.schemas import AUDIT_STATUSES, TABLES, Partitioning, TableSpec
@@ -61,7 +62,7 @@ def stream_rate_limit(
         # Each client's clock so far enters as a row without id, which sorts before the requests.
         clocks = recent.groupBy("client").agg(F.max("decided_at").alias("created_at"))
         timed = (
-            Ordered(requests.unionByName(clocks, allowMissingColumns=True), ["id"], ["client"])
+            Ordered(stack([requests, clocks]), ["id"], ["client"])
             .with_earlier(maxima={"clock": F.col("created_at")})
             .where(F.col("id").isNotNull())
             .select("id", "client", F.greatest("clock", "created_at").alias("decided_at"))
@@ -104,7 +105,7 @@ def stream_late_audit_rows(
         # The stream's time so far enters as a row without id. Late entries never move it.
         clock = kept.agg(F.max("created_at").alias("created_at"))
         judged = (
-            Ordered(entries.unionByName(clock, allowMissingColumns=True), ["id"])
+            Ordered(stack([entries, clock]), ["id"])
             .with_earlier(maxima={"stream_time": F.col("created_at")})
             .where(F.col("id").isNotNull())
         )
@@ -137,7 +138,7 @@ def stream_operation_sessions(
         if not marks.has_applied(batch):
             # A mark without run records how far the batch's other entries moved the time.
             tick = entries.agg(F.max("created_at").alias("created_at"))
-            marks.append(arrived.unionByName(tick, allowMissingColumns=True), batch)
+            marks.append(stack([arrived, tick]), batch)
         is_overdue = (F.col("outcome") == "OPEN") & (deadline < _constant(marks.read(), F.max("created_at")))
 
         touched = lookup_join(marks.read(), arrived.select("run_id").distinct(), ["run_id"], "left_semi")

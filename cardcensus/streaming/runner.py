@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cardcensus.operators.merge import replace_rows
 from cardcensus.session import session_settings
 from cardcensus.sources.schemas import TABLES
+from cardcensus.sources.scratch import scratch_scope
 from cardcensus.sources.table import Table
 from cardcensus.sources.warehouse import Warehouse
 
@@ -56,11 +57,16 @@ class Arrivals:
 
     def run(self, warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler) -> None:
         """Pass each batch of new or changed ``rows`` to ``handle``. Progress is kept inside the warehouse."""
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(warehouse.spark):
+                handle(batch, number)
+
         writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
-            .foreachBatch(handle)
+            .foreachBatch(handle_and_tidy)
         )
         with session_settings(warehouse.spark, STATE_SETTINGS):
             query = writer.start()

@@ -1,12 +1,19 @@
+import os
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from cardcensus import build_session
+from cardcensus.jobs import Job, all_jobs
 from cardcensus.session import session_settings
 from cardcensus.sources.schemas import CORE_TABLES, FEEDS
 from tests.hostile import write_hostile_warehouse
-from tests.support import AS_IF_LARGE, sample, write_tables
+from tests.support import AS_IF_LARGE, plan_of, sample, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,10 +50,35 @@ def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys([*CORE_TABLES, *FEEDS, "audit_logs"], []))
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd", "hostile", "empty"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_WAREHOUSES", "sf0.01 odd hostile empty").split())
 def location(request, hostile, empty):
     """Each kind of warehouse that a job must cope with."""
     folder = {"hostile": hostile, "empty": empty}.get(request.param) or sample(request.param)
     if request.param == "odd" and not Path(folder).exists():
         pytest.skip("There is no sample with odd rows.")
     return folder
+
+
+@pytest.fixture(scope="session")
+def result_of(request, spark, location, hostile):
+    """Gives what a job returns for ``location``. The hostile warehouse is planned as if it were large.
+
+    On small data a job mostly waits, so a run of many tests starts all jobs side by side.
+    """
+
+    def run(job: Job, session: SparkSession) -> pa.Table:
+        with session_settings(session, AS_IF_LARGE if location == hostile else {}):
+            rows = job(session, location)
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+            return rows.toArrow()
+
+    @cache
+    def started(job: Job) -> Future:
+        return pool.submit(run, job, spark.newSession())
+
+    pool, jobs = ThreadPoolExecutor(6), all_jobs().values()
+    if sum("result_of" in item.fixturenames for item in request.session.items) > len(jobs) / 2:
+        for job in jobs:
+            started(job)
+    yield lambda job: started(job).result()
+    pool.shutdown(cancel_futures=True)

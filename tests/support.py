@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from cardcensus.jobs import plain_sql
 from cardcensus.sources.schemas import TABLES
@@ -98,14 +98,14 @@ def run_sql(location: str, sql: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as tuples."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    table = _as_arrow(rows)
     picked = table.select(columns) if columns else table
     return list(zip(*(column.to_pylist() for column in picked.columns)))
 
 
-def assert_rows(found: DataFrame | list[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
+def assert_rows(found: DataFrame | pa.Table | list[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
     """The same rows, as often, with doubles equal but for rounding."""
-    found, expected = tuples(found) if isinstance(found, DataFrame) else found, list(expected)
+    found, expected = found if isinstance(found, list) else tuples(found), list(expected)
     if not ordered:
         found, expected = sorted(found, key=_sort_key), sorted(expected, key=_sort_key)
     for left, right in zip(found, expected):
@@ -113,11 +113,11 @@ def assert_rows(found: DataFrame | list[tuple], expected: Iterable[tuple], order
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(found: DataFrame, job: Callable, location: str) -> None:
+def assert_matches_sql(found: DataFrame | pa.Table, job: Callable, location: str) -> None:
     """``found`` has the columns, types and rows of the job's plain SQL, and its order if it states one."""
     sql = plain_sql(job)
-    expected = run_sql(location, sql)
-    assert found.dtypes == [(column.name, from_arrow_type(column.type).simpleString()) for column in expected.schema]
+    found, expected = _as_arrow(found), run_sql(location, sql)
+    assert from_arrow_schema(found.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(found, tuples(expected), ordered=sql.splitlines()[-1].startswith("ORDER BY"))
 
 
@@ -126,6 +126,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = (value for value in row if not isinstance(value, float))
     texts = [str(value.astimezone(UTC)) if isinstance(value, datetime) else repr(value) for value in exact]

@@ -41,6 +41,7 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     assert cli("snapshot", home, "--source", source, "--at", "2025-04-01") == "snapshot 1\n"
     assert "cards.set_id" in cli("validate", home, exit_code=1)
     cli("delete", home, "cards", "--where", "set_id = 9")
+    assert len(cli("compact", home, "cards").splitlines()) == 2
     cli("validate", home)
 
     cli("run", home, "common_grades_for_sport", "--set", "sport=baseball", "--save", tmp_path / "r", "--format", "json")

@@ -1,5 +1,6 @@
 """Extraction and traversal against a crawler that visits the stored pages one by one."""
 
+import json
 import re
 from collections import Counter, defaultdict
 from urllib.parse import urlsplit
@@ -7,6 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from cardcensus import Warehouse
+from cardcensus.plans.audit.entries import audit_rows_from_crawls
 from cardcensus.plans.crawl import cache, extract, ingest, rendering, runs
 from cardcensus.plans.crawl.links import site_link_depth
 from cardcensus.plans.crawl.politeness import host_request_schedule
@@ -71,12 +73,12 @@ def links_on(html):
         (extract.extract_links, None, links_on),
     ],
 )
-def test_extraction(spark, location, fetches, job, kind, rows_on):
+def test_extraction(result_of, location, fetches, job, kind, rows_on):
     pages = [fetch for fetch in fetches if kind in (None, fetch["page_kind"])]
-    assert_rows(job(spark, location), [(page["fetch_id"], *row) for page in pages for row in rows_on(page["html"])])
+    assert_rows(result_of(job), [(page["fetch_id"], *row) for page in pages for row in rows_on(page["html"])])
 
 
-def test_enrichment(spark, location, fetches):
+def test_enrichment(result_of, location, fetches):
     pages, requested = sequential.last_pages(fetches), {fetch["url"] for fetch in fetches}
     cards = [(c["card_uid"], c["set_id"], c["detail_url"]) for c in stored_rows(location, "cards") if c["detail_url"]]
     sizes, found = Counter(card[1] for card in cards), Counter(card[1] for card in cards if card[2] in pages)
@@ -85,10 +87,10 @@ def test_enrichment(spark, location, fetches):
         outcome = "ok" if url in pages else "error" if url in requested else "unfetched"
         details = sequential.card(pages.get(url, {}).get("html"))
         expected.append((uid, set_id, outcome, *details, found[set_id] / sizes[set_id]))
-    assert_rows(extract.card_detail_enrichment(spark, location), expected)
+    assert_rows(result_of(extract.card_detail_enrichment), expected)
 
 
-def test_ingest(spark, location, crawls):
+def test_ingest(result_of, location, crawls):
     sightings = defaultdict(list)
     for crawl in crawls.values():
         pages = sequential.last_pages(crawl)
@@ -99,7 +101,7 @@ def test_ingest(spark, location, crawls):
                         order = pages[url]["requested_at"], pages[url]["fetch_id"], pos
                         sightings[*path, cert].append((order, url, rank, grade, completed))
     expected = [(*key, *max(seen)[1:], min(seen)[0][0]) for key, seen in sightings.items()]
-    assert_rows(ingest.crawl_ingest(spark, location), expected)
+    assert_rows(result_of(ingest.crawl_ingest), expected)
 
 
 def dry_run_of(crawls, only):
@@ -110,12 +112,12 @@ def dry_run_of(crawls, only):
                 yield crawl_id, *path, url, len(sequential.copies(pages[url]["html"])) if url in pages else None
 
 
-def test_dry_run(spark, location, crawls):
+def test_dry_run(result_of, location, crawls):
     only = CrawlFilter(["Baseball", "Hockey", "Totals"], ["1987", "1989", "2003", "2023", "2024"])
-    assert_rows(ingest.crawl_filtered_dry_run(spark, location), dry_run_of(crawls, only))
+    assert_rows(result_of(ingest.crawl_filtered_dry_run), dry_run_of(crawls, only))
 
 
-def test_run_stats(spark, location, crawls):
+def test_run_stats(result_of, location, crawls):
     expected = []
     for crawl_id, crawl in crawls.items():
         pages, requested = sequential.last_pages(crawl), {fetch["url"] for fetch in crawl}
@@ -127,10 +129,10 @@ def test_run_stats(spark, location, crawls):
         start, end = (pick(fetch["requested_at"] for fetch in crawl) for pick in (min, max))
         seconds = (end - start).total_seconds()
         expected.append((crawl_id, *listings, len(cards), len(errors), failed, start, end, seconds))
-    assert_rows(runs.crawl_run_stats(spark, location), expected)
+    assert_rows(result_of(runs.crawl_run_stats), expected)
 
 
-def test_worklist(spark, location, fetches, crawls):
+def test_worklist(result_of, location, fetches, crawls):
     lifetimes = {"categories": 86400, "years": 43200, "sets": 21600, "cards": 7200, "card_details": 3600}
     cached, now = sequential.last_pages(fetches), max((fetch["requested_at"] for fetch in fetches), default=None)
     expected = []
@@ -142,15 +144,28 @@ def test_worklist(spark, location, fetches, crawls):
             expected.append((kind, url, "expired", entry["requested_at"]))
         elif kind != "card_details" and not read(entry["html"]):
             expected.append((kind, url, "empty", entry["requested_at"]))
-    assert_rows(runs.crawl_resume_worklist(spark, location), expected)
+    assert_rows(result_of(runs.crawl_resume_worklist), expected)
 
 
-def test_link_depth(spark, location, fetches):
+def test_audit_entries_of_listings(result_of, crawls):
+    expected = []
+    for crawl in crawls.values():
+        pages = sequential.last_pages(crawl)
+        reached = {path for _, path, _ in sequential.walk(crawl) if len(path) > 1}
+        for path, items in Counter(path[:-1] for path in reached).items():
+            page, context = pages["/".join([ROOT, *path])], dict(zip(("sport", "year", "set_name"), path))
+            for operation, more in (("SCRAPING_START", {}), ("SCRAPING_COMPLETE", {"items_found": items})):
+                text = json.dumps(context | more, ensure_ascii=False, separators=(",", ":"))
+                expected.append((f"fetch-{page['fetch_id']}", f"Operation: {operation}", text, page["requested_at"]))
+    assert_rows(tuples(result_of(audit_rows_from_crawls), "run_id", "message", "context", "created_at"), expected)
+
+
+def test_link_depth(result_of, location, fetches):
     stored = set(sequential.last_pages(fetches))
     anchors = ((fetch["url"], anchor.link) for fetch in fetches for anchor in sequential.page(fetch["html"]).all("a"))
     edges = {(url, link.partition("#")[0]) for url, link in anchors if link}
     depths, urls = sequential.depths(edges, ROOT), {ROOT, *stored, *(target for _, target in edges)}
-    assert_rows(site_link_depth(spark, location), [(url, depths.get(url), url in stored) for url in urls])
+    assert_rows(result_of(site_link_depth), [(url, depths.get(url), url in stored) for url in urls])
 
 
 def small_site(root: str = ROOT, grade: str = "9.5", start: int = 0) -> list[dict]:

@@ -29,9 +29,9 @@ HELD_OUT_TOTALS = """
 """
 
 
-def test_distinct_estimates_are_close(spark, location):
+def test_distinct_estimates_are_close(result_of, location):
     exact = {row[:2]: row[2:] for row in tuples(run_sql(location, DISTINCT_COUNTS))}
-    found = {row[:2]: row[2:] for row in tuples(approx_distinct_certs(spark, location))}
+    found = {row[:2]: row[2:] for row in tuples(result_of(approx_distinct_certs))}
     assert found == {key: pytest.approx(counts, rel=0.05, abs=2) for key, counts in exact.items()}
 
 
@@ -51,19 +51,20 @@ def test_large_estimates_ignore_order_and_repeats(spark, tmp_path):
     assert [row[2:] for row in once if row[1] == "all"] == [pytest.approx((200_000, 50_000), rel=0.05)]
 
 
-def test_quantiles_lie_near_their_rank(spark, location):
+def test_quantiles_lie_near_their_rank(result_of, location):
     exact = {row[:2]: row[2] for row in tuples(run_sql(location, SORTED_COUNTS))}
-    found = tuples(approx_population_quantiles(spark, location))
+    found = tuples(result_of(approx_population_quantiles))
     assert {row[:2]: row[2] for row in found} == {key: len(counts) for key, counts in exact.items()}
     for label, month, size, *estimates in found:
         assert estimates == sorted(estimates)
+        counts = exact[label, month]
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
-            ranks = range(bisect_left(exact[label, month], estimate) + 1, bisect_right(exact[label, month], estimate) + 1)
+            ranks = range(bisect_left(counts, estimate) + 1, bisect_right(counts, estimate) + 1)
             assert min(abs(rank - quantile * size) for rank in ranks) <= 0.005 * size + 1
 
 
-def test_every_card_with_a_history_gets_a_finite_prediction(spark, location):
-    found = tuples(growth.population_growth_model(spark, location))
+def test_every_card_with_a_history_gets_a_finite_prediction(result_of, location):
+    found = tuples(result_of(growth.population_growth_model))
     assert_rows([row[:3] for row in found], tuples(run_sql(location, HELD_OUT_TOTALS)))
     assert all(0 <= row[3] < math.inf for row in found)
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from cardcensus import Warehouse
 from cardcensus.functions.times import utc
 from cardcensus.plans.exports import extracts, guarded_sql
-from cardcensus.sources.formats import EXPORT_FORMATS, FileFormat
+from cardcensus.sources.formats import FORMATS, FileFormat
 from cardcensus.sources.jdbc import EMBEDDED_URL, Database
 from cardcensus.sources.schemas import CORE_TABLES
 from tests.hostile import TEXTS
@@ -17,23 +17,24 @@ from tests.support import assert_rows, at, frame, plan_of, stored_rows, tuples,
 AWKWARD = [*TEXTS, '""', '"', "a\r\nb", "\r", "\n", " ", "\t", "#comment", 'ends\\"', "\\", "\x00", "\ufeff", "\u2028"]
 
 
-def test_exports_measure_like_their_tables(spark, location):
+def test_exports_measure_like_their_tables(result_of, location):
     expected = []
     for name in CORE_TABLES:
         rows = stored_rows(location, name)
         cells = [value for row in rows for value in row.values()]
         figures = len(rows), cells.count(None), sum(len(value) for value in cells if isinstance(value, str))
         expected += [(name, file_format, *figures) for file_format in ("parquet", "csv", "json")]
-    assert_rows(extracts.bi_extract(spark, location), expected)
+    assert_rows(result_of(extracts.bi_extract), expected)
 
 
 def test_awkward_values_survive_and_a_rerun_replaces_the_export(spark, tmp_path):
     out = tmp_path / "out"
     for sports in ([{"name": "earlier"}], [{"description": text, "updated_at": at(0.000001)} for text in AWKWARD]):
         warehouse = Warehouse(spark, write_tables(tmp_path, categories=sports))
-        done = extracts.export(warehouse, out, ["categories"], list(EXPORT_FORMATS))
-    for file_format in EXPORT_FORMATS:
-        assert_rows(extracts.exported(spark, out, "categories", file_format).read(), tuples(warehouse.read("categories")))
+        done = extracts.export(warehouse, out, ["categories"], list(FORMATS))
+    for file_format in FORMATS:
+        found = extracts.exported(spark, out, "categories", file_format).read()
+        assert_rows(found, tuples(warehouse.read("categories")))
 
     (file,) = Path(next(export.path for export in done if export.format == "csv")).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
@@ -48,7 +49,7 @@ def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
 
 
 def test_a_lossy_export_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(EXPORT_FORMATS, "csv", FileFormat("csv"))
+    monkeypatch.setitem(FORMATS, "csv", FileFormat("csv"))
     warehouse = Warehouse(spark, write_tables(tmp_path, grades=[{"grade_label": " 9 "}]))
     with pytest.raises(extracts.LossyExport):
         extracts.export(warehouse, tmp_path / "out", ["grades"], ["csv"])
@@ -74,7 +75,8 @@ def test_a_refresh_reloads_one_year_and_leaves_older_months_alone(spark, tmp_pat
 
 
 def test_writing_to_a_database_twice_leaves_each_row_once(spark):
-    cards = frame(spark, "cards", [{"id": 2**63 - n, "player": text} for n, text in enumerate([*AWKWARD, "é" * 10**5], 1)])
+    players = enumerate([*AWKWARD, "é" * 10**5], 1)
+    cards = frame(spark, "cards", [{"id": 2**63 - number, "player": text} for number, text in players])
     database = Database(EMBEDDED_URL)
     for _ in range(2):
         database.write(cards, "written_twice")

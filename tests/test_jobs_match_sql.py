@@ -1,31 +1,11 @@
 """Every job that has a plain-SQL statement returns what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark.sql import SparkSession
 
 from cardcensus.jobs import all_jobs, plain_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql
-
-STATED_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, location, hostile):
-    """The selected comparisons, started side by side: on small data a job mostly waits."""
-    items = [item for item in request.session.items if item.function is test_job_matches_sql]
-    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
-
-    def compare(name: str, session: SparkSession) -> None:
-        for setting, value in AS_IF_LARGE.items() if location == hostile else ():
-            session.conf.set(setting, value)
-        assert_matches_sql(STATED_JOBS[name](session, location), STATED_JOBS[name], location)
-
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(compare, name, spark.newSession()) for name in selected}
+from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if plain_sql(job)])
+def test_job_matches_sql(result_of, location, job):
+    assert_matches_sql(result_of(job), job, location)

@@ -7,7 +7,7 @@ from cardcensus.plans.monitoring import metrics, report
 from tests.support import assert_rows, at, run_sql, stored_rows, write_tables
 
 
-def test_the_report_holds_the_numbers_of_the_single_summaries(spark, location):
+def test_the_report_holds_the_numbers_of_the_single_summaries(result_of, location):
     times = [sample["ts"] for sample in stored_rows(location, "metric_samples")]
     expected = [("runtime_stats", "all", "runtime_seconds", (max(times) - min(times)).total_seconds())] if times else []
     profiles = run_sql(location, plain_sql(metrics.profile_bottlenecks)).to_pylist()
@@ -18,8 +18,9 @@ def test_the_report_holds_the_numbers_of_the_single_summaries(spark, location):
     }
     for section, rows in sections.items():
         for measure in report.MEASURES[section]:
-            expected += [(section, row["name"], measure, float(row[measure])) for row in rows if row[measure] is not None]
-    assert_rows(report.monitoring_report(spark, location), expected)
+            known = [row for row in rows if row[measure] is not None]
+            expected += [(section, row["name"], measure, float(row[measure])) for row in known]
+    assert_rows(result_of(report.monitoring_report), expected)
 
 
 def test_the_report_is_one_json_document(spark, tmp_path):

@@ -11,7 +11,7 @@ from cardcensus.sources.schemas import CORE_TABLES, FEEDS
 from tests.support import arrow_table, assert_rows, run_sql, tuples, write_tables
 
 
-def test_validation_sums_up_the_single_checks(spark, location):
+def test_validation_sums_up_the_single_checks(result_of, location):
     def stated(job):
         return run_sql(location, plain_sql(job)).to_pylist()
 
@@ -28,9 +28,8 @@ def test_validation_sums_up_the_single_checks(spark, location):
     outcomes = {key: "passed" if not n else "error" if key[0] == "orphan" else "warning" for key, n in n_bad.items()}
     verdict = 100 * list(outcomes.values()).count("passed") / 42, int("error" in outcomes.values())
     assert len(n_bad) == 42
-    assert_rows(
-        validation.warehouse_validate(spark, location), [(*key, n, outcomes[key], *verdict) for key, n in n_bad.items()]
-    )
+    expected = [(*key, n, outcomes[key], *verdict) for key, n in n_bad.items()]
+    assert_rows(result_of(validation.warehouse_validate), expected)
 
 
 def test_validation_skips_absent_tables_and_outlives_broken_ones(spark, tmp_path):
@@ -68,23 +67,23 @@ def test_declared_rules_are_checked_on_the_tables_that_exist(spark, tmp_path):
     assert found.count() == 13
 
 
-def test_catalog(spark, location):
+def test_catalog(result_of, location):
     expected = []
     for name in (*CORE_TABLES, "audit_logs"):
         table = pq.read_table(f"{location}/{name}.parquet")
         for ordinal, column in enumerate(table.schema, 1):
             kind = from_arrow_type(column.type).simpleString()
             expected.append((name, column.name, ordinal, kind, len(table), table[column.name].null_count))
-    assert_rows(catalog.catalog_columns(spark, location), expected)
+    assert_rows(result_of(catalog.catalog_columns), expected)
 
 
-def test_row_counts(spark, location):
+def test_row_counts(result_of, location):
     expected = []
     for name in sorted([*CORE_TABLES, *FEEDS, "audit_logs"]):
         table = pq.read_table(f"{location}/{name}.parquet")
         active = pc.sum(table["is_active"], min_count=0).as_py() if "is_active" in table.column_names else None
         expected.append((name, len(table), active))
-    assert_rows(catalog.table_row_counts(spark, location), expected, ordered=True)
+    assert_rows(result_of(catalog.table_row_counts), expected, ordered=True)
 
 
 def test_a_page_is_never_linked_to_a_certificate(spark, tmp_path):

@@ -62,8 +62,8 @@ def assert_final(found, job, location: str) -> None:
 
 
 @pytest.mark.parametrize("job", [aggregates.stream_metric_counters, audit.stream_rate_limit])
-def test_a_whole_feed_in_one_batch(spark, location, job):
-    assert_final(job(spark, location), job, location)
+def test_a_whole_feed_in_one_batch(result_of, location, job):
+    assert_final(result_of(job), job, location)
 
 
 @pytest.mark.parametrize(

@@ -91,7 +91,9 @@ def test_sports_take_the_latest_image_and_years_are_only_touched(spark, tmp_path
     assert rejects == [(5, "category_id_missing,year_format,year_range")]
 
 
-@pytest.mark.parametrize(("mode", "expected"), [("update", (1, "Bo", "foil", False)), ("replace", (2, "Bo", None, True))])
+@pytest.mark.parametrize(
+    ("mode", "expected"), [("update", (1, "Bo", "foil", False)), ("replace", (2, "Bo", None, True))]
+)
 def test_upsert_modes(spark, tmp_path, mode, expected):
     card = {"card_uid": "c", "player": "Ann", "variation": "foil", "is_active": False}
     warehouse = Warehouse(spark, write_tables(tmp_path, cards=[card]))
