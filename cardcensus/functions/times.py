@@ -14,7 +14,7 @@ def utc(year: int, month: int, day: int) -> datetime:
     return datetime(year, month, day, tzinfo=UTC)
 
 
-def whole_units(amount: Column, unit: int) -> Column:
+def whole_units(amount: Column, unit: Column | int) -> Column:
     """Integer division, truncating toward zero."""
     return F.call_function("div", amount, F.lit(unit))
 

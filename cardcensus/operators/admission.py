@@ -1,34 +1,33 @@
 """Which requests a limit of so many per trailing window admits.
 
 Only admitted requests use up the allowance, so each decision depends on the earlier ones and no
-window function can make it: requests must be walked in order. Two things keep that walk short.
-
-A pause of a whole window restores the full allowance, so a busy key is split at such pauses into
-bursts, which different tasks walk.
-
-Within a dense burst nearly all requests are refused, and the walk needn't see those. Time is cut
-into short cells, and Spark keeps only the first requests of each cell, before the shuffle. A walk
-thus grows with the time covered, not with the traffic. Where a cell was cut short, the walk checks
-that the allowance stays used up until the cell ends, which proves the rest refused. If it doesn't,
-the walk stops there, and another pass goes on from that request, with cells that begin exactly
-when its grants expire. Every pass gets at least a window further, and bursts that never fill a
-cell are done in the first. The result is exact.
+window function can make it. But the sequential part can be kept small: a key has at most ``limit``
+grants per window, and each is simply the first request after an earlier grant expires.
+
+So a key's time is cut into short cells. Many tasks sort the cells and pack the first requests of
+each into an array; the rest are left out before the shuffle. A walk then jumps from grant to grant
+by binary search. Its input and work are bounded by the time covered, whatever the traffic.
+
+Where a cell was cut short, the walk checks that the allowance stays used up until the cell ends,
+which proves the rest refused. If it doesn't, the walk stops there, and another pass goes on from
+that request, with cells that also begin wherever its grants expire. Every pass gets at least a
+window further, and a key that never fills a cell is done in the first. The result is exact.
 """
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cardcensus.functions.times import whole_units
 from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.stack import stack
 from cardcensus.sources.scratch import materialize
 
-CELLS_PER_WINDOW = 16
+CELLS_PER_WINDOW = 64
 # The largest rank filter that Spark applies before a shuffle by default.
 ROWS_PER_CELL = 1000
 
@@ -37,90 +36,99 @@ def admitted(requests: DataFrame, keys: Sequence[str], limit: int, rows_per_cell
     """The requests that find fewer than ``limit`` admitted ones of their key less than a window back.
 
     ``requests`` are distinct rows of non-null ``keys``, ``at`` and ``window`` (both microseconds; one
-    window per key) and an ``id`` that orders equal times. They are read more than once. Rows with a
-    null id stand for at most ``limit`` grants made before the key's first request; they use up
+    window per key) and an ``id`` that orders equal times. They may be read more than once. Rows with
+    a null id stand for at most ``limit`` grants made before the key's first request; they use up
     allowance but aren't returned.
     """
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    columns, burst = [*keys, "at", "id", "window"], [*keys, "burst"]
+    requests = requests.select(*keys, "window", "at", "id")
     rows_per_cell = max(rows_per_cell, 2 * limit)
-    requests = _with_bursts(requests.select(*columns), keys, rows_per_cell)
-    pending = requests.withColumn("cell_end", _grid_end())
+    pending = requests.withColumn("cell_end", _grid_end(F.col("at")))
     passes = []
     while True:
-        walked = materialize(_walk(_cell_heads(pending, burst, rows_per_cell), burst, limit))
-        passes.append(walked.where(F.col("grants").isNull() & F.col("id").isNotNull()).select(*columns))
+        walked = materialize(_walk(_packed_cells(pending, keys, rows_per_cell), keys, limit, rows_per_cell))
+        passes.append(walked.where(F.col("grants").isNull() & F.col("id").isNotNull()).drop("grants"))
         stops = walked.where(F.col("grants").isNotNull())
         if stops.isEmpty():
             return stack(passes)
-        pending = _resumed(requests, materialize(stops), burst)
-
-
-def _with_bursts(requests: DataFrame, keys: Sequence[str], busy_from: int) -> DataFrame:
-    """Number each busy key's bursts. Pauses are found on one summary row per key and window-long period."""
-    dated = requests.withColumn("period", F.col("at") - F.pmod("at", "window"))
-    key = Window.partitionBy(*keys)
-    after_pause = F.col("first") - F.lag("last").over(key.orderBy("period")) >= F.col("window")
-    bursts = (
-        dated.groupBy(*keys, "period", "window")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("requests"))
-        .withColumns({"is_busy": F.sum("requests").over(key) >= busy_from, "after_pause": after_pause})
-        .where("is_busy")
-        .select(*keys, "period", F.count_if("after_pause").over(key.orderBy("period")).alias("burst"))
-    )
-    return lookup_join(dated, materialize(bursts), [*keys, "period"]).drop("period").fillna({"burst": 0})
+        pending = _resumed(requests, materialize(stops), keys)
+
+
+def _cell_length() -> Column:
+    return whole_units(F.col("window") + (CELLS_PER_WINDOW - 1), CELLS_PER_WINDOW)
 
 
-def _grid_end() -> Column:
-    step = F.greatest(whole_units(F.col("window"), CELLS_PER_WINDOW), F.lit(1))
-    return F.col("at") - F.pmod("at", step) + step
+def _slot(at: Column) -> Column:
+    """Which of a window's cells a time lies in. Times whole windows apart have the same slot."""
+    return whole_units(F.pmod(at, "window"), _cell_length())
 
 
-def _resumed(requests: DataFrame, stops: DataFrame, burst: Sequence[str]) -> DataFrame:
+def _grid_end(at: Column) -> Column:
+    return at - F.pmod(at, "window") + F.least((_slot(at) + 1) * _cell_length(), "window")
+
+
+def _resumed(requests: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The requests after each stop, preceded by the grants then in force."""
-    cursors = stops.select(*burst, F.struct("at", "id").alias("cursor"), "grants")
-    later = lookup_join(requests, cursors, burst, "inner").where(F.struct("at", "id") > F.col("cursor"))
-    in_force = stops.select(*burst, F.explode("grants").alias("at"), "window", "grants")
+    in_force = stops.select(*keys, "window", F.explode("grants").alias("at"))
+    slots = stops.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(CELLS_PER_WINDOW - 1)))).select(
+        *keys,
+        "slot",
+        F.struct("at", "id").alias("cursor"),
+        F.filter("grants", lambda grant: _slot(grant) == F.col("slot")).alias("grants"),
+    )
+    candidates = stack([requests, in_force.withColumn("in_force", F.lit(True))]).withColumn("slot", _slot(F.col("at")))
     after = F.col("at") + 1
     next_expiry = F.array_min(F.transform("grants", lambda grant: after + F.pmod(grant - after, "window")))
-    return stack([later, in_force]).select(
-        *requests.columns, F.least(next_expiry, _grid_end()).alias("cell_end")
+    return (
+        lookup_join(candidates, slots, [*keys, "slot"], "inner")
+        .where(F.col("in_force") | (F.struct("at", "id") > F.col("cursor")))
+        .select(*requests.columns, F.least(next_expiry, _grid_end(F.col("at"))).alias("cell_end"))
     )
 
 
-def _cell_heads(pending: DataFrame, burst: Sequence[str], rows_per_cell: int) -> DataFrame:
-    """The first requests of each cell. ``is_cut`` marks the last one kept of a full cell."""
-    nth = F.row_number().over(Window.partitionBy(*burst, "cell_end").orderBy("at", "id"))
-    heads = pending.withColumn("nth", nth).where(F.col("nth") <= rows_per_cell)
-    return heads.withColumn("is_cut", F.col("nth") == rows_per_cell).drop("nth")
+def _packed_cells(pending: DataFrame, keys: Sequence[str], rows_per_cell: int) -> DataFrame:
+    """One row per cell, with its first requests in order as ``heads``."""
+    nth = F.row_number().over(Window.partitionBy(*keys, "cell_end").orderBy("at", "id"))
+    return (
+        pending.withColumn("nth", nth)
+        .where(F.col("nth") <= rows_per_cell)
+        .groupBy(*keys, "window", "cell_end")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("heads"))
+    )
 
 
-def _walk(heads: DataFrame, burst: Sequence[str], limit: int) -> DataFrame:
-    """The admitted requests, and for each burst that had to stop, that request with the last ``grants``."""
-    needed = ["at", "window", "cell_end", "is_cut", *burst]
+def _walk(cells: DataFrame, keys: Sequence[str], limit: int, rows_per_cell: int) -> DataFrame:
+    """The admitted requests, and for each key that had to stop, that request with the last ``grants``."""
+    carried = [*keys, "window"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, grants, stopped = None, deque(maxlen=limit), False
         for batch in batches:
-            picked, states = [], []
-            rows = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in needed))
-            for index, (at, window, cell_end, is_cut, *key) in enumerate(rows):
+            heads = batch["heads"].flatten()
+            times, end, picks = memoryview(heads.field("at").to_numpy()), 0, []
+            columns = [batch["heads"].value_lengths(), batch["cell_end"], *batch.select(carried).columns]
+            for cell, (size, cell_end, *key, window) in enumerate(zip(*(column.to_pylist() for column in columns))):
+                index, end = end, end + size
                 if key != current:
                     current, stopped = key, False
                     grants.clear()
                 if stopped:
                     continue
-                if len(grants) < limit or grants[0] + window <= at:
-                    grants.append(at)
-                    picked.append(index)
-                    states.append(None)
-                if is_cut and grants[0] + window < cell_end:
+                while index < end:
+                    if len(grants) == limit and times[index] < grants[0] + window:
+                        index = bisect_left(times, grants[0] + window, index, end)
+                    else:
+                        grants.append(times[index])
+                        picks.append((cell, index, None))
+                        index += 1
+                if size == rows_per_cell and grants[0] + window < cell_end:
                     stopped = True
-                    picked.append(index)
-                    states.append(list(grants))
-            taken = batch.take(pa.array(picked, pa.int64()))
-            yield taken.append_column("grants", pa.array(states, pa.list_(pa.int64())))
-
-    schema = StructType(list(heads.schema)).add("grants", ArrayType(LongType()))
-    return heads.repartition(*burst).sortWithinPartitions(*burst, "at", "id").mapInArrow(walk, schema)
+                    picks.append((cell, end - 1, list(grants)))
+            if picks:
+                in_cells, in_heads, states = map(list, zip(*picks))
+                found = [*batch.select(carried).take(in_cells).columns, *heads.take(in_heads).flatten()]
+                yield pa.record_batch([*found, pa.array(states, pa.list_(pa.int64()))], schema.names)
+
+    schema = cells.select(*carried, F.inline("heads"), F.lit(None).cast("array<bigint>").alias("grants")).schema
+    return cells.repartition(*keys).sortWithinPartitions(*keys, "cell_end").mapInArrow(walk, schema)

@@ -6,33 +6,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key gets one salt for every so many rows. The session setting overrides the default.
 ROWS_PER_SALT = 10_000
+ROWS_PER_SALT_SETTING = "spark.cardcensus.rowsPerSalt"
 MAX_SALTS = 8192
 # A key that isn't among this many largest holds less than 0.01% of the rows, and needs no salt.
 MAX_HOT_KEYS = 10_000
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup under Spark's broadcast limit is left to Spark, which then doesn't shuffle the rows at
     all. Otherwise the keys are counted, and each hot key is spread over as many tasks as its size
     calls for; only the lookup rows of those keys are copied.
     """
-    hot = None if _fits_broadcast(lookup) else _hot_keys(rows, keys, rows_per_salt)
+    hot = None if _fits_broadcast(lookup) else _hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
     salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    # An int and a bigint hash differently, so both sides are hashed under the types that the rows have.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(salts, "_key", "left").fillna({"_salts": 1})
+        return side.withColumn("_key", key).join(salts, "_key", "left").fillna({"_salts": 1})
 
     # The salt depends on the row's content alone, so a retried task sends each row to the same place.
     spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
@@ -46,7 +44,8 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> pa.Table:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("tasks"))

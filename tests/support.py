@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from cardcensus.jobs import plain_sql
+from cardcensus.operators.skew import ROWS_PER_SALT_SETTING
 from cardcensus.sources.schemas import TABLES
 from cardcensus.sources.table import Table
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
-# Plans small inputs the way large ones are planned: no broadcast by size, and many partitions.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Plans small inputs the way large ones are planned: no broadcast by size, many partitions, and salted joins.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_SALT_SETTING: "2",
+}
 
 
 class Stopped(Exception):
