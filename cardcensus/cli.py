@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass
 from datetime import UTC, datetime
 from typing import get_args
 
@@ -238,4 +239,9 @@ def _option(job: Job, name: str, text: str) -> object:
         raise SystemExit(f"{job.__name__} has no parameter {name!r}")
     if datetime in (parameter.annotation, *get_args(parameter.annotation)):
         return _instant(text)
-    return text if parameter.annotation is str else _value(text)
+    if is_dataclass(parameter.annotation):
+        try:
+            return parameter.annotation(**_value(text))
+        except TypeError:
+            raise SystemExit(f"{name} takes a JSON object such as {json.dumps(asdict(parameter.default))}") from None
+    return text if parameter.annotation in (str, str | None) else _value(text)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from cardcensus.plans.audit.query_log import screened
 from cardcensus.session import concurrently, literal_rows
-from cardcensus.sources.schemas import TABLES
 from cardcensus.sources.warehouse import Warehouse
 
 LOG_TABLE = "query_log"
@@ -54,7 +53,7 @@ def run_query(warehouse: Warehouse, statement: str, parameters: Mapping[str, obj
     spark, started_at, clock, row_count = warehouse.spark, datetime.now(UTC), time.perf_counter(), None
     try:
         _refuse_unless_allowed(spark, statement)
-        for name in TABLES.keys() & set(re.findall(r"\w+", statement.lower())):
+        for name in warehouse.possible_names() & set(re.findall(r"\w+", statement.lower())):
             if (table := warehouse.table(name)).exists:
                 table.read().createOrReplaceTempView(name)
         rows = spark.sql(statement, args=dict(parameters or {}))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from cardcensus.operators.merge import with_new_ids
 from cardcensus.operators.stack import stack
 from cardcensus.session import concurrently, literal_rows
-from cardcensus.sources.schemas import FLAG_DEFAULTS, TIME_STAMPS, WAREHOUSE_TABLES
+from cardcensus.sources.schemas import FLAG_DEFAULTS, TABLES, TIME_STAMPS, WAREHOUSE_TABLES
 from cardcensus.sources.warehouse import Warehouse
 
 # The sports and grades that every warehouse starts with.
@@ -18,9 +18,14 @@ DEFAULT_GRADES = ("10.0", "9.5", "9.0", "8.5", "8.0", "7.5", "7.0")
 
 
 def set_up(warehouse: Warehouse) -> None:
-    """Create the tables that are missing and add the default sports and grades that are absent."""
-    for name in WAREHOUSE_TABLES:
-        warehouse.table(name).create()
+    """Create the tables that are missing and add the default sports and grades that are absent.
+
+    Tables and feeds of the source aren't copied; the warehouse remembers where they lie.
+    """
+    for name in TABLES:
+        table = warehouse.table(name)
+        if table.exists or name in WAREHOUSE_TABLES:
+            table.create()
 
     spark = warehouse.spark
     sports = literal_rows(spark, zip(DEFAULT_SPORTS), "name STRING").withColumns(

@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def uri_of(self, name: str) -> str:
+        """The full path of an entry, which is valid from any working directory."""
+        return self._system.makeQualified(self._child(name)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

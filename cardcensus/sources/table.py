@@ -119,9 +119,9 @@ class Table:
         return [f"{self.folder.path}/{name}" for name in self.folder.names("write=*") if name not in in_use]
 
     def create(self) -> None:
-        """Make the table exist, without rows, under its declared schema."""
-        if not self.exists:
-            self._commit(Version(self.declared.jsonValue()))
+        """Give the table a first version: the rows it starts out with, or none under its declared schema."""
+        if self._number == 0:
+            self._commit(self.version or Version(self.declared.jsonValue()))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -151,7 +151,7 @@ class Table:
 
     def _current(self) -> Version:
         if self.version is None:
-            raise MissingTable(self.folder.path)
+            raise MissingTable(f"There is no table at {self.folder.path}.")
         return self.version
 
     def _open_latest(self) -> bool:
@@ -173,7 +173,7 @@ class Table:
         layout = {"format": self.file_format.name, "partitioning": self.partitioning and asdict(self.partitioning)}
         content = json.dumps(asdict(version) | layout)
         if not self.folder.publish_text(f"_versions/{self._number + 1:010d}.json", content):
-            raise ConcurrentWrite(self.folder.path)
+            raise ConcurrentWrite(f"Another job has changed {self.folder.path} in the meantime.")
         self.version, self._number = version, self._number + 1
 
     def _write(self, rows: DataFrame) -> list[str]:

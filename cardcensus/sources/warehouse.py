@@ -37,6 +37,10 @@ class Warehouse:
             table.version = self._version_in_source(name)
         return table
 
+    def possible_names(self) -> set[str]:
+        """The names under which there may be a table: the declared ones, and the warehouse's folders."""
+        return {*TABLES, *Folder(self.spark, self.location).names("*")}
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -47,9 +51,9 @@ class Warehouse:
 
     def _version_in_source(self, name: str) -> Version | None:
         if self.source.path != self.location and self.source.has(name):
-            written = Table(self.spark, f"{self.source.path}/{name}")
+            written = Table(self.spark, self.source.uri_of(name))
             if written.exists:
                 return replace(written.version, folders=written.paths, batch=None)
         if self.source.has(f"{name}.parquet"):
-            return Version(adopted=f"{self.source.path}/{name}.parquet")
+            return Version(adopted=self.source.uri_of(f"{name}.parquet"))
         return None

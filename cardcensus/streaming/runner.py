@@ -9,7 +9,7 @@ from cardcensus.operators.merge import replace_rows
 from cardcensus.session import session_settings
 from cardcensus.sources.schemas import TABLES
 from cardcensus.sources.scratch import scratch_scope
-from cardcensus.sources.table import Table
+from cardcensus.sources.table import MissingTable, Table
 from cardcensus.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -46,8 +46,13 @@ class Arrivals:
         reader = warehouse.spark.readStream.schema(TABLES[feed].schema)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
+        delivered = warehouse.table(feed).version
+        landing = self.landing or (delivered and delivered.adopted)
+        if not landing:
+            raise MissingTable(f"There is no {feed}.parquet to follow; name a landing folder.")
         # As a glob, the path may be a single file as well as a folder.
-        return reader.parquet(self.landing or f"{warehouse.source.path}/{{{feed}.parquet}}")
+        parent, slash, name = landing.rstrip("/").rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def distinct(self, rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
         """Drop redelivered rows. A copy has the time of its original, so a watermark can evict by it."""

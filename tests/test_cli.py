@@ -35,10 +35,10 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     copies = [{"year": "2001", "card_url": "u", "cert_number": cert, "grade": "9.5"} for cert in ("K1", "K2")]
     source, home = write_tables(tmp_path / "feeds", upsert_feed=feed, grade_rows=copies), tmp_path / "warehouse"
 
-    cli("setup", home)
-    cli("load", home, "--source", source)
+    cli("setup", home, "--source", source)
+    cli("load", home)
     assert "migrated" not in cli("migrate", home)
-    assert cli("snapshot", home, "--source", source, "--at", "2025-04-01") == "snapshot 1\n"
+    assert cli("snapshot", home, "--at", "2025-04-01") == "snapshot 1\n"
     assert "cards.set_id" in cli("validate", home, exit_code=1)
     cli("delete", home, "cards", "--where", "set_id = 9")
     assert len(cli("compact", home, "cards").splitlines()) == 2
@@ -49,6 +49,7 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     assert json.loads(saved.read_text()) == {"grade_label": "9.5", "total_population": 2}
     answer = cli("sql", home, "SELECT card_uid FROM populations WHERE count = :n", "--set", "n=2")
     assert answer.splitlines() == ["card_uid", "c", "1 rows"]
+    assert cli("sql", home, "SELECT reasons FROM upsert_feed_rejects").endswith("0 rows\n")
     cli("sql", home, "DELETE FROM cards", exit_code=1)
     assert cli("export", home, tmp_path / "out", "--tables", "cards").startswith(f"1 rows in {tmp_path}/out/cards")
 
@@ -58,6 +59,7 @@ def test_a_crawl_ends_with_an_exit_code(spark, cli, tmp_path):
     fetches = [fetch | {"html": None} if fetch["url"].endswith("Tin") else fetch for fetch in small_site()]
     warehouse = Warehouse(spark, write_tables(tmp_path, page_fetches=fetches))
     assert "Ann" in cli("crawl", tmp_path, "--dry-run", "--sports", "Polo", "--years", "2001")
+    assert "Bo" not in cli("run", tmp_path, "crawl_filtered_dry_run", "--set", 'only={"cards": ["Ann"]}')
     assert not warehouse.table("years_index").exists
     cli("crawl", tmp_path, "--strict", exit_code=1)
     assert tuples(warehouse.read("card_grade_rows"), "cert_number") == [("K1",)]
