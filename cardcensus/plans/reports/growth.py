@@ -18,15 +18,18 @@ MODEL_TABLE = "growth_model"
 # Growth since the last count is a weighted sum of these. Sixty days are added to a card's age so
 # that a short history doesn't promise a steep trend.
 FEATURES = {
-    "own_trend": "(peak - first_total) * days_ahead / (age + 60)",
+    "own_trend": "greatest(peak - first_total, 0) * days_ahead / (age + 60)",
     "novelty": "peak * days_ahead / (age + 60)",
     "size": "peak * days_ahead / 365",
     "drift": "days_ahead / 365",
-    "missed_last_time": "peak - last_total",
+    "missed_last_time": "peak - level",
 }
 
 FITTING_STEPS = 4
 
+# A total more than this many times another of the same card is taken for a scraping error.
+SPIKE_FACTOR = 20
+
 
 def population_growth_model(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Learn from all snapshots but the latest, and predict each card's total in that one.
@@ -65,7 +68,7 @@ def fit(examples: DataFrame) -> dict[str, float]:
     rounded, which removes the noise that comes from the order in which doubles are summed.
     """
     size = len(FEATURES)
-    growth = F.col("total") - F.col("last_total")
+    growth = F.col("total") - F.col("level")
     values = [value.alias(f"x{index}") for index, value in enumerate([*map(F.expr, FEATURES.values()), growth])]
     pairs = [(row, column) for row in range(size) for column in range(row, size + 1)]
     importance = 1 / (F.greatest("peak", "total") + 1)
@@ -82,7 +85,10 @@ def fit(examples: DataFrame) -> dict[str, float]:
 
 
 def _examples(warehouse: Warehouse) -> DataFrame:
-    """One row per card and snapshot after its first: the ``total``, and what was known before."""
+    """One row per card and snapshot after its first: the ``total``, and what was known before.
+
+    ``level`` and ``peak`` are the last and the greatest earlier total, unless those were spikes.
+    """
     totals = (
         star.population_history(warehouse)
         .where(F.col("count") >= 0)
@@ -91,7 +97,9 @@ def _examples(warehouse: Warehouse) -> DataFrame:
         .join(warehouse.read("cards").select("card_uid"), "card_uid")
         .withColumn("day", F.unix_micros("captured_at") / MICROS_PER_DAY)
     )
-    before = Window.partitionBy("card_uid").orderBy("captured_at").rowsBetween(Window.unboundedPreceding, -1)
+    history = Window.partitionBy("card_uid").orderBy("captured_at")
+    before, before_last = (history.rowsBetween(Window.unboundedPreceding, end) for end in (-1, -2))
+    level = _unless_spike(F.last("total").over(before), F.max("total").over(before_last))
     latest = warehouse.read("snapshots").agg(F.max("captured_at")).scalar()
     return totals.select(
         "card_uid",
@@ -99,18 +107,23 @@ def _examples(warehouse: Warehouse) -> DataFrame:
         (F.col("captured_at") == latest).alias("is_latest"),
         F.first("total").over(before).alias("first_total"),
         F.last("total").over(before).alias("last_total"),
-        F.max("total").over(before).alias("peak"),
+        level.alias("level"),
+        _unless_spike(F.max("total").over(before), level).alias("peak"),
         (F.last("day").over(before) - F.first("day").over(before)).alias("age"),
         (F.col("day") - F.last("day").over(before)).alias("days_ahead"),
     ).where(F.col("last_total").isNotNull())
 
 
+def _unless_spike(total: Column, usual: Column) -> Column:
+    return F.when(total > SPIKE_FACTOR * (usual + 1), usual).otherwise(total)
+
+
 def _growth(weights: dict[str, float]) -> Column:
     return sum(F.expr(FEATURES[name]) * weight for name, weight in weights.items())
 
 
 def _scored(examples: DataFrame, weights: dict[str, float]) -> DataFrame:
-    predicted = F.greatest(F.rint(F.col("last_total") + _growth(weights)), F.lit(0.0))
+    predicted = F.greatest(F.rint(F.col("level") + _growth(weights)), F.lit(0.0))
     return examples.where("is_latest").select(
         "card_uid", "last_total", F.col("total").alias("actual"), predicted.alias("predicted")
     )

@@ -104,12 +104,16 @@ def upsert_cards(spark: SparkSession, location: str, out: str | None = None) ->
     return _uid_first(merged)
 
 
-def replace_cards(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """The cards table after a batch of only parents, numbers and players replaces its matches whole."""
+def replace_cards(
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    details: Sequence[str] = ("card_number", "player"),
+) -> DataFrame:
+    """The cards table after scraped cards replace their matches whole, bringing only some ``details``."""
     warehouse = Warehouse.branch(spark, location, out)
-    batch = entities.CARDS.accepted(warehouse.read("upsert_feed")).select(
-        "scraped_at", "record_id", "card_uid", *entities.CARD_PARENTS, "card_number", "player"
-    )
+    records = entities.CARDS.accepted(warehouse.read("upsert_feed"))
+    batch = records.select("scraped_at", "record_id", "card_uid", *entities.CARD_PARENTS, *details)
     return _uid_first(upsert(warehouse, "cards", batch, ["card_uid"], mode="replace"))
 
 

@@ -95,23 +95,21 @@ def stream_late_audit_rows(
     warehouse = Warehouse.branch(spark, location, out)
     on_time, corrections = warehouse.table(ON_TIME_TABLE, _AUDIT), warehouse.table(CORRECTIONS_TABLE, CORRECTIONS)
     late_by = seconds_between("created_at", "stream_time")
-    is_late = F.coalesce(late_by > tolerance_seconds, F.lit(False))
 
     def divert(batch: DataFrame, _: int) -> None:
         overlaps = F.col("created_at") >= _constant(batch, F.min("created_at"))
         kept, diverted = (table.read_or_empty().where(overlaps) for table in (on_time, corrections))
-        entries = batch.distinct().join(kept.select("id").union(diverted.select("id")), "id", "left_anti")
+        known = kept.select("id").union(diverted.select("id"))
+        times = batch.select("id", "created_at").distinct().join(known, "id", "left_anti")
 
         # The stream's time so far enters as a row without id. Late entries never move it.
         clock = kept.agg(F.max("created_at").alias("created_at"))
-        judged = (
-            Ordered(stack([entries, clock]), ["id"])
-            .with_earlier(maxima={"stream_time": F.col("created_at")})
-            .where(F.col("id").isNotNull())
-        )
+        judged = Ordered(stack([times, clock]), ["id"]).with_earlier(maxima={"stream_time": F.col("created_at")})
+        late = materialize(judged.where(late_by > tolerance_seconds).select("id", "stream_time"))
+
         # In this order, a batch that is replayed after the first write still finds the time it began at.
-        corrections.append(judged.where(is_late).select(CORRECTIONS.schema.names))
-        on_time.append(judged.where(~is_late).select(_AUDIT.schema.names))
+        corrections.append(lookup_join(batch, late, ["id"], "inner").distinct())
+        on_time.append(lookup_join(batch, known.union(late.select("id")), ["id"], "left_anti").distinct())
 
     arrivals.run(warehouse, CORRECTIONS_TABLE, arrivals.read(warehouse, "audit_logs"), divert)
     return corrections.read_or_empty().select("id", "created_at", "stream_time", late_by.alias("late_by_seconds"))

@@ -79,12 +79,28 @@ def test_the_saved_model_beats_repeating_the_last_total(spark, tmp_path):
     assert_rows(growth.score_latest_snapshot(warehouse), scored)
 
 
-def test_predictions_depend_neither_on_held_out_counts_nor_on_layout(spark, tmp_path):
-    altered = Warehouse(spark, tmp_path, sample("sf0.01"))
-    latest = altered.read("snapshots").agg(F.max_by("id", "captured_at")).first()[0]
-    changes = {"count": F.expr(f"if(snapshot_id = {latest}, count * 7, count)"), "total_graded": F.lit(1)}
+def with_counts(spark, source: str, folder, latest: str, earlier: str) -> str:
+    """A copy of a sample whose counts are the SQL ``latest`` in the held-out snapshot and ``earlier`` in others."""
+    altered = Warehouse(spark, folder, source)
+    held_out = altered.read("snapshots").agg(F.max_by("id", "captured_at")).first()[0]
+    changes = {"count": F.expr(f"if(snapshot_id = {held_out}, {latest}, {earlier})"), "total_graded": F.lit(1)}
     altered.table("populations").replace(altered.read("populations").withColumns(changes).repartition(7))
     for name in ("cards", "snapshots"):
-        altered.table(name).replace(altered.read(name))
-    original, again = (growth.population_growth_model(spark, where) for where in (sample("sf0.01"), tmp_path))
+        altered.table(name).create()
+    return altered.location
+
+
+def test_predictions_depend_neither_on_held_out_counts_nor_on_layout(spark, tmp_path):
+    altered = with_counts(spark, sample("sf0.01"), tmp_path, latest="count * 7", earlier="count")
+    original, again = (growth.population_growth_model(spark, where) for where in (sample("sf0.01"), altered))
     assert sorted(tuples(again, "card_uid", "predicted")) == sorted(tuples(original, "card_uid", "predicted"))
+
+
+def test_a_few_absurd_counts_do_not_mislead_the_model(spark, tmp_path):
+    # The spikes are made up for the test.
+    spikes = "if(hash(card_uid, grade_id, snapshot_id) % 3000 = 0, 2000000, count)"
+    altered = with_counts(spark, sample("sf0.1"), tmp_path, latest="count", earlier=spikes)
+    scored = tuples(growth.population_growth_model(spark, altered))
+    for rows in (scored, [row for row in scored if row[1] < 2_000_000]):
+        model_error, naive_error = (sum(abs(row[guess] - row[2]) for row in rows) for guess in (3, 1))
+        assert model_error <= 0.9 * naive_error

@@ -85,9 +85,9 @@ def test_attributes(tag, href):
     assert attribute(next(parse(tag).iter("a")), "href") == href
 
 
-@pytest.mark.parametrize("reference", ["&#" + "9" * 5000, "&#" + "0" * 5000 + "65;", "&#xD800;", "&#0;", "&#x;"])
-def test_absurd_character_references_do_no_harm(reference):
-    anchor = next(parse(f'<a href="{reference}">{reference}</a>').iter("a"))
+@pytest.mark.parametrize("entity", ["&#" + "9" * 5000, "&#" + "0" * 5000 + "65;", "&#xD800;", "&#0;", "&#x;"])
+def test_absurd_entities_do_no_harm(entity):
+    anchor = next(parse(f'<a href="{entity}">{entity}</a>').iter("a"))
     assert text_of(anchor).encode() == attribute(anchor, "href").encode() != b""
 
 
