@@ -95,9 +95,16 @@ def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str], batch: int
 
 
 def append_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add the rows whose key the table doesn't hold yet, once each. Rows with one key must be copies."""
+    """Add the rows whose key the table doesn't hold yet, once each.
+
+    Rows with one key must be copies, and the first key column is never null. If that column grows
+    with time, as arrival ids do, the table's older files are skipped.
+    """
     fresh = rows.distinct()
-    table.append(without_keys_of(fresh, table.read(), keys) if table.exists else fresh)
+    if table.exists:
+        overlap = table.read().where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+        fresh = without_keys_of(fresh, overlap, keys)
+    table.append(fresh)
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -65,8 +65,8 @@ def look_up(requests: DataFrame, entries: DataFrame, now: Column) -> DataFrame:
 
     Each gets an ``outcome``: 'hit', 'expired' or 'miss'. Only a hit gets the entry's ``html``.
     """
-    judged = entries.withColumn("outcome", F.when(is_expired(now), "expired").otherwise("hit"))
-    answers = judged.select(*_PAGE, "outcome", "cached_at", F.expr("if(outcome = 'hit', html, NULL) AS html"))
+    labelled = entries.withColumn("outcome", F.when(is_expired(now), "expired").otherwise("hit"))
+    answers = labelled.select(*_PAGE, "outcome", "cached_at", F.expr("if(outcome = 'hit', html, NULL) AS html"))
     return lookup_join(requests, answers, _PAGE).fillna({"outcome": "miss"})
 
 
@@ -104,10 +104,10 @@ def cache_invalidate(
         .otherwise("kept")
     )
     # An entry is kept exactly if some fetch of its page is, so other pages' content is never shuffled.
-    judged = _candidates(warehouse, site).withColumn("action", action)
-    kept = latest(judged.where(F.col("action") == "kept").drop("action"), _PAGE, _ENTRY_ORDER)
+    labelled = _candidates(warehouse, site).withColumn("action", action)
+    kept = latest(labelled.where(F.col("action") == "kept").drop("action"), _PAGE, _ENTRY_ORDER)
     warehouse.table(CACHE_TABLE).replace(_with_digests(kept))
-    return judged.groupBy(_PAGE).agg(F.max("cached_at").alias("cached_at")).withColumn("action", action)
+    return labelled.groupBy(_PAGE).agg(F.max("cached_at").alias("cached_at")).withColumn("action", action)
 
 
 def cache_stats(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardcensus.operators.latest import latest
 from cardcensus.plans.warehouse.entities import POPULATION_REPORTS
@@ -50,13 +51,16 @@ def exported(spark: SparkSession, out: str, table: str, file_format: str) -> Tab
 def export(warehouse: Warehouse, out: str, tables: Sequence[str], formats: Sequence[str]) -> list[Export]:
     """Export tables to ``out/<table>/<format>``, in place of earlier exports.
 
-    Raises ``LossyExport`` unless the figures and a checksum of what reads back equal the table's.
-    CSV has no lists, so there they become JSON text.
+    All stored columns are exported, and read back under their declared types. Raises ``LossyExport``
+    unless the figures and a checksum of what reads back equal the table's. CSV has no lists, so there
+    they become JSON text.
     """
     spark = warehouse.spark
 
     def source(name: str) -> tuple[DataFrame, Row]:
-        rows = warehouse.read_as_stored(name)
+        table = warehouse.table(name)
+        declared = {column.name: column for column in table.declared or ()}
+        rows = table.read(StructType([declared.get(column.name, column) for column in table.stored_schema()]))
         return rows, _measure(rows)
 
     sources = dict(zip(tables, concurrently(spark, source, tables)))

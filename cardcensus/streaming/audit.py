@@ -49,7 +49,7 @@ def stream_rate_limit(
 ) -> DataFrame:
     """Admit or refuse each request in order of id, for good, and return all decisions so far.
 
-    A client's clock never runs backward: a late request is judged at the latest time seen from it.
+    A client's clock never runs backward: a late request is decided at the latest time seen from it.
     """
     warehouse = Warehouse.branch(spark, location, out)
     decisions = warehouse.table(DECISIONS_TABLE, DECISIONS)
@@ -70,7 +70,7 @@ def stream_rate_limit(
         in_force = lookup_join(recent.where("admitted"), clocks, ["client"]).where(
             F.col("decided_at") > plus_seconds("created_at", -window_seconds)
         )
-        contenders = timed.unionByName(in_force.select("client", "decided_at"), allowMissingColumns=True).withColumns(
+        contenders = stack([timed, in_force.select("client", "decided_at")]).withColumns(
             {"at": F.unix_micros("decided_at"), "window": F.lit(window_seconds * MICROS_PER_SECOND).cast("long")}
         )
         grants = admitted(contenders, ["client"], limit).select("id", F.lit(True).alias("admitted"))
@@ -104,8 +104,8 @@ def stream_late_audit_rows(
 
         # The stream's time so far enters as a row without id. Late entries never move it.
         clock = kept.agg(F.max("created_at").alias("created_at"))
-        judged = Ordered(stack([times, clock]), ["id"]).with_earlier(maxima={"stream_time": F.col("created_at")})
-        late = materialize(judged.where(late_by > tolerance_seconds).select("id", "stream_time"))
+        scanned = Ordered(stack([times, clock]), ["id"]).with_earlier(maxima={"stream_time": F.col("created_at")})
+        late = materialize(scanned.where(late_by > tolerance_seconds).select("id", "stream_time"))
 
         # In this order, a batch that is replayed after the first write still finds the time it began at.
         corrections.append(lookup_join(batch, late, ["id"], "inner").distinct())
@@ -142,9 +142,8 @@ def stream_operation_sessions(
         touched = lookup_join(marks.read(), arrived.select("run_id").distinct(), ["run_id"], "left_semi")
         revised = materialize(_sessions_of(touched, deadline))
         stored = sessions.read_or_empty().select(columns)
-        days = sessions.partitions_of(
-            revised.unionByName(stored.join(revised, "run_id", "left_semi")).unionByName(stored.where(is_overdue))
-        )
+        outdated = stack([stored.join(revised, "run_id", "left_semi"), stored.where(is_overdue)])
+        days = sessions.partitions_of(stack([revised, outdated]))
         rows = sessions.read_partitions(days).select(columns).join(revised, "run_id", "left_anti").unionByName(revised)
         outcome = F.when(is_overdue, "TIMEOUT").otherwise(F.col("outcome"))
         sessions.replace_partitions(rows.withColumn("outcome", outcome), days)

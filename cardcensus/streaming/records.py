@@ -27,7 +27,7 @@ def stream_population_ingest(
     The merge compares each record with the stored one, so late and replayed batches do no harm.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    feed = arrivals.read(warehouse, "upsert_feed")
+    feed = POPULATION_REPORTS.records(arrivals.read(warehouse, "upsert_feed"))
     arrivals.run(warehouse, POPULATION_REPORTS.table, feed, lambda batch, _: load(warehouse, batch, POPULATION_REPORTS))
     return warehouse.table(POPULATION_REPORTS.table).read_or_empty().select(*REPORT_COLUMNS, "created_at", "updated_at")
 

@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny queries, for which the JVM's quick compiler is the better one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, to expose any job that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",

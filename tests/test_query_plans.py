@@ -8,6 +8,7 @@ from cardcensus.plans.audit.analysis import audit_level_stats
 from cardcensus.plans.crawl import cache, extract, politeness
 from cardcensus.plans.monitoring.metrics import recent_metric_stats
 from cardcensus.plans.reports import dashboards, grades, search
+from cardcensus.session import session_settings
 from tests.support import plan_of, sample
 
 
@@ -58,5 +59,12 @@ def test_one_host_is_scheduled_by_many_tasks(spark, as_if_large):
     assert max(size["counts"] for size in sizes.to_pylist()) < schedule.count() / 5
 
 
-def test_nothing_is_broadcast_unless_its_size_allows_it(spark, as_if_large):
-    assert "Broadcast" not in plan_of(dashboards.latest_card_populations(spark, sample("sf0.01")))
+def test_nothing_is_broadcast_unless_its_size_allows_it(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(dashboards.latest_card_populations(spark, sample("sf0.01")))
+
+
+def test_salting_broadcasts_only_the_list_of_hot_keys(spark, as_if_large):
+    plan = plan_of(dashboards.latest_card_populations(spark, sample("sf0.01")))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    assert {re.sub(r"#\w+", "", columns) for columns in broadcast} == {"[_key, _salts]"}

@@ -1,6 +1,8 @@
 """Streams must give the batch answer however their input is cut, and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +16,7 @@ from cardcensus import Warehouse
 from cardcensus.plans.monitoring.metrics import metric_counters
 from cardcensus.plans.warehouse.loading import REJECTS_TABLE
 from cardcensus.streaming import aggregates, audit, records
+from cardcensus.streaming.aggregates import METRIC_COUNTERS
 from cardcensus.streaming.runner import Arrivals
 from tests import sequential
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, sample, stop_at_write, stored_rows, tuples
@@ -28,9 +31,11 @@ class Landing:
 
     def deliver(self, rows: pa.Table) -> None:
         self.files += 1
-        path = self.folder / f"{self.files}.parquet"
-        pq.write_table(rows, path)
-        os.utime(path, (at(self.files).timestamp(),) * 2)
+        # Spark ignores hidden files, so a running stream never meets a half-written one.
+        hidden = self.folder / f".{self.files}.parquet"
+        pq.write_table(rows, hidden)
+        os.utime(hidden, (at(self.files).timestamp(),) * 2)
+        hidden.rename(self.folder / f"{self.files}.parquet")
 
     def arrivals(self, **options) -> Arrivals:
         return Arrivals(str(self.folder), max_files=1, **options)
@@ -51,7 +56,7 @@ def limiter_decisions(location: str) -> list[tuple]:
             clocks[client] = max(clocks.get(client, row["created_at"]), row["created_at"])
             requests.append((client, clocks[client], request_id))
     decisions = sequential.rate_limit(requests, 100, timedelta(hours=1))
-    return [(request_id, client, time, admitted) for client, time, request_id, admitted, *_ in decisions]
+    return [(request_id, client, when, admitted) for client, when, request_id, admitted, *_ in decisions]
 
 
 def assert_final(found, job, location: str) -> None:
@@ -143,3 +148,26 @@ def test_stragglers_count_unless_a_lateness_is_set(spark, tmp_path, lateness, en
         landing.deliver(arrow_table("audit_logs", [{"id": number, "created_at": at(second)}]))
     hours = aggregates.stream_audit_levels(spark, tmp_path, tmp_path, landing.arrivals(lateness=lateness))
     assert dict(tuples(hours, "window_start", "entries")) == {at(0): entries, at(86400): 2}
+
+
+def test_a_stream_can_keep_running(spark, tmp_path):
+    landing, warehouse = Landing(tmp_path / "landing"), Warehouse(spark, tmp_path)
+
+    def wait_for_total(total: int) -> None:
+        deadline = time.monotonic() + 120
+        while (total,) not in tuples(warehouse.table("metric_counters", METRIC_COUNTERS).read_or_empty(), "total"):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        arrivals = landing.arrivals(every="200 milliseconds", lateness="1 day")
+        running = pool.submit(aggregates.stream_metric_counters, spark, tmp_path, tmp_path, arrivals)
+        try:
+            for samples in (1, 3):
+                landing.deliver(arrow_table("metric_samples", [{"kind": "db"}] * samples))
+                wait_for_total(samples)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert tuples(running.result(), "total") == [(3,)]
