@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cardcensus.operators.ordered import Ordered
+from cardcensus.operators.stack import stack
 from cardcensus.sources.schemas import FLAG_DEFAULTS
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.table import Table
@@ -59,19 +60,20 @@ class PlannedMerge(NamedTuple):
 def plan_merge(table: Table, records: DataFrame, policy: MergePolicy) -> PlannedMerge:
     """Work out what applying ``records`` does to ``table``, without changing it yet.
 
-    The action is inserted, updated, replaced or untouched. New rows get the ids after the greatest
-    stored one, in key order. Of a partitioned table, only partitions that the records fall in are
-    read and rewritten.
+    The action is inserted, updated, replaced or untouched. If the table has ids, new rows get those
+    after the greatest stored one, in key order. Of a partitioned table, only partitions that the
+    records fall in are read and rewritten.
     """
-    stored = table.read_or_empty()
-    changes = _fold(records, policy)
-    if not table.exists:
-        return PlannedMerge(with_new_ids(_new_rows(changes, stored, policy), stored, policy.keys), table.replace)
-
-    changes = materialize(changes)
-    affected, write = _affected_by(table, changes)
-    kept, added = (_replace if policy.replace else _update)(affected, changes, policy)
-    return PlannedMerge(kept.unionByName(with_new_ids(added, stored, policy.keys)), write)
+    stored, changes = table.read_or_empty(), _fold(records, policy)
+    if table.exists:
+        changes = materialize(changes)
+        affected, write = _affected_by(table, changes)
+        kept, added = (_replace if policy.replace else _update)(affected, changes, policy)
+    else:
+        kept, added, write = stored, _new_rows(changes, stored, policy), table.replace
+    if "id" in stored.columns:
+        added = with_new_ids(added, stored, policy.keys)
+    return PlannedMerge(stack([kept, added]), write)
 
 
 def merge_into(table: Table, records: DataFrame, policy: MergePolicy) -> DataFrame:

@@ -58,9 +58,9 @@ class Ordered:
             .orderBy(self.POSITION)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        rows = self._rows.repartitionById(max(self._slices, 1), "_slice").withColumns(
-            {name: fold(value).over(in_slice) for name, (fold, value, _) in totals.items()}
-        )
+        # Hashing the slice numbers would put several slices into some tasks and none into others.
+        sliced = self._rows.repartitionById(self._slices, "_slice") if self._slices > 1 else self._rows
+        rows = sliced.withColumns({name: fold(value).over(in_slice) for name, (fold, value, _) in totals.items()})
         if self._slices > 1:
             continues = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in ["_slice", *self.keys]]
             rows = rows.join(F.broadcast(self._carried(totals)), continues, "left").withColumns(

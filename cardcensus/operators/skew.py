@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large part of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,16 @@ MAX_SALTS = 8192
 # A key that isn't among this many largest holds less than 0.01% of the rows, and needs no salt.
 MAX_HOT_KEYS = 10_000
 
+MAX_DIMENSION_BYTES = 8 * 1024 * 1024
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small enough; else leave the choice to Spark.
+
+    A dimension has so few keys that shuffling facts by them would leave most tasks idle.
+    """
+    return F.broadcast(dimension) if _estimated_bytes(dimension) <= MAX_DIMENSION_BYTES else dimension
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
@@ -32,8 +42,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", key).join(salts, "_key", "left").fillna({"_salts": 1})
 
-    # The salt depends on the row's content alone, so a retried task sends each row to the same place.
-    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    # A retried task must send each row to the same place, so the salt isn't random. The partition
+    # enters it so that even exact copies are spread.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
+    spread = with_salt_count(rows).withColumn("_salt", salt)
     copies = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     helpers = ("_key", "_salts")
     return spread.drop(*helpers).join(copies.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
@@ -41,7 +53,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(lookup) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:

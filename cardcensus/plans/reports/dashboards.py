@@ -55,7 +55,8 @@ def sport_overview(spark: SparkSession, location: str, active_only: bool = False
         .agg(F.count("*").alias("sets"), F.sum("cards").alias("cards"))
     )
     per_sport = (
-        star.years(warehouse)
+        warehouse.read("category_years")
+        .withColumnRenamed("id", "year_id")
         .join(per_year, "year_id", "left")
         .groupBy(F.col("category_id").alias("id"))
         .agg(

@@ -1,35 +1,33 @@
 """The joins that reports share.
 
 Populations are by far the largest input, so reports filter them to a snapshot and reduce them to
-one row per card before they meet the cards. Sports, years, grades and snapshots are small enough
-for Spark to broadcast after checking their size. Sets and cards grow, and one set may hold a large
-part of the cards, so cards meet their sets through ``lookup_join``.
+one row per card before they meet the cards. Sports, years, grades and snapshots are broadcast
+after a check of their size. Sets and cards grow, and one set may hold a large part of the cards, so
+cards meet their sets through ``lookup_join``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardcensus.functions.times import utc_month
-from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.skew import broadcast_if_small, lookup_join
 from cardcensus.sources.warehouse import Warehouse
 
 
 def grades(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("grades").select(F.col("id").alias("grade_id"), "grade_label", "grade_value")
+    return _dimension(warehouse, "grades", "grade_id", "grade_label", "grade_value")
 
 
 def snapshots(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("snapshots").select(
-        F.col("id").alias("snapshot_id"), "captured_at", utc_month("captured_at").alias("month")
-    )
+    return _dimension(warehouse, "snapshots", "snapshot_id", "captured_at", utc_month("captured_at").alias("month"))
 
 
 def sports(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("categories").select(F.col("id").alias("category_id"), F.col("name").alias("sport"))
+    return _dimension(warehouse, "categories", "category_id", F.col("name").alias("sport"))
 
 
 def years(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("category_years").select(F.col("id").alias("year_id"), "year", "category_id")
+    return _dimension(warehouse, "category_years", "year_id", "year", "category_id")
 
 
 def sets(warehouse: Warehouse) -> DataFrame:
@@ -93,3 +91,7 @@ def monthly_means(warehouse: Warehouse) -> DataFrame:
 def mean_count() -> Column:
     """The mean of ``count`` over the rows behind a group of ``per_card`` rows."""
     return F.sum("total") / F.sum("rows")
+
+
+def _dimension(warehouse: Warehouse, table: str, key: str, *columns: Column | str) -> DataFrame:
+    return broadcast_if_small(warehouse.read(table).select(F.col("id").alias(key), *columns))

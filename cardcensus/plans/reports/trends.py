@@ -6,6 +6,7 @@ The windows here run over one card's months or snapshots, so the calendar bounds
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardcensus.functions.times import utc_month
 from cardcensus.plans.reports import star
 from cardcensus.sources.warehouse import Warehouse
 
@@ -62,7 +63,7 @@ def snapshot_changes(spark: SparkSession, location: str) -> DataFrame:
 def population_trend_forecast(spark: SparkSession, location: str, min_months: int = 3) -> DataFrame:
     """A least-squares line through each card's monthly mean count, extended to the coming month."""
     warehouse = Warehouse(spark, location)
-    coming = star.snapshots(warehouse).agg(F.add_months(F.max("month"), 1)).scalar()
+    coming = warehouse.read("snapshots").agg(F.add_months(utc_month(F.max("captured_at")), 1)).scalar()
 
     def month_number(name: str) -> Column:
         return F.year(name) * 12 + F.month(name)

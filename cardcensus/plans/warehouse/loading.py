@@ -16,6 +16,7 @@ from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse import entities
 from cardcensus.plans.warehouse.entities import Entity
 from cardcensus.session import concurrently, together
+from cardcensus.sources.schemas import FIRST_SEEN_STAMPS
 from cardcensus.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "upsert_feed_rejects"
@@ -43,7 +44,7 @@ def keep_rejects(warehouse: Warehouse, feed: DataFrame, *loaded: Entity) -> None
 def upsert(
     warehouse: Warehouse, table: str, records: DataFrame, keys: Sequence[str], mode: str = "update"
 ) -> DataFrame:
-    """Merge any records with ``scraped_at`` and ``record_id`` into any table; the latest record wins.
+    """Merge any records with ``scraped_at`` and ``record_id`` into a declared table; the latest record wins.
 
     In mode 'update', a match takes the columns that the records have and keeps the others. In mode
     'replace', it becomes a new row, with defaults in the other columns.
@@ -51,8 +52,14 @@ def upsert(
     if mode not in ("update", "replace"):
         raise ValueError(f"mode must be 'update' or 'replace', not {mode!r}")
     target, stamped = warehouse.table(table), entities.with_stamps(records)
-    supplied = tuple(name for name in target.declared.names if name in stamped.columns and name not in ("id", *keys))
-    return merge_into(target, stamped, MergePolicy(tuple(keys), overwrite=supplied, replace=mode == "replace"))
+    supplied = [name for name in target.declared.names if name in stamped.columns and name not in ("id", *keys)]
+    policy = MergePolicy(
+        tuple(keys),
+        overwrite=tuple(name for name in supplied if name not in FIRST_SEEN_STAMPS),
+        insert_only=tuple(name for name in supplied if name in FIRST_SEEN_STAMPS),
+        replace=mode == "replace",
+    )
+    return merge_into(target, stamped, policy)
 
 
 def warehouse_bulk_load(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ COPY_KEY = (*CARD_PATH, "cert_number")
 
 # What a column holds when nobody gave it a value: a fixed flag, or the time of the change.
 FLAG_DEFAULTS = {"is_active": True, "is_complete": False}
-TIME_STAMPS = ("created_at", "updated_at", "discovered_at", "computed_at", "last_updated")
+FIRST_SEEN_STAMPS = ("created_at", "discovered_at")
+TIME_STAMPS = (*FIRST_SEEN_STAMPS, "updated_at", "computed_at", "last_updated")
 
 
 @dataclass(frozen=True)

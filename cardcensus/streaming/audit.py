@@ -148,7 +148,7 @@ def stream_operation_sessions(
         outcome = F.when(is_overdue, "TIMEOUT").otherwise(F.col("outcome"))
         sessions.replace_partitions(rows.withColumn("outcome", outcome), days)
 
-    arrivals.run(warehouse, SESSIONS_TABLE, arrivals.read(warehouse, "audit_logs").select(MARKS.schema.names), follow)
+    arrivals.run(warehouse, MARKS_TABLE, arrivals.read(warehouse, "audit_logs").select(MARKS.schema.names), follow)
     return sessions.read_or_empty().select(columns)
 
 

@@ -1,12 +1,15 @@
 """Reading a landing folder as a stream, and applying each batch to warehouse tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardcensus.operators.merge import replace_rows
 from cardcensus.session import session_settings
+from cardcensus.sources.files import Folder
 from cardcensus.sources.schemas import TABLES
 from cardcensus.sources.scratch import scratch_scope
 from cardcensus.sources.table import MissingTable, Table
@@ -55,13 +58,29 @@ class Arrivals:
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def distinct(self, rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
-        """Drop redelivered rows. A copy has the time of its original, so a watermark can evict by it."""
+        """Drop redelivered rows. A copy has the time of its original, so a watermark can evict by it.
+
+        On a stream, Spark shuffles all copies of a row to one task before it drops any. So each
+        reading task thins them out first, in case a sender is stuck repeating one row.
+        """
+
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+        rows = rows.mapInArrow(thin_out, rows.schema)
         if self.lateness:
             rows = rows.withWatermark(time_column, self.lateness)
         return rows.dropDuplicates([id_column, time_column])
 
     def run(self, warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler) -> None:
-        """Pass each batch of new or changed ``rows`` to ``handle``. Progress is kept inside the warehouse."""
+        """Pass each batch of new or changed ``rows`` to ``handle``.
+
+        The stream's progress is kept inside the warehouse, under the ``name`` of the table it fills.
+        """
+        progress = Folder(warehouse.spark, f"{warehouse.location}/_streams/{name}")
+        if warehouse.table(name).has_applied(0) and not progress.has("offsets"):
+            raise RuntimeError(f"{progress.path} is lost, so new batches would be taken for ones already applied.")
 
         def handle_and_tidy(batch: DataFrame, number: int) -> None:
             with scratch_scope(warehouse.spark):
@@ -69,7 +88,7 @@ class Arrivals:
 
         writer = (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+            .option("checkpointLocation", progress.path)
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .foreachBatch(handle_and_tidy)
         )

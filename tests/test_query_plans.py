@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cardcensus.operators import skew
 from cardcensus.plans.audit.analysis import audit_level_stats
 from cardcensus.plans.crawl import cache, extract, politeness
 from cardcensus.plans.monitoring.metrics import recent_metric_stats
@@ -59,12 +60,19 @@ def test_one_host_is_scheduled_by_many_tasks(spark, as_if_large):
     assert max(size["counts"] for size in sizes.to_pylist()) < schedule.count() / 5
 
 
-def test_nothing_is_broadcast_unless_its_size_allows_it(spark):
+def broadcast_keys(spark) -> set[str]:
+    """The first column of everything that the widest report broadcasts."""
+    plan = plan_of(dashboards.latest_card_populations(spark, sample("sf0.01")))
+    return set(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan))
+
+
+def test_nothing_is_broadcast_unless_its_size_allows_it(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" not in plan_of(dashboards.latest_card_populations(spark, sample("sf0.01")))
+        assert broadcast_keys(spark) == {"category_id", "year_id", "grade_id"}
+        monkeypatch.setattr(skew, "MAX_DIMENSION_BYTES", 10)
+        assert not broadcast_keys(spark)
 
 
-def test_salting_broadcasts_only_the_list_of_hot_keys(spark, as_if_large):
-    plan = plan_of(dashboards.latest_card_populations(spark, sample("sf0.01")))
-    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
-    assert {re.sub(r"#\w+", "", columns) for columns in broadcast} == {"[_key, _salts]"}
+def test_salting_broadcasts_only_the_list_of_hot_keys(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_DIMENSION_BYTES", 10)
+    assert broadcast_keys(spark) == {"_key"}

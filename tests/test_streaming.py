@@ -171,3 +171,10 @@ def test_a_stream_can_keep_running(spark, tmp_path):
                 query.processAllAvailable()
                 query.stop()
         assert tuples(running.result(), "total") == [(3,)]
+
+
+def test_a_stream_whose_progress_is_lost_refuses_to_start(spark, hostile, tmp_path):
+    table = Warehouse(spark, tmp_path).table("metric_counters", METRIC_COUNTERS)
+    table.replace(table.read_or_empty(), batch=0)
+    with pytest.raises(RuntimeError, match="is lost"):
+        aggregates.stream_metric_counters(spark, hostile, tmp_path)

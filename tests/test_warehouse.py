@@ -102,6 +102,17 @@ def test_upsert_modes(spark, tmp_path, mode, expected):
     assert tuples(warehouse.read("cards"), "id", "player", "variation", "is_active") == [expected]
 
 
+def test_an_upsert_keeps_the_first_sighting_and_needs_no_ids(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for second in (1, 2):
+        record = frame(spark, "upsert_feed", [{"sport": "Polo", "year": "2001", "scraped_at": at(second)}])
+        loading.upsert(warehouse, "years_index", record, ["sport", "year"])
+        count = record.selectExpr("scraped_at", "record_id", "1L snapshot_id", "'c' card_uid", f"{second} count")
+        loading.upsert(warehouse, "populations", count, ["snapshot_id", "card_uid"])
+    assert tuples(warehouse.read("years_index"), "id", "discovered_at") == [(1, at(1))]
+    assert tuples(warehouse.read("populations")) == [(1, "c", None, 2, None)]
+
+
 def test_a_merge_of_reports_rewrites_only_their_months(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
 
