@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cardcensus.plans.audit.query_log import screened
+from cardcensus.plans.crawl.extract import register_sql_functions
 from cardcensus.session import concurrently, literal_rows
 from cardcensus.sources.warehouse import Warehouse
 
@@ -47,16 +48,12 @@ class Answer:
 def run_query(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None) -> Answer:
     """Run a query with ``:name`` parameters over the warehouse's tables, and log it whatever happens.
 
-    The tables that it names become temporary views of the session. The screen guards against
-    mistakes; it doesn't replace access control on the storage.
+    The screen guards against mistakes; it doesn't replace access control on the storage.
     """
     spark, started_at, clock, row_count = warehouse.spark, datetime.now(UTC), time.perf_counter(), None
     try:
         _refuse_unless_allowed(spark, statement)
-        for name in warehouse.possible_names() & set(re.findall(r"\w+", statement.lower())):
-            if (table := warehouse.table(name)).exists:
-                table.read().createOrReplaceTempView(name)
-        rows = spark.sql(statement, args=dict(parameters or {}))
+        rows = _session_for(warehouse, statement).sql(statement, args=dict(parameters or {}))
         head = rows.take(PREVIEW_ROWS + 1)
         row_count = rows.count() if len(head) > PREVIEW_ROWS else len(head)
         return Answer(rows, row_count, head[:PREVIEW_ROWS])
@@ -82,6 +79,19 @@ def guarded_sql_read(
     return literal_rows(spark, concurrently(spark, count_cards, bindings), columns)
 
 
+def _session_for(warehouse: Warehouse, statement: str) -> SparkSession:
+    """A session that knows only the tables that the statement names; the caller's own views stay apart."""
+    session, words = warehouse.spark.newSession(), set(re.findall(r"\w+", statement.lower()))
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    tables = Warehouse(session, warehouse.location, warehouse.source.path)
+    for name in tables.possible_names() & words:
+        if (table := tables.table(name)).exists:
+            table.read().createTempView(name)
+    if "report_links" in words:
+        register_sql_functions(session)
+    return session
+
+
 def _refuse_unless_allowed(spark: SparkSession, statement: str) -> None:
     verdict = screened(literal_rows(spark, [(statement,)], "message STRING")).first()
     if not verdict.allowed:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from cardcensus import Warehouse
 from cardcensus.functions.times import utc
@@ -107,6 +108,16 @@ def test_a_query_is_answered_with_a_count_and_a_preview_and_logged(spark, tmp_pa
     assert_rows(logged, [(statement, True, 25), ("SELECT nothing FROM cards", False, None)])
 
 
+def test_a_query_sees_only_its_own_warehouse_and_leaves_the_session_alone(spark, tmp_path):
+    active = SparkSession.getActiveSession()
+    warehouse = Warehouse(spark, write_tables(tmp_path / "one", page_fetches=[{"html": "<a href=/pop-report/x>X"}]))
+    statement = "SELECT inline(report_links(html)) FROM page_fetches"
+    assert guarded_sql.run_query(warehouse, statement).preview == [("/pop-report/x", "X")]
+    assert SparkSession.getActiveSession() is active and not spark.catalog.tableExists("page_fetches")
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        guarded_sql.run_query(Warehouse(spark, tmp_path / "other"), statement)
+
+
 @pytest.mark.parametrize(
     "statement", ["drop view cards", "SELECT 1;", "SELECT 1" + " " * 1000, "SET spark.sql.ansi.enabled=false"], ids=len
 )
