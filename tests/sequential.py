@@ -85,7 +85,11 @@ class _Reader(HTMLParser):
                 pass
 
     def handle_data(self, data):
+        # Browsers move text that is in a table but in no cell out of that table.
+        in_no_cell = self.open[-1].tag in ("table", "tr")
         for node in self.open:
+            if in_no_cell and node.tag == "table":
+                break
             node.text += data.strip()
 
 
