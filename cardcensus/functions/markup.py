@@ -1,11 +1,13 @@
 """Turns one page of tag soup into an element tree, repairing it the way browsers do.
 
 It covers what decides which links, rows and cells a page has: comments, raw text, omitted end
-tags, content astray in a table and pages that are cut off. Formatting tags that overlap are
-closed, not reopened.
+tags, formatting tags that overlap or stay open, content astray in a table and pages that are cut
+off. Pages may nest to any depth.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
@@ -27,9 +29,12 @@ _SCOPE = _CELLS | {"table", "caption", "template"}
 _STRUCTURE = _BLOCKS | _SCOPE
 _ITEM_SCOPE = _STRUCTURE - {"address", "div", "p"}
 _IMPLIED = frozenset({"html", "head", "body", "colgroup"})
-
-# Browsers flatten anything nested deeper, which also keeps hostile pages from taking quadratic time.
-_MAX_DEPTH = 512
+# A formatting element that another tag closes is opened again for the inline content that follows.
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FORMATTING_SCOPE = _SCOPE - {"table"}
+_NOT_INLINE = _BLOCKS | {*_RAW_TEXT, *"base col link meta param source template track".split()}
+# Browsers reopen only the last three of a kind. Here a kind is a tag name, which loses no text and no anchor.
+_REOPENED_PER_TAG = 3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # A token is a cell of plain text (most of a page is those), an element of raw text, a tag, or
@@ -92,10 +97,19 @@ def _decode_in_attribute(entity: re.Match) -> str:
 
 
 class _Tree:
-    """The elements that are still open, outermost first."""
+    """A tree under construction.
+
+    Attributes:
+        open: The elements that are still open, outermost first.
+        depths: Where in ``open`` each tag is, so that no search has to walk it.
+        formatting: For the page and each open cell, the formatting elements that no end tag has ended.
+    """
 
     def __init__(self) -> None:
         self.open = [Element("#document")]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.depth_of: dict[Element, int] = {}
+        self.formatting: list[list[Element]] = [[]]
         self.before_table: dict[Element, Element] = {}
 
     def start(self, tag: str, attributes: str) -> None:
@@ -103,22 +117,33 @@ class _Tree:
             self._start_table_part(tag, attributes)
         elif tag not in _IMPLIED:
             self._end_implied_by(tag)
+            if tag not in _NOT_INLINE:
+                self._reopen(self.formatting[-1])
             element = Element(tag, raw=attributes)
             if tag == "table":
                 self.before_table[element] = SubElement(self._parent(), "#astray")
             if tag != "template":
                 self._parent().append(element)
+            if tag in _FORMATTING:
+                if len(same := self._active(tag)) == _REOPENED_PER_TAG:
+                    self.formatting[-1].remove(same[0])
+                self.formatting[-1].append(element)
             if tag not in _VOID:
-                self.open[_MAX_DEPTH:] = [element]
+                self._push(element)
 
     def end(self, tag: str) -> None:
-        if self.open[-1].tag == tag:
-            self.open.pop()
+        if tag in _FORMATTING and (active := self._active(tag)):
+            self._end_formatting(active[-1])
+        elif self.open[-1].tag == tag:
+            self._pop_to(len(self.open) - 1)
         elif tag in _TABLE_PARTS:
             self._close({tag}, {"table"})
+        elif tag == "br":
+            self.start(tag, "")
+        elif tag == "p" and not self._find({tag}, _SCOPE):
+            SubElement(self._parent(), tag)
         else:
-            barriers = _SCOPE if tag in _STRUCTURE or tag == "a" else _STRUCTURE
-            self._close(_HEADINGS if tag in _HEADINGS else {tag}, barriers)
+            self._close(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPE if tag in _STRUCTURE else _STRUCTURE)
 
     def add_cell(self, tag: str, text: str) -> None:
         if self.open[-1].tag == "tr":
@@ -129,6 +154,9 @@ class _Tree:
             self.end(tag)
 
     def add_text(self, text: str) -> None:
+        within = self.open[-1].tag
+        if self.formatting[-1] and within not in _RAW_TEXT and (text.strip(" \t\n\f") if within in _FRAME else text):
+            self._reopen(self.formatting[-1])
         parent = self._parent()
         if len(parent):
             parent[-1].tail = (parent[-1].tail or "") + text
@@ -138,16 +166,18 @@ class _Tree:
     def _start_table_part(self, tag: str, attributes: str) -> None:
         depth = self._find(_FRAME if tag in _CELLS else _ROW_PARENTS if tag == "tr" else {"table"})
         if depth:
-            del self.open[depth + 1 :]
+            self._pop_to(depth + 1)
             if tag in _CELLS and self.open[-1].tag != "tr":
                 self._start_table_part("tr", "")
             elif tag == "tr" and self.open[-1].tag == "table":
                 self._start_table_part("tbody", "")
-            self.open.append(SubElement(self.open[-1], tag, raw=attributes))
+            self._push(SubElement(self.open[-1], tag, raw=attributes))
 
     def _end_implied_by(self, tag: str) -> None:
         if tag == "a":
-            self._close({"a"}, _SCOPE)
+            for anchor in self._active(tag):
+                self._end_formatting(anchor)
+                self.formatting[-1] = [element for element in self.formatting[-1] if element is not anchor]
         elif tag in _BLOCKS:
             if tag == "table":
                 self._close({"table"}, _SCOPE)
@@ -155,24 +185,69 @@ class _Tree:
                 self._close({"li"} if tag == "li" else {"dd", "dt"}, _ITEM_SCOPE)
             self._close({"p"}, _SCOPE)
             if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-                self.open.pop()
+                self._pop_to(len(self.open) - 1)
+
+    def _active(self, tag: str) -> list[Element]:
+        return [element for element in self.formatting[-1] if element.tag == tag]
+
+    def _reopen(self, elements: list[Element]) -> None:
+        """Open a copy of each of the elements that is closed but still in force."""
+        active = self.formatting[-1]
+        for element in elements:
+            if element not in self.depth_of and element in active:
+                self._push(SubElement(self._parent(), element.tag, element.attrib))
+                active[active.index(element)] = self.open[-1]
+
+    def _end_formatting(self, element: Element) -> None:
+        """Blocks that began inside the element move out of it, and a copy of it wraps what they hold so far."""
+        depth = self.depth_of.get(element, len(self.open))
+        if depth < self._innermost(("table",)):
+            return
+        self.formatting[-1].remove(element)
+        inside, holder, between = self.open[depth + 1 :], element, []
+        self._pop_to(depth)
+        for node in inside:
+            if node.tag in _BLOCKS:
+                del holder[-1]
+                self._reopen(between)
+                holder, between = Element(element.tag, element.attrib), []
+                holder.text, holder[:] = node.text, node[:]
+                node.text, node[:] = None, [holder]
+                self._parent().append(node)
+                self._push(node)
+            else:
+                holder = node
+                between.append(node)
 
     def _parent(self) -> Element:
         """Where content goes: content in a table but in no cell is shown before that table."""
         if self.open[-1].tag in _FRAME:
-            return self.before_table[self.open[self._find({"table"})]]
+            return self.before_table[self.open[self.depths["table"][-1]]]
         return self.open[-1]
 
-    def _close(self, tags, barriers) -> None:
+    def _push(self, element: Element) -> None:
+        self.depths[element.tag].append(len(self.open))
+        self.depth_of[element] = len(self.open)
+        self.open.append(element)
+        if element.tag in _FORMATTING_SCOPE:
+            self.formatting.append([])
+
+    def _pop_to(self, depth: int) -> None:
+        while len(self.open) > depth:
+            element = self.open.pop()
+            self.depths[element.tag].pop()
+            del self.depth_of[element]
+            if element.tag in _FORMATTING_SCOPE:
+                self.formatting.pop()
+
+    def _close(self, tags: Collection[str], barriers: Collection[str]) -> None:
         if depth := self._find(tags, barriers):
-            del self.open[depth:]
+            self._pop_to(depth)
 
-    def _find(self, tags, barriers=("template",)) -> int:
+    def _find(self, tags: Collection[str], barriers: Collection[str] = ("template",)) -> int:
         """The depth of the innermost open element among ``tags``; 0 if a barrier comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in barriers:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return depth if depth in (0, len(self.open) - 1) or depth >= self._innermost(barriers) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self.depths[tag])] or [0])

@@ -7,6 +7,7 @@ than that; choosing, cleaning and typing what they return is left to column expr
 import logging
 import sys
 from collections.abc import Callable, Iterable
+from functools import cache
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -56,7 +57,9 @@ def listing_entries(html: Column | str, link_marker: str) -> Column:
 
     def read(page: Element) -> list[tuple]:
         links = [anchor for anchor, _ in _anchors(page, link_marker)]
-        return [_entry(element) for element in links or page.iter("tr")]
+        # In nested tables a cell belongs to every row around it.
+        cell_text = cache(text_of)
+        return [_entry(element, cell_text) for element in links or page.iter("tr")]
 
     return _page_udf("listing_entries", read, _ENTRIES)(html)
 
@@ -99,8 +102,8 @@ def _first_attribute(elements: Iterable[Element], name: str) -> str | None:
     return next((attribute(element, name) for element in elements), None)
 
 
-def _entry(element: Element) -> tuple:
-    name, *cells = [text_of(cell) for cell in element.iter("td")] or [text_of(element)]
+def _entry(element: Element, cell_text: Callable[[Element], str]) -> tuple:
+    name, *cells = [cell_text(cell) for cell in element.iter("td")] or [text_of(element)]
     return name, _first_attribute(element.iter("a"), "href"), _first_attribute(element.iter("img"), "src"), cells
 
 

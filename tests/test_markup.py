@@ -54,6 +54,34 @@ def test_rows_and_cells(html, expected):
     assert cells(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<ul><li><a href=a>A<li>B<li><a href=c>C</a></ul>", [("a", "A"), ("a", "B"), ("c", "C")]),
+        ("<b><a href=a>Ann</b> Lee</a> and", [("a", "Ann"), ("a", "Lee")]),
+        ("<a href=a>Ann </br> Lee </p> Jr</a>", [("a", "AnnLeeJr")]),
+        ("<p><a href=a>A</p><script>x</script><p><img></p>", [("a", "A"), ("a", "")]),
+        ("<a href=a>1<i><div>2<p>3</a>4</div>", [("a", "1"), ("a", "2"), ("a", "3")]),
+        ("<b>1<a href=a>2<div>3</b>4</div>5", [("a", "2"), ("a", "345")]),
+        ("<table><tr><td><a href=a>A<td><b>B</table>C", [("a", "A")]),
+        ("<p><a href=a>A</p><table> <tr><td><i>B</table>C", [("a", "A"), ("a", "C")]),
+        ("<a href=a>A<table></a><tr><td>B</a>C</table>D", [("a", "ABCD")]),
+    ],
+)
+def test_anchors_that_overlap_or_stay_open(html, expected):
+    assert [(attribute(anchor, "href"), text_of(anchor)) for anchor in parse(html).iter("a")] == expected
+
+
+@pytest.mark.parametrize("items", [600, 5000])
+def test_a_listing_may_nest_to_any_depth(items):
+    html = "".join(f"<div><a>Ann <b>#{number}</b></a>" for number in range(items))
+    assert texts(html, "a") == [f"Ann#{number}" for number in range(items)]
+
+
+def test_a_table_is_found_below_any_number_of_unclosed_tags():
+    assert cells("<font>" * 520 + "<table>" + "<tr><td>1<td><b>9</b><td>May" * 5) == [["1", "9", "May"]] * 5
+
+
 def test_content_astray_in_a_table_goes_before_it():
     html = "<table><tr><td><a>inside</a></td>loose<a>astray</a></tr></table>"
     assert texts(html, "a") == ["astray", "inside"]
@@ -101,7 +129,18 @@ def test_any_soup_gives_a_tree(pieces):
     text_of(parse("".join(pieces)))
 
 
-@pytest.mark.parametrize("piece", ["<b></i>", "<table><td>", "<a ", "<script ", "<!--", "x</i>", "<template><table>x"])
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*(f"<{slash}{tag}>" for tag in PIECES[:-2] for slash in ("", "/")), *"xxx"])))
+def test_no_repair_loses_or_repeats_text(pieces):
+    shown = [piece for piece in pieces if piece != "<template>"]
+    assert text_of(parse("".join(shown))) == "x" * shown.count("x")
+
+
+HOSTILE = ["<b></i>", "<table><td>", "<a ", "<script ", "<!--", "x</i>", "<template><table>x"]
+HOSTILE += ["<div><span></li>", "<b><div></b>", "<a><div>", "<p><i>x"]
+
+
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_pages_take_linear_time(piece):
     def seconds(repeats: int) -> float:
         start = time.process_time()
