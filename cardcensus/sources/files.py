@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -40,14 +41,17 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole or not at all. False if the name is already taken."""
+        """Make a new file appear whole or not at all. Of writers that race for a name, all but one get False."""
         draft, final = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(final) and self._system.rename(draft, final)
+        try:
+            return self._claim(draft, final)
+        finally:
+            self._system.delete(draft, False)
 
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder under a new random name that lasts until the application ends."""
@@ -64,6 +68,20 @@ class Folder:
         finally:
             self._system.delete(self._child(name), True)
 
+    def _claim(self, draft, final) -> bool:
+        """Give a file a name beside it, in one step that fails if the name is taken.
+
+        Renaming does that on HDFS. On a POSIX file system it would overwrite, but making a link doesn't.
+        """
+        address = self._system.resolvePath(draft).toUri()
+        if address.getScheme() != "file":
+            return self._system.rename(draft, final)
+        try:
+            os.link(address.getPath(), os.path.join(os.path.dirname(address.getPath()), final.getName()))
+        except FileExistsError:
+            return False
+        return True
+
     def _make_unique(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._child(name))
