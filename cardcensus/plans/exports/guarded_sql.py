@@ -32,6 +32,8 @@ EXAMPLE_BINDINGS = (("Baseball", 1990, 1999), ("Hockey", 2000, 2009), ("Baseball
 
 # Spark has commands without any forbidden word, such as SET and ADD JAR, so a query must also begin like one.
 _QUERY_START = re.compile(r"[\s(]*(SELECT|WITH|FROM|VALUES|TABLE)\b", re.IGNORECASE)
+# Nodes of an analysed plan, as JSON, that call any Java method or start a program.
+_FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
 
 
 class RefusedStatement(ValueError):
@@ -48,12 +50,15 @@ class Answer:
 def run_query(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None) -> Answer:
     """Run a query with ``:name`` parameters over the warehouse's tables, and log it whatever happens.
 
-    The screen guards against mistakes; it doesn't replace access control on the storage.
+    A query can't name a file, call Java or start a program. The screen doesn't replace access control
+    on the storage, nor does it limit what a query may cost.
     """
     spark, started_at, clock, row_count = warehouse.spark, datetime.now(UTC), time.perf_counter(), None
     try:
         _refuse_unless_allowed(spark, statement)
         rows = _session_for(warehouse, statement).sql(statement, args=dict(parameters or {}))
+        if foreign := _FOREIGN_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+            raise RefusedStatement(f"The statement would run foreign code: {foreign[1]}")
         head = rows.take(PREVIEW_ROWS + 1)
         row_count = rows.count() if len(head) > PREVIEW_ROWS else len(head)
         return Answer(rows, row_count, head[:PREVIEW_ROWS])
@@ -83,6 +88,7 @@ def _session_for(warehouse: Warehouse, statement: str) -> SparkSession:
     """A session that knows only the tables that the statement names; the caller's own views stay apart."""
     session, words = warehouse.spark.newSession(), set(re.findall(r"\w+", statement.lower()))
     session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
     tables = Warehouse(session, warehouse.location, warehouse.source.path)
     for name in tables.possible_names() & words:
         if (table := tables.table(name)).exists:

@@ -127,3 +127,21 @@ def test_other_statements_are_refused_before_they_run(spark, tmp_path, statement
         guarded_sql.run_query(warehouse, statement)
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     assert tuples(warehouse.read(guarded_sql.LOG_TABLE), "success") == [(False,)]
+
+
+def test_a_query_reaches_neither_files_nor_foreign_code(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path / "warehouse", cards=[{}]))
+    (tmp_path / "outside.txt").write_text("not in the warehouse")
+    arguments = "('java.lang.System', 'setProperty', 'breached', 'yes')"
+    statements = [
+        f"SELECT * FROM text.`{tmp_path}/outside.txt`",
+        f"SELECT reflect{arguments}",
+        f"SELECT 1 FROM cards WHERE EXISTS (SELECT 1 WHERE `try_reflect`{arguments} IS NULL)",
+        f"WITH t AS (SELECT {'1, ' * 40} IDENTIFIER('java_' || 'method'){arguments} AS x) SELECT x FROM t",
+        f"SELECT TRANSFORM(id) USING 'touch {tmp_path}/breached' FROM cards",
+    ]
+    for statement in statements:
+        with pytest.raises((guarded_sql.RefusedStatement, PySparkException), match="foreign code|VIEW_NOT_FOUND"):
+            guarded_sql.run_query(warehouse, statement)
+    assert spark._jvm.System.getProperty("breached") is None and not (tmp_path / "breached").exists()
+    assert tuples(warehouse.read(guarded_sql.LOG_TABLE), "success") == [(False,)] * len(statements)
