@@ -1,19 +1,17 @@
 """Upserts: the effect of applying records one by one, computed for all of them at once.
 
 A batch is first folded to one row per key by a single aggregation, however many records a key has,
-and then joined with the stored rows.
+and then joined with the stored rows of only the partitions that it falls in.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from cardcensus.operators.ordered import Ordered
+from cardcensus.operators.ordered import Ordered, numbered_in_place
 from cardcensus.operators.stack import stack
 from cardcensus.sources.schemas import FLAG_DEFAULTS
 from cardcensus.sources.scratch import materialize
@@ -30,7 +28,8 @@ class MergePolicy:
         overwrite: Take the last record's value, null included.
         patch: Take the last value that isn't null.
         if_supplied: Take the value of the last record that doesn't list the column in ``omitted``.
-        insert_only: Take the first record's value in a new row, and never change.
+        insert_only: Take the first record's value in a new row, and never change. With ``id`` among
+            them, the records bring their own ids.
         earliest: Take the least value, stored or given.
         latest: Take the greatest value, stored or given.
         stored_order: Overwritten columns that hold ``order`` in the table. If named, a record older
@@ -50,50 +49,54 @@ class MergePolicy:
     replace: bool = False
 
 
-class PlannedMerge(NamedTuple):
-    """The merged ``rows``, each with its ``action``, and the function that stores them without it."""
+class Merge:
+    """A batch of records, folded and numbered, that is ready to be applied to a table.
 
-    rows: DataFrame
-    write: Callable[[DataFrame], None]
-
-
-def plan_merge(table: Table, records: DataFrame, policy: MergePolicy) -> PlannedMerge:
-    """Work out what applying ``records`` does to ``table``, without changing it yet.
-
-    The action is inserted, updated, replaced or untouched. If the table has ids, new rows get those
-    after the greatest stored one, in key order. Of a partitioned table, only partitions that the
-    records fall in are read and rewritten.
+    If the table has ids, new rows get those after the greatest stored one.
     """
-    stored, changes = table.read_or_empty(), _fold(records, policy)
-    if table.exists:
-        changes = materialize(changes)
-        affected, write = _affected_by(table, changes)
-        kept, added = (_replace if policy.replace else _update)(affected, changes, policy)
-    else:
-        kept, added, write = stored, _new_rows(changes, stored, policy), table.replace
-    if "id" in stored.columns:
-        added = with_new_ids(added, stored, policy.keys)
-    return PlannedMerge(stack([kept, added]), write)
+
+    def __init__(self, table: Table, records: DataFrame, policy: MergePolicy) -> None:
+        self._table, self._policy, self._partitions, self._last_id = table, policy, None, None
+        self._changes = _fold(records, policy)
+        if table.exists:
+            self._changes = materialize(self._changes)
+            self._partitions = table.partitions_of(self._changes)
+        self._stored = table.read_or_empty(self._partitions)
+        self._added = _added_rows(self._stored, self._changes, policy)
+        if "id" in self._stored.columns and "id" not in policy.insert_only:
+            last_id = table.last_id()
+            numbered, count = numbered_in_place(self._added.drop("id").sortWithinPartitions(*policy.keys), "id")
+            self._added, self._last_id = numbered.withColumn("id", F.col("id") + last_id), last_id + count
+
+    def apply(self, completed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Change the table, and return the rows written, each with its ``action``.
+
+        The action is inserted, updated, replaced or untouched. ``completed`` may fill in patched
+        columns from the keys, which is cheaper for the folded batch than for its records.
+        """
+        merged = self._stored.limit(0)
+        if self._table.exists:
+            merged = _kept_rows(self._stored, completed(self._changes), self._policy)
+        merged = stack([merged, completed(self._added)])
+        self._table.replace(merged, partitions=self._partitions, last_id=self._last_id)
+        with_note = StructType(list(self._table.stored_schema())).add("_action", "string")
+        return self._table.read(with_note, self._partitions).withColumnRenamed("_action", "action")
 
 
 def merge_into(table: Table, records: DataFrame, policy: MergePolicy) -> DataFrame:
     """Apply ``records`` to ``table`` and return the rows written, each with its ``action``."""
-    merged, write = plan_merge(table, records, policy)
-    write(merged.drop("action"))
-    return merged
+    return Merge(table, records, policy).apply()
 
 
 def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-    """Store ``rows`` in place of those with the same keys. A row must stay in its partition.
-
-    ``rows`` are computed only once, so they may be the batch of a stream.
-    """
+    """Store ``rows`` in place of those with the same keys. A row must stay in its partition."""
     if not table.exists:
         table.replace(rows, batch)
         return
     rows = materialize(rows)
-    affected, write = _affected_by(table, rows)
-    write(without_keys_of(affected, rows, keys).select(*rows.columns).unionByName(rows), batch=batch)
+    partitions = table.partitions_of(rows)
+    others = without_keys_of(table.read(partitions=partitions), rows, keys)
+    table.replace(others.select(*rows.columns).unionByName(rows), batch, partitions)
 
 
 def append_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -122,14 +125,6 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return _join(rows, other.select(*keys), keys, "left_anti")
 
 
-def _affected_by(table: Table, rows: DataFrame) -> tuple[DataFrame, Callable[..., None]]:
-    """The part of the table that must be rewritten to change ``rows``, and the function that rewrites it."""
-    if not table.partitioning:
-        return table.read(), table.replace
-    partitions = table.partitions_of(rows)
-    return table.read_partitions(partitions), partial(table.replace_partitions, partitions=partitions)
-
-
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
     return left.alias("old").join(right.alias("new"), same_key, how)
@@ -154,28 +149,25 @@ def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
     return records.groupBy(*policy.keys).agg(*folds)
 
 
-def _update(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> tuple[DataFrame, DataFrame]:
+def _kept_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
+    if policy.replace:
+        return without_keys_of(stored, changes, policy.keys).withColumn("_action", F.lit("untouched"))
     matched = F.col("new._records").isNotNull()
-    kept = _join(stored, changes, policy.keys, "left").select(
+    return _join(stored, changes, policy.keys, "left").select(
         *(_updated_value(name, matched, policy).alias(name) for name in stored.columns),
-        F.when(matched, "updated").otherwise("untouched").alias("action"),
+        F.when(matched, "updated").otherwise("untouched").alias("_action"),
     )
-    unknown = without_keys_of(changes, _matching_keys(stored, changes, policy), policy.keys)
-    return kept, _new_rows(unknown, stored, policy)
 
 
-def _replace(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> tuple[DataFrame, DataFrame]:
-    kept = without_keys_of(stored, changes, policy.keys).withColumn("action", F.lit("untouched"))
-    known = _matching_keys(stored, changes, policy).distinct().withColumn("action", F.lit("replaced"))
-    added = _join(_new_rows(changes, stored, policy), known, policy.keys, "left").select(
-        *(f"old.{name}" for name in stored.columns), F.coalesce("new.action", "old.action").alias("action")
+def _added_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
+    # Narrowing the stored keys to the batch's first spares a large table the shuffle for a small batch.
+    known = _join(stored.select(*policy.keys), changes, policy.keys, "left_semi")
+    if not policy.replace:
+        return _new_rows(without_keys_of(changes, known, policy.keys), stored, policy)
+    replaced = known.distinct().withColumn("_action", F.lit("replaced"))
+    return _join(_new_rows(changes, stored, policy), replaced, policy.keys, "left").select(
+        *(f"old.{name}" for name in stored.columns), F.coalesce("new._action", "old._action").alias("_action")
     )
-    return kept, added
-
-
-def _matching_keys(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
-    """Narrowing the stored keys to the batch's first spares a large table the shuffle for a small batch."""
-    return _join(stored.select(*policy.keys), changes, policy.keys, "left_semi")
 
 
 def _updated_value(name: str, matched: Column, policy: MergePolicy) -> Column:
@@ -208,4 +200,4 @@ def _new_rows(changes: DataFrame, stored: DataFrame, policy: MergePolicy) -> Dat
         return F.col(name) if name in changes.columns else F.lit(FLAG_DEFAULTS.get(name))
 
     columns = (value(column).cast(column.dataType).alias(column.name) for column in stored.schema)
-    return changes.select(*columns, F.lit("inserted").alias("action"))
+    return changes.select(*columns, F.lit("inserted").alias("_action"))

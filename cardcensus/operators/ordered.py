@@ -28,17 +28,8 @@ class Ordered:
     def __init__(self, rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()) -> None:
         self.keys = list(keys)
         in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
-        partition = F.shiftright("_place", _ROW_BITS).cast("int")
-        counted = dict(placed.groupBy(partition).count().collect())
-        sizes = [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
-        self._slices = len(counted)
-        self._rows = placed.withColumns(
-            {
-                "_slice": _sum_before(partition, [min(size, 1) for size in sizes]).cast("int"),
-                self.POSITION: _sum_before(partition, sizes) + F.col("_place") % 2**_ROW_BITS + 1,
-            }
-        ).drop("_place")
+        self._rows, sizes = _placed(in_order)
+        self._slices = sum(size > 0 for size in sizes)
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with their position among all rows, from 1."""
@@ -81,6 +72,25 @@ class Ordered:
         return tails.select(F.struct((F.col("_slice") + 1).alias("_slice"), *self.keys, *running).alias("_carry"))
 
 
+def numbered_in_place(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows numbered from 1 as they happen to lie, which needs no shuffle, and their count."""
+    placed, sizes = _placed(rows)
+    return placed.withColumnRenamed(Ordered.POSITION, name).drop("_slice"), sum(sizes)
+
+
+def _placed(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The rows, written once, with their slice and position; and the size of each partition."""
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    partition = F.shiftright("_place", _ROW_BITS).cast("int")
+    counted = dict(placed.groupBy(partition).count().collect())
+    sizes = [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
+    columns = {
+        "_slice": _sum_before(partition, [min(size, 1) for size in sizes]).cast("int"),
+        Ordered.POSITION: _sum_before(partition, sizes) + F.col("_place") % 2**_ROW_BITS + 1,
+    }
+    return placed.withColumns(columns).drop("_place"), sizes
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 

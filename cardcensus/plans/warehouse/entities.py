@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardcensus.functions.conditions import YEAR_FORMAT, Rules, required
 from cardcensus.operators import screening
 from cardcensus.operators.merge import MergePolicy
-from cardcensus.sources.schemas import TABLES, TIME_STAMPS
+from cardcensus.sources.schemas import FIGURE_ORDERS, TABLES, TIME_STAMPS
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ TOTALS_ROLLUPS = Entity(
 
 
 def _totals(name: str, parent: str, children: str) -> Entity:
-    merge = {"patch": (children, "total_items", "total_graded"), "latest": ("last_updated",)}
+    merge = {"patch": (children, "total_items", "total_graded"), "latest": ("last_updated", *FIGURE_ORDERS)}
     return Entity(name, name, required(parent), merge)
 
 

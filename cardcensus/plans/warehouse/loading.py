@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cardcensus.plans.warehouse import entities
 from cardcensus.plans.warehouse.entities import Entity
 from cardcensus.session import concurrently, together
 from cardcensus.sources.schemas import FIRST_SEEN_STAMPS
+from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "upsert_feed_rejects"
@@ -124,23 +126,43 @@ def replace_cards(
     return _uid_first(upsert(warehouse, "cards", batch, ["card_uid"], mode="replace"))
 
 
+def with_ids(records: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Add to distinct records their ``pos`` in input order, the ``id`` of their key, and whether they ``created`` it.
+
+    A stored key has the least id of its rows. New keys are numbered as they first appear.
+    """
+    keys = list(policy.keys)
+    numbered = Ordered(records, policy.order).numbered("pos")
+    first_seen = numbered.groupBy(keys).agg(F.min("pos").alias("created_by"))
+    new = with_new_ids(first_seen.join(stored, keys, "left_anti"), stored, ["created_by"])
+    ids = stack([new, stored.groupBy(keys).agg(F.min("id").alias("id"))])
+    created = F.col("pos").eqNullSafe(F.col("created_by"))
+    return lookup_join(numbered, ids, keys, "inner").withColumn("created", created).drop("created_by")
+
+
 def resolve_card_ids(spark: SparkSession, location: str) -> DataFrame:
     """The warehouse id of each accepted card record; new cards are numbered as they first appear."""
-    warehouse = Warehouse(spark, location)
-    cards, order = warehouse.read("cards"), entities.CARDS.policy.order
-    accepted = entities.CARDS.accepted(warehouse.read("upsert_feed")).select("card_uid", *order).distinct()
-    records = Ordered(accepted, order).numbered("pos")
-
-    first_seen = records.groupBy("card_uid").agg(F.min("pos").alias("created_by"))
-    new = with_new_ids(first_seen.join(cards, "card_uid", "left_anti"), cards, ["created_by"])
-    ids = new.unionByName(cards.select("id", "card_uid"), allowMissingColumns=True)
-    return lookup_join(records, ids, ["card_uid"], "inner").select(
-        "record_id",
-        "pos",
-        "card_uid",
-        F.col("id").alias("card_id"),
-        F.col("pos").eqNullSafe(F.col("created_by")).alias("created"),
-    )
+    warehouse, policy = Warehouse(spark, location), entities.CARDS.policy
+    records = entities.CARDS.accepted(warehouse.read("upsert_feed")).select("card_uid", *policy.order).distinct()
+    resolved = with_ids(records, warehouse.read("cards"), policy)
+    return resolved.select("record_id", "pos", "card_uid", F.col("id").alias("card_id"), "created")
+
+
+def resolve_bulk_ids(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Merge sports, years, sets and population reports, and give each record the id of its row, in input order."""
+    warehouse = Warehouse.branch(spark, location, out)
+    feed, loaded = warehouse.read("upsert_feed"), [entity for entity in BULK_ENTITIES if entity is not entities.CARDS]
+
+    def resolve(entity: Entity) -> DataFrame:
+        table, policy, accepted = warehouse.table(entity.table), entity.policy, entity.accepted(feed)
+        own = [name for name in accepted.columns if name in ("entity", *policy.order, *table.declared.names)]
+        records = materialize(with_ids(accepted.select(own).distinct(), table.read_or_empty(), policy))
+        merge_into(table, records, replace(policy, insert_only=(*policy.insert_only, "id")))
+        return records.select("record_id", "entity", "pos", F.col("id").alias("row_id"), "created")
+
+    steps = [partial(resolve, entity) for entity in loaded]
+    *resolved, _ = together(spark, *steps, lambda: keep_rejects(warehouse, feed, *loaded))
+    return stack(resolved)
 
 
 def _rules_of(loaded: Sequence[Entity]) -> Rules:

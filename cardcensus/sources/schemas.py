@@ -1,5 +1,6 @@
 """The declared tables: their columns, natural keys, parents and row rules."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -39,6 +40,18 @@ class Partitioning:
         return F.date_format(utc_date(self.source if instant is None else instant), self.pattern)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows are stored in ``count`` folders by the hash of their keys, for tables that have no calendar."""
+
+    keys: Sequence[str]
+    count: int = 16
+    name: str = "key_bucket"
+
+    def of(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.count)).cast("string")
+
+
 @dataclass(frozen=True)
 class Parent:
     """``column`` points at the row of ``table`` with that ``key``."""
@@ -54,7 +67,7 @@ class TableSpec:
     key: tuple[str, ...]
     parents: tuple[Parent, ...] = ()
     rules: Rules = field(default_factory=dict)
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning | Buckets | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -67,11 +80,18 @@ _CATEGORY = Parent("category_id", "categories")
 _YEAR = Parent("year_id", "category_years")
 _SET = Parent("set_id", "card_sets")
 
+# For each figure of a totals table, the column that tells which record gave it last.
+FIGURE_ORDERS = ("children_order", "items_order", "graded_order")
+_FIGURE_ORDERS = ", ".join(f"{name} STRUCT<scraped_at: TIMESTAMP, record_id: BIGINT>" for name in FIGURE_ORDERS)
+
+# In a discovery table: the request whose page last showed the row. Null if no crawl has seen it.
+_LAST_SIGHTING = "requested_at TIMESTAMP, fetch_id BIGINT"
+
 
 def _totals(parent: Parent, children: str) -> TableSpec:
     return TableSpec(
         f"""id BIGINT NOT NULL, {parent.column} BIGINT NOT NULL, {children} BIGINT, total_items BIGINT,
-        total_graded BIGINT, last_updated TIMESTAMP NOT NULL""",
+        total_graded BIGINT, last_updated TIMESTAMP NOT NULL, {_FIGURE_ORDERS}""",
         key=(parent.column,),
         parents=(parent,),
         rules=non_negative(children, "total_items", "total_graded"),
@@ -147,37 +167,38 @@ WAREHOUSE_TABLES = {
         partitioning=REPORT_MONTH,
     ),
     "years_index": TableSpec(
-        """id BIGINT NOT NULL, category_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
-        year_url STRING NOT NULL, is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL""",
+        f"""id BIGINT NOT NULL, category_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
+        year_url STRING NOT NULL, is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL, {_LAST_SIGHTING}""",
         key=CARD_PATH[:2],
         rules=YEAR_FORMAT,
     ),
     "sets_per_year": TableSpec(
-        """id BIGINT NOT NULL, year_index_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
+        f"""id BIGINT NOT NULL, year_index_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
         year_url STRING NOT NULL, set_title STRING NOT NULL, set_urls ARRAY<STRING> NOT NULL, metrics STRING,
-        is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL""",
+        is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL, {_LAST_SIGHTING}""",
         key=CARD_PATH[:3],
         parents=(Parent("year_index_id", "years_index"),),
         rules=YEAR_FORMAT,
     ),
     "cards_per_set": TableSpec(
-        """id BIGINT NOT NULL, set_per_year_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
+        f"""id BIGINT NOT NULL, set_per_year_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
         set_title STRING NOT NULL, set_url STRING NOT NULL, card_name STRING NOT NULL,
         card_urls ARRAY<STRING> NOT NULL, metrics STRING, is_active BOOLEAN NOT NULL,
-        discovered_at TIMESTAMP NOT NULL""",
+        discovered_at TIMESTAMP NOT NULL, {_LAST_SIGHTING}""",
         key=CARD_PATH,
         parents=(Parent("set_per_year_id", "sets_per_year"),),
         rules=YEAR_FORMAT,
     ),
     "card_grade_rows": TableSpec(
-        """id BIGINT NOT NULL, card_per_set_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
+        f"""id BIGINT NOT NULL, card_per_set_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
         set_title STRING NOT NULL, card_name STRING NOT NULL, card_url STRING NOT NULL, rank STRING,
         grade STRING, report_url STRING, rank_by_grade STRING, chronology STRING, chron_by_grade STRING,
         completed_date_raw STRING, completed_date_iso TIMESTAMP, cert_number STRING NOT NULL,
-        is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL""",
+        is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL, {_LAST_SIGHTING}""",
         key=COPY_KEY,
         parents=(Parent("card_per_set_id", "cards_per_set"),),
         rules={"cert_missing": "coalesce(cert_number, '') <> ''"} | YEAR_FORMAT | GRADE_FORMAT,
+        partitioning=Buckets(COPY_KEY),
     ),
     "totals_rollups": TableSpec(
         """id BIGINT NOT NULL, scope STRING NOT NULL, sport STRING NOT NULL, year STRING, set_title STRING,

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import FORMATS, PARQUET, FileFormat
-from cardcensus.sources.schemas import Partitioning
+from cardcensus.sources.schemas import Buckets, Partitioning
 
 
 class MissingTable(LookupError):
@@ -38,19 +38,22 @@ class Version:
     """What a table consists of.
 
     ``adopted`` is plain Parquet, written by other tools, that counts as part of the table.
-    ``batch`` is the last stream batch applied, by which a replayed batch is recognised.
+    ``batch`` is the last stream batch or arrival id applied, by which replayed input is recognised.
+    ``last_id`` is the greatest id, if the writer knew it.
     """
 
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     batch: int | None = None
+    last_id: int | None = None
 
 
 class Table:
     """A handle on the version that was current when it was opened, or that it last wrote.
 
-    ``partitioning`` and ``file_format`` apply to a new table; one that exists knows its own.
+    ``partitioning`` and ``file_format`` apply to a new table; one that exists knows its own. A column
+    whose name starts with '_' is a writer's note: it is written, but isn't part of the table's schema.
     """
 
     def __init__(
@@ -58,7 +61,7 @@ class Table:
         spark: SparkSession,
         path: str,
         declared: StructType | None = None,
-        partitioning: Partitioning | None = None,
+        partitioning: Partitioning | Buckets | None = None,
         file_format: FileFormat = PARQUET,
     ) -> None:
         self.spark = spark
@@ -80,28 +83,39 @@ class Table:
         folders = self.version.folders if self.version else []
         return [f"{self.folder.path}/{name}" if name.startswith("write=") else name for name in folders]
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows, under ``schema`` or else the table's own. The partition column comes last."""
+    def read(self, schema: StructType | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows, under ``schema`` or else the table's own. A calendar partition's column comes last.
+
+        If ``partitions`` are named, the folders of the others aren't even listed.
+        """
         version = self._current()
         schema = schema or (self.declared if version.schema is None else None) or self.stored_schema()
+        wanted = [path for path in self.paths if partitions is None or path.rpartition("=")[2] in partitions]
         parts = [
             self._read_folders(schema, root, list(paths))
-            for root, paths in groupby(sorted(self.paths), lambda path: path.rpartition("/write=")[0])
+            for root, paths in groupby(sorted(wanted), lambda path: path.rpartition("/write=")[0])
         ]
         if version.adopted:
-            parts.append(self._with_partition(self.spark.read.schema(schema).parquet(version.adopted)))
-        return reduce(DataFrame.unionByName, parts) if parts else self._no_rows(schema)
+            adopted = self._with_partition(self.spark.read.schema(schema).parquet(version.adopted))
+            parts.append(adopted if partitions is None else adopted.where(self.partitioning.of().isin(*partitions)))
+        return self._without_bucket(reduce(DataFrame.unionByName, parts) if parts else self._no_rows(schema))
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or none under the declared schema if the table has never been written."""
-        return self.read() if self.exists else self._no_rows(self.declared)
+        return self.read(None, partitions) if self.exists else self._without_bucket(self._no_rows(self.declared))
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        return self.read_or_empty().where(F.col(self.partitioning.name).isin(*partitions))
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that ``rows`` fall in; None, which stands for all of it, if the table has none."""
+        if self.partitioning:
+            return {partition for (partition,) in rows.select(self.partitioning.of()).distinct().collect()}
+        return None
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The calendar periods that ``rows`` fall in."""
-        return [period for (period,) in rows.select(self.partitioning.of()).distinct().collect()]
+    def last_id(self) -> int:
+        """The greatest id, or 0 without rows. The table is scanned only if its last writer left no record."""
+        if not self.exists:
+            return 0
+        known = self.version.last_id
+        return (self.read().agg(F.max("id")).first()[0] or 0) if known is None else known
 
     def stored_schema(self) -> StructType:
         """The columns that the files really have, whatever is declared."""
@@ -123,19 +137,25 @@ class Table:
         if self._number == 0:
             self._commit(self.version or Version(self.declared.jsonValue()))
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(Version(self._schema_of(rows), self._write(rows), None, batch))
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: int | None = None) -> None:
-        """Make ``rows`` the content of the named partitions; the files of all others stay as they are."""
-        if self.exists and self.version.adopted:
-            others = self.read().where(~F.col(self.partitioning.name).isin(*partitions))
-            self.replace(self._with_partition(rows).unionByName(others), batch)
-            return
-        folders = self.version.folders if self.exists else []
-        kept = [name for name in folders if name.rpartition("=")[2] not in partitions]
-        self._commit(Version(self._schema_of(rows), kept + self._write(rows), None, batch))
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        partitions: Collection[str] | None = None,
+        last_id: int | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table, or the content of the named partitions; other files then stay as they are.
+
+        The rows may be computed from the table itself.
+        """
+        kept = []
+        if partitions is not None and self.exists:
+            if self.version.adopted:
+                others = self.read().where(~self.partitioning.of().isin(*partitions))
+                rows = rows.unionByName(others, allowMissingColumns=True)
+            else:
+                kept = [name for name in self.version.folders if name.rpartition("=")[2] not in partitions]
+        self._commit(Version(self._schema_of(rows), kept + self._write(rows), None, batch, last_id))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` without rewriting anything. Appends of several jobs may overlap."""
@@ -163,7 +183,7 @@ class Table:
         content = json.loads(self.folder.read_text(f"_versions/{name}"))
         self.file_format = FORMATS[content.pop("format")]
         partitioning = content.pop("partitioning")
-        self.partitioning = partitioning and Partitioning(**partitioning)
+        self.partitioning = partitioning and (Buckets if "keys" in partitioning else Partitioning)(**partitioning)
         self.version, self._number = Version(**content), number
         return True
 
@@ -180,7 +200,7 @@ class Table:
         name = f"write=w{uuid.uuid4().hex}"
         partition_by = [self.partitioning.name] if self.partitioning else []
         if partition_by:
-            # Rebalancing gathers each period into few files, and splits a period too large for one task.
+            # Rebalancing gathers each partition into few files, and splits one too large for one task.
             rows = self._with_partition(rows).hint("rebalance", *partition_by)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(f"{self.folder.path}/{name}", partitionBy=partition_by or None)
@@ -194,11 +214,15 @@ class Table:
         return reader.schema(partitioned).option("basePath", root).load(paths).drop("write")
 
     def _schema_of(self, rows: DataFrame) -> dict:
-        return (rows.drop(self.partitioning.name) if self.partitioning else rows).schema.jsonValue()
+        own = rows.drop(self.partitioning.name) if self.partitioning else rows
+        return StructType([column for column in own.schema if not column.name.startswith("_")]).jsonValue()
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.of()) if self.partitioning else rows
 
+    def _without_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self.partitioning.name) if isinstance(self.partitioning, Buckets) else rows
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self._with_partition(self.spark.range(1).select(columns).limit(0))

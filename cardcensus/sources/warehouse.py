@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import PARQUET, FileFormat
-from cardcensus.sources.schemas import TABLES, TableSpec
+from cardcensus.sources.schemas import TABLES, Buckets, TableSpec
 from cardcensus.sources.scratch import scratch_path
 from cardcensus.sources.table import Table, Version
 
+# The number of buckets for tables that are stored by the hash of their key. A table keeps the one it began with.
+BUCKETS_SETTING = "spark.cardcensus.keyBuckets"
+
 
 class Warehouse:
     """The tables under ``location``.
@@ -32,9 +35,11 @@ class Warehouse:
         """Open a table. Jobs pass the ``spec`` of tables that they alone keep."""
         spec = spec or TABLES.get(name)
         declared, partitioning = (spec.schema, spec.partitioning) if spec else (None, None)
+        if isinstance(partitioning, Buckets) and (count := self.spark.conf.get(BUCKETS_SETTING, None)):
+            partitioning = replace(partitioning, count=int(count))
         table = Table(self.spark, f"{self.location}/{name}", declared, partitioning, file_format)
         if not table.exists and name in TABLES:
-            table.version = self._version_in_source(name)
+            self._start_from_source(table, name)
         return table
 
     def possible_names(self) -> set[str]:
@@ -49,11 +54,12 @@ class Warehouse:
         table = self.table(name)
         return table.read(table.stored_schema())
 
-    def _version_in_source(self, name: str) -> Version | None:
+    def _start_from_source(self, table: Table, name: str) -> None:
         if self.source.path != self.location and self.source.has(name):
             written = Table(self.spark, self.source.uri_of(name))
             if written.exists:
-                return replace(written.version, folders=written.paths, batch=None)
+                table.version = replace(written.version, folders=written.paths, batch=None)
+                table.partitioning = written.partitioning
+                return
         if self.source.has(f"{name}.parquet"):
-            return Version(adopted=self.source.uri_of(f"{name}.parquet"))
-        return None
+            table.version = Version(adopted=self.source.uri_of(f"{name}.parquet"))

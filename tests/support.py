@@ -84,6 +84,14 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def corrupt(folder: Path, pattern: str) -> int:
+    """Deliberately ruin the matching files, so that a job which opens one fails. Returns their number."""
+    files = list(folder.rglob(pattern))
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+    return len(files)
+
+
 def frame(spark, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 

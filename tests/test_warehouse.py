@@ -11,7 +11,7 @@ from cardcensus.functions.times import utc
 from cardcensus.plans.quality.orphans import orphan_rows
 from cardcensus.plans.warehouse import deletes, discovery, entities, history, lifecycle, loading, snapshots, totals
 from cardcensus.sources.schemas import CORE_TABLES, WAREHOUSE_TABLES
-from tests.support import Stopped, assert_rows, at, frame, plan_of, stop_at_write, tuples, write_tables
+from tests.support import Stopped, assert_rows, at, corrupt, frame, plan_of, stop_at_write, tuples, write_tables
 
 
 def contents(warehouse: Warehouse, *tables: str) -> dict:
@@ -132,6 +132,41 @@ def test_a_merge_of_reports_rewrites_only_their_months(spark, tmp_path):
     assert ">= 2024_02" in partition_filter and "<= 2024_02" in partition_filter
 
 
+def test_a_merge_of_reports_opens_no_other_month(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    loading.load(warehouse, frame(spark, "upsert_feed", [report(1, 10), report(2, 20)]), entities.POPULATION_REPORTS)
+    assert corrupt(tmp_path, "*=2024_02/*.parquet")
+    (merged,) = loading.load(warehouse, frame(spark, "upsert_feed", [report(3, 30)]), entities.POPULATION_REPORTS)
+    assert tuples(merged, "id", "action") == [(3, "inserted")]
+
+
+def test_a_merge_of_one_copy_rewrites_one_bucket_and_a_new_card_collects_its_copies(spark, tmp_path):
+    warehouse, card = Warehouse(spark, tmp_path), {"sport": "Polo", "year": "2001", "set_title": "S", "card_name": "C"}
+    copies = [card | {"cert_number": str(number), "grade": "9"} for number in range(300)]
+    discovery.load_grade_rows(warehouse, frame(spark, "grade_rows", copies))
+    before = warehouse.table("card_grade_rows").paths
+    discovery.load_grade_rows(warehouse, frame(spark, "grade_rows", [copies[7] | {"grade": "8"}]))
+    assert len(before) == 16 and len(set(before) & set(warehouse.table("card_grade_rows").paths)) == 15
+
+    listing = card | {"entity": "cards_per_set", "page_url": "u", "urls": []}
+    discovery.load_indexes(warehouse, frame(spark, "upsert_feed", [listing]))
+    counted = warehouse.read("card_grade_rows").groupBy("card_per_set_id", "grade").count()
+    assert_rows(counted, [(1, "9", 299), (1, "8", 1)])
+
+
+def test_resolved_ids_are_the_stored_ones_and_stay(spark, tmp_path):
+    feed = [{"entity": "categories", "name": name} for name in ("Zorb", "Polo", "Axe", "Zorb")]
+    location = write_tables(
+        tmp_path, categories=[{"id": 7, "name": "Polo"}], upsert_feed=[*feed, report(2, 20), report(1, 10)]
+    )
+    for _ in range(2):
+        resolved = loading.resolve_bulk_ids(spark, location, location)
+        assert_rows(resolved["record_id", "row_id"], enumerate([8, 7, 9, 8, 1, 2], 1))
+    warehouse = Warehouse(spark, location)
+    assert_rows(warehouse.read("categories")["id", "name"], [(7, "Polo"), (8, "Zorb"), (9, "Axe")])
+    assert_rows(warehouse.read("population_reports")["id", "population_count"], [(1, 20), (2, 10)])
+
+
 def test_later_discoveries_keep_ids_and_link_waiting_children(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     listing = {"sport": "Polo", "year": "2001", "set_title": "Gold", "page_url": "u", "urls": []}
@@ -153,6 +188,14 @@ def test_totals_are_stamped_only_by_a_change(spark, tmp_path):
     assert seen == [(4, None, at(0)), (4, None, at(0)), (4, 9, at(2))]
 
 
+def test_a_late_record_fills_in_figures_but_overwrites_no_newer_one(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for batch in ({10: {"num_cards": 9}, 30: {"num_cards": 9}}, {20: {"num_cards": 1, "total_items": 5}}):
+        records = [{"entity": "set_totals", "set_id": 1, "scraped_at": at(s), **given} for s, given in batch.items()]
+        totals.load_site_totals(warehouse, frame(spark, "upsert_feed", records))
+    assert tuples(warehouse.read("set_totals"), "num_cards", "total_items", "last_updated") == [(9, 5, at(20))]
+
+
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
@@ -186,7 +229,7 @@ def test_a_snapshot_is_complete_only_with_all_its_rows(spark, tmp_path, stop_at)
         cards=[{"card_uid": "c", "detail_url": "u"}],
         grades=[{"grade_label": "9"}],
         snapshots=[{"id": 4}],
-        populations=[{"snapshot_id": 4, "card_uid": "c"}],
+        populations=[{"snapshot_id": 4, "card_uid": "c"}, {"snapshot_id": 5, "card_uid": "orphan"}],
         grade_rows=[dict(zip(("card_url", "cert_number", "grade"), copy)) for copy in copies],
     )
     warehouse = Warehouse(spark, location)
@@ -200,6 +243,7 @@ def test_a_snapshot_is_complete_only_with_all_its_rows(spark, tmp_path, stop_at)
     assert_rows(warehouse.read("populations"), [(4, "c", 1, 1, None), (5, "c", 1, 2, 2)])
     uncounted = warehouse.read(snapshots.UNCOUNTED_TABLE).select("cert_number", "reasons")
     assert_rows(uncounted, [("K3", "grade_unknown"), ("K4", "card_unknown")])
+    assert tuples(warehouse.read(snapshots.REJECTS_TABLE), "card_uid", "reasons") == [("orphan", "snapshot_unknown")]
 
 
 def test_a_delete_that_stopped_leaves_no_new_orphan_and_can_be_finished(spark, hostile, tmp_path):
