@@ -52,7 +52,9 @@ def admitted(requests: DataFrame, keys: Sequence[str], limit: int, rows_per_cell
         stops = walked.where(F.col("grants").isNotNull())
         if stops.isEmpty():
             return stack(passes)
-        pending = _resumed(requests, materialize(stops), keys)
+        # Later passes read only what is left of the keys that stopped.
+        pending = materialize(_resumed(requests, materialize(stops), keys))
+        requests = pending.where(F.col("id").isNotNull()).drop("cell_end")
 
 
 def _cell_length() -> Column:

@@ -1,30 +1,79 @@
-"""Running aggregates. Spark keeps their state, and each batch upserts the groups that it changed."""
+"""Running aggregates that count every row once, however late it comes.
 
-from pyspark.sql import DataFrame, SparkSession
+Nothing is kept in Spark's state. A redelivered row has the time of its original, so the ids seen are
+stored by day. A batch is checked against those of its own days, and its partial sums are merged
+into the same days of the result.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardcensus.plans.audit.analysis import level_figures
+from cardcensus.functions.times import MICROS_PER_SECOND
 from cardcensus.plans.monitoring.metrics import COUNTER_KEY, RECENT_SECONDS, counter_events, readings
 from cardcensus.sources.schemas import Partitioning, TableSpec
+from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
-from cardcensus.streaming.runner import Arrivals, upserting
+from cardcensus.streaming.runner import Arrivals
 
 SLIDE_SECONDS = 10
 
 _BY_DAY = Partitioning("window_day", "window_start", "yyyy_MM_dd")
+SEEN_IDS = TableSpec("id BIGINT, at TIMESTAMP", key=("id",), partitioning=Partitioning("day", "at", "yyyy_MM_dd"))
+
+
+@dataclass(frozen=True)
+class Aggregate:
+    """A table of running figures.
+
+    Attributes:
+        merge: For each figure, the aggregate function that combines its partial values.
+        derived: The other columns, as SQL over those figures.
+    """
+
+    table: str
+    spec: TableSpec
+    merge: Mapping[str, Callable[[str], Column]]
+    derived: Mapping[str, str] = field(default_factory=dict)
 
-AUDIT_LEVELS = TableSpec(
-    "window_start TIMESTAMP, level STRING, entries BIGINT, avg_execution_time_ms DOUBLE",
-    key=("window_start", "level"),
-    partitioning=_BY_DAY,
+    @property
+    def seen_table(self) -> str:
+        return f"{self.table}_seen"
+
+    def combined(self, parts: DataFrame) -> DataFrame:
+        figures = parts.groupBy(*self.spec.key).agg(*(fold(name).alias(name) for name, fold in self.merge.items()))
+        derived = {name: F.expr(formula) for name, formula in self.derived.items()}
+        return figures.withColumns(derived).select(self.spec.schema.names)
+
+
+AUDIT_LEVELS = Aggregate(
+    "audit_levels_hourly",
+    TableSpec(
+        """window_start TIMESTAMP, level STRING, entries BIGINT, timed_entries BIGINT, total_ms BIGINT,
+        avg_execution_time_ms DOUBLE""",
+        key=("window_start", "level"),
+        partitioning=_BY_DAY,
+    ),
+    dict.fromkeys(("entries", "timed_entries", "total_ms"), F.sum),
+    {"avg_execution_time_ms": "try_divide(total_ms, timed_entries)"},
 )
-METRIC_WINDOWS = TableSpec(
-    "name STRING, window_start TIMESTAMP, samples BIGINT, avg_value DOUBLE, min_value DOUBLE, max_value DOUBLE",
-    key=("name", "window_start"),
-    partitioning=_BY_DAY,
+METRIC_WINDOWS = Aggregate(
+    "metric_windows",
+    TableSpec(
+        """name STRING, window_start TIMESTAMP, samples BIGINT, total DOUBLE, avg_value DOUBLE, min_value DOUBLE,
+        max_value DOUBLE""",
+        key=("name", "window_start"),
+        partitioning=_BY_DAY,
+    ),
+    {"samples": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max},
+    {"avg_value": "total / samples"},
 )
-METRIC_COUNTERS = TableSpec(
-    "counter STRING, label_1 STRING, label_2 STRING, label_3 STRING, total BIGINT", key=COUNTER_KEY
+METRIC_COUNTERS = Aggregate(
+    "metric_counters",
+    TableSpec("counter STRING, label_1 STRING, label_2 STRING, label_3 STRING, total BIGINT", key=COUNTER_KEY),
+    {"total": F.sum},
 )
 
 
@@ -32,43 +81,80 @@ def stream_audit_levels(
     spark: SparkSession, location: str, out: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep the number and mean execution time of audit entries per UTC hour and level."""
+
+    def hourly(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(_start_of(3600).alias("window_start"), "level").agg(
+            F.count("*").alias("entries"), F.count("ms").alias("timed_entries"), F.sum("ms").alias("total_ms")
+        )
+
     warehouse = Warehouse.branch(spark, location, out)
-    entries = arrivals.read(warehouse, "audit_logs").select("id", "created_at", "level", "execution_time_ms")
-    hours = arrivals.distinct(entries, "id", "created_at").groupBy(F.window("created_at", "1 hour"), "level")
-    hourly = hours.agg(*level_figures()).withColumn("window_start", F.col("window.start"))
-    return _maintain(warehouse, arrivals, "audit_levels_hourly", AUDIT_LEVELS, hourly)
+    entries = arrivals.read(warehouse, "audit_logs")
+    rows = entries.selectExpr("id", "created_at AS at", "level", "execution_time_ms AS ms")
+    return _maintain(warehouse, arrivals, AUDIT_LEVELS, rows, hourly).drop("timed_entries", "total_ms")
 
 
 def stream_metric_windows(
     spark: SparkSession, location: str, out: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep the count, mean and range of every metric over five-minute windows that slide by ten seconds."""
-    warehouse = Warehouse.branch(spark, location, out)
-    rolling = (
-        arrivals.distinct(readings(arrivals.read(warehouse, "metric_samples")), "sample_id", "ts")
-        .groupBy("name", F.window("ts", f"{RECENT_SECONDS} seconds", f"{SLIDE_SECONDS} seconds"))
-        .agg(
+
+    def panes_in_windows(samples: DataFrame) -> DataFrame:
+        panes = samples.groupBy("name", _start_of(SLIDE_SECONDS).alias("pane")).agg(
             F.count("*").alias("samples"),
-            F.avg("value").alias("avg_value"),
+            F.sum("value").alias("total"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return _maintain(warehouse, arrivals, "metric_windows", METRIC_WINDOWS, rolling)
+        window = F.window("pane", f"{RECENT_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+        return panes.withColumn("window_start", window["start"])
+
+    warehouse = Warehouse.branch(spark, location, out)
+    rows = readings(arrivals.read(warehouse, "metric_samples")).withColumnsRenamed({"sample_id": "id", "ts": "at"})
+    return _maintain(warehouse, arrivals, METRIC_WINDOWS, rows, panes_in_windows).drop("total")
 
 
 def stream_metric_counters(
     spark: SparkSession, location: str, out: str | None = None, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep the totals of requests, database operations, scraped items and errors by their labels."""
+
+    def totals(events: DataFrame) -> DataFrame:
+        return events.groupBy(*COUNTER_KEY).agg(F.count("*").alias("total"))
+
     warehouse = Warehouse.branch(spark, location, out)
-    events = arrivals.distinct(counter_events(arrivals.read(warehouse, "metric_samples")), "sample_id", "ts")
-    totals = events.groupBy(*COUNTER_KEY).agg(F.count("*").alias("total"))
-    return _maintain(warehouse, arrivals, "metric_counters", METRIC_COUNTERS, totals)
+    events = counter_events(arrivals.read(warehouse, "metric_samples"))
+    rows = events.withColumnsRenamed({"sample_id": "id", "ts": "at"})
+    return _maintain(warehouse, arrivals, METRIC_COUNTERS, rows, totals)
+
+
+def _maintain(
+    warehouse: Warehouse,
+    arrivals: Arrivals,
+    aggregate: Aggregate,
+    rows: DataFrame,
+    summed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Follow ``rows`` with an ``id`` and a time ``at``, and return the table. ``summed`` gives partial figures."""
+    table, seen = warehouse.table(aggregate.table, aggregate.spec), warehouse.table(aggregate.seen_table, SEEN_IDS)
+
+    def add(batch: DataFrame, number: int) -> None:
+        if seen.has_applied(number):
+            return
+        fresh = batch.distinct()
+        if seen.exists:
+            fresh = materialize(fresh.join(seen.read(partitions=seen.partitions_of(batch)), "id", "left_anti"))
+        # The ids go last, so that a batch which is replayed between the two writes finds the same rows fresh.
+        if not table.has_applied(number):
+            partial = summed(fresh).select(*aggregate.spec.key, *aggregate.merge)
+            days = table.partitions_of(partial) if table.exists else None
+            parts = partial.union(table.read_or_empty(days).select(partial.columns))
+            table.replace(aggregate.combined(parts), number, days)
+        seen.append(fresh.select("id", "at"), number)
+
+    arrivals.run(warehouse, aggregate.table, rows, add)
+    return table.read_or_empty().select(aggregate.spec.schema.names)
 
 
-def _maintain(warehouse: Warehouse, arrivals: Arrivals, name: str, spec: TableSpec, groups: DataFrame) -> DataFrame:
-    table, columns = warehouse.table(name, spec), spec.schema.names
-    arrivals.run(warehouse, name, groups.select(columns), upserting(table, spec.key))
-    return table.read_or_empty().select(columns)
+def _start_of(seconds: int) -> Column:
+    """The start of the period of this length, counted from the epoch, that ``at`` lies in."""
+    return F.timestamp_micros(F.unix_micros("at") - F.pmod(F.unix_micros("at"), F.lit(seconds * MICROS_PER_SECOND)))

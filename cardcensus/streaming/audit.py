@@ -2,7 +2,7 @@
 
 A per-key state function would put all of a batch's rows of a busy client or run through one task.
 These streams use the batch operators instead, and take their state from the tables they write.
-Those tables fill in time order, so a filter on time skips all but their newest files.
+Those tables fill in time order or are stored by day, so a batch reads only the times that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,13 @@ CORRECTIONS_TABLE = "audit_corrections"
 CORRECTIONS = TableSpec(f"{_AUDIT.columns}, stream_time TIMESTAMP", key=("id",))
 
 MARKS_TABLE = "operation_marks"
-MARKS = TableSpec("run_id STRING, id BIGINT, status STRING, created_at TIMESTAMP", key=("id",))
+MARKS = TableSpec(
+    "run_id STRING, id BIGINT, status STRING, created_at TIMESTAMP",
+    key=("id",),
+    partitioning=Partitioning("day", "created_at", "yyyy_MM_dd"),
+)
+CLOCK_TABLE = "operation_clock"
+CLOCK = TableSpec("created_at TIMESTAMP", key=())
 SESSIONS_TABLE = "operation_sessions"
 SESSIONS = TableSpec(
     "run_id STRING, started_at TIMESTAMP, outcome STRING, duration_ms BIGINT",
@@ -125,33 +131,43 @@ def stream_operation_sessions(
     """Keep one session per started run: its outcome and duration, TIMEOUT, or OPEN while it may still end.
 
     Starts and ends are kept in ``operation_marks``, and a run is worked out again whenever one of
-    its entries arrives, so late entries can revise any outcome.
+    its entries arrives, so late entries can revise any outcome. Spark's state holds only the days
+    on which each run has marks; a batch reads those days, and the ones on which sessions were open.
     """
     warehouse = Warehouse.branch(spark, location, out)
     marks, sessions = warehouse.table(MARKS_TABLE, MARKS), warehouse.table(SESSIONS_TABLE, SESSIONS)
-    columns, deadline = SESSIONS.schema.names, plus_seconds("started_at", timeout_seconds)
+    clock, columns = warehouse.table(CLOCK_TABLE, CLOCK), SESSIONS.schema.names
+    is_mark = F.col("run_id").isNotNull() & F.col("status").isin(*AUDIT_STATUSES)
+    deadline = plus_seconds("started_at", timeout_seconds)
 
-    def follow(entries: DataFrame, batch: int) -> None:
-        arrived = entries.where(F.col("run_id").isNotNull() & F.col("status").isin(*AUDIT_STATUSES))
+    def follow(rows: DataFrame, batch: int) -> None:
+        rows, before = materialize(rows), clock.read_or_empty()
         if not marks.has_applied(batch):
-            # A mark without run records how far the batch's other entries moved the time.
-            tick = entries.agg(F.max("created_at").alias("created_at"))
-            marks.append(stack([arrived, tick]), batch)
-        is_overdue = (F.col("outcome") == "OPEN") & (deadline < _constant(marks.read(), F.max("created_at")))
-
-        touched = lookup_join(marks.read(), arrived.select("run_id").distinct(), ["run_id"], "left_semi")
-        revised = materialize(_sessions_of(touched, deadline))
-        stored = sessions.read_or_empty().select(columns)
-        outdated = stack([stored.join(revised, "run_id", "left_semi"), stored.where(is_overdue)])
-        days = sessions.partitions_of(stack([revised, outdated]))
-        rows = sessions.read_partitions(days).select(columns).join(revised, "run_id", "left_anti").unionByName(revised)
-        outcome = F.when(is_overdue, "TIMEOUT").otherwise(F.col("outcome"))
-        sessions.replace_partitions(rows.withColumn("outcome", outcome), days)
-
-    arrivals.run(warehouse, MARKS_TABLE, arrivals.read(warehouse, "audit_logs").select(MARKS.schema.names), follow)
+            marks.append(rows.where(is_mark).drop("days"), batch)
+        now = _constant(stack([rows, before]), F.max("created_at"))
+
+        runs = rows.where(F.col("days").isNotNull())
+        touched = runs.select("days").union(before.select(_days_back(timeout_seconds)))
+        days = {day for (day,) in touched.select(F.explode("days")).distinct().collect()}
+        of_runs = lookup_join(marks.read(partitions=days), runs.select("run_id"), ["run_id"], "left_semi")
+        others = sessions.read_or_empty(days).select(columns).join(runs, "run_id", "left_anti")
+        outcome = F.when((F.col("outcome") == "OPEN") & (deadline < now), "TIMEOUT").otherwise(F.col("outcome"))
+        sessions.replace(others.union(_sessions_of(of_runs, deadline)).withColumn("outcome", outcome), batch, days)
+        # The clock goes last, so that a replayed batch looks at the same days again.
+        clock.replace(spark.range(1, numPartitions=1).select(now.alias("created_at")))
+
+    entries = arrivals.read(warehouse, "audit_logs").select(MARKS.schema.names)
+    days_of_runs = entries.where(is_mark).groupBy("run_id").agg(F.collect_set(MARKS.partitioning.of()).alias("days"))
+    arrivals.run(warehouse, MARKS_TABLE, stack([entries, days_of_runs]), follow)
     return sessions.read_or_empty().select(columns)
 
 
+def _days_back(seconds: int) -> Column:
+    """The days that the given number of seconds up to ``created_at`` fall in."""
+    steps = {*range(0, seconds, 86_400), seconds}
+    return F.array_compact(F.array(*(MARKS.partitioning.of(plus_seconds("created_at", -step)) for step in steps)))
+
+
 def _sessions_of(marks: DataFrame, deadline: Column) -> DataFrame:
     in_time = F.col("ended_at") <= deadline
     return (

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions.values import has_text
+from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse.entities import POPULATION_REPORTS
 from cardcensus.plans.warehouse.history import REPORT_COLUMNS
 from cardcensus.plans.warehouse.loading import load
 from cardcensus.sources.schemas import COPY_KEY, TableSpec
 from cardcensus.sources.warehouse import Warehouse
-from cardcensus.streaming.runner import Arrivals, appending
+from cardcensus.streaming.runner import Arrivals
 
 NEW_COPIES_TABLE = "new_copies"
 NEW_COPIES = TableSpec(
@@ -37,20 +38,24 @@ def stream_cert_dedup(
 ) -> DataFrame:
     """Append each graded copy to ``new_copies`` once, as the record that first brought it.
 
-    ``dropDuplicates`` would pick any of a batch's records. So the first is found by aggregation,
-    and passed on only in the batch that created its state.
+    ``dropDuplicates`` would pick any of a batch's records, so the first is found by aggregation.
+    A copy is new if all the records that its state has counted are in this batch.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    batch_time = F.current_timestamp()
-    announced = (
-        arrivals.read(warehouse, "grade_rows")
-        .where(has_text("cert_number"))
-        .withColumn("batch_time", batch_time)
-        .groupBy(*COPY_KEY)
-        .agg(F.min(F.struct("batch_time", "record_id", "scraped_at", "grade")).alias("first"))
-        .where(F.col("first.batch_time") == batch_time)
-        .select(*COPY_KEY, "first.record_id", "first.scraped_at", "first.grade")
-    )
     table = warehouse.table(NEW_COPIES_TABLE, NEW_COPIES)
-    arrivals.run(warehouse, NEW_COPIES_TABLE, announced, appending(table))
+    records = arrivals.read(warehouse, "grade_rows").where(has_text("cert_number"))
+    so_far = records.groupBy(*COPY_KEY).agg(
+        F.min(F.struct("record_id", "scraped_at", "grade")).alias("first"), F.count("*").alias("ever")
+    )
+
+    def announce(rows: DataFrame, batch: int) -> None:
+        is_new = F.max("ever") == F.count_if(F.col("ever").isNull())
+        copies = rows.groupBy(*COPY_KEY).agg(F.max("first").alias("first"), is_new.alias("is_new"))
+        if table.has_applied(batch):
+            # A replayed batch must still be computed, for its state to be committed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(copies.where("is_new").select(*COPY_KEY, "first.*"), batch)
+
+    arrivals.run(warehouse, NEW_COPIES_TABLE, stack([so_far, records.select(*COPY_KEY)]), announce)
     return table.read_or_empty()

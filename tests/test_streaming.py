@@ -19,7 +19,17 @@ from cardcensus.streaming import aggregates, audit, records
 from cardcensus.streaming.aggregates import METRIC_COUNTERS
 from cardcensus.streaming.runner import Arrivals
 from tests import sequential
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, sample, stop_at_write, stored_rows, tuples
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    corrupt,
+    sample,
+    stop_at_write,
+    stored_rows,
+    tuples,
+)
 
 
 class Landing:
@@ -77,6 +87,7 @@ def test_a_whole_feed_in_one_batch(result_of, location, job):
         (aggregates.stream_audit_levels, "audit_logs", "audit_levels_hourly"),
         (aggregates.stream_metric_windows, "metric_samples", "metric_windows"),
         (aggregates.stream_metric_counters, "metric_samples", "metric_counters"),
+        (aggregates.stream_metric_counters, "metric_samples", METRIC_COUNTERS.seen_table),
         (records.stream_population_ingest, "upsert_feed", REJECTS_TABLE),
         (records.stream_cert_dedup, "grade_rows", records.NEW_COPIES_TABLE),
         (audit.stream_rate_limit, "audit_logs", audit.DECISIONS_TABLE),
@@ -141,13 +152,25 @@ def test_every_entry_is_on_time_or_diverted_whole(spark, as_if_large, hostile, t
     assert_rows(both, tuples(warehouse.read("audit_logs").distinct()))
 
 
-@pytest.mark.parametrize(("lateness", "entries"), [(None, 2), ("1 hour", 1)])
-def test_stragglers_count_unless_a_lateness_is_set(spark, tmp_path, lateness, entries):
+def test_stragglers_count_however_late_they_come(spark, tmp_path):
     landing = Landing(tmp_path / "landing")
-    for number, second in enumerate([0, 86400, 86401, 1]):
+    for number, second in [*enumerate([0, 86400, 86401, 1]), (0, 0)]:
         landing.deliver(arrow_table("audit_logs", [{"id": number, "created_at": at(second)}]))
-    hours = aggregates.stream_audit_levels(spark, tmp_path, tmp_path, landing.arrivals(lateness=lateness))
-    assert dict(tuples(hours, "window_start", "entries")) == {at(0): entries, at(86400): 2}
+    hours = aggregates.stream_audit_levels(spark, tmp_path, tmp_path, landing.arrivals())
+    assert dict(tuples(hours, "window_start", "entries")) == {at(0): 2, at(86400): 2}
+
+
+@pytest.mark.parametrize("job", [aggregates.stream_audit_levels, audit.stream_operation_sessions])
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, job):
+    def deliver(*days: int) -> None:
+        starts = [{"id": day, "run_id": str(day), "status": "STARTED", "created_at": at(day * 86400)} for day in days]
+        landing.deliver(arrow_table("audit_logs", starts))
+        job(spark, tmp_path, tmp_path, landing.arrivals())
+
+    landing = Landing(tmp_path / "landing")
+    deliver(0, 10)
+    assert corrupt(tmp_path, "*=2025_03_01/*.parquet") == 2
+    deliver(10, 11)
 
 
 def test_a_stream_can_keep_running(spark, tmp_path):
@@ -155,12 +178,12 @@ def test_a_stream_can_keep_running(spark, tmp_path):
 
     def wait_for_total(total: int) -> None:
         deadline = time.monotonic() + 120
-        while (total,) not in tuples(warehouse.table("metric_counters", METRIC_COUNTERS).read_or_empty(), "total"):
+        while (total,) not in tuples(warehouse.table("metric_counters", METRIC_COUNTERS.spec).read_or_empty(), "total"):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        arrivals = landing.arrivals(every="200 milliseconds", lateness="1 day")
+        arrivals = landing.arrivals(every="200 milliseconds")
         running = pool.submit(aggregates.stream_metric_counters, spark, tmp_path, tmp_path, arrivals)
         try:
             for samples in (1, 3):
@@ -174,7 +197,7 @@ def test_a_stream_can_keep_running(spark, tmp_path):
 
 
 def test_a_stream_whose_progress_is_lost_refuses_to_start(spark, hostile, tmp_path):
-    table = Warehouse(spark, tmp_path).table("metric_counters", METRIC_COUNTERS)
+    table = Warehouse(spark, tmp_path).table("metric_counters", METRIC_COUNTERS.spec)
     table.replace(table.read_or_empty(), batch=0)
     with pytest.raises(RuntimeError, match="is lost"):
         aggregates.stream_metric_counters(spark, hostile, tmp_path)
