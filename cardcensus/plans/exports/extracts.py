@@ -1,4 +1,4 @@
-"""File extracts for reporting tools."""
+"""File extracts for reporting tools: plain folders that hold the current rows and nothing else."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -13,19 +13,16 @@ from cardcensus.operators.latest import latest
 from cardcensus.plans.warehouse.entities import POPULATION_REPORTS
 from cardcensus.plans.warehouse.history import REPORT_COLUMNS, REPORT_KEY
 from cardcensus.session import concurrently, literal_rows
+from cardcensus.sources.editions import Edition
+from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import FORMATS
-from cardcensus.sources.schemas import CORE_TABLES, REPORT_MONTH, TableSpec
+from cardcensus.sources.schemas import CORE_TABLES, REPORT_MONTH
 from cardcensus.sources.scratch import scratch_path
-from cardcensus.sources.table import Table
 from cardcensus.sources.warehouse import Warehouse
 
-HISTORY_EXTRACT_TABLE = "population_extract"
-HISTORY_EXTRACT = TableSpec(
-    """card_uid STRING NOT NULL, grade_label STRING NOT NULL, snapshot_date TIMESTAMP NOT NULL,
-    population_count INT NOT NULL, total_graded INT""",
-    key=REPORT_KEY,
-    partitioning=REPORT_MONTH,
-)
+HISTORY_EXTRACT = "population_extract"
+_HISTORY_COLUMNS = f"""card_uid STRING, grade_label STRING, snapshot_date TIMESTAMP, population_count INT,
+    total_graded INT, {REPORT_MONTH.name} STRING"""
 
 
 class LossyExport(RuntimeError):
@@ -43,19 +40,14 @@ class Export(NamedTuple):
     path: str
 
 
-def exported(spark: SparkSession, out: str, table: str, file_format: str) -> Table:
-    """The current export of a table in a format."""
-    return Table(spark, f"{out}/{table}/{file_format}", file_format=FORMATS[file_format])
-
-
 def export(warehouse: Warehouse, out: str, tables: Sequence[str], formats: Sequence[str]) -> list[Export]:
     """Export tables to ``out/<table>/<format>``, in place of earlier exports.
 
     All stored columns are exported, and read back under their declared types. Raises ``LossyExport``
-    unless the figures and a checksum of what reads back equal the table's. CSV has no lists, so there
-    they become JSON text.
+    unless the figures and a checksum of what reads back equal the table's; the earlier export then
+    stays. CSV has no lists, so there they become JSON text.
     """
-    spark = warehouse.spark
+    spark, edition = warehouse.spark, Edition(warehouse.spark, out)
 
     def source(name: str) -> tuple[DataFrame, Row]:
         table = warehouse.table(name)
@@ -67,12 +59,13 @@ def export(warehouse: Warehouse, out: str, tables: Sequence[str], formats: Seque
 
     def write(which: tuple[str, str]) -> Export:
         name, file_format = which
-        (rows, expected), target = sources[name], exported(spark, out, name, file_format)
-        target.replace(_flat(rows) if file_format == "csv" else rows)
-        found = _measure(target.read())
+        (rows, expected), folder, form = sources[name], f"{name}/{file_format}", FORMATS[file_format]
+        rows = _flat(rows) if file_format == "csv" else rows
+        rows.write.options(**form.write_options).save(edition.draft(folder), form.name)
+        found = _measure(spark.read.options(**form.read_options).load(edition.draft(folder), form.name, rows.schema))
         if found != expected:
             raise LossyExport(f"{name} as {file_format}: wrote {expected}, read {found}")
-        return Export(name, file_format, found.row_count, found.null_cells, found.text_chars, *target.paths)
+        return Export(name, file_format, found.row_count, found.null_cells, found.text_chars, edition.publish(folder))
 
     return concurrently(spark, write, product(tables, formats))
 
@@ -90,9 +83,15 @@ def bi_extract(
     return literal_rows(spark, done, columns).drop("path")
 
 
+def has_history_extract(warehouse: Warehouse) -> bool:
+    return Folder(warehouse.spark, warehouse.location).has(HISTORY_EXTRACT)
+
+
 def build_history_extract(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store the latest accepted figures of all population reports in the feed, by month."""
-    warehouse.table(HISTORY_EXTRACT_TABLE, HISTORY_EXTRACT).replace(_latest_reports(feed))
+    edition = Edition(warehouse.spark, warehouse.location)
+    _draft_months(edition, _latest_reports(feed))
+    edition.publish(HISTORY_EXTRACT)
 
 
 def refresh_history_extract(warehouse: Warehouse, feed: DataFrame, today: datetime) -> DataFrame:
@@ -107,10 +106,21 @@ def refresh_history_extract(warehouse: Warehouse, feed: DataFrame, today: dateti
     instants = [start + timedelta(weeks=week) for week in range(53)] + [today - timedelta(microseconds=1)]
     months = {f"{instant:%Y_%m}" for instant in instants}
 
-    extract = warehouse.table(HISTORY_EXTRACT_TABLE, HISTORY_EXTRACT)
-    edges = extract.read_partitions(months).where(~in_range).select(*REPORT_COLUMNS)
-    extract.replace_partitions(edges.unionByName(_latest_reports(feed.where(in_range))), months)
-    return extract.read().select(*REPORT_COLUMNS, in_range.alias("refreshed"))
+    def extract() -> DataFrame:
+        return warehouse.spark.read.schema(_HISTORY_COLUMNS).parquet(f"{warehouse.location}/{HISTORY_EXTRACT}")
+
+    edition = Edition(warehouse.spark, warehouse.location)
+    edition.finish_earlier(f"{HISTORY_EXTRACT}/*")
+    edges = extract().where(F.col(REPORT_MONTH.name).isin(*months) & ~in_range).select(*REPORT_COLUMNS)
+    _draft_months(edition, edges.unionByName(_latest_reports(feed.where(in_range))))
+    for month in sorted(months):
+        edition.publish(f"{HISTORY_EXTRACT}/{REPORT_MONTH.name}={month}")
+    return extract().select(*REPORT_COLUMNS, in_range.alias("refreshed"))
+
+
+def _draft_months(edition: Edition, reports: DataFrame) -> None:
+    by_month = reports.withColumn(REPORT_MONTH.name, REPORT_MONTH.of()).hint("rebalance", REPORT_MONTH.name)
+    by_month.write.parquet(edition.draft(HISTORY_EXTRACT), partitionBy=REPORT_MONTH.name)
 
 
 def _latest_reports(feed: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """The JSON report that closes a run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cardcensus.functions.times import clock_text, seconds_between
 from cardcensus.operators.stack import stack
 from cardcensus.plans.monitoring import metrics
+from cardcensus.session import literal_rows
+from cardcensus.sources.editions import Edition
+from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import JSON
 from cardcensus.sources.warehouse import Warehouse
 
-REPORT = "monitoring_report"
+REPORT = "monitoring_report.json"
 
 # The sections that list numbers by name, and those numbers.
 MEASURES = {
@@ -20,39 +24,53 @@ MEASURES = {
 
 
 def monitoring_report(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Write the report as one JSON file, and return the numbers read back from it, one per row.
+    """Write the file ``monitoring_report.json``, and return the numbers read back from it, one per row.
 
     The file holds only aggregates: its size goes with the number of series, not of samples.
     """
     warehouse = Warehouse.branch(spark, location, out)
     runtime = seconds_between(F.min("ts"), F.max("ts"))
-    runtime_stats = F.struct(
+    runtime_stats = warehouse.read("metric_samples").agg(
         runtime.alias("runtime_seconds"),
         clock_text(runtime).alias("runtime_formatted"),
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
     )
+    profiles = metrics.profile_bottlenecks(spark, location)
     sections = {
-        "performance_metrics": _as_list(metrics.recent_metric_stats(spark, location)),
-        "counters": _as_list(metrics.metric_counters(spark, location)),
-        "histograms": _as_list(_by_series(metrics.duration_histograms(spark, location))),
-        "profiling_summary": _as_list(metrics.profile_bottlenecks(spark, location)),
+        "performance_metrics": metrics.recent_metric_stats(spark, location),
+        "counters": metrics.metric_counters(spark, location),
+        "histograms": _by_series(metrics.duration_histograms(spark, location)),
+        "profiling_summary": profiles,
+        "bottlenecks": profiles.where("is_bottleneck").select("name", "total_percentage"),
     }
-    slow = F.filter("profiling_summary", lambda section: section["is_bottleneck"])
-    shares = F.transform(slow, lambda each: F.struct(*(each[key].alias(key) for key in ("total_percentage", "name"))))
-
-    report = warehouse.table(REPORT, file_format=JSON)
-    report.replace(
-        warehouse.read("metric_samples")
-        .agg(runtime_stats.alias("runtime_stats"))
-        .withColumns(sections)
-        .withColumn("bottlenecks", F.sort_array(shares, asc=False))
-    )
-    return _numbers(report.read())
+
+    edition = Edition(spark, warehouse.location)
+    _lines(runtime_stats, sections).write.text(edition.draft(REPORT))
+    (part,) = Folder(spark, edition.draft(REPORT)).names("part-*")
+    path = edition.publish(REPORT, f"{REPORT}/{part}")
+
+    schema = StructType().add("runtime_stats", runtime_stats.schema)
+    for name in MEASURES:
+        schema.add(name, ArrayType(sections[name].schema))
+    return _numbers(spark.read.options(**JSON.read_options).json(path, schema, multiLine=True))
 
 
-def _as_list(summary: DataFrame) -> Column:
-    return summary.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+def _lines(runtime_stats: DataFrame, sections: dict[str, DataFrame]) -> DataFrame:
+    """The JSON document, a line for each item, in order. One task streams them out; none holds them all."""
+    as_json = F.to_json(F.struct("*"), JSON.write_options)
+    brackets = [(3 * nth, f', "{name}": [') for nth, name in enumerate(sections)]
+    brackets += [(3 * nth + 2, "]") for nth in range(len(sections))] + [(3 * len(sections), "}")]
+    parts = [
+        literal_rows(runtime_stats.sparkSession, brackets, "part INT, text STRING"),
+        runtime_stats.select(F.lit(-1).alias("part"), F.concat(F.lit('{"runtime_stats": '), as_json).alias("text")),
+    ]
+    for nth, items in enumerate(sections.values()):
+        share = F.col("total_percentage") if "total_percentage" in items.columns else F.lit(0.0)
+        parts.append(items.select(F.lit(3 * nth + 1).alias("part"), as_json.alias("text"), share.alias("share")))
+    order = "part", F.desc("share"), "text"
+    comma = F.when(F.lag("part").over(Window.orderBy(*order)) == F.col("part"), ", ").otherwise("")
+    return stack(parts).withColumn("line", F.concat(comma, "text")).sortWithinPartitions(*order).select("line")
 
 
 def _by_series(histograms: DataFrame) -> DataFrame:

@@ -28,6 +28,10 @@ class Folder:
         """The last path component of everything that matches a glob, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def uris(self, pattern: str) -> list[str]:
+        """The full path of everything that matches a glob."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without fetching the others."""
         matches = self._matches(pattern)
@@ -53,6 +57,13 @@ class Folder:
         finally:
             self._system.delete(draft, False)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that isn't taken."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._child(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder under a new random name that lasts until the application ends."""
         name = self._make_unique(prefix)

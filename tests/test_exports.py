@@ -1,6 +1,9 @@
 import csv
 from pathlib import Path
+from unittest import mock
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -8,11 +11,12 @@ from pyspark.sql import SparkSession
 from cardcensus import Warehouse
 from cardcensus.functions.times import utc
 from cardcensus.plans.exports import extracts, guarded_sql
+from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import FORMATS, FileFormat
 from cardcensus.sources.jdbc import EMBEDDED_URL, Database
 from cardcensus.sources.schemas import CORE_TABLES
 from tests.hostile import TEXTS
-from tests.support import assert_rows, at, frame, plan_of, stored_rows, tuples, write_tables
+from tests.support import Stopped, assert_rows, at, frame, plan_of, stored_rows, tuples, write_tables
 
 # Made up to trip CSV and JSON writers.
 AWKWARD = [*TEXTS, '""', '"', "a\r\nb", "\r", "\n", " ", "\t", "#comment", 'ends\\"', "\\", "\x00", "\ufeff", "\u2028"]
@@ -33,9 +37,13 @@ def test_awkward_values_survive_and_a_rerun_replaces_the_export(spark, tmp_path)
     for sports in ([{"name": "earlier"}], [{"description": text, "updated_at": at(0.000001)} for text in AWKWARD]):
         warehouse = Warehouse(spark, write_tables(tmp_path, categories=sports))
         done = extracts.export(warehouse, out, ["categories"], list(FORMATS))
-    for file_format in FORMATS:
-        found = extracts.exported(spark, out, "categories", file_format).read()
-        assert_rows(found, tuples(warehouse.read("categories")))
+    table = warehouse.read("categories")
+    for name, file_format in FORMATS.items():
+        found = spark.read.options(**file_format.read_options).load(f"{out}/categories/{name}", name, table.schema)
+        assert_rows(found, tuples(table))
+    by_other_tool = pq.read_table(out / "categories" / "parquet")
+    assert by_other_tool.column_names == table.columns
+    assert_rows(by_other_tool, tuples(table))
 
     (file,) = Path(next(export.path for export in done if export.format == "csv")).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
@@ -45,15 +53,18 @@ def test_awkward_values_survive_and_a_rerun_replaces_the_export(spark, tmp_path)
 def test_lists_are_exported_to_csv_as_json(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, sets_per_year=[{"set_urls": ["a,b", None]}]))
     extracts.export(warehouse, tmp_path / "out", ["sets_per_year"], ["csv", "json"])
-    found = extracts.exported(spark, tmp_path / "out", "sets_per_year", "csv").read()
-    assert tuples(found, "set_urls") == [('["a,b",null]',)]
+    found = duckdb.sql(f"SELECT set_urls FROM '{tmp_path}/out/sets_per_year/csv/*.csv'")
+    assert found.fetchall() == [('["a,b",null]',)]
 
 
-def test_a_lossy_export_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(FORMATS, "csv", FileFormat("csv"))
+def test_a_lossy_export_is_reported_and_the_earlier_one_stays(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, write_tables(tmp_path, grades=[{"grade_label": " 9 "}]))
+    (sound,) = extracts.export(warehouse, tmp_path / "out", ["grades"], ["csv"])
+    files = sorted(Path(sound.path).iterdir())
+    monkeypatch.setitem(FORMATS, "csv", FileFormat("csv"))
     with pytest.raises(extracts.LossyExport):
         extracts.export(warehouse, tmp_path / "out", ["grades"], ["csv"])
+    assert sorted(Path(sound.path).iterdir()) == files
 
 
 def test_a_refresh_reloads_one_year_and_leaves_older_months_alone(spark, tmp_path):
@@ -64,15 +75,23 @@ def test_a_refresh_reloads_one_year_and_leaves_older_months_alone(spark, tmp_pat
         return frame(spark, "upsert_feed", [report | {"snapshot_date": day} for day in [*days, *more_days]])
 
     def folders() -> dict:
-        return {path[-7:]: path for path in warehouse.table(extracts.HISTORY_EXTRACT_TABLE).paths}
+        return {path.name[-7:]: sorted(path.iterdir()) for path in (tmp_path / extracts.HISTORY_EXTRACT).glob("*=*")}
 
-    warehouse = Warehouse(spark, tmp_path)
+    def stop_between_moves(folder: Folder, name: str, new_name: str) -> None:
+        if "draft" in name:
+            raise Stopped(name)
+        move(folder, name, new_name)
+
+    warehouse, move = Warehouse(spark, tmp_path), Folder.move
     extracts.build_history_extract(warehouse, feed(1, utc(2023, 8, 1)))
     before = folders()
+    with mock.patch.object(Folder, "move", stop_between_moves), pytest.raises(Stopped):
+        extracts.refresh_history_extract(warehouse, feed(2), today=utc(2024, 2, 29))
     for _ in range(2):
         refreshed = extracts.refresh_history_extract(warehouse, feed(2, utc(2022, 1, 1)), today=utc(2024, 2, 29))
         assert_rows(refreshed["snapshot_date", "population_count"], zip(days, [1, 1, 2, 2, 1]))
     assert folders()["2023_01"] == before["2023_01"] and "2023_08" not in folders()
+    assert sorted(pq.read_table(tmp_path / extracts.HISTORY_EXTRACT)["population_count"].to_pylist()) == [1, 1, 1, 2, 2]
 
 
 def test_writing_to_a_database_twice_leaves_each_row_once(spark):

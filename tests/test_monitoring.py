@@ -1,7 +1,5 @@
 import json
-from pathlib import Path
 
-from cardcensus import Warehouse
 from cardcensus.jobs import plain_sql
 from cardcensus.plans.monitoring import metrics, report
 from tests.support import assert_rows, at, run_sql, stored_rows, write_tables
@@ -27,10 +25,10 @@ def test_the_report_is_one_json_document(spark, tmp_path):
     samples = [{"kind": "profile", "name": name, "value": value} for name, value in zip("abc", (20.0, 75.0, 5.0))]
     samples.append({"kind": "http", "value": 3.0, "labels": {"method": "GET"}, "ts": at(3724.5)})
     location = write_tables(tmp_path, metric_samples=samples)
-    report.monitoring_report(spark, location, location)
+    for _ in range(2):
+        report.monitoring_report(spark, location, location)
 
-    (file,) = Path(*Warehouse(spark, location).table(report.REPORT).paths).glob("*.json")
-    document = json.loads(file.read_text())
+    document = json.loads((tmp_path / report.REPORT).read_text())
     assert document["runtime_stats"] == {
         "runtime_seconds": 3723.5,
         "runtime_formatted": "1:02:03",
