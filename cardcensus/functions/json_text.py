@@ -1,4 +1,4 @@
-"""Predicates on JSON objects held as text. Null, broken and non-object JSON never match or raise."""
+"""JSON held as text: predicates, merging and a canonical form. Null, broken and non-object JSON never match or raise."""
 
 import json
 from collections.abc import Iterator, Mapping
@@ -7,10 +7,14 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The characters that JSON escapes with one letter, and a pattern for those that need no escape.
+_SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
+_PLAIN = r"[ !#-\[\]-~]"
+
 
 def has_key(text: Column | str, key: str) -> Column:
     """True if the text is an object with ``key`` at its top level, even with the value null."""
@@ -27,6 +31,46 @@ def contains(text: Column | str, pattern: Mapping) -> Column:
     return reduce(and_, [*spelled, *_leaves_match(parsed, pattern), _is_object(text)])
 
 
+def merged(earlier: Column, later: Column) -> Column:
+    """One object with the members of two. The later value wins, even null, which stays as a member."""
+    first, second = (
+        F.coalesce(F.from_json(text, "map<string, variant>", _STRICT), F.create_map().cast("map<string, variant>"))
+        for text in (earlier, later)
+    )
+    return F.to_json(F.map_zip_with(first, second, lambda _, old, new: F.coalesce(new, old)))
+
+
+def canonical(value: Column, kind: DataType) -> Column:
+    """Nested strings and whole numbers as the one JSON text that checksums are taken of.
+
+    Keys are sorted, nulls kept, commas and colons followed by a space, and all but printable ASCII escaped.
+    """
+    if isinstance(kind, StructType):
+        members = (
+            F.concat(F.lit(f"{json.dumps(name)}: "), canonical(value[name], kind[name].dataType))
+            for name in sorted(kind.names)
+        )
+        text = F.when(value.isNotNull(), F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}")))
+    elif isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: canonical(item, kind.elementType))
+        text = F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+    elif isinstance(kind, StringType):
+        pieces = F.transform(F.regexp_extract_all(value, F.lit(f"(?s){_PLAIN}+|."), 0), _escaped)
+        inner = F.when(value.rlike(rf"\A{_PLAIN}*\z"), value).otherwise(F.array_join(pieces, ""))
+        text = F.concat(F.lit('"'), inner, F.lit('"'))
+    else:
+        text = value.cast("string")
+    return F.coalesce(text, F.lit("null"))
+
+
+def _escaped(piece: Column) -> Column:
+    """A run of plain characters as it is, or any other single character escaped."""
+    escaped = F.when(piece.rlike(_PLAIN), piece)
+    for character, letter in _SHORT_ESCAPES.items():
+        escaped = escaped.when(piece == character, f"\\{letter}")
+    return escaped.otherwise(F.regexp_replace(F.lower(F.hex(F.encode(piece, "UTF-16BE"))), "(....)", r"\\u$1"))
+
+
 def _may_spell(text: Column | str, key: str) -> Column:
     """A cheap test that spares most rows the parser: a key is there letter by letter, or escaped."""
     return F.contains(text, F.lit(key)) | F.contains(text, F.lit("\\"))

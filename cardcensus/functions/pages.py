@@ -31,7 +31,7 @@ def _strings(*names: str) -> list[tuple[str, pa.DataType]]:
 _ANCHORS = pa.list_(pa.struct(_strings("href", "text")))
 _ENTRIES = pa.list_(pa.struct([*_strings("name", "href", "image_url"), ("cells", pa.list_(pa.string()))]))
 _COPIES = pa.list_(pa.struct(_strings("rank", "grade", "completed", "cert_number")))
-_CARD = pa.struct([*_strings("player_name", "card_image_url", "subset_name"), ("row_count", pa.int32())])
+_HEADER = _strings("player_name", "card_image_url", "subset_name")
 
 # How the site marks up a card's page.
 _PLAYER_CLASSES = frozenset({"player-name", "card-title"})
@@ -71,7 +71,14 @@ def graded_copies(html: Column | str) -> Column:
 
 def card_summary(html: Column | str) -> Column:
     """``struct<player_name, card_image_url, subset_name, row_count>`` of a card's page."""
-    return _page_udf("card_summary", _card, _CARD)(html)
+    result = pa.struct([*_HEADER, ("row_count", pa.int32())])
+    return _page_udf("card_summary", lambda page: (*_header(page), len(_copy_rows(page))), result)(html)
+
+
+def card_content(html: Column | str) -> Column:
+    """``struct<player_name, card_image_url, subset_name, table_rows>``; the rows are those of ``graded_copies``."""
+    result = pa.struct([*_HEADER, ("table_rows", _COPIES)])
+    return _page_udf("card_content", lambda page: (*_header(page), _copies(page)), result)(html)
 
 
 def _page_udf(name: str, read: Callable[[Element], object], result: pa.DataType) -> Callable[..., Column]:
@@ -116,7 +123,7 @@ def _copies(page: Element) -> list[tuple]:
     return [(*map(text_of, cells[:4]), None)[:4] for cells in _copy_rows(page)]
 
 
-def _card(page: Element) -> tuple:
+def _header(page: Element) -> tuple:
     marked = [
         (element, set((attribute(element, "class") or "").split()))
         for element in page.iter()
@@ -133,5 +140,4 @@ def _card(page: Element) -> tuple:
         next(map(text_of, players), None),
         _first_attribute(images, "src"),
         next(map(text_of, subsets), None),
-        len(_copy_rows(page)),
     )

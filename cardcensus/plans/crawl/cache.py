@@ -10,14 +10,24 @@ from cardcensus.functions.times import MICROS_PER_SECOND, seconds_between, utc
 from cardcensus.functions.values import has_text
 from cardcensus.operators.admission import admitted
 from cardcensus.operators.latest import latest
+from cardcensus.operators.merge import replace_rows
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, last_request_time, latest_pages, loaded
+from cardcensus.sources.schemas import Buckets, TableSpec
 from cardcensus.sources.scratch import materialize
+from cardcensus.sources.table import Table
 from cardcensus.sources.warehouse import Warehouse
 
+# The table remembers the last fetch_id that it has taken in, so an entry that was removed stays away.
 CACHE_TABLE = "crawl_cache"
+CACHE = TableSpec(
+    """cache_key STRING, page_kind STRING, url STRING, cached_at TIMESTAMP, fetch_id BIGINT, html STRING,
+    key_hash STRING, checksum STRING, size_bytes BIGINT""",
+    key=("cache_key",),
+    partitioning=Buckets(("cache_key",)),
+)
 
 # Seconds for which a page stays fresh, by what it lists; pages higher up change less often.
 LIFETIMES = {"categories": 86_400, "years": 43_200, "sets": 21_600, "cards": 7_200}
@@ -25,6 +35,9 @@ DEFAULT_LIFETIME = 3_600
 
 BYTES_PER_MB = 1_048_576
 
+# The requests for a page are replayed as one list, unless there are more than this.
+LOOKUPS_PER_LIST = 1000
+
 _PAGE = ["page_kind", "url"]
 _ENTRY_ORDER = ["cached_at", "fetch_id"]
 
@@ -53,31 +66,45 @@ def cache_key(site: Site = SITE) -> Column:
 
 
 def cache_build(spark: SparkSession, location: str, out: str | None = None, site: Site = SITE) -> DataFrame:
-    """Bring the cache table up to date, with one entry per key, and list its entries without their content."""
+    """Merge the fetches that are new into the cache table, by key, and list its entries without their content."""
     warehouse = Warehouse.branch(spark, location, out)
-    cache = warehouse.table(CACHE_TABLE)
-    cache.replace(_with_digests(latest(_candidates(warehouse, site), ["cache_key"], _ENTRY_ORDER)))
+    cache = warehouse.table(CACHE_TABLE, CACHE)
+    arrived, last_fetch = _not_yet_cached(warehouse, cache, site)
+    entries = _with_digests(latest(arrived, CACHE.key, _ENTRY_ORDER))
+    if cache.exists:
+        entries = materialize(entries)
+        held = cache.read(partitions=cache.partitions_of(entries))
+        newer = held.select(F.col("cache_key").alias("held_key"), F.struct(*_ENTRY_ORDER).alias("held_order"))
+        outdated = (F.col("cache_key") == F.col("held_key")) & (F.struct(*_ENTRY_ORDER) < F.col("held_order"))
+        entries = entries.join(newer, outdated, "left_anti")
+    replace_rows(cache, entries, CACHE.key, last_fetch)
     return cache.read().select("cache_key", "key_hash", "page_kind", "cached_at", "checksum", "size_bytes")
 
 
-def look_up(requests: DataFrame, entries: DataFrame, now: Column) -> DataFrame:
+def look_up(requests: DataFrame, entries: DataFrame, now: Column, content: str = "html") -> DataFrame:
     """Answer many requests for a ``page_kind`` and ``url`` at once; repeated requests share an entry.
 
-    Each gets an ``outcome``: 'hit', 'expired' or 'miss'. Only a hit gets the entry's ``html``.
+    Each gets an ``outcome``: 'hit', 'expired' or 'miss'. Only a hit gets the entry's column ``content``.
     """
     labelled = entries.withColumn("outcome", F.when(is_expired(now), "expired").otherwise("hit"))
-    answers = labelled.select(*_PAGE, "outcome", "cached_at", F.expr("if(outcome = 'hit', html, NULL) AS html"))
+    if_hit = F.when(F.col("outcome") == "hit", F.col(content)).alias(content)
+    answers = labelled.select(*_PAGE, "outcome", "cached_at", if_hit)
     return lookup_join(requests, answers, _PAGE).fillna({"outcome": "miss"})
 
 
-def card_page_lookup(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
-    """What the cache would answer now for each card's page, with the checksum of a fresh copy."""
+def card_page_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """What the cache answers now for each card's page, with the checksum of a fresh copy.
+
+    Where no cache has been built yet, the stored fetches answer in its place.
+    """
     warehouse = Warehouse(spark, location)
+    cache, fetches = warehouse.table(CACHE_TABLE), warehouse.read("page_fetches")
     cards = warehouse.read("cards").where(has_text("detail_url"))
     requests = cards.selectExpr("card_uid", "'card_details' AS page_kind", "detail_url AS url")
-    entries = latest(_candidates(warehouse, site).drop("cache_key"), _PAGE, _ENTRY_ORDER)
-    answered = look_up(requests, entries, last_request_time(warehouse.read("page_fetches")))
-    return answered.select("card_uid", "url", "outcome", "cached_at", F.md5("html").alias("checksum"))
+    fetched = latest_pages(fetches, _PAGE, F.md5("html").alias("checksum"))
+    entries = cache.read() if cache.exists else fetched.withColumnRenamed("requested_at", "cached_at")
+    answered = look_up(requests, entries, last_request_time(fetches), "checksum")
+    return answered.select("card_uid", "url", "outcome", "cached_at", "checksum")
 
 
 def cache_invalidate(
@@ -103,10 +130,12 @@ def cache_invalidate(
         .when(is_expired(last_request_time(warehouse.read("page_fetches"))), "expired")
         .otherwise("kept")
     )
+    cache = warehouse.table(CACHE_TABLE, CACHE)
+    arrived, last_fetch = _not_yet_cached(warehouse, cache, site)
     # An entry is kept exactly if some fetch of its page is, so other pages' content is never shuffled.
-    labelled = _candidates(warehouse, site).withColumn("action", action)
+    labelled = arrived.union(cache.read_or_empty().select(arrived.columns)).withColumn("action", action)
     kept = latest(labelled.where(F.col("action") == "kept").drop("action"), _PAGE, _ENTRY_ORDER)
-    warehouse.table(CACHE_TABLE).replace(_with_digests(kept))
+    cache.replace(_with_digests(kept), last_fetch)
     return labelled.groupBy(_PAGE).agg(F.max("cached_at").alias("cached_at")).withColumn("action", action)
 
 
@@ -133,8 +162,8 @@ def cache_stats(spark: SparkSession, location: str) -> DataFrame:
 def cache_hit_rate(spark: SparkSession, location: str, lifetimes: Mapping[str, int] = LIFETIMES) -> DataFrame:
     """The share of each crawl's requests that a cache shared by all crawls would have answered.
 
-    A hit doesn't renew an entry, so the fetches that store one are those that a limit of one per
-    lifetime admits. Every other request hits if the last of those is recent enough.
+    A request hits if the page's entry is recent enough. A hit doesn't renew the entry; a miss that
+    gets a page stores a new one.
     """
     lookups = materialize(
         Warehouse(spark, location)
@@ -148,17 +177,14 @@ def cache_hit_rate(spark: SparkSession, location: str, lifetimes: Mapping[str, i
         )
         .distinct()
     ).withColumn("window", lifetime(lifetimes) * MICROS_PER_SECOND)
-    stores = admitted(lookups.where("loaded"), _PAGE, limit=1).withColumn("stored_at", F.col("at"))
-
-    # Each store sorts right after the lookup that caused it, whose stored_at is null.
-    events = Ordered(stack([lookups, stores]), ["at", "id", "stored_at"], _PAGE)
-    return (
-        events.with_earlier(maxima={"entry_at": F.col("stored_at")})
-        .where(F.col("stored_at").isNull())
-        .groupBy("crawl_id", "page_kind")
-        .agg(F.count("*").alias("lookups"), F.count_if(F.col("at") - F.col("entry_at") < F.col("window")).alias("hits"))
-        .withColumn("hit_rate", F.col("hits") / F.col("lookups"))
+    busy = materialize(lookups.groupBy(_PAGE).count().where(F.col("count") > LOOKUPS_PER_LIST))
+    outcomes = _replayed_by_list(lookup_join(lookups, busy, _PAGE, "left_anti"))
+    if not busy.isEmpty():
+        outcomes = outcomes.union(_replayed_in_slices(lookup_join(lookups, busy, _PAGE, "left_semi")))
+    counted = outcomes.groupBy("crawl_id", "page_kind").agg(
+        F.count("*").alias("lookups"), F.count_if("hit").alias("hits")
     )
+    return counted.withColumn("hit_rate", F.col("hits") / F.col("lookups"))
 
 
 def page_changes(spark: SparkSession, location: str, split_at: datetime = utc(2025, 3, 29)) -> DataFrame:
@@ -178,13 +204,41 @@ def page_changes(spark: SparkSession, location: str, split_at: datetime = utc(20
     )
 
 
-def _candidates(warehouse: Warehouse, site: Site) -> DataFrame:
-    """Everything that could be an entry: the loaded pages, and what the cache already holds."""
-    fetched = loaded(warehouse.read("page_fetches")).select(
+def _replayed_by_list(lookups: DataFrame) -> DataFrame:
+    """``page_kind``, ``crawl_id`` and ``hit`` of each request, from one fold over each page's requests."""
+
+    def state(entry_at: Column, hits: Column) -> Column:
+        return F.struct(entry_at.alias("entry_at"), hits.alias("hits"))
+
+    def step(before: Column, lookup: Column) -> Column:
+        hit = F.coalesce(lookup.at - before.entry_at < F.col("window"), F.lit(False))
+        entry_at = F.when(lookup.loaded & ~hit, lookup.at).otherwise(before.entry_at)
+        return state(entry_at, F.concat(before.hits, F.array(hit)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("at", "id", "loaded", "crawl_id")))
+    pages = lookups.groupBy(*_PAGE, "window").agg(in_order.alias("lookups"))
+    hits = F.aggregate("lookups", state(F.lit(None).cast("long"), F.array().cast("array<boolean>")), step)["hits"]
+    return pages.select("page_kind", F.inline(F.arrays_zip("lookups.crawl_id", hits)).alias("crawl_id", "hit"))
+
+
+def _replayed_in_slices(lookups: DataFrame) -> DataFrame:
+    """The same for any number of requests. Those that store are the ones that a limit of one per lifetime admits."""
+    stores = admitted(lookups.where("loaded"), _PAGE, limit=1).withColumn("stored_at", F.col("at"))
+    # Each store sorts right after the lookup that caused it, whose stored_at is null.
+    events = Ordered(stack([lookups, stores]), ["at", "id", "stored_at"], _PAGE)
+    requests = events.with_earlier(maxima={"entry_at": F.col("stored_at")}).where(F.col("stored_at").isNull())
+    return requests.select("page_kind", "crawl_id", (F.col("at") - F.col("entry_at") < F.col("window")).alias("hit"))
+
+
+def _not_yet_cached(warehouse: Warehouse, cache: Table, site: Site) -> tuple[DataFrame, int | None]:
+    """The loaded pages that arrived after the cache was last written, as entries, and the last id among them."""
+    fetches = warehouse.read("page_fetches")
+    if cache.exists and cache.version.batch is not None:
+        fetches = fetches.where(F.col("fetch_id") > cache.version.batch)
+    entries = loaded(fetches).select(
         cache_key(site).alias("cache_key"), *_PAGE, F.col("requested_at").alias("cached_at"), "fetch_id", "html"
     )
-    cache = warehouse.table(CACHE_TABLE)
-    return fetched.unionByName(cache.read().select(fetched.columns)) if cache.exists else fetched
+    return entries, fetches.agg(F.max("fetch_id")).first()[0]
 
 
 def _with_digests(entries: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
+LISTING_KINDS = ("categories", "years", "sets", "cards")
 HEADLINE_FIGURES = ("num_sets", "total_items", "total_graded")
 
 
@@ -24,6 +25,23 @@ def year_name(text: Column) -> Column:
     return F.when(is_digits(text), F.regexp_replace(text, r"\A0+(?=[0-9])", ""))
 
 
+def listed_item(page_kind: str, entry: Column, site: Site = SITE) -> Column:
+    """What an entry says on a listing of this kind, as a struct that begins with its name; null if it is skipped."""
+    cells = entry["cells"]
+    # An entry has figures only if at least two cells follow its name.
+    figures = {
+        name: F.when(F.size(cells) >= 2, plain_number(F.get(cells, nth))) for nth, name in enumerate(HEADLINE_FIGURES)
+    }
+    label, details = {
+        "categories": ("name", {"image_url": entry["image_url"], **figures}),
+        "years": ("year", figures),
+        "sets": ("set_name", {"grades": F.array_remove(cells, "")}),
+        "cards": ("card_name", {"card_url": site.absolute(entry["href"])}),
+    }[page_kind]
+    name = (year_name if page_kind == "years" else item_name)(entry["name"])
+    return F.when(name.isNotNull(), F.struct(name.alias(label), *(value.alias(key) for key, value in details.items())))
+
+
 def register_sql_functions(spark: SparkSession, site: Site = SITE) -> None:
     """Offer ``report_links(html)`` to SQL, as in ``SELECT inline(report_links(html)) FROM t``."""
     spark.udf.register("report_links", pages.anchors_udf(site.link_marker))
@@ -31,31 +49,22 @@ def register_sql_functions(spark: SparkSession, site: Site = SITE) -> None:
 
 def extract_categories(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The sports on each stored root page, with their image and headline figures."""
-    entries = _entries(Warehouse(spark, location), "categories", site)
-    named = entries.select("fetch_id", "pos", item_name(F.col("name")).alias("name"), "image_url", *_figures())
-    return named.dropna(subset="name")
+    return _listed(Warehouse(spark, location), "categories", site)
 
 
 def extract_years(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The years on each stored sport page, with their headline figures."""
-    entries = _entries(Warehouse(spark, location), "years", site)
-    return entries.select("fetch_id", "pos", year_name(F.col("name")).alias("year"), *_figures()).dropna(subset="year")
+    return _listed(Warehouse(spark, location), "years", site)
 
 
 def extract_sets(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The sets on each stored year page, with their non-empty grade cells."""
-    entries = _entries(Warehouse(spark, location), "sets", site)
-    return entries.select(
-        "fetch_id", "pos", item_name(F.col("name")).alias("set_name"), F.array_remove("cells", "").alias("grades")
-    ).dropna(subset="set_name")
+    return _listed(Warehouse(spark, location), "sets", site)
 
 
 def extract_cards(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The cards on each stored set page, with the absolute URL of their own page."""
-    entries = _entries(Warehouse(spark, location), "cards", site)
-    return entries.select(
-        "fetch_id", "pos", item_name(F.col("name")).alias("card_name"), site.absolute("href").alias("card_url")
-    ).dropna(subset="card_name")
+    return _listed(Warehouse(spark, location), "cards", site)
 
 
 def extract_card_details(spark: SparkSession, location: str) -> DataFrame:
@@ -117,13 +126,8 @@ def _numbered(fetches: DataFrame, items: Column) -> DataFrame:
     return exploded.select("fetch_id", (F.col("index") + 1).alias("pos"), "item.*")
 
 
-def _entries(warehouse: Warehouse, page_kind: str, site: Site) -> DataFrame:
-    return _numbered(_distinct_pages(warehouse, page_kind), pages.listing_entries("html", site.link_marker))
-
-
-def _figures() -> list[Column]:
-    """An entry has figures only if at least two cells follow its name."""
-    return [
-        F.when(F.size("cells") >= 2, plain_number(F.get("cells", index))).alias(name)
-        for index, name in enumerate(HEADLINE_FIGURES)
-    ]
+def _listed(warehouse: Warehouse, page_kind: str, site: Site) -> DataFrame:
+    entries = F.posexplode(pages.listing_entries("html", site.link_marker)).alias("index", "entry")
+    exploded = _distinct_pages(warehouse, page_kind).select("fetch_id", entries)
+    item = F.inline(F.array_compact(F.array(listed_item(page_kind, F.col("entry"), site))))
+    return exploded.select("fetch_id", (F.col("index") + 1).alias("pos"), item)

@@ -1,22 +1,24 @@
 """Extraction and traversal against a crawler that visits the stored pages one by one."""
 
+import hashlib
 import json
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 from urllib.parse import urlsplit
 
 import pytest
 
 from cardcensus import Warehouse
 from cardcensus.plans.audit.entries import audit_rows_from_crawls
-from cardcensus.plans.crawl import cache, extract, ingest, rendering, runs
+from cardcensus.plans.crawl import cache, catalog, content, extract, figures, ingest, rendering, runs
 from cardcensus.plans.crawl.links import site_link_depth
 from cardcensus.plans.crawl.politeness import host_request_schedule
 from cardcensus.plans.crawl.site import Site
-from cardcensus.plans.crawl.traversal import CrawlFilter
+from cardcensus.plans.crawl.traversal import CrawlFilter, Traversal
 from tests import sequential
 from tests.sequential import ROOT
-from tests.support import assert_rows, at, stored_rows, tuples, write_tables
+from tests.support import Stopped, assert_matches_sql, assert_rows, at, stop_at_write, stored_rows, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -151,15 +153,94 @@ def test_audit_entries_of_listings(result_of, crawls):
     expected = []
     for crawl in crawls.values():
         pages = sequential.last_pages(crawl)
-        reached = {path for _, path, _ in sequential.walk(crawl) if len(path) > 1}
-        for path, items in Counter(path[:-1] for path in reached).items():
-            page, context = pages["/".join([ROOT, *path])], dict(zip(("sport", "year", "set_name"), path))
-            for operation, more in (("SCRAPING_START", {}), ("SCRAPING_COMPLETE", {"items_found": items})):
+        reached = {path: url for _, path, url in sequential.walk(crawl)}
+        items = Counter(path[:-1] for path in reached if path)
+        for path in (path for path, url in reached.items() if len(path) < 4 and url in pages):
+            page, context = pages[reached[path]], dict(zip(("sport", "year", "set_name"), path))
+            for operation, more in (("SCRAPING_START", {}), ("SCRAPING_COMPLETE", {"items_found": items[path]})):
                 text = json.dumps(context | more, ensure_ascii=False, separators=(",", ":"))
                 expected.append((f"fetch-{page['fetch_id']}", f"Operation: {operation}", text, page["requested_at"]))
     assert_rows(tuples(result_of(audit_rows_from_crawls), "run_id", "message", "context", "created_at"), expected)
 
 
+def test_figures_images_and_grade_cells(result_of, crawls):
+    sightings = defaultdict(list)
+    for crawl in crawls.values():
+        pages = sequential.last_pages(crawl)
+        for _, path, url in sequential.walk(crawl):
+            if len(path) < 3 and (page := pages.get(url)):
+                for pos, name, *shown in (sports_on, years_on, sets_on)[len(path)](page["html"]):
+                    sightings[*path, name].append((page["requested_at"], page["fetch_id"], pos, shown))
+    expected = []
+    for path, seen in sightings.items():
+        newest_first, scope = [each[3] for each in sorted(seen, reverse=True)], ("sport", "year", "set")[len(path) - 1]
+        if scope == "set":
+            details = None, None, None, None, next((cells for (cells,) in newest_first if cells), [])
+        else:
+            numbers = next((shown[-3:] for shown in newest_first if shown[-3:] != [None] * 3), [None] * 3)
+            details = *numbers, newest_first[0][0] if scope == "sport" else None, None
+        if scope == "sport" or len(path[1]) == 4:
+            expected.append((scope, *(*path, None, None)[:3], *details, max(seen)[0]))
+    assert_rows(result_of(figures.crawl_figures_load), expected)
+
+
+def test_catalog_paths_and_their_stored_ids(result_of, location, crawls):
+    found = defaultdict(list)
+    for crawl in crawls.values():
+        pages = sequential.last_pages(crawl)
+        for kind, path, url in sequential.walk(crawl):
+            page = pages.get(url)
+            if path and page and all(1800 <= int(year) <= 2100 for year in path[1:2]):
+                if kind != "card_details" or page["page_kind"] == kind:
+                    key = path[0], *map(int, path[1:2]), *(*path[2:3], url)[: max(len(path) - 2, 0)]
+                    found[key].append((page["requested_at"], page["fetch_id"], page["html"]))
+    levels = [("categories", None, "name"), ("category_years", "category_id", "year")]
+    levels += [("card_sets", "year_id", "set_name"), ("cards", "set_id", "detail_url")]
+    lowest = [
+        {(row.get(parent, 0), row[name]): row["id"] for row in sorted(rows, key=lambda row: -row["id"])}
+        for table, parent, name in levels
+        for rows in [stored_rows(location, table)]
+    ]
+    expected = []
+    for path, seen in found.items():
+        stored_id = 0
+        for ids, name in zip(lowest, path):
+            stored_id = None if stored_id is None else ids.get((stored_id, name))
+        details = sequential.card(max(seen)[2])[:3] if len(path) == 4 else [None] * 3
+        entity = ("categories", "years", "sets", "cards")[len(path) - 1]
+        expected.append((entity, *(*path, None, None, None)[:4], stored_id, *details))
+    assert_rows(result_of(catalog.crawl_catalog_load), expected)
+
+
+def content_of(kind: str, html: str) -> object:
+    def objects(names: str, rows: list[tuple]) -> list[dict]:
+        return [dict(zip(names.split(), row[1:])) for row in rows]
+
+    if kind == "card_details":
+        header = dict(zip(("player_name", "card_image_url", "subset_name"), sequential.card(html)))
+        return header | {"table_rows": objects("rank grade completed cert_number", copies_on(html))}
+    names, rows_on = {
+        "categories": ("name image_url num_sets total_items total_graded", sports_on),
+        "years": ("year num_sets total_items total_graded", years_on),
+        "sets": ("set_name grades", sets_on),
+        "cards": ("card_name card_url", cards_on),
+    }[kind]
+    return objects(names, rows_on(html))
+
+
+def test_content_checksums_and_changes(result_of, fetches):
+    expected, previous = [], {}
+    for fetch in sorted(fetches, key=lambda fetch: (fetch["requested_at"], fetch["fetch_id"])):
+        page, html = (fetch["page_kind"], fetch["url"]), fetch["html"]
+        if html and page[0] in (*extract.LISTING_KINDS, "card_details"):
+            checksum = hashlib.md5(json.dumps(content_of(page[0], html), sort_keys=True).encode()).hexdigest()
+            old_checksum, old_html = previous.get(page, (None, None))
+            change = "changed" if checksum != old_checksum else "cosmetic" if html != old_html else "unchanged"
+            expected.append((fetch["fetch_id"], *page, checksum, change if old_html else "new"))
+            previous[page] = checksum, html
+    assert_rows(result_of(content.extracted_content_changes), expected)
+
+
 def test_link_depth(result_of, location, fetches):
     stored = set(sequential.last_pages(fetches))
     anchors = ((fetch["url"], anchor.link) for fetch in fetches for anchor in sequential.page(fetch["html"]).all("a"))
@@ -206,6 +287,52 @@ def test_ingest_links_the_levels_and_a_later_crawl_updates_them(spark, tmp_path)
     assert_rows(warehouse.read(ingest.RUNS_TABLE).select("crawl_id", "cards_processed"), [(0, 2), (100, 2)])
 
 
+def test_only_crawls_with_new_requests_are_replayed_and_the_later_page_wins(spark, tmp_path):
+    def replayed(fetches: list[dict]) -> list[set]:
+        with mock.patch.object(ingest, "Traversal", wraps=Traversal) as traversal:
+            copies = ingest.crawl_ingest(spark, write_tables(tmp_path, page_fetches=fetches), tmp_path)
+        assert set(tuples(copies, "grade")) == {("8",)}
+        return [set(tuples(call.args[0], "crawl_id")) for call in traversal.call_args_list]
+
+    both = small_site() + small_site(grade="8", start=100)
+    assert replayed(both) == [{(0,), (100,)}]
+    assert replayed(both) == []
+    assert replayed([*both, both[5] | {"fetch_id": 200}]) == [{(0,)}]
+
+
+def test_a_catalog_load_that_stopped_inserts_nothing_twice(spark, tmp_path):
+    fetches = [fetch | {"page_kind": "card_details", "html": f"<h1>A</h1>{fetch['html']}"} for fetch in small_site()]
+    stored = {"categories": [{"id": 4, "name": "Polo"}], "cards": [{"id": 9, "card_uid": "other", "player": "kept"}]}
+    warehouse = Warehouse(spark, write_tables(tmp_path, page_fetches=fetches, **stored))
+    with stop_at_write("card_sets", after=True), pytest.raises(Stopped):
+        catalog.crawl_catalog_load(spark, tmp_path, tmp_path)
+    for _ in range(2):
+        catalog.crawl_catalog_load(spark, tmp_path, tmp_path)
+    assert tuples(warehouse.read("category_years"), "id", "category_id", "year", "is_active") == [(1, 4, 2001, True)]
+    assert_rows(warehouse.read("card_sets")["id", "year_id", "set_name"], [(1, 1, "Gold"), (2, 1, "Tin")])
+    cards = warehouse.read("cards")["category_id", "set_id", "player", "detail_url"]
+    assert_rows(cards, [(1, 1, "kept", None), *((4, set_id, "A", f"{ROOT}/card/Ann") for set_id in (1, 2))])
+
+
+def test_figures_and_contents_are_stored_once(spark, tmp_path):
+    pages = {"": "<img src=p.png>Polo<td>2<td>1,234", "/Polo": "2001<td>1<td>5<td>7", "/Polo/2001": "Gold<td><td>9"}
+    fetches = [
+        {"crawl_id": 1, "page_kind": kind, "url": ROOT + path, "html": f"<table><tr><td>{cells}"}
+        for kind, (path, cells) in zip(extract.LISTING_KINDS, pages.items())
+    ]
+    warehouse = Warehouse(spark, write_tables(tmp_path, page_fetches=fetches))
+    for job in (figures.crawl_figures_load, figures.crawl_figures_load, content.extracted_content_changes):
+        job(spark, tmp_path, tmp_path)
+    rollups = tuples(warehouse.read("totals_rollups"), "scope", "metrics")
+    assert sorted((scope, *json.loads(text).values()) for scope, text in rollups) == [
+        ("sport", 2, None, None),
+        ("year", 1, 5, 7),
+    ]
+    assert tuples(warehouse.read("sets_per_year"), "set_title", "metrics") == [("Gold", '{"grades":["9"]}')]
+    assert tuples(warehouse.read("categories"), "name", "image_url") == [("Polo", "p.png")]
+    assert ('[{"grades": ["9"], "set_name": "Gold"}]',) in tuples(warehouse.read(content.CONTENT_TABLE), "content")
+
+
 def test_a_dry_run_of_another_site_filters_and_writes_nothing(spark, tmp_path):
     site = Site("http://other.example", "census")
     location = write_tables(tmp_path, page_fetches=small_site(site.root))
@@ -222,7 +349,8 @@ def test_links_can_be_extracted_in_sql(spark):
 
 def test_cache_entries_are_replaced_by_key_and_removed_on_request(spark, tmp_path):
     def pages(second: int, *urls: str) -> list[dict]:
-        return [{"page_kind": "years", "url": url, "html": f"v{second}", "requested_at": at(second)} for url in urls]
+        page = {"page_kind": "years", "html": f"v{second}", "requested_at": at(second)}
+        return [page | {"fetch_id": number, "url": url} for number, url in enumerate(urls, second)]
 
     def held() -> dict:
         return dict(tuples(Warehouse(spark, tmp_path).read(cache.CACHE_TABLE), "url", "html"))
@@ -239,6 +367,26 @@ def test_cache_entries_are_replaced_by_key_and_removed_on_request(spark, tmp_pat
     assert held() == {"a": "v43200"}
 
 
+def test_a_cleared_entry_stays_away_until_its_page_is_fetched_again(spark, tmp_path):
+    def outcome_after(job, **options) -> tuple:
+        job(spark, tmp_path, tmp_path, **options)
+        return tuples(cache.card_page_lookup(spark, tmp_path), "outcome", "cached_at")[0]
+
+    page = {"page_kind": "card_details", "url": "u", "html": "page"}
+    write_tables(tmp_path, cards=[{"detail_url": "u"}], page_fetches=[page])
+    assert outcome_after(cache.cache_build) == ("hit", at(1))
+    assert outcome_after(cache.cache_invalidate, kinds=["card_details"]) == ("miss", None)
+    assert outcome_after(cache.cache_build) == ("miss", None)
+    for late in ([], [page | {"requested_at": at(0)}]):
+        write_tables(tmp_path, page_fetches=[page, page, *late])
+        assert outcome_after(cache.cache_build) == ("hit", at(2))
+
+
+def test_busy_pages_have_the_same_hit_rate(spark, as_if_large, hostile, monkeypatch):
+    monkeypatch.setattr(cache, "LOOKUPS_PER_LIST", 3)
+    assert_matches_sql(cache.cache_hit_rate(spark, hostile), cache.cache_hit_rate, hostile)
+
+
 def test_script_urls_are_written_and_rendering_can_be_forced(spark, tmp_path):
     static = "<ul></ul>" + "." * 1000
     fetches = [{"crawl_id": 1, "url": "shell", "html": "<p>"}, {"crawl_id": 1, "url": "list", "html": static}]

@@ -1,3 +1,4 @@
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -87,3 +88,11 @@ def test_containment_compares_nested_values_and_their_types(check):
     others = ['{"a":"1","b":{"c":"x"}}', '{"a":1,"b":"x"}', '{"a":1,"b":[{"c":"x"}]}', '{"a":1}', *NOT_OBJECTS]
     holds = json_text.contains("x", {"a": 1, "b": {"c": "x"}}).eqNullSafe(True)
     check(holds, dict.fromkeys(matching, True) | dict.fromkeys(others, False))
+
+
+def test_canonical_json_is_what_python_writes(spark):
+    texts = [None, "", "plain $1", "".join(map(chr, range(300))), '\\u0041 "😀" \u2028\ufeff']
+    columns = "v struct<b: array<string>, a: long, c: array<int>>"
+    rows = spark.createDataFrame([((texts, -1, []),), ((None, None, [None]),)], columns)
+    found = rows.select("v", json_text.canonical(F.col("v"), rows.schema["v"].dataType)).collect()
+    assert all(text == json.dumps(value.asDict(), sort_keys=True) for value, text in found)

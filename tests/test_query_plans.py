@@ -43,9 +43,9 @@ def test_a_page_is_parsed_once(spark, job):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(job(spark, sample("sf0.01"))))) == 1
 
 
-@pytest.mark.parametrize("job", [cache.page_changes, cache.cache_stats])
+@pytest.mark.parametrize("job", [cache.page_changes, cache.cache_stats, cache.card_page_lookup])
 def test_digests_are_shuffled_instead_of_pages(spark, job):
-    shuffled = re.findall(r"\) Exchange\n(Input.*)", plan_of(job(spark, sample("sf0.01"))))
+    shuffled = re.findall(r"\) \w*Exchange\n(Input.*)", plan_of(job(spark, sample("sf0.01"))))
     assert shuffled and "html" not in "".join(shuffled)
 
 
