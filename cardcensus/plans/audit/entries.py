@@ -1,13 +1,18 @@
 """Writing the audit trail."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardcensus.functions import json_text
 from cardcensus.functions.conditions import breaks
 from cardcensus.functions.times import MICROS_PER_SECOND, whole_units
 from cardcensus.operators import screening
 from cardcensus.operators.merge import append_absent, with_new_ids, without_keys_of
 from cardcensus.operators.stack import stack
+from cardcensus.plans.crawl.extract import LISTING_KINDS, item_name, year_name
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site
 from cardcensus.plans.crawl.traversal import Traversal
 from cardcensus.session import concurrently
@@ -18,6 +23,10 @@ from cardcensus.sources.warehouse import Warehouse
 AUDIT_TABLE = "audit_trail"
 JSON_LOG = "audit_trail_json"
 TIMING_ENTRIES_TABLE = "audit_trail_timings"
+EVENT_ENTRIES_TABLE = "audit_trail_events"
+
+# What the entries made from metric samples say unless they know better.
+SAMPLE_CONTEXT = {"source": "metrics", "table": "none", "error_type": "none"}
 
 AUDIT = TABLES["audit_logs"]
 
@@ -100,13 +109,9 @@ def entries_from_timings(samples: DataFrame) -> DataFrame:
 def audit_rows_from_timings(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Store the audit entries of all timings that have none yet, and list the stored entries."""
     warehouse = Warehouse.branch(spark, location, out)
-    table, key = warehouse.table(TIMING_ENTRIES_TABLE, AUDIT), ["run_id", "status"]
-    stored = table.read_or_empty()
-    new = without_keys_of(entries_from_timings(warehouse.read("metric_samples")), stored, key)
-    table.append(stack([stored.limit(0), with_new_ids(new, stored, ["created_at", *key])]))
-
+    stored = _store_once(warehouse, TIMING_ENTRIES_TABLE, entries_from_timings(warehouse.read("metric_samples")))
     context = F.from_json("context", "sample_id BIGINT, error_type STRING")
-    return table.read().select(
+    return stored.select(
         context["sample_id"].alias("sample_id"),
         *("status", "level", "component", "operation", "message"),
         F.col("execution_time_ms").cast("long"),
@@ -115,17 +120,66 @@ def audit_rows_from_timings(spark: SparkSession, location: str, out: str | None
     )
 
 
+def entries_from_events(samples: DataFrame, context: Mapping) -> DataFrame:
+    """An audit entry, without id, for each database operation and each error among the samples.
+
+    Its context is the caller's, overlaid with the entry's own members, null ones included.
+    """
+    events = samples.where(F.col("kind").isin("db", "error")).select("sample_id", "ts", "kind", "labels.*").distinct()
+
+    def by_kind(database: Column | str, error: Column | str | None) -> Column:
+        return F.when(F.col("kind") == "db", database).otherwise(error)
+
+    def members(*columns: Column | str) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    operation = F.coalesce("operation_type", F.lit("unknown"))
+    component = F.coalesce(F.nullif("component", F.lit("")), F.lit("unknown"))
+    message = by_kind(F.format_string("Operation: %s", operation), F.format_string("Error in %s component", component))
+    own = by_kind(members(F.col("table_name").alias("table"), F.lit(0).alias("record_count")), members("error_type"))
+    return events.select(
+        by_kind("INFO", "ERROR").alias("level"),
+        by_kind("database", component).alias("component"),
+        by_kind(operation, None).alias("operation"),
+        by_kind("SUCCESS", "FAILURE").alias("status"),
+        json_text.merged(F.lit(json.dumps(context)), own).alias("context"),
+        message.alias("message"),
+        F.col("ts").alias("created_at"),
+        F.concat(F.lit("sample-"), F.col("sample_id").cast("string")).alias("run_id"),
+    )
+
+
+def audit_rows_from_db_and_errors(
+    spark: SparkSession, location: str, out: str | None = None, context: Mapping = SAMPLE_CONTEXT
+) -> DataFrame:
+    """Store the audit entries of all database operations and errors that have none yet, and list the stored ones."""
+    warehouse = Warehouse.branch(spark, location, out)
+    stored = _store_once(warehouse, EVENT_ENTRIES_TABLE, entries_from_events(warehouse.read("metric_samples"), context))
+    written = F.from_json("context", "map<string, string>")
+    return stored.select(
+        F.replace("run_id", F.lit("sample-")).cast("long").alias("sample_id"),
+        *("level", "status", "component", "operation", "message"),
+        F.array_join(F.sort_array(F.map_keys(written)), ",").alias("context_keys"),
+        written["table"].alias("context_table"),
+        written["error_type"].alias("context_error_type"),
+        "created_at",
+    )
+
+
 def audit_rows_from_crawls(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The audit entries that tell a stored crawl's story: a start and a completion for each listing it read.
 
-    The context names the sport, year and set listed, and on completion the number of items found.
-    Listings in which nothing was found give no entries.
+    The context names the sport, year and set listed, and on completion the number of different
+    items found, which may be 0.
     """
     traversal = Traversal(Warehouse(spark, location).read("page_fetches"), site=site)
-    listings = stack(
-        level.groupBy(*FETCH_ORDER, *CARD_PATH[:depth]).agg(F.count_distinct(CARD_PATH[depth]).alias("items_found"))
-        for depth, level in enumerate((traversal.years, traversal.sets, traversal.cards), start=1)
-    )
+
+    def counted(depth: int, page_kind: str) -> DataFrame:
+        names = F.transform("entries.name", year_name if page_kind == "years" else item_name)
+        items_found = F.size(F.array_compact(F.array_distinct(names))).alias("items_found")
+        return traversal.listings_read(depth).select(*FETCH_ORDER, *CARD_PATH[:depth], items_found)
+
+    listings = stack(counted(*level) for level in enumerate(LISTING_KINDS))
     steps = F.explode(F.expr("map('SCRAPING_START', 'STARTED', 'SCRAPING_COMPLETE', 'SUCCESS')"))
     found = F.when(F.col("status") == "SUCCESS", F.col("items_found")).alias("items_found")
     return listings.select("*", steps.alias("operation", "status")).select(
@@ -138,3 +192,12 @@ def audit_rows_from_crawls(spark: SparkSession, location: str, site: Site = SITE
         F.to_json(F.struct("sport", "year", F.col("set_title").alias("set_name"), found)).alias("context"),
         F.col("requested_at").alias("created_at"),
     )
+
+
+def _store_once(warehouse: Warehouse, name: str, entries: DataFrame) -> DataFrame:
+    """Number and append the entries whose run and status the table doesn't have yet, and return the table."""
+    table, key = warehouse.table(name, AUDIT), ["run_id", "status"]
+    stored = table.read_or_empty()
+    new = with_new_ids(without_keys_of(entries, stored, key), stored, ["created_at", *key])
+    table.append(stack([stored.limit(0), new]))
+    return table.read()
