@@ -19,7 +19,7 @@ from cardcensus.plans.crawl.traversal import CrawlFilter, Traversal
 from cardcensus.plans.exports import extracts
 from cardcensus.plans.exports.guarded_sql import RefusedStatement, run_query
 from cardcensus.plans.quality import validation
-from cardcensus.plans.warehouse import deletes, discovery, entities, lifecycle, loading, snapshots, totals
+from cardcensus.plans.warehouse import deletes, feeds, lifecycle, snapshots
 from cardcensus.session import build_session
 from cardcensus.sources.formats import FORMATS
 from cardcensus.sources.schemas import CORE_TABLES, WAREHOUSE_TABLES
@@ -63,22 +63,17 @@ def _migrate(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Merge the upsert feed and the scraped grade rows into their tables."""
-    feed = warehouse.read("upsert_feed")
-    loading.load(warehouse, feed, *loading.BULK_ENTITIES, entities.TOTALS_ROLLUPS)
-    totals.load_site_totals(warehouse, feed)
-    discovery.load_indexes(warehouse, feed)
-    if (records := warehouse.table("grade_rows")).exists:
-        discovery.load_grade_rows(warehouse, records.read())
+    feeds.load_feeds(warehouse)
 
 
 def _crawl(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Load the stored crawls into the discovery tables."""
     only = CrawlFilter(arguments.sports, arguments.years, arguments.sets, arguments.cards)
-    traversal = Traversal(warehouse.read("page_fetches"), only, Site(arguments.origin))
+    site = Site(arguments.origin)
     if arguments.dry_run:
-        preview(traversal).show(SHOWN_ROWS, truncate=False)
+        preview(Traversal(warehouse.read("page_fetches"), only, site)).show(SHOWN_ROWS, truncate=False)
         return 0
-    stats = ingest(warehouse, traversal)
+    stats = ingest(warehouse, only, site).drop("scope")
     stats.orderBy("start_time", ascending=False).show(SHOWN_ROWS, truncate=False)
     return int(arguments.strict and not stats.where("failed").isEmpty())
 
@@ -100,9 +95,9 @@ def _compact(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     print(*table.superseded(), sep="\n")
 
 
-def _validate(warehouse: Warehouse, _: argparse.Namespace) -> int:
+def _validate(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
     """Run all data checks; the exit code is 1 if any ends in an error."""
-    summary = validation.validate(warehouse)
+    summary = (validation.validate_stored if arguments.stored else validation.validate)(warehouse)
     findings = warehouse.read(validation.RESULTS_TABLE).where("outcome <> 'passed'")
     findings.orderBy("outcome", "kind", "subject").show(summary.checks, truncate=60)
     print(f"{summary.passed} passed, {summary.errors} errors, {summary.warnings} warnings")
@@ -118,7 +113,7 @@ def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Reload the last year of the population extract, or build it if there is none."""
     feed = warehouse.read("upsert_feed")
-    if warehouse.table(extracts.HISTORY_EXTRACT_TABLE).exists:
+    if extracts.has_history_extract(warehouse):
         extracts.refresh_history_extract(warehouse, feed, arguments.today)
     else:
         extracts.build_history_extract(warehouse, feed)
@@ -140,7 +135,7 @@ def _run(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     if "out" in accepted:
         options["out"] = arguments.out
     if "arrivals" in accepted:
-        options["arrivals"] = Arrivals(arguments.landing, arguments.max_files, arguments.every, arguments.lateness)
+        options["arrivals"] = Arrivals(arguments.landing, arguments.max_files, arguments.every)
     result = job(warehouse.spark, warehouse.location, **options)
     if arguments.save:
         result.write.options(**FORMATS[arguments.format].write_options).save(arguments.save, arguments.format)
@@ -162,9 +157,11 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--source", help="a read-only folder for the tables that the warehouse doesn't have")
         return own
 
-    for handler in (_setup, _load, _validate):
+    for handler in (_setup, _load):
         command(handler)
 
+    command(_validate).add_argument("--stored", action="store_true", help="check all loaded tables instead of the feeds")
+
     migrate = command(_migrate)
     migrate.add_argument("--tables", nargs="+", choices=WAREHOUSE_TABLES, metavar="TABLE", help="default: all")
     migrate.add_argument("--at", type=_instant, default=now, help="the value of added time stamps")
@@ -202,7 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", help="streams: the folder in which files arrive")
     run.add_argument("--max-files", type=int, help="streams: the most files in one batch")
     run.add_argument("--every", help="streams: keep running, with a batch at this interval")
-    run.add_argument("--lateness", help="streams: forget state older than this interval")
     for takes_values in (sql, run):
         takes_values.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     return parser

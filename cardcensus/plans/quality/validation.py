@@ -1,9 +1,9 @@
 """All data checks in one run, with a verdict."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cache, partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
@@ -11,12 +11,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cardcensus.plans.quality.constraints import CONSTRAINTS, breaches_of
-from cardcensus.plans.quality.duplicates import UNIQUE_KEYS, key_repeats
-from cardcensus.plans.quality.orphans import DISCOVERY_LEVELS, LINKS, missing_parents, undiscovered_parents
-from cardcensus.session import concurrently, literal_rows
-from cardcensus.sources.schemas import CORE_TABLES, TABLES
-from cardcensus.sources.table import MissingTable
+from cardcensus.operators import screening
+from cardcensus.operators.checks import Rows, Tally, count_all
+from cardcensus.plans.audit.entries import AUDIT, normalised
+from cardcensus.plans.quality.constraints import CONSTRAINTS
+from cardcensus.plans.quality.duplicates import UNIQUE_KEYS
+from cardcensus.plans.quality.orphans import DISCOVERY_LEVELS, LINKS
+from cardcensus.plans.quality.subjects import FEED_SUBJECTS, delivery_id
+from cardcensus.plans.warehouse.discovery import PARENTS
+from cardcensus.plans.warehouse.feeds import load_feeds
+from cardcensus.session import concurrently, literal_rows, together
+from cardcensus.sources.schemas import COPY_KEY, CORE_TABLES, WAREHOUSE_TABLES
 from cardcensus.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,25 +31,133 @@ SUMMARY_TABLE = "validation_summary"
 
 EXPECTED_TABLES = (*CORE_TABLES, "audit_logs", "upsert_feed", "grade_rows")
 
+# Counts of populations, whose keys no other table refers to. A stored warehouse's other keys are checked.
+_FACT_TABLES = ("populations", "population_reports")
+_FAILURES = (PySparkException, Py4JJavaError)
+_RESULT_COLUMNS = "kind STRING, subject STRING, n_rows BIGINT, n_bad BIGINT, outcome STRING, failure STRING"
 
-@dataclass(frozen=True)
-class Checks:
-    """Checks that share a scan. ``measure`` gives the number of defects for each subject passed to it."""
 
+@dataclass(frozen=True)
+class Check:
     kind: str
-    subjects: tuple[str, ...]
-    measure: Callable[..., list[int]]
+    subject: str
+    defects: Tally
 
 
 def validate(warehouse: Warehouse) -> Row:
-    """Run every check, write the results and their summary, and return the summary.
+    """Check the core tables and what the feeds bring, write the results and their summary, and return the summary.
 
     Only orphans are errors, which make ``exit_code`` 1; other defects are warnings. Checks of absent
     tables are skipped, and a check that cannot run is a warning too.
     """
-    spark = warehouse.spark
-    outcomes = chain.from_iterable(concurrently(spark, _run, _all_checks(warehouse)))
-    results = literal_rows(spark, outcomes, "kind STRING, subject STRING, n_bad BIGINT, outcome STRING, failure STRING")
+    absent = sum(not warehouse.table(name).exists for name in EXPECTED_TABLES)
+    results = [*_run(warehouse, list(_feed_checks())), _result("schema", "tables", None, absent)]
+    if (log := warehouse.table("audit_logs")).exists:
+        try:
+            lacking = set(AUDIT.schema.names) - {"run_id", *log.stored_schema().names}
+            results.append(_result("schema", "audit_columns", None, len(lacking)))
+        except _FAILURES as failure:
+            results.append(_failed("schema", "audit_columns", failure))
+    return _summarised(warehouse, results)
+
+
+def validate_stored(warehouse: Warehouse) -> Row:
+    """Like ``validate``, for the presence, unique keys and links of all the tables that a load has stored."""
+    absent = [_result("table", name, None, 1) for name in WAREHOUSE_TABLES if not warehouse.table(name).exists]
+    return _summarised(warehouse, absent + _run(warehouse, list(_stored_checks())))
+
+
+def warehouse_validate(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """One row per check with its outcome, each carrying the success rate and exit code of the run."""
+    warehouse = Warehouse.branch(spark, location, out)
+    summary = validate(warehouse)
+    verdict = {name: F.lit(summary[name]) for name in ("success_rate", "exit_code")}
+    return warehouse.read(RESULTS_TABLE).drop("n_rows", "failure").withColumns(verdict)
+
+
+def loaded_warehouse_validate(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Load every feed into the warehouse ``out``, and list the checks of its stored tables with the exit code."""
+    warehouse = Warehouse.branch(spark, location, out)
+    if warehouse.location == warehouse.source.path:
+        raise ValueError("out must differ from location, where the audit table would hide the audit feed.")
+    entries = screening.accepted(normalised(Warehouse(spark, location).read("audit_logs")), AUDIT.rules)
+    together(spark, lambda: load_feeds(warehouse), lambda: warehouse.table("audit_logs").replace(entries.distinct()))
+    for name in WAREHOUSE_TABLES:
+        warehouse.table(name).create()
+    exit_code = F.lit(validate_stored(warehouse).exit_code)
+    return warehouse.read(RESULTS_TABLE).drop("failure").withColumn("exit_code", exit_code)
+
+
+def _feed_checks() -> Iterator[Check]:
+    def rows_of(*names: str) -> Rows:
+        listed = ", ".join(f"'{name}'" for name in names)
+        return Rows("upsert_feed", f"entity IN ({listed})") if names[0] in FEED_SUBJECTS else Rows(names[0])
+
+    for depth, level in enumerate(DISCOVERY_LEVELS):
+        *path, own_name = COPY_KEY[: depth + 2]
+        above = replace(rows_of(DISCOVERY_LEVELS[depth - 1]), key=path) if depth else Rows("categories", key=["name"])
+        yield Check("link", level, Tally(replace(rows_of(level), key=path, once_per=[own_name]), above))
+    for table, key in UNIQUE_KEYS.items():
+        yield _unique(table, replace(rows_of(table), key=key))
+    for table, to in LINKS:
+        children = replace(rows_of(table), key=[to.column], once_per=delivery_id(table))
+        yield Check("orphan", f"{table}.{to.column}", Tally(children, Rows(to.table, key=[to.key])))
+    for tables, constraints in CONSTRAINTS.items():
+        rows = replace(rows_of(*tables), once_per=delivery_id(tables[0]))
+        for name, rules in constraints.items():
+            broken = " OR ".join(f"NOT ({condition})" for condition in rules.values())
+            yield Check("constraint", name, Tally(replace(rows, where=f"{rows.where} AND ({broken})")))
+
+
+def _stored_checks() -> Iterator[Check]:
+    for table, spec in WAREHOUSE_TABLES.items():
+        yield Check("table", table, Tally(Rows(table, "false")))
+        if table not in _FACT_TABLES:
+            yield _unique(table, Rows(table, key=spec.key))
+    for table, to in LINKS:
+        yield Check("orphan", f"{table}.{to.column}", Tally(Rows(table, key=[to.column]), Rows(to.table, key=[to.key])))
+    for table, (parent, _) in PARENTS.items():
+        path = WAREHOUSE_TABLES[table].key[:-1]
+        yield Check("link", table, Tally(Rows(table, key=path), Rows(parent, key=WAREHOUSE_TABLES[parent].key)))
+
+
+def _unique(subject: str, rows: Rows) -> Check:
+    """Keys with a null are exempt, except in the rollups, where null says that a field lies below the scope."""
+    filled = [f"{name} IS NOT NULL" for name in rows.key if subject != "totals_rollups"]
+    return Check("unique", subject, Tally(replace(rows, where=" AND ".join([rows.where, *filled])), repeated=True))
+
+
+def _run(warehouse: Warehouse, checks: Sequence[Check]) -> list[tuple]:
+    """The results of the checks whose tables exist: all in one query or, if that fails, each on its own."""
+    # Under a declared schema a lost column would read as nulls, and be blamed on the rows.
+    read, exists = cache(warehouse.read_as_stored), cache(lambda name: warehouse.table(name).exists)
+
+    def attempt(some: list[Check]) -> list[tuple]:
+        tables = sorted({name for check in some for name in check.defects.tables})
+        try:
+            concurrently(warehouse.spark, read, tables)
+            counts = count_all(read, [*(check.defects for check in some), *(Tally(Rows(name)) for name in tables)])
+        except _FAILURES as failure:
+            if len(some) == 1:
+                return [_failed(some[0].kind, some[0].subject, failure)]
+            return list(chain.from_iterable(concurrently(warehouse.spark, attempt, ([check] for check in some))))
+        sizes = dict(zip(tables, counts[len(some) :]))
+        return [_result(each.kind, each.subject, sizes[each.defects.rows.table], n) for each, n in zip(some, counts)]
+
+    return attempt([check for check in checks if all(map(exists, check.defects.tables))])
+
+
+def _result(kind: str, subject: str, n_rows: int | None, n_bad: int) -> tuple:
+    return kind, subject, n_rows, n_bad, "passed" if not n_bad else "error" if kind == "orphan" else "warning", None
+
+
+def _failed(kind: str, subject: str, failure: Exception) -> tuple:
+    logger.warning("The %s check of %s could not run: %s", kind, subject, failure)
+    return kind, subject, None, None, "warning", str(failure)
+
+
+def _summarised(warehouse: Warehouse, outcomes: list[tuple]) -> Row:
+    results = literal_rows(warehouse.spark, outcomes, _RESULT_COLUMNS)
     passed, errors, warnings = (F.count_if(F.col("outcome") == name) for name in ("passed", "error", "warning"))
     warehouse.table(RESULTS_TABLE).replace(results)
     summary = warehouse.table(SUMMARY_TABLE)
@@ -60,56 +173,3 @@ def validate(warehouse: Warehouse) -> Row:
         )
     )
     return summary.read().first()
-
-
-def warehouse_validate(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """One row per check with its outcome, each carrying the success rate and exit code of the run."""
-    warehouse = Warehouse.branch(spark, location, out)
-    summary = validate(warehouse)
-    verdict = {name: F.lit(summary[name]) for name in ("success_rate", "exit_code")}
-    return warehouse.read(RESULTS_TABLE).drop("failure").withColumns(verdict)
-
-
-def _all_checks(warehouse: Warehouse) -> list[Checks]:
-    # Under a declared schema a lost column would read as nulls, and be blamed on the rows.
-    read = cache(warehouse.read_as_stored)
-
-    def summed(kind: str, subject: str, column: str, find: Callable[..., DataFrame], *arguments) -> Checks:
-        return Checks(kind, (subject,), lambda _: [find(read, *arguments).agg(F.sum(column)).first()[0] or 0])
-
-    def breaches(tables: tuple[str, ...], *names: str) -> list[int]:
-        counted = breaches_of(read, tables, {name: CONSTRAINTS[tables][name] for name in names})
-        n_bad = dict(counted.select("rule", "n_bad").collect())
-        return [n_bad[name] for name in names]
-
-    def absent_tables(_: str) -> list[int]:
-        return [sum(not warehouse.table(name).exists for name in EXPECTED_TABLES)]
-
-    def absent_audit_columns(_: str) -> list[int]:
-        return [len(set(TABLES["audit_logs"].schema.names) - {"run_id", *read("audit_logs").columns})]
-
-    return [
-        *(summed("link", level, "n_children", undiscovered_parents, level) for level in DISCOVERY_LEVELS),
-        *(summed("unique", table, "repeated_keys", key_repeats, table) for table in UNIQUE_KEYS),
-        *(summed("orphan", f"{table}.{to.column}", "n_rows", missing_parents, table, to) for table, to in LINKS),
-        *(Checks("constraint", tuple(names), partial(breaches, tables)) for tables, names in CONSTRAINTS.items()),
-        Checks("schema", ("tables",), absent_tables),
-        Checks("schema", ("audit_columns",), absent_audit_columns),
-    ]
-
-
-def _run(checks: Checks) -> list[tuple]:
-    try:
-        counts = checks.measure(*checks.subjects)
-    except MissingTable:
-        return []
-    except (PySparkException, Py4JJavaError) as failure:
-        if len(checks.subjects) > 1:
-            return [row for one in checks.subjects for row in _run(Checks(checks.kind, (one,), checks.measure))]
-        logger.warning("The %s check of %s could not run: %s", checks.kind, checks.subjects[0], failure)
-        return [(checks.kind, checks.subjects[0], None, "warning", str(failure))]
-    severity = "error" if checks.kind == "orphan" else "warning"
-    return [
-        (checks.kind, subject, n_bad, severity if n_bad else "passed", None)
-        for subject, n_bad in zip(checks.subjects, counts)
-    ]

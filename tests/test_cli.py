@@ -43,6 +43,7 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     cli("delete", home, "cards", "--where", "set_id = 9")
     assert len(cli("compact", home, "cards").splitlines()) == 2
     cli("validate", home)
+    assert "card_grade_rows" in cli("validate", home, "--stored")
 
     cli("run", home, "common_grades_for_sport", "--set", "sport=baseball", "--save", tmp_path / "r", "--format", "json")
     (saved,) = (tmp_path / "r").glob("*.json")

@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest import mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -6,8 +7,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cardcensus import Warehouse
 from cardcensus.jobs import plain_sql
+from cardcensus.operators import checks
 from cardcensus.plans.quality import catalog, constraints, duplicates, orphans, validation
-from cardcensus.sources.schemas import CORE_TABLES, FEEDS
+from cardcensus.plans.warehouse.discovery import PARENTS, upsert_grade_rows
+from cardcensus.sources.schemas import CORE_TABLES, FEEDS, WAREHOUSE_TABLES
 from tests.support import arrow_table, assert_rows, run_sql, tuples, write_tables
 
 
@@ -49,6 +52,51 @@ def test_validation_skips_absent_tables_and_outlives_broken_ones(spark, tmp_path
     assert tuples(summary, "passed", "errors", "warnings", "exit_code") == [(len(found) - 4, 0, 4, 0)]
 
 
+def test_validation_scans_the_largest_table_once(spark, hostile):
+    with mock.patch.object(checks, "_emit", wraps=checks._emit) as scans:
+        validation.warehouse_validate(spark, hostile)
+    assert sum("snapshot_id" in call.args[0].columns for call in scans.call_args_list) == 1
+
+
+def test_a_loaded_warehouse_is_validated_as_it_is_stored(spark, location, tmp_path):
+    found = tuples(validation.loaded_warehouse_validate(spark, location, tmp_path))
+    tables = {name: Warehouse(spark, tmp_path).read(name).toArrow() for name in WAREHOUSE_TABLES}
+
+    def unparented(child: str, key: tuple, parent: str, parent_key: tuple) -> int:
+        parents = set(tuples(tables[parent], *parent_key))
+        return sum(None in value or value not in parents for value in tuples(tables[child], *key))
+
+    n_bad = {("table", name): 0 for name in tables}
+    for name in tables.keys() - {"populations", "population_reports"}:
+        keys = tuples(tables[name], *WAREHOUSE_TABLES[name].key)
+        counts = Counter(key for key in keys if name == "totals_rollups" or None not in key)
+        n_bad["unique", name] = sum(count > 1 for count in counts.values())
+    for name, to in orphans.LINKS:
+        n_bad["orphan", f"{name}.{to.column}"] = unparented(name, (to.column,), to.table, (to.key,))
+    for name, (parent, _) in PARENTS.items():
+        n_bad["link", name] = unparented(name, WAREHOUSE_TABLES[name].key[:-1], parent, WAREHOUSE_TABLES[parent].key)
+
+    outcomes = {key: "passed" if not n else "error" if key[0] == "orphan" else "warning" for key, n in n_bad.items()}
+    exit_code = int("error" in outcomes.values())
+    assert len(n_bad) == 48 and n_bad["unique", "audit_logs"] == 0
+    assert len(tables["card_grade_rows"]) == len(run_sql(location, plain_sql(upsert_grade_rows)))
+    sizes = {key: len(tables[key[1].partition(".")[0]]) for key in n_bad}
+    assert_rows(found, [(*key, sizes[key], n, outcomes[key], exit_code) for key, n in n_bad.items()])
+
+
+def test_planted_defects_of_stored_tables_are_found(spark, tmp_path):
+    write_tables(tmp_path, card_sets=[{}], set_totals=[{"set_id": 1}, {"set_id": 1}, {"set_id": 5}], sets_per_year=[{}])
+    warehouse = Warehouse(spark, tmp_path)
+    assert validation.validate_stored(warehouse).exit_code == 1
+    results = tuples(warehouse.read(validation.RESULTS_TABLE), "kind", "subject", "n_bad")
+    assert sum(n_bad for kind, _, n_bad in results if kind == "table") == 14
+    assert_rows(
+        [result for result in results if result[0] != "table"],
+        [("unique", "card_sets", 0), ("unique", "sets_per_year", 0), ("unique", "set_totals", 1)]
+        + [("orphan", "set_totals.set_id", 1)],
+    )
+
+
 def test_every_record_is_either_clean_or_quarantined(spark, hostile, tmp_path):
     constraints.grade_row_quarantine(spark, hostile, tmp_path)
     warehouse = Warehouse(spark, tmp_path, hostile)
