@@ -77,6 +77,11 @@ def sport_overview(spark: SparkSession, location: str, active_only: bool = False
     return with_share.orderBy(F.desc("total_cards"), "sport")
 
 
+def sport_directory(spark: SparkSession, location: str) -> DataFrame:
+    """All sports in order of name, for menus and for a first look at a new warehouse."""
+    return Warehouse(spark, location).read("categories").select("name", "description", "is_active").orderBy("name")
+
+
 def set_performance(spark: SparkSession, location: str) -> DataFrame:
     """Sets by the mean current count of their cards' grades."""
     return (

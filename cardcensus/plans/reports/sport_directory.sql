@@ -1,0 +1,2 @@
+SELECT name, description, is_active FROM categories
+ORDER BY name
