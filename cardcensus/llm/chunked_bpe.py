@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cardcensus.llm.arrays import bounds_of, list_array, scramble, utf8_of
 from cardcensus.llm.bpe import Codec, Vocabulary, decode_lists
-from cardcensus.llm.corpus import attach, document_key, limit_batch_bytes, spare_name, split_by_key, whole_text
+from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.sparse_join import attach, spare_name, split_by_key
 from cardcensus.sources.scratch import materialize
 
 CHUNK_BYTES = 1024

@@ -1,6 +1,5 @@
-"""Reading a corpus, telling its documents apart, and joining findings back to them."""
+"""Reading a corpus, and telling its documents apart."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +8,6 @@ from pyspark.sql import functions as F
 BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# The Bloom filter is a table of at most this many 64-bit words, whatever it holds.
-_FILTER_WORDS = 2**20
-
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(location).rstrip('/')}/{name}.parquet")
@@ -44,52 +40,3 @@ def text_digest() -> Column:
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), use)[0]
-
-
-def spare_name() -> str:
-    """A name for a working column that no caller's column has."""
-    return f"_{uuid.uuid4().hex}"
-
-
-def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the single column of ``keys``, and those whose key surely isn't.
-
-    A Bloom filter of fixed size decides, so the rows aren't shuffled. The more keys there are, the
-    more rows land in the first part without need.
-    """
-    word, bits = spare_name(), spare_name()
-    held_word, held_bits = _filter_slot(keys[0])
-    bloom = F.broadcast(keys.groupBy(held_word.alias(word)).agg(F.bit_or(held_bits).alias(bits)))
-    own_word, own_bits = _filter_slot(key)
-    held = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
-    return rows.join(bloom, held, "left_semi"), rows.join(bloom, held, "left_anti")
-
-
-def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str, keys: DataFrame | None = None) -> DataFrame:
-    """Add the column ``name``: the ``note`` that ``notes`` has under the row's ``key``, or null.
-
-    It is a left join in which rows that surely have no note bypass the shuffle, which saves moving
-    most of a corpus. Both sides are read twice, so pass ``notes`` materialized, or else their ``keys``.
-    """
-    maybe, others = split_by_key(rows, key, notes.select("key") if keys is None else keys)
-    note_key, note = spare_name(), spare_name()
-    noted = maybe.join(notes.select("key", "note").toDF(note_key, note), key == F.col(note_key), "left")
-    unnoted = others.withColumn(name, F.lit(None).cast(notes.schema["note"].dataType))
-    return noted.withColumn(name, F.col(note)).drop(note_key, note).union(unnoted)
-
-
-def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose key isn't in the single column of ``keys``; an anti join in the manner of ``attach``."""
-    maybe, others = split_by_key(rows, key, keys)
-    unwanted = spare_name()
-    return maybe.join(keys.toDF(unwanted), key == F.col(unwanted), "left_anti").union(others)
-
-
-def _filter_slot(key: Column) -> tuple[Column, Column]:
-    """The word of the Bloom filter that a key falls in, and its two bits there."""
-    hashed = F.xxhash64(key)
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, shift).cast("int"))
-        for shift in (52, 58)
-    )
-    return F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import document_key, without
+from cardcensus.llm.corpus import document_key
 from cardcensus.llm.phrase_index import build_index, find_passages, indexed_documents
+from cardcensus.operators.sparse_join import without
 from cardcensus.sources.scratch import materialize
 
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import spare_name, whole_text, with_value
+from cardcensus.llm.corpus import whole_text, with_value
+from cardcensus.operators.sparse_join import spare_name
 
 SKETCH_SIZE = 64
 SHINGLE_WORDS = 5

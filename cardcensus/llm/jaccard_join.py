@@ -16,18 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardcensus.llm.arrays import utf8_of
-from cardcensus.llm.corpus import (
-    document_key,
-    limit_batch_bytes,
-    spare_name,
-    split_by_key,
-    text_digest,
-    whole_text,
-    without,
-)
+from cardcensus.llm.corpus import document_key, limit_batch_bytes, text_digest, whole_text
 from cardcensus.llm.shingle_prefixes import SUFFIX_COLUMNS, rare_prefixes
 from cardcensus.operators.graph import components
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.sparse_join import spare_name, split_by_key, without
 from cardcensus.sources.scratch import materialize
 
 SHINGLE_WORDS = 5

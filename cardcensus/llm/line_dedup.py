@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import attach, document_key, limit_batch_bytes, spare_name, whole_text, with_value
+from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text, with_value
 from cardcensus.llm.patience import aligned_blocks, moved_blocks
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.sparse_join import attach, spare_name
 from cardcensus.sources.scratch import materialize
 
 _PADDING = " \t\r"

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from cardcensus.llm.corpus import attach, spare_name, whole_text
+from cardcensus.llm.corpus import whole_text
 from cardcensus.operators.ordered import Ordered
+from cardcensus.operators.sparse_join import attach, spare_name
 from cardcensus.session import literal_rows
 from cardcensus.sources.scratch import materialize
 

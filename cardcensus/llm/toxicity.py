@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardcensus.llm.arrays import NON_ALPHANUMERIC, Words, bounds_of, ragged, split_words
-from cardcensus.llm.corpus import limit_batch_bytes, spare_name, whole_text
+from cardcensus.llm.corpus import limit_batch_bytes, whole_text
 from cardcensus.llm.gru import Adam, Weights, forward, initial_weights, sigmoid
 from cardcensus.llm.lexicon import INPUT_WIDTH, Lexicon, Spellings
+from cardcensus.operators.sparse_join import spare_name
 from cardcensus.session import literal_rows
 
 THRESHOLD = 0.5

@@ -8,9 +8,10 @@ which covers all below it. Case, scheme, user, port, query, fragment and repeate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import attach, split_by_key, with_value
+from cardcensus.llm.corpus import with_value
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.sparse_join import attach, split_by_key
 from cardcensus.sources.scratch import materialize
 
 # From the weakest to the strongest. 'remove' ends what the list said before about a pattern.

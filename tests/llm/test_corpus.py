@@ -1,29 +1,12 @@
-import pytest
 from pyspark.sql import functions as F
 
-from cardcensus.llm import corpus as helpers
+from cardcensus.llm.corpus import document_key
+from cardcensus.operators.sparse_join import attach
 from tests.llm.support import ODD_ROWS, corpus, rows_of
-from tests.support import assert_rows, plan_of
-
-
-@pytest.mark.parametrize("filter_words", [1, 2**20])
-def test_joins_are_exact_however_full_the_bloom_filter_is(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(helpers, "_FILTER_WORDS", filter_words)
-    rows, notes = spark.range(900), spark.range(0, 2000, 3).select(F.col("id").alias("key"), -F.col("id"))
-    notes = notes.toDF("key", "note")
-    expected = [(number, None if number % 3 else -number) for number in range(900)]
-    assert_rows(helpers.attach(rows, F.col("id"), notes, "found"), expected)
-    assert_rows(helpers.without(rows, F.col("id"), notes.select("key")), [(n,) for n in range(900) if n % 3])
-
-
-def test_rows_without_a_note_bypass_the_shuffle(spark, as_if_large):
-    maybe, others = helpers.split_by_key(spark.range(10_000), F.col("id"), spark.range(100))
-    assert 100 <= maybe.count() < 110
-    assert "SortMergeJoin" not in plan_of(others)
 
 
 def test_notes_reach_rows_with_null_or_repeated_ids(spark):
     docs = corpus(spark, ODD_ROWS)
-    notes = docs.select(helpers.document_key().alias("key"), F.array("text").alias("note")).distinct()
-    rows = rows_of(helpers.attach(docs, helpers.document_key(), notes, "echo"))
+    notes = docs.select(document_key().alias("key"), F.array("text").alias("note")).distinct()
+    rows = rows_of(attach(docs, document_key(), notes, "echo"))
     assert len(rows) == len(ODD_ROWS) and all(row["echo"] == [row["text"]] for row in rows)
