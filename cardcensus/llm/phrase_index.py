@@ -5,9 +5,7 @@ commonest word has no long list. It has one row per segment and term, and is bui
 number of searches.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,9 @@ from pyspark.sql import functions as F
 from cardcensus.llm.arrays import NON_ALPHANUMERIC, bounds_of, ragged, split_words
 from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text
 from cardcensus.llm.postings import Postings, compress, decompress
-from cardcensus.sources.scratch import scratch_path
+from cardcensus.operators.ordered import Ordered
+from cardcensus.operators.stack import stack
+from cardcensus.sources.scratch import materialize, scratch_path
 
 # This term stands before every document. Its row also lists the segment's documents.
 _DOCUMENT_START = ""
@@ -56,14 +56,15 @@ def find_passages(
     among them. Matches of one item and kind are merged where they touch. Items without words match
     nothing; repeated items count once, and texts that share an id are one item.
 
-    The items are searched in blocks of about ``block_bytes``, which bounds what is broadcast.
+    The items are searched block by block. A block has ``block_bytes`` and one item at most, which
+    bounds what is collected and broadcast.
     """
     items = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(total_bytes / block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (_search(index, items.where(block_of == block).toArrow(), window, slop) for block in range(blocks))
-    return reduce(DataFrame.union, found).distinct()
+    placed = Ordered(items, ["item_id", "text"]).with_earlier(sums={"before": F.octet_length("text") + 16})
+    in_blocks = materialize(placed.withColumn("block", F.expr(f"coalesce(before, 0) div {block_bytes}")))
+    blocks = [block for (block,) in in_blocks.select("block").distinct().collect()] or [0]
+    found = (_search(index, in_blocks.where(F.col("block") == block).toArrow(), window, slop) for block in blocks)
+    return stack(map(materialize, found)).distinct()
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
