@@ -104,7 +104,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, separa
         system.move(draft, f"{inner_path}/{file}")
 
     limit_batch_bytes(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # Sorted, so that every attempt at a partition writes the same file.
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
     return materialize(texts.mapInArrow(write_partition, "doc_id long, file string, ordinal long"))
 
 
