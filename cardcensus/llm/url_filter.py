@@ -2,7 +2,8 @@
 
 A list's history is a table of dated entries: ``list_name``, ``pattern``, ``action``, ``dated_at`` and,
 optionally, ``expires_at``. A pattern is a domain, which covers its subdomains, with or without a path,
-which covers all below it. Case, scheme, user, port, query, fragment and repeated slashes don't count.
+which covers all below it. Case, scheme, user, port, query, fragment and repeated slashes don't count;
+percent escapes and dot segments are resolved.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -107,14 +108,22 @@ def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _labels_and_segments(url: Column) -> tuple[Column, Column]:
-    """The labels of a URL's host and the segments of its path, with percent escapes decoded where they are sound."""
+    """The labels of a URL's host and the segments of its path. A part with a broken escape is left undecoded."""
 
     def parts(group: int, separator: str) -> Column:
         raw = F.regexp_extract(F.lower(F.trim(url)), _HOST_AND_PATH, group)
         decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2b")))), raw)
         return F.array_remove(F.split(decoded, separator), "")
 
-    return parts(1, r"\."), parts(2, "/")
+    def walk(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.concat(kept, F.array(segment)))
+
+    def resolved(segments: Column) -> Column:
+        walked = F.aggregate(segments, F.array().cast("array<string>"), walk)
+        return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
+    return parts(1, r"\."), with_value(F.array_remove(parts(2, "/"), "."), resolved)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

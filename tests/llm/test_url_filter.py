@@ -80,6 +80,8 @@ def test_odd_urls(spark):
     verdicts = {
         " HTTPS://user:pw@WWW.Bad.Example.:8080//Sp%61m/x?q=1#top": True,
         "bad.example/spam": True,
+        "bad.example/../ham/%2e%2e/./spam": True,
+        "bad.example/spam/../ham": False,
         "//bad.example/spam/%zz": True,
         "http://[::1]:80/": True,
         "http://" + "a." * 5000 + "bad.example/spam" + "/x" * 50_000: True,
@@ -99,4 +101,5 @@ def test_odd_urls(spark):
 @pytest.mark.parametrize("captures", [[], [("http://a.example", at(1))]])
 def test_empty_tables(spark, captures):
     entries = [] if captures else [("list", "a.example", "block", at(0), None)]
-    assert [(row["blocked"], row["rule"]) for row in judged(spark, captures, entries)] == [(False, None)] * len(captures)
+    found = judged(spark, captures, entries)
+    assert [(row["blocked"], row["rule"]) for row in found] == [(False, None)] * len(captures)
