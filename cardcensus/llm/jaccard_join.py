@@ -63,12 +63,19 @@ def drop_near_duplicates(
 def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Every link between different texts: ``left_id``, ``right_id``, ``n_common`` and ``n_union``.
 
-    Equal texts are represented by their least id. A group of near copies has links by the square of
-    its size; ``near_duplicate_groups`` finds the groups without listing those.
+    Equal texts appear under one id, which ``representatives`` gives. A group of near copies has links
+    by the square of its size; ``near_duplicate_groups`` finds the groups without listing those.
     """
     return _Join(docs, shingle_words, threshold).pairs()
 
 
+def representatives(docs: DataFrame) -> DataFrame:
+    """For every row: ``doc_id``, and ``representative_id``, the least id among the rows with an equal text."""
+    rows = materialize(docs.select("doc_id", text_digest().alias("digest")))
+    least = rows.groupBy("digest").agg(F.min("doc_id").alias("representative_id"))
+    return lookup_join(rows, least, ["digest"], "inner").drop("digest")
+
+
 class _Join:
     """A corpus prepared for joining: the digest of each row, the distinct sets, and their prefix postings."""
 

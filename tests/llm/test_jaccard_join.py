@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 
 from cardcensus.llm import jaccard_join, shingle_prefixes
-from cardcensus.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from cardcensus.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, representatives, similar_pairs
 from cardcensus.llm.queries import near_duplicate_components
 from tests.llm.support import (
     ODD_ROWS,
@@ -50,6 +50,11 @@ def test_pairs_match_a_comparison_of_all(spark, small_parts, size, threshold):
     assert_rows(similar_pairs(corpus(spark, enumerate(texts + texts[:50])), size, float(threshold)), expected)
 
 
+def test_equal_texts_share_a_representative(spark):
+    docs = corpus(spark, [(3, "a"), (1, "a"), (None, "a"), (2, "A"), (4, None), (5, "")])
+    assert_rows(representatives(docs), [(3, 1), (1, 1), (None, 1), (2, 2), (4, 4), (5, 4)])
+
+
 def test_groups_match_a_comparison_of_all(spark, as_if_large, small_parts):
     texts = drifting_texts(7)
     rows = [*enumerate([*texts, *texts[:50], "A\tB", "a  b\n", "a b c", "ä b", "Ä b", "", "two TEXTS"]), *ODD_ROWS]
