@@ -15,6 +15,9 @@ from cardcensus.operators.sparse_join import attach, spare_name
 from cardcensus.sources.scratch import materialize
 
 _PADDING = " \t\r"
+# A pair is aligned from this many lines before the first of the lines that paired it to as many after the
+# last. So a very long document doesn't travel whole to each of its partners.
+_CONTEXT_LINES = 1000
 
 
 def dedup_lines(docs: DataFrame, drop_emptied: bool = True, **limits: int) -> DataFrame:
@@ -42,8 +45,8 @@ def repeated_lines(
     """``key`` (see ``document_key``) and the ``lines`` to delete, counted from 0, of each document that has any.
 
     The document with the lower id is the earlier one; lines are compared without their outer spaces.
-    Two documents overlap if they share a rare line, one that at most ``max_frequency`` documents
-    hold. Commoner lines, such as a licence notice, prove nothing alone, but they count too where
+    Two documents overlap if they share a rare line, one that occurs at most ``max_frequency``
+    times. Commoner lines, such as a licence notice, prove nothing alone, but they count too where
     they run on for ``passage_bytes`` or make up a whole document, however many hold them.
 
     An aligned block goes if it has ``min_block_bytes`` or is the whole document, and a block that was
@@ -61,10 +64,13 @@ def repeated_lines(
 
     outlines = materialize(_outlines(docs))
     pairs = materialize(_overlapping(outlines, max_frequency, passage_bytes))
-    earlier = outlines.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    aligned = lookup_join(pairs, earlier, ["earlier"], "inner").join(outlines, "key")
-    common = aligned.select("key", F.explode(common_lines("earlier_hashes", "hashes", "sizes")).alias("line"))
-    return common.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    earlier = outlines.select(F.col("key").alias("earlier"), "hashes")
+    with_earlier = lookup_join(pairs, earlier, ["earlier"], "inner").select(
+        "key", "span", _within("hashes", "earlier_span").alias("earlier_hashes")
+    )
+    found = common_lines("earlier_hashes", _within("hashes", "span"), _within("sizes", "span"))
+    common = with_earlier.join(outlines, "key").select("key", "span.start", F.explode(found).alias("line"))
+    return common.groupBy("key").agg(F.sort_array(F.collect_set(F.col("start") + F.col("line"))).alias("lines"))
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
@@ -79,16 +85,14 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping(outlines: DataFrame, max_frequency: int, passage_bytes: int) -> DataFrame:
-    """Pairs of a document's ``key`` and that of an ``earlier`` one."""
-    written = F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line.sizes > 0)
-    lines = outlines.select("key", F.size(written).alias("n_lines"), written.alias("written")).select(
-        "key", "n_lines", F.posexplode("written")
-    )
-    lines = lines.select("key", "n_lines", "pos", F.col("col.hashes").alias("hash"), F.col("col.sizes").alias("size"))
-    held = outlines.select("key", F.explode(F.array_distinct("hashes")).alias("hash"))
-    holders = held.groupBy("hash").agg(F.count("*").alias("frequency"), F.min("key").alias("earlier"))
+    """Pairs of a document's ``key`` and that of an ``earlier`` one, with the lines of each to align."""
+    numbered = F.transform("sizes", lambda size, place: F.struct(F.get("hashes", place), size, place))
+    written = F.filter(numbered.cast("array<struct<hash: long, size: int, place: int>>"), lambda line: line.size > 0)
+    counted = outlines.select("key", written.alias("written")).withColumn("n_lines", F.size("written"))
+    lines = counted.select("key", "n_lines", F.posexplode("written")).select("key", "n_lines", "pos", "col.*")
+    holders = lines.groupBy("hash").agg(F.count("*").alias("frequency"), F.min(F.struct("key", "place")).alias("first"))
     shared = materialize(holders.where(F.col("frequency") > 1))
-    seen = lookup_join(lines, shared, ["hash"], "inner").where(F.col("earlier") != F.col("key"))
+    seen = lookup_join(lines, shared, ["hash"], "inner").where(F.col("first.key") != F.col("key"))
 
     document = Window.partitionBy("key")
     runs = seen.withColumn("run", F.col("pos") - F.row_number().over(document.orderBy("pos")))
@@ -96,7 +100,18 @@ def _overlapping(outlines: DataFrame, max_frequency: int, passage_bytes: int) ->
     in_passage = F.sum("size").over(Window.partitionBy("key", "run")) >= passage_bytes
     in_copy = F.count("*").over(document) == F.col("n_lines")
     anchors = runs.withColumn("telling", is_rare | in_passage | in_copy).where("telling")
-    return anchors.select("key", "earlier").distinct()
+    return anchors.groupBy("key", F.col("first.key").alias("earlier")).agg(
+        _around("place").alias("span"), _around("first.place").alias("earlier_span")
+    )
+
+
+def _around(place: str) -> Column:
+    start = F.greatest(F.min(place) - _CONTEXT_LINES, F.lit(0))
+    return F.struct(start.alias("start"), (F.max(place) + _CONTEXT_LINES + 1 - start).alias("length"))
+
+
+def _within(lines: str, span: str) -> Column:
+    return F.slice(lines, F.col(span)["start"] + 1, F.col(span)["length"])
 
 
 def _common_lines(
