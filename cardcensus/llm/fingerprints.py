@@ -29,6 +29,22 @@ def fingerprint(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHIN
     )
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
+    """``fingerprint`` the documents, and hold each text against the texts in the columns ``others`` of its row.
+
+    For a column x this adds ``x_fingerprint``, the resemblance ``near_x`` and the containment ``within_x``.
+    """
+    compared, own, other = fingerprint(docs, k), F.col("sketch"), spare_name()
+    for name in others:
+        figures = {
+            f"{name}_fingerprint": to_text(F.col(other)),
+            f"near_{name}": resemblance(own, F.col(other), k),
+            f"within_{name}": containment(own, F.col(other), k),
+        }
+        compared = compared.withColumn(other, sketch(F.col(name), k)).withColumns(figures)
+    return compared.drop(other)
+
+
 def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sketch of a whole text, whose words are parted by white space and taken in lower case.
 

@@ -46,6 +46,13 @@ def test_empty_sets(spark):
     assert estimates(spark, [(None, " "), ("", "word"), ("word", None)], 64) == [(1, 1, 0), (0, 1, 0), (0, 0, 1)]
 
 
+def test_texts_are_compared_with_others_in_their_row(spark):
+    docs = corpus(spark, [(1, "a b c d e f")]).withColumns({"longer": F.lit("a b c d e f g h"), "same": F.col("text")})
+    (row,) = rows_of(sketches.compare_texts(docs, ["longer", "same"]))
+    assert (row["near_longer"], row["within_longer"], row["near_same"]) == (0.5, 1, 1)
+    assert row["longer_fingerprint"] != row["same_fingerprint"] == row["fingerprint"]
+
+
 def test_merged_parts_give_the_sketch_of_the_whole(spark, as_if_large):
     words = prose(random.Random(1), 30_000).split()
     parts = [("long", " ".join(words[start : start + 104])) for start in range(0, len(words), 100)]
