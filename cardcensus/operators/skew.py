@@ -16,12 +16,16 @@ MAX_HOT_KEYS = 10_000
 MAX_DIMENSION_BYTES = 8 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small enough; else leave the choice to Spark.
 
     A dimension has so few keys that shuffling facts by them would leave most tasks idle.
     """
-    return F.broadcast(dimension) if _estimated_bytes(dimension) <= MAX_DIMENSION_BYTES else dimension
+    return F.broadcast(dimension) if estimated_bytes(dimension) <= MAX_DIMENSION_BYTES else dimension
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,11 +57,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(lookup) <= limit
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes(lookup) <= limit
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:

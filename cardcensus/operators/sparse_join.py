@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardcensus.operators.skew import estimated_bytes
+
+# Up to this size rows are shuffled anyway: that is cheap, and spreads a few files over all cores.
+SMALL_INPUT_BYTES = 2**30
+
 # The Bloom filter is a table of at most this many 64-bit words, whatever it holds.
 _FILTER_WORDS = 2**20
 
@@ -47,6 +52,15 @@ def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return maybe.join(keys.toDF(unwanted), key == F.col(unwanted), "left_anti").union(others)
 
 
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """``distinct`` for rows that are copies if they share an id. Only the ids that repeat need the shuffle."""
+    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+        return rows.distinct()
+    repeated = rows.groupBy(id_column).count().where(F.col("count") > 1).select(id_column)
+    maybe, others = split_by_key(rows, F.col(id_column), repeated)
+    return maybe.distinct().union(others)
+
+
 def _filter_slot(key: Column) -> tuple[Column, Column]:
     """The word of the Bloom filter that a key falls in, and its two bits there."""
     hashed = F.xxhash64(key)

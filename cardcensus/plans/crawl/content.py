@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardcensus.functions import json_text, pages
 from cardcensus.operators.latest import latest
 from cardcensus.operators.ordered import Ordered
+from cardcensus.operators.sparse_join import drop_copies
 from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.extract import LISTING_KINDS, listed_item
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, loaded
@@ -45,7 +46,7 @@ def extracted_content_changes(
 
 
 def _contents(fetches: DataFrame, page_kind: str, site: Site) -> DataFrame:
-    of_kind = fetches.where(F.col("page_kind") == page_kind).distinct()
+    of_kind = drop_copies(fetches.where(F.col("page_kind") == page_kind), "fetch_id")
     extracted = of_kind.withColumns({"content": _extracted(page_kind, site), "html_digest": F.sha2("html", 256)})
     as_text = json_text.canonical(F.col("content"), extracted.schema["content"].dataType)
     return extracted.drop("html").withColumn("content", as_text).withColumn("checksum", F.md5("content"))

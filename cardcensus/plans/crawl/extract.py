@@ -7,6 +7,7 @@ from cardcensus.functions import pages
 from cardcensus.functions.urls import authority_of
 from cardcensus.functions.values import has_text, is_digits, plain_number
 from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.sparse_join import drop_copies
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
@@ -114,11 +115,10 @@ def card_detail_enrichment(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _distinct_pages(warehouse: Warehouse, page_kind: str | None = None) -> DataFrame:
-    """Redelivered rows are dropped first: shuffling a page costs far less than parsing it again."""
     fetches = warehouse.read("page_fetches")
     if page_kind:
         fetches = fetches.where(F.col("page_kind") == page_kind)
-    return fetches.select("fetch_id", "html").distinct()
+    return drop_copies(fetches.select("fetch_id", "html"), "fetch_id")
 
 
 def _numbered(fetches: DataFrame, items: Column) -> DataFrame:

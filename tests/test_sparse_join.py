@@ -19,3 +19,10 @@ def test_rows_without_a_note_bypass_the_shuffle(spark, as_if_large):
     maybe, others = sparse_join.split_by_key(spark.range(10_000), F.col("id"), spark.range(100))
     assert 100 <= maybe.count() < 110
     assert "SortMergeJoin" not in plan_of(others)
+
+
+@pytest.mark.parametrize("small_input_bytes", [0, 2**30])
+def test_copies_are_dropped_at_any_size(spark, monkeypatch, small_input_bytes):
+    monkeypatch.setattr(sparse_join, "SMALL_INPUT_BYTES", small_input_bytes)
+    rows = spark.range(300).selectExpr("nullif(least(id, 200) % 150, 7) AS id").withColumn("page", F.md5(F.bin("id")))
+    assert_rows(sparse_join.drop_copies(rows, "id"), map(tuple, rows.distinct().collect()))
