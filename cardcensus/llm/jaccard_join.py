@@ -9,10 +9,12 @@ under the length, positional and suffix filters, and each pair that is left is v
 the words themselves.
 """
 
+import math
 from fractions import Fraction
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardcensus.llm.arrays import utf8_of
@@ -28,6 +30,10 @@ THRESHOLD = 0.8
 
 # The holders of one prefix shingle are joined in slices of about this many.
 _HOLDERS_PER_SLICE = 500
+# A shingle is crowded while more of its holders than this lie outside their largest component.
+_FEW_OUTSIDERS = 64
+# With this many random partners each, the members of a well-linked crowd almost surely get connected.
+_PARTNERS_PER_PASS = 3
 
 
 def near_duplicate_groups(
@@ -101,7 +107,8 @@ class _Join:
         self._postings = materialize(postings.select("shingle", "node", holder.alias("holder")))
 
     def pairs(self) -> DataFrame:
-        links = self._verify(self._across(self._postings.withColumn("component", F.col("node")))).where("linked")
+        apart = _undecided(self._postings.withColumn("component", F.col("node")))
+        links = self._verify(self._across(apart)).where("linked")
         least_ids = self._rows.groupBy("digest").agg(F.min("key.doc_id").alias("doc_id"))
         names = self._sets.join(least_ids, "digest").select("node", "doc_id")
         for end in ("src", "dst"):
@@ -110,44 +117,57 @@ class _Join:
         return links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "n_common", "n_union")
 
     def groups(self) -> DataFrame:
-        """``key``, ``size`` and the key of the group's ``leader``, for every row.
-
-        Each text is first tried against one hub per shingle, which joins most near copies in linear
-        time. After that only the pairs between different groups can matter, and all of those are tried.
-        """
-        tried = self._verify(self._with_hubs())
-        first = materialize(components(tried.where("linked")))
-        postings = materialize(_labelled(self._postings, "node", first, "component"))
-        links = self._verify(self._across(postings).join(tried, ["src", "dst"], "left_anti")).where("linked")
-        second = materialize(components(_labelled(_labelled(links, "src", first, "src"), "dst", first, "dst")))
-
-        sets = _labelled(self._sets.select("digest", "node", "size"), "node", first, "component")
-        sets = materialize(_labelled(sets, "component", second, "component"))
+        """``key``, ``size`` and the key of the group's ``leader``, for every row."""
+        sets = self._sets.select("digest", "node", "size")
+        sets = materialize(_labelled(sets, "node", self._components(), "component"))
         rows = materialize(lookup_join(self._rows, sets, ["digest"], "inner").select("key", "size", "component"))
         least = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
         led = lookup_join(rows, rows.groupBy("component").agg(least.alias("leader")), ["component"], "inner")
         return led.withColumn("leader", F.when(F.col("size") > 0, F.col("leader")).otherwise(F.col("key")))
 
+    def _components(self) -> DataFrame:
+        """``node`` and ``component`` of all linked texts. A pair within one component is never tried.
+
+        Each text is first tried against one hub per shingle, which joins most near copies. Crowds that
+        are left get passes with a few random partners, for as long as that shrinks them. Both take linear
+        time. Only then are all the pairs between different components tried, so no link can be missed.
+        """
+        tried = self._verify(self._with_hubs())
+        labels, crowd = materialize(components(tried.where("linked"))), math.inf
+        for attempt in count():
+            postings = materialize(_undecided(materialize(_labelled(self._postings, "node", labels, "component"))))
+            crowded = postings.where(F.col("outsiders") > _FEW_OUTSIDERS)
+            crowd_before, crowd = crowd, crowded.where(F.col("component") != F.col("largest")).count()
+            is_last = not 0 < crowd < 0.8 * crowd_before
+            candidates = self._across(postings) if is_last else self._with_random_partners(crowded, attempt)
+            verified = self._verify(candidates.join(tried, ["src", "dst"], "left_anti"))
+            tried, labels = tried.union(verified), _joined_up(labels, verified.where("linked"))
+            if is_last:
+                return labels
+
     def _with_hubs(self) -> DataFrame:
         """Candidate pairs of each holder of a shingle with its hub, the one that has fewest rarer shingles."""
         hubs = self._postings.groupBy("shingle").agg(F.min("holder").alias("other"))
         return _node_pairs(lookup_join(self._postings, hubs, ["shingle"], "inner").where(self._may_link()))
 
+    def _with_random_partners(self, postings: DataFrame, seed: int) -> DataFrame:
+        """For each holder, a few candidate pairs with those of other components in a random slice."""
+        sliced = postings.withColumn("slice", F.pmod(F.xxhash64("node", F.lit(seed)), "slices"))
+        others = sliced.selectExpr("shingle", "slice", "holder AS other", "component AS other_component")
+        apart = F.col("component") != F.col("other_component")
+        candidates = sliced.join(others, ["shingle", "slice"]).where(apart & self._may_link())
+        at_random = Window.partitionBy("node").orderBy(F.xxhash64("node", "other.node", F.lit(seed)))
+        ranked = candidates.withColumn("nth", F.row_number().over(at_random))
+        return _node_pairs(ranked.where(F.col("nth") <= _PARTNERS_PER_PASS))
+
     def _across(self, postings: DataFrame) -> DataFrame:
         """All candidate pairs between different components.
 
         The members of the largest component among a shingle's holders never meet each other. The
         holders are cut into slices, and those outside that component visit every slice.
         """
-        present = postings.groupBy("shingle", "component").count().groupBy("shingle")
-        lists = present.agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("count") / _HOLDERS_PER_SLICE).alias("slices"),
-        )
-        mixed = lookup_join(postings, lists.where(F.col("components") > 1), ["shingle"], "inner")
-        hosts = mixed.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        visitors = mixed.where(F.col("component") != F.col("largest")).select(
+        hosts = postings.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+        visitors = postings.where(F.col("component") != F.col("largest")).select(
             "shingle",
             F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
             F.col("holder").alias("other"),
@@ -190,6 +210,25 @@ class _Join:
         return measured.withColumn("linked", linked)
 
 
+def _undecided(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that span several components, with the ``largest``, the ``outsiders`` and ``slices``."""
+    present = postings.groupBy("shingle", "component").count().groupBy("shingle")
+    lists = present.agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / _HOLDERS_PER_SLICE).alias("slices"),
+    )
+    return lookup_join(postings, lists.where(F.col("outsiders") > 0), ["shingle"], "inner")
+
+
+def _joined_up(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after the components at the two ends of each link have become one."""
+    if links.isEmpty():
+        return labels
+    merged = materialize(components(_labelled(_labelled(links, "src", labels, "src"), "dst", labels, "dst")))
+    return materialize(_labelled(labels, "component", merged, "component").unionByName(merged).distinct())
+
+
 def _node_pairs(candidates: DataFrame) -> DataFrame:
     nodes = "holder.node", "other.node"
     return candidates.select(F.least(*nodes).alias("src"), F.greatest(*nodes).alias("dst")).distinct()

@@ -25,6 +25,21 @@ def small_parts(monkeypatch):
     monkeypatch.setattr(shingle_prefixes, "_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(shingle_prefixes, "_BUCKET_BYTES", 30_000)
     monkeypatch.setattr(jaccard_join, "_HOLDERS_PER_SLICE", 3)
+    monkeypatch.setattr(jaccard_join, "_FEW_OUTSIDERS", 10)
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """Collects the pairs that get verified."""
+    pairs, verify = [], jaccard_join._Join._verify
+
+    def recording(join, candidates):
+        result = verify(join, candidates)
+        pairs.extend(result.select("src", "dst").collect())
+        return result
+
+    monkeypatch.setattr(jaccard_join._Join, "_verify", recording)
+    return pairs
 
 
 def drifting_texts(seed: int) -> list[str]:
@@ -61,18 +76,21 @@ def test_groups_match_a_comparison_of_all(spark, as_if_large, small_parts):
     assert_rows(near_duplicate_groups(corpus(spark, rows), 3, 0.9), groups_of(rows, 3, Fraction(9, 10)))
 
 
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verified, verify = [], jaccard_join._Join._verify
-
-    def recording(join, pairs):
-        verified.append(verify(join, pairs))
-        return verified[-1]
-
-    monkeypatch.setattr(jaccard_join._Join, "_verify", recording)
+def test_a_crowd_of_near_copies_takes_linear_work(spark, verified):
     text = prose(random.Random(1), 100)
     groups = near_duplicate_groups(corpus(spark, [(number, f"{text} {number}") for number in range(1500)]))
     assert {row.component_id for row in groups.collect()} == {0}
-    assert sum(pairs.count() for pairs in verified) == 1499
+    assert len(verified) == 1499
+
+
+def test_a_crowd_without_a_centre_takes_linear_work_too(spark, verified):
+    rng, rows = random.Random(1), []
+    for number in range(1200):
+        # Two texts are similar enough only if they have replaced one of the same words.
+        replaced = rng.sample(range(20), 2)
+        rows.append((number, " ".join(f"{word}-{number * (word in replaced) or ''}" for word in range(70))))
+    assert_rows(near_duplicate_groups(corpus(spark, rows[1:]), 1, 0.9), groups_of(rows[1:], 1, Fraction(9, 10)))
+    assert len(verified) == len(set(verified)) < 5 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
