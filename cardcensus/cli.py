@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     for handler in (_setup, _load):
         command(handler)
 
-    command(_validate).add_argument("--stored", action="store_true", help="check all loaded tables instead of the feeds")
+    command(_validate).add_argument("--stored", action="store_true", help="check the loaded tables, not the feeds")
 
     migrate = command(_migrate)
     migrate.add_argument("--tables", nargs="+", choices=WAREHOUSE_TABLES, metavar="TABLE", help="default: all")

@@ -1,4 +1,4 @@
-"""JSON held as text: predicates, merging and a canonical form. Null, broken and non-object JSON never match or raise."""
+"""JSON held as text: tests, merging and a canonical form. Null, broken and non-object JSON never match or raise."""
 
 import json
 from collections.abc import Iterator, Mapping

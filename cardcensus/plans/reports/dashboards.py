@@ -41,8 +41,8 @@ def latest_card_populations(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def sport_overview(spark: SparkSession, location: str, active_only: bool = False) -> DataFrame:
-    """The years, sets and cards of each sport, and its share of all sets.
+def sport_overview(spark: SparkSession, location: str, active_only: bool = False, by_name: bool = False) -> DataFrame:
+    """The years, sets and cards of each sport and its share of all sets, the largest first or ``by_name``.
 
     Each level is counted before it joins the level above, so nothing needs a distinct count.
     """
@@ -74,12 +74,7 @@ def sport_overview(spark: SparkSession, location: str, active_only: bool = False
     )
     all_sets = overview.agg(F.sum("total_sets")).scalar()
     with_share = overview.withColumn("set_share", share(F.col("total_sets"), all_sets))
-    return with_share.orderBy(F.desc("total_cards"), "sport")
-
-
-def sport_directory(spark: SparkSession, location: str) -> DataFrame:
-    """All sports in order of name, for menus and for a first look at a new warehouse."""
-    return Warehouse(spark, location).read("categories").select("name", "description", "is_active").orderBy("name")
+    return with_share.orderBy("sport") if by_name else with_share.orderBy(F.desc("total_cards"), "sport")
 
 
 def set_performance(spark: SparkSession, location: str) -> DataFrame:

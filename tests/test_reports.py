@@ -58,6 +58,11 @@ def test_inactive_sports_can_be_left_out(spark, small):
     assert tuples(dashboards.sport_overview(spark, small, active_only=True)) == [("Polo", True, 4, 2, 2, 1.0)]
 
 
+def test_sports_can_be_listed_by_name(spark, hostile):
+    names = tuples(dashboards.sport_overview(spark, hostile, by_name=True), "sport")
+    assert names == sorted(names) != tuples(dashboards.sport_overview(spark, hostile), "sport")
+
+
 @pytest.mark.parametrize(("months", "last"), [(0, None), (1, utc(2024, 5, 1)), (40, utc(2027, 8, 1))])
 def test_the_calendar_skips_no_month(spark, small, months, last):
     starts = [start for (start,) in tuples(population_report_partitions(spark, small, months), "range_start")]
