@@ -30,12 +30,15 @@ _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _CHUNKS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())]))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``, exactly those of encoding each whole text, and ``reused_bytes``, what shared chunks covered.
 
     The text of a special token becomes that token; none is added. Null and empty texts have no ids.
     Rows with null or repeated ids, and repeated rows, are each encoded. ``chunk_bytes``, the mean
-    size of a chunk, doesn't change the ids.
+    size of a chunk, doesn't change the ids. ``round_trip`` adds ``decoded``, what ``decode`` gives for
+    the ids, without sending them to a second Python worker.
     """
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
@@ -44,20 +47,25 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYT
     in_place = lookup_join(uses, encoded, ["digest"], "inner").groupBy("key")
     reusable = in_place.agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("note"))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
+        codec, pieces = Codec(vocabulary), pa.array(vocabulary.pieces, pa.binary())
         for batch, chunks in batches:
             rows = zip(utf8_of(batch), chunks.to_pylist())
             ids = [mend_joins(codec, list(_parts(codec, text, known, vocabulary.id_type))) for text, known in rows]
-            yield list_array(np.concatenate(ids, dtype=np.int32), bounds_of([len(row) for row in ids]))
-
-    name = spare_name()
-    covered = F.aggregate(name, F.lit(0).cast("long"), lambda total, chunk: total + chunk.end - chunk.start)
-    # Declared nondeterministic, or Spark would encode again inside every Python function that is given the ids.
-    ids = assemble.asNondeterministic()(whole_text(), name)
-    prepared = attach(docs, document_key(), reusable, name, uses.select("key"))
-    return prepared.withColumns({"ids": ids, "reused_bytes": F.coalesce(covered, F.lit(0))}).drop(name)
+            ids = list_array(np.concatenate(ids, dtype=np.int32), bounds_of([len(row) for row in ids]))
+            decoded = decode_lists(pieces, ids) if round_trip else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    known, result = spare_name(), spare_name()
+    covered = F.aggregate(known, F.lit(0).cast("long"), lambda total, chunk: total + chunk.end - chunk.start)
+    columns = {"ids": F.col(result)["ids"], "reused_bytes": F.coalesce(covered, F.lit(0))}
+    if round_trip:
+        columns["decoded"] = F.col(result)["decoded"]
+    prepared = attach(docs, document_key(), reusable, known, uses.select("key"))
+    # Declared nondeterministic, or Spark would encode again for every use of the result.
+    assembled = prepared.withColumn(result, assemble.asNondeterministic()(whole_text(), known))
+    return assembled.withColumns(columns).drop(known, result)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.llm.bpe import Vocabulary
-from cardcensus.llm.chunked_bpe import decode, encode
+from cardcensus.llm.chunked_bpe import encode
 from cardcensus.llm.corpus import read_table, whole_text
 from cardcensus.llm.decontamination import contamination
 from cardcensus.llm.jaccard_join import near_duplicate_groups
@@ -66,12 +66,11 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document."""
-    vocabulary = Vocabulary.load(tokenizer)
-    return encode(_texts(spark, location), vocabulary).select(
+    return encode(_texts(spark, location), Vocabulary.load(tokenizer), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 
