@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.llm.bpe import Vocabulary
-from cardcensus.llm.chunked_bpe import decode, encode
+from cardcensus.llm.chunked_bpe import encode
 from cardcensus.llm.corpus import read_table, whole_text
 from cardcensus.llm.decontamination import drop_contaminated
 from cardcensus.llm.jaccard_join import drop_near_duplicates
@@ -40,10 +40,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``ids``, ``reused_bytes``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text."""
-    vocabulary = Vocabulary.load()
-    return encode(docs, vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "round_trips": decode("ids", vocabulary) == whole_text()}
-    )
+    encoded = encode(docs, Vocabulary.load(), round_trip=True)
+    figures = {"n_tokens": F.size("ids").cast("long"), "round_trips": F.col("decoded") == whole_text()}
+    return encoded.withColumns(figures).drop("decoded")
 
 
 STAGES = [
