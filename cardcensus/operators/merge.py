@@ -52,7 +52,8 @@ class MergePolicy:
 class Merge:
     """A batch of records, folded and numbered, that is ready to be applied to a table.
 
-    If the table has ids, new rows get those after the greatest stored one.
+    If the table has ids, new rows get those after the greatest stored one. They are numbered where
+    they lie, except that a table which has to be rewritten whole anyway gets them in key order.
     """
 
     def __init__(self, table: Table, records: DataFrame, policy: MergePolicy) -> None:
@@ -64,8 +65,10 @@ class Merge:
         self._stored = table.read_or_empty(self._partitions)
         self._added = _added_rows(self._stored, self._changes, policy)
         if "id" in self._stored.columns and "id" not in policy.insert_only:
-            last_id = table.last_id()
-            numbered, count = numbered_in_place(self._added.drop("id").sortWithinPartitions(*policy.keys), "id")
+            last_id, new = table.last_id(), self._added.drop("id")
+            if table.exists and not table.partitioning:
+                new = new.repartitionByRange(*policy.keys)
+            numbered, count = numbered_in_place(new.sortWithinPartitions(*policy.keys), "id")
             self._added, self._last_id = numbered.withColumn("id", F.col("id") + last_id), last_id + count
 
     def apply(self, completed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
