@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key gets one salt for every so many rows. The session setting overrides the default.
+# A key gets one salt for each task's fair share of the rows, within these limits. The setting overrides the upper one.
+MIN_ROWS_PER_SALT = 200
 ROWS_PER_SALT = 10_000
 ROWS_PER_SALT_SETTING = "spark.cardcensus.rowsPerSalt"
 MAX_SALTS = 8192
@@ -61,13 +63,13 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_HOT_KEYS)
-        .select("_key", F.least("tasks", F.lit(MAX_SALTS)).alias("_salts"))
-        .toArrow()
-    )
+    settings = rows.sparkSession.conf
+    most = int(settings.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+    least = min(MIN_ROWS_PER_SALT, most)
+    # The rollup adds the total, under a null key.
+    counted = rows.select(F.xxhash64(*keys).alias("_key")).rollup("_key").count()
+    largest = counted.where(F.col("count") > least).orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).toArrow()
+    counts = largest["count"].to_numpy()
+    per_salt = np.clip(counts.max(initial=0) / int(settings.get("spark.sql.shuffle.partitions")), least, most)
+    salts = np.minimum(np.ceil(counts / per_salt), MAX_SALTS).astype(np.int64)
+    return pa.table({"_key": largest["_key"], "_salts": salts}).filter(salts > 1).drop_null()
