@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of small queries generate more code than the JVM keeps compiled by default.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, to expose any job that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
