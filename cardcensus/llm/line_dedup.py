@@ -1,7 +1,9 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
-A document is paired only with the first holder of each of its rare lines, never with all holders,
-so there are no more pairs than lines. Pairs are aligned on line hashes; texts move only to be edited.
+A document is paired only with the first holder of each of its rare lines, never with all holders.
+A line too short to be a block also pairs it with the first holders of the shortest blocks that begin
+and end with that line. So there are at most three pairs per line. Pairs are aligned on line hashes;
+texts move only to be edited.
 """
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text, w
 from cardcensus.llm.patience import aligned_blocks, moved_blocks
 from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.sparse_join import attach, spare_name
+from cardcensus.operators.stack import stack
 from cardcensus.sources.scratch import materialize
 
 _PADDING = " \t\r"
@@ -63,7 +66,7 @@ def repeated_lines(
         return pa.array(found, pa.list_(pa.int32()))
 
     outlines = materialize(_outlines(docs))
-    pairs = materialize(_overlapping(outlines, max_frequency, passage_bytes))
+    pairs = materialize(_overlapping(outlines, max_frequency, min_block_bytes, passage_bytes))
     earlier = outlines.select(F.col("key").alias("earlier"), "hashes")
     with_earlier = lookup_join(pairs, earlier, ["earlier"], "inner").select(
         "key", "span", _within("hashes", "earlier_span").alias("earlier_hashes")
@@ -84,27 +87,58 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping(outlines: DataFrame, max_frequency: int, passage_bytes: int) -> DataFrame:
+def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int, passage_bytes: int) -> DataFrame:
     """Pairs of a document's ``key`` and that of an ``earlier`` one, with the lines of each to align."""
     numbered = F.transform("sizes", lambda size, place: F.struct(F.get("hashes", place), size, place))
     written = F.filter(numbered.cast("array<struct<hash: long, size: int, place: int>>"), lambda line: line.size > 0)
     counted = outlines.select("key", written.alias("written")).withColumn("n_lines", F.size("written"))
     lines = counted.select("key", "n_lines", F.posexplode("written")).select("key", "n_lines", "pos", "col.*")
-    holders = lines.groupBy("hash").agg(F.count("*").alias("frequency"), F.min(F.struct("key", "place")).alias("first"))
-    shared = materialize(holders.where(F.col("frequency") > 1))
-    seen = lookup_join(lines, shared, ["hash"], "inner").where(F.col("first.key") != F.col("key"))
+    repeated = _with_first_holder(lines).repartition("key")
 
-    document = Window.partitionBy("key")
-    runs = seen.withColumn("run", F.col("pos") - F.row_number().over(document.orderBy("pos")))
+    is_seen = F.col("first.key") != F.col("key")
+    nth = F.row_number().over(Window.partitionBy("key", is_seen).orderBy("pos"))
+    runs = repeated.withColumn("run", F.when(is_seen, F.col("pos") - nth))
     is_rare = F.col("frequency") <= max_frequency
     in_passage = F.sum("size").over(Window.partitionBy("key", "run")) >= passage_bytes
-    in_copy = F.count("*").over(document) == F.col("n_lines")
-    anchors = runs.withColumn("telling", is_rare | in_passage | in_copy).where("telling")
+    in_copy = F.count("run").over(Window.partitionBy("key")) == F.col("n_lines")
+    marked = _with_blocks(runs.withColumn("telling", is_seen & (is_rare | in_passage | in_copy)), min_block_bytes)
+    useful = marked.where(F.col("telling") | (F.size("blocks") > 0))
+    by_line = materialize(useful.select("key", "place", "first", "telling", "blocks"))
+    by_block = _with_first_holder(by_line.select("key", "place", "telling", F.explode("blocks").alias("hash")))
+
+    anchors = stack([by_line, by_block]).where(F.col("telling") & is_seen)
     return anchors.groupBy("key", F.col("first.key").alias("earlier")).agg(
         _around("place").alias("span"), _around("first.place").alias("earlier_span")
     )
 
 
+def _with_first_holder(rows: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` occurs more than once, with its ``frequency`` and its ``first`` key and place."""
+    holders = rows.groupBy("hash").agg(F.count("*").alias("frequency"), F.min(F.struct("key", "place")).alias("first"))
+    return lookup_join(rows, materialize(holders.where(F.col("frequency") > 1)), ["hash"], "inner")
+
+
+def _with_blocks(lines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Add ``blocks``: for a line that is no block alone, the hashes of the shortest that begin and end with it."""
+
+    def is_block(stretch: Column) -> Column:
+        n_lines, size = F.size(stretch), F.aggregate(stretch["size"], F.lit(0), lambda total, own: total + own)
+        is_unbroken = stretch[n_lines - 1].pos - stretch[0].pos == n_lines - 1
+        return (n_lines > 1) & is_unbroken & ((size >= min_block_bytes) | (n_lines == F.col("n_lines")))
+
+    def hashed(stretch: Column) -> Column:
+        # The distances stand for the blank lines in between.
+        return F.xxhash64(F.transform(stretch, lambda line: F.xxhash64(line.hash, line.place - F.col("place"))))
+
+    document, reach = Window.partitionBy("key"), max(min_block_bytes - 1, 0)
+    neighbours = F.collect_list(F.struct("pos", "place", "hash", "size"))
+    onward = neighbours.over(document.orderBy(F.col("end") - F.col("size")).rangeBetween(0, reach))
+    back = neighbours.over(document.orderBy("end").rangeBetween(-reach, 0))
+    measured = lines.withColumn("end", F.sum("size").over(document.orderBy("pos")))
+    stretched = measured.withColumn("blocks", F.array(onward, back))
+    return stretched.withColumn("blocks", F.transform(F.filter("blocks", is_block), hashed))
+
+
 def _around(place: str) -> Column:
     start = F.greatest(F.min(place) - _CONTEXT_LINES, F.lit(0))
     return F.struct(start.alias("start"), (F.max(place) + _CONTEXT_LINES + 1 - start).alias("length"))
