@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardcensus.operators.skew import estimated_bytes
+from cardcensus.sources.scratch import materialize
 
 # Up to this size rows are shuffled anyway: that is cheap, and spreads a few files over all cores.
 SMALL_INPUT_BYTES = 2**30
 
 # The Bloom filter is a table of at most this many 64-bit words, whatever it holds.
 _FILTER_WORDS = 2**20
+# With this share of its bits set, it lets half of all other keys through.
+_FULL = 0.7
 
 
 def spare_name() -> str:
@@ -23,14 +26,19 @@ def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFra
     """The rows whose key may be in the single column of ``keys``, and those whose key surely isn't.
 
     A Bloom filter of fixed size decides, so the rows aren't shuffled. The more keys there are, the
-    more rows land in the first part without need.
+    more rows land in the first part without need. A full filter isn't worth a second scan of a large
+    input, all of which is then the first part.
     """
     word, bits = spare_name(), spare_name()
     held_word, held_bits = _filter_slot(keys[0])
-    bloom = F.broadcast(keys.groupBy(held_word.alias(word)).agg(F.bit_or(held_bits).alias(bits)))
+    bloom = keys.groupBy(held_word.alias(word)).agg(F.bit_or(held_bits).alias(bits))
+    if estimated_bytes(rows) > SMALL_INPUT_BYTES:
+        bloom = materialize(bloom)
+        if (bloom.agg(F.sum(F.bit_count(bits))).first()[0] or 0) > _FULL * 64 * _FILTER_WORDS:
+            return rows, rows.limit(0)
     own_word, own_bits = _filter_slot(key)
     held = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
-    return rows.join(bloom, held, "left_semi"), rows.join(bloom, held, "left_anti")
+    return rows.join(F.broadcast(bloom), held, "left_semi"), rows.join(F.broadcast(bloom), held, "left_anti")
 
 
 def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str, keys: DataFrame | None = None) -> DataFrame:

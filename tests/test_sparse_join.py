@@ -21,6 +21,15 @@ def test_rows_without_a_note_bypass_the_shuffle(spark, as_if_large):
     assert "SortMergeJoin" not in plan_of(others)
 
 
+@pytest.mark.parametrize("filter_words, scans", [(1, 1), (2**20, 2)])
+def test_a_large_input_is_scanned_once_if_the_filter_is_full(spark, monkeypatch, filter_words, scans):
+    monkeypatch.setattr(sparse_join, "_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(sparse_join, "SMALL_INPUT_BYTES", 0)
+    kept = sparse_join.without(spark.range(900), F.col("id"), spark.range(0, 2000, 3))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 900") == scans
+    assert_rows(kept, [(number,) for number in range(900) if number % 3])
+
+
 @pytest.mark.parametrize("small_input_bytes", [0, 2**30])
 def test_copies_are_dropped_at_any_size(spark, monkeypatch, small_input_bytes):
     monkeypatch.setattr(sparse_join, "SMALL_INPUT_BYTES", small_input_bytes)
