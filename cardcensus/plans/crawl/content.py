@@ -4,19 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions import json_text, pages
-from cardcensus.operators.latest import latest
+from cardcensus.operators.merge import MergePolicy, merge_into
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.sparse_join import drop_copies
 from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.extract import LISTING_KINDS, listed_item
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, loaded
-from cardcensus.session import together
+from cardcensus.sources.schemas import Buckets, TableSpec
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
+_PAGE = ("page_kind", "url")
+
+# This table remembers the last fetch_id that it has taken in.
+CHECKSUM_TABLE = "fetch_checksums"
 CONTENT_TABLE = "page_contents"
+CONTENTS = TableSpec(
+    "page_kind STRING, url STRING, requested_at TIMESTAMP, fetch_id BIGINT, content STRING, checksum STRING",
+    key=_PAGE,
+    partitioning=Buckets(_PAGE),
+)
 
-_PAGE = ["page_kind", "url"]
+_LATER_WINS = MergePolicy(_PAGE, FETCH_ORDER, overwrite=(*FETCH_ORDER, "content", "checksum"), stored_order=FETCH_ORDER)
 
 
 def extracted_content_changes(
@@ -25,16 +34,11 @@ def extracted_content_changes(
     """The checksum of what is extracted from each loaded page, and how it compares with the page's previous fetch.
 
     ``change`` is 'new', 'changed', 'cosmetic' if only the markup differs, or 'unchanged'. Each page's
-    latest content is stored in ``page_contents``, as the JSON that the checksum is taken of.
+    latest content is stored in ``page_contents``, as the JSON that the checksum is taken of. All
+    checksums are kept in ``fetch_checksums``, so a run parses only the fetches that arrived since the last.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    fetches = loaded(warehouse.read("page_fetches")).select(*_PAGE, *FETCH_ORDER, "html")
-    contents = materialize(stack(_contents(fetches, kind, site) for kind in (*LISTING_KINDS, "card_details")))
-    history, _ = together(
-        spark,
-        lambda: Ordered(contents.drop("content"), FETCH_ORDER, _PAGE),
-        lambda: warehouse.table(CONTENT_TABLE).replace(latest(contents.drop("html_digest"), _PAGE, FETCH_ORDER)),
-    )
+    history = Ordered(_checksums(warehouse, site), FETCH_ORDER, _PAGE)
     change = (
         F.when(F.col("previous").isNull(), "new")
         .when(F.col("previous.checksum") != F.col("checksum"), "changed")
@@ -45,6 +49,21 @@ def extracted_content_changes(
     return compared.select("fetch_id", *_PAGE, "checksum", change.alias("change"))
 
 
+def _checksums(warehouse: Warehouse, site: Site) -> DataFrame:
+    """Take in the new fetches. Their checksums are written last, so a run that stopped is simply started again."""
+    checksums, fetches = warehouse.table(CHECKSUM_TABLE), warehouse.read("page_fetches")
+    last_fetch = fetches.agg(F.max("fetch_id")).first()[0]
+    if checksums.exists and checksums.version.batch == last_fetch:
+        return checksums.read()
+    if checksums.exists and checksums.version.batch is not None:
+        fetches = fetches.where(F.col("fetch_id") > checksums.version.batch)
+    arrived = loaded(fetches).select(*_PAGE, *FETCH_ORDER, "html")
+    contents = materialize(stack(_contents(arrived, kind, site) for kind in (*LISTING_KINDS, "card_details")))
+    merge_into(warehouse.table(CONTENT_TABLE, CONTENTS), contents, _LATER_WINS)
+    checksums.append(contents.drop("content"), last_fetch)
+    return checksums.read()
+
+
 def _contents(fetches: DataFrame, page_kind: str, site: Site) -> DataFrame:
     of_kind = drop_copies(fetches.where(F.col("page_kind") == page_kind), "fetch_id")
     extracted = of_kind.withColumns({"content": _extracted(page_kind, site), "html_digest": F.sha2("html", 256)})

@@ -8,6 +8,7 @@ from cardcensus.operators import screening
 from cardcensus.operators.merge import MergePolicy, merge_into
 from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.extract import HEADLINE_FIGURES, LISTING_KINDS, listed_item
+from cardcensus.plans.crawl.replay import findings
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site
 from cardcensus.plans.crawl.traversal import Traversal
 from cardcensus.plans.warehouse.discovery import merge_levels
@@ -16,6 +17,8 @@ from cardcensus.sources.schemas import CARD_PATH, ROLLUP_SCOPES, TABLES
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
+SIGHTINGS_TABLE = "crawl_figures"
+
 _SET_PATH = CARD_PATH[:3]
 
 
@@ -24,9 +27,11 @@ def crawl_figures_load(spark: SparkSession, location: str, out: str | None = Non
 
     Figures go to the metrics of ``totals_rollups``, images to ``categories`` and grade cells to the
     metrics of ``sets_per_year``. A listing that shows no figures or cells doesn't erase earlier ones.
+    What each crawl saw is kept in ``crawl_figures``, so only crawls with new requests are replayed.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    shown = materialize(_last_shown(Traversal(warehouse.read("page_fetches"), site=site)))
+    last = _last_shown(findings(warehouse, SIGHTINGS_TABLE, _shown_by_crawl, site))
+    shown = materialize(last.selectExpr("*", "image.image_url", "cells.grades", "image.requested_at AS seen_at"))
     together(
         spark,
         lambda: _store_figures(warehouse, shown.where(F.col("figures").isNotNull())),
@@ -38,26 +43,32 @@ def crawl_figures_load(spark: SparkSession, location: str, out: str | None = Non
     return shown.select("scope", *_SET_PATH, *figures, "image_url", grades, "seen_at")
 
 
-def _last_shown(traversal: Traversal) -> DataFrame:
+def _shown_by_crawl(traversal: Traversal) -> DataFrame:
     def sightings(depth: int) -> DataFrame:
-        page = [*FETCH_ORDER, *CARD_PATH[:depth]]
+        page = ["crawl_id", *FETCH_ORDER, *CARD_PATH[:depth]]
         entries = traversal.listings_read(depth).select(*page, F.posexplode("entries").alias("pos", "entry"))
         items = entries.withColumn("item", listed_item(LISTING_KINDS[depth], F.col("entry"), traversal.site))
         listed = items.where(F.col("item").isNotNull()).select(*page, "pos", "item.*")
         named = listed.withColumnsRenamed({"name": "sport", "set_name": "set_title"})
         return named.withColumn("scope", F.lit(ROLLUP_SCOPES[depth]))
 
-    def last(value: Column | str, among: Column = F.lit(True)) -> Column:
-        return F.max_by(value, F.when(among, F.struct(*FETCH_ORDER, "pos")))
+    def dated(*values: str) -> Column:
+        return F.struct(*FETCH_ORDER, "pos", *values)
 
     seen = screening.accepted(stack(map(sightings, range(len(_SET_PATH)))), YEAR_FORMAT)
-    return seen.groupBy("scope", *_SET_PATH).agg(
-        last(F.struct(*HEADLINE_FIGURES, "requested_at"), F.coalesce(*HEADLINE_FIGURES).isNotNull()).alias("figures"),
-        last("image_url").alias("image_url"),
-        last("grades", F.size("grades") > 0).alias("grades"),
-        F.min("requested_at").alias("discovered_at"),
-        F.max("requested_at").alias("seen_at"),
-    )
+    shown = {
+        "figures": F.when(F.coalesce(*HEADLINE_FIGURES).isNotNull(), dated(*HEADLINE_FIGURES)),
+        "image": dated("image_url"),
+        "cells": F.when(F.size("grades") > 0, dated("grades")),
+        "discovered_at": F.col("requested_at"),
+    }
+    return _last_shown(seen.withColumns(shown), "crawl_id")
+
+
+def _last_shown(sightings: DataFrame, *keys: str) -> DataFrame:
+    """Many sightings as one of the same form. Each value follows its time and place, so the greatest is the last."""
+    last = (F.max(name).alias(name) for name in ("figures", "image", "cells"))
+    return sightings.groupBy(*keys, "scope", *_SET_PATH).agg(*last, F.min("discovered_at").alias("discovered_at"))
 
 
 def _store_figures(warehouse: Warehouse, shown: DataFrame) -> None:

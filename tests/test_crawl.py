@@ -11,7 +11,7 @@ import pytest
 
 from cardcensus import Warehouse
 from cardcensus.plans.audit.entries import audit_rows_from_crawls
-from cardcensus.plans.crawl import cache, catalog, content, extract, figures, ingest, rendering, runs
+from cardcensus.plans.crawl import cache, catalog, content, extract, figures, ingest, rendering, replay, runs
 from cardcensus.plans.crawl.links import site_link_depth
 from cardcensus.plans.crawl.politeness import host_request_schedule
 from cardcensus.plans.crawl.site import Site
@@ -333,6 +333,40 @@ def test_figures_and_contents_are_stored_once(spark, tmp_path):
     assert ('[{"grades": ["9"], "set_name": "Gold"}]',) in tuples(warehouse.read(content.CONTENT_TABLE), "content")
 
 
+def test_figures_come_from_all_crawls_but_only_those_with_new_requests_are_replayed(spark, tmp_path):
+    def root_page(fetch_id: int, crawl_id: int, cells: str) -> dict:
+        page = {"url": ROOT, "html": f"<table><tr><td>{cells}<td>9", "requested_at": at(fetch_id)}
+        return page | {"fetch_id": fetch_id, "crawl_id": crawl_id}
+
+    def load(fetches: list[dict]) -> tuple[list, list]:
+        with mock.patch.object(replay, "Traversal", wraps=Traversal) as traversal:
+            shown = figures.crawl_figures_load(spark, write_tables(tmp_path, page_fetches=fetches), tmp_path)
+        replayed = [set(tuples(call.args[0], "crawl_id")) for call in traversal.call_args_list]
+        return sorted(tuples(shown, "sport", "num_sets")), replayed
+
+    both = [root_page(1, 1, "Polo<td>2"), root_page(2, 2, "Polo<td>3")]
+    assert load(both) == ([("Polo", 3)], [{(1,), (2,)}])
+    assert load(both) == ([("Polo", 3)], [])
+    assert load([*both, root_page(3, 2, "Golf<td>4")]) == ([("Golf", 4), ("Polo", 2)], [{(2,)}])
+
+
+def test_only_new_fetches_are_parsed_and_a_late_one_takes_its_place_in_the_history(spark, tmp_path):
+    def fetch(fetch_id: int, second: int, html: str) -> dict:
+        return {"fetch_id": fetch_id, "page_kind": "card_details", "url": "u", "html": html, "requested_at": at(second)}
+
+    def changes(*fetches: dict) -> dict:
+        location = write_tables(tmp_path, page_fetches=fetches)
+        return dict(tuples(content.extracted_content_changes(spark, location, location), "fetch_id", "change"))
+
+    assert changes(fetch(1, 10, "<h1>Ann</h1>"), fetch(2, 30, "<h1>Bo</h1>")) == {1: "new", 2: "changed"}
+    # The old pages are deliberately blanked: parsing them again would change the result.
+    grown = fetch(1, 10, "?"), fetch(2, 30, "?"), fetch(3, 20, "<h1><b>Bo</b></h1>")
+    with stop_at_write(content.CHECKSUM_TABLE), pytest.raises(Stopped):
+        changes(*grown)
+    assert changes(*grown) == changes(*grown) == {1: "new", 3: "changed", 2: "cosmetic"}
+    assert tuples(Warehouse(spark, tmp_path).read(content.CONTENT_TABLE), "fetch_id") == [(2,)]
+
+
 def test_a_dry_run_of_another_site_filters_and_writes_nothing(spark, tmp_path):
     site = Site("http://other.example", "census")
     location = write_tables(tmp_path, page_fetches=small_site(site.root))
