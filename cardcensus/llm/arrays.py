@@ -1,5 +1,7 @@
 """NumPy helpers for the rows of one Arrow batch."""
 
+import ctypes
+import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -90,3 +92,19 @@ def unpack_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.n
 
 def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def releasing_memory(batches: Iterator) -> Iterator:
+    """A task's batches. Before and after them, memory that the worker has freed goes back to the system.
+
+    Spark reuses its Python workers, whose allocators would otherwise hold on to the peak of every earlier task.
+    """
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardcensus.llm.arrays import bounds_of, list_array, scramble, utf8_of
+from cardcensus.llm.arrays import bounds_of, list_array, releasing_memory, scramble, utf8_of
 from cardcensus.llm.bpe import Codec, Vocabulary, decode_lists
 from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text
 from cardcensus.operators.skew import lookup_join
@@ -50,7 +50,7 @@ def encode(
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec, pieces = Codec(vocabulary), pa.array(vocabulary.pieces, pa.binary())
-        for batch, chunks in batches:
+        for batch, chunks in releasing_memory(batches):
             rows = zip(utf8_of(batch), chunks.to_pylist())
             ids = [mend_joins(codec, list(_parts(codec, text, known, vocabulary.id_type))) for text, known in rows]
             ids = list_array(np.concatenate(ids, dtype=np.int32), bounds_of([len(row) for row in ids]))
@@ -88,7 +88,7 @@ def shared_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
 
     @F.arrow_udf("array<struct<start: int, end: int, digest: binary>>")
     def chunks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             yield pa.array([list(_chunks(text, chunk_bytes)) for text in utf8_of(batch)], _CHUNKS)
 
     chunks = materialize(texts.select("key", F.inline(chunks_of("text"))))
@@ -152,7 +152,7 @@ def _encode_once(texts: DataFrame, firsts: DataFrame, vocabulary: Vocabulary) ->
         def packed(text: bytes, chunk: dict) -> bytes:
             return codec.encode(text[chunk["start"] : chunk["end"]]).astype(vocabulary.id_type).tobytes()
 
-        for batch, wanted in batches:
+        for batch, wanted in releasing_memory(batches):
             rows = zip(utf8_of(batch), wanted.to_pylist())
             yield pa.array([[packed(text, chunk) for chunk in chunks] for text, chunks in rows], pa.list_(pa.binary()))
 

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardcensus.llm.arrays import NON_ALPHANUMERIC, bounds_of, ragged, split_words
+from cardcensus.llm.arrays import NON_ALPHANUMERIC, bounds_of, ragged, releasing_memory, split_words
 from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text
 from cardcensus.llm.postings import Postings, compress, decompress
 from cardcensus.operators.ordered import Ordered
@@ -68,7 +68,7 @@ def find_passages(
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(batches):
+    for number, batch in enumerate(releasing_memory(batches)):
         words = split_words(batch["text"], NON_ALPHANUMERIC)
         terms = pa.concat_arrays([words.vocabulary, pa.array([_DOCUMENT_START])])
         in_order = pc.sort_indices(terms).to_numpy()

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardcensus.llm.arrays import NON_ALPHANUMERIC, Words, bounds_of, ragged, split_words
+from cardcensus.llm.arrays import NON_ALPHANUMERIC, Words, bounds_of, ragged, releasing_memory, split_words
 from cardcensus.llm.corpus import limit_batch_bytes, whole_text
 from cardcensus.llm.gru import Adam, Weights, forward, initial_weights, sigmoid
 from cardcensus.llm.lexicon import INPUT_WIDTH, Lexicon, Spellings
@@ -77,7 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             yield pa.array(model.score(texts))
 
     return docs.withColumn(name, toxicity(whole_text()))
