@@ -35,6 +35,14 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
 
 
+def concat_words(parts: Sequence[Words]) -> Words:
+    """The texts of all parts, in order, under one vocabulary."""
+    coded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    new_codes, firsts = coded.indices.to_numpy(), bounds_of([len(part.vocabulary) for part in parts])
+    codes = np.concatenate([new_codes[first:][part.codes] for first, part in zip(firsts, parts)])
+    return Words(coded.dictionary, codes, bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])))
+
+
 def utf8_of(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 8 * 1024 * 1024
+# A worker needs about fifteen times this much while it splits or encodes a batch.
+BATCH_BYTES = 2 * 1024 * 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

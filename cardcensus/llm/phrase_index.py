@@ -14,13 +14,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardcensus.llm.arrays import NON_ALPHANUMERIC, bounds_of, ragged, releasing_memory, split_words
+from cardcensus.llm.arrays import (
+    NON_ALPHANUMERIC,
+    Words,
+    bounds_of,
+    concat_words,
+    ragged,
+    releasing_memory,
+    split_words,
+)
 from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text
 from cardcensus.llm.postings import Postings, compress, decompress
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.stack import stack
 from cardcensus.sources.scratch import materialize, scratch_path
 
+SEGMENT_WORDS = 2**20
+
 # This term stands before every document. Its row also lists the segment's documents.
 _DOCUMENT_START = ""
 _KEY = "struct<doc_id: long, text_hash: long>"
@@ -28,16 +38,18 @@ INDEX_COLUMNS = f"segment long, term string, positions binary, documents array<s
 _MATCH_COLUMNS = f"key {_KEY}, item int, start long, end long, exact boolean"
 
 
-def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
+def build_index(docs: DataFrame, path: str | None = None, segment_words: int = SEGMENT_WORDS) -> DataFrame:
     """Index every word of every row, store the index under ``path`` or in scratch space, and return it.
 
     Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. A null text has none.
+    A segment ends with the batch of rows that brings it to ``segment_words``; no search result depends on that.
     """
     spark = docs.sparkSession
     limit_batch_bytes(spark)
     path = path or scratch_path(spark, "index")
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    texts.mapInArrow(_segments, INDEX_COLUMNS).write.parquet(path, compression="zstd")
+    lists = texts.mapInArrow(lambda batches: _segments(batches, segment_words), INDEX_COLUMNS)
+    lists.write.parquet(path, compression="zstd")
     return spark.read.schema(INDEX_COLUMNS).parquet(path)
 
 
@@ -67,14 +79,28 @@ def find_passages(
     return stack(map(materialize, found)).distinct()
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(releasing_memory(batches)):
-        words = split_words(batch["text"], NON_ALPHANUMERIC)
+def _gathered(batches: Iterator[pa.RecordBatch], segment_words: int) -> Iterator[tuple[pa.Array, Words]]:
+    """The keys and words of each segment's documents. Only one batch at a time is held as text."""
+    keys, parts, size = [], [], 0
+    for batch in batches:
+        # Copied, because a column would keep its whole batch in memory.
+        keys.append(pa.concat_arrays([batch["key"]]))
+        parts.append(split_words(batch["text"], NON_ALPHANUMERIC))
+        size += len(parts[-1].codes) + len(batch)
+        if size >= segment_words:
+            yield pa.concat_arrays(keys), concat_words(parts)
+            keys, parts, size = [], [], 0
+    if size:
+        yield pa.concat_arrays(keys), concat_words(parts)
+
+
+def _segments(batches: Iterator[pa.RecordBatch], segment_words: int) -> Iterator[pa.RecordBatch]:
+    for number, (keys, words) in enumerate(releasing_memory(_gathered(batches, segment_words))):
         terms = pa.concat_arrays([words.vocabulary, pa.array([_DOCUMENT_START])])
         in_order = pc.sort_indices(terms).to_numpy()
         stream = np.argsort(in_order)[np.insert(words.codes, words.bounds[:-1], len(words.vocabulary))]
         positions = np.sort(stream << 32 | np.arange(len(stream))) & 0xFFFFFFFF
-        documents = pa.StructArray.from_arrays([batch["key"], np.diff(words.bounds)], ["key", "n_words"])
+        documents = pa.StructArray.from_arrays([keys, np.diff(words.bounds)], ["key", "n_words"])
         listed_first = pa.array(np.minimum(np.arange(len(terms) + 1), 1) * len(documents), pa.int32())
         yield pa.record_batch(
             {

@@ -6,12 +6,20 @@ from hypothesis import settings
 from tokenizers import Tokenizer
 
 from cardcensus.llm.bpe import DEFAULT_TOKENIZER, Vocabulary
+from cardcensus.session import session_settings
 
 # Spark keeps the machine busy beside these tests, so their timing says nothing.
 settings.register_profile("untimed", deadline=None)
 settings.load_profile("untimed")
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    """Every partition and every group reaches Python in many pieces."""
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "500"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def vocabulary():
     return Vocabulary.load()

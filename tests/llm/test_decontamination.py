@@ -59,6 +59,18 @@ def test_hits_match_a_scan_of_every_window(spark, as_if_large, window):
     assert_rows(tuples(found, "doc_id", "n_words", "n_hit", "items"), [(r[0], *e) for r, e in zip(rows, expected)])
 
 
+@pytest.mark.parametrize(("segment_words", "segments"), [(1000, range(3, 6)), (10**6, [1])])
+def test_a_segment_gathers_as_many_batches_as_fill_it(spark, tiny_batches, segment_words, segments):
+    rng = random.Random(4)
+    rows = [(number, prose(rng, 40, 300) if number % 3 else "." * 600) for number in range(150)] + ODD_ROWS
+    items = [(number, rows[number][1][30:130]) for number in range(1, 150, 6)]
+    index = build_index(corpus(spark, rows, partitions=1), segment_words=segment_words)
+    assert index.select("segment").distinct().count() in segments
+    found = contamination(index, spark.createDataFrame(items, ITEMS))
+    expected = overlaps([text for _, text in rows], items, 10)
+    assert_rows(tuples(found, "doc_id", "n_words", "n_hit", "items"), [(r[0], *e) for r, e in zip(rows, expected)])
+
+
 def test_a_stored_index_finds_exact_and_near_passages_in_any_number_of_blocks(spark, tmp_path):
     texts = ["x a b c d e", "a b x x c d", "a b x x x c d", "y a b", "c d y", "d c b a"]
     build_index(corpus(spark, enumerate(texts), partitions=1), str(tmp_path / "index"))

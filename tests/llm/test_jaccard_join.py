@@ -76,6 +76,11 @@ def test_groups_match_a_comparison_of_all(spark, as_if_large, small_parts):
     assert_rows(near_duplicate_groups(corpus(spark, rows), 3, 0.9), groups_of(rows, 3, Fraction(9, 10)))
 
 
+def test_a_block_may_arrive_in_many_batches(spark, tiny_batches):
+    rows = [*enumerate(drifting_texts(8)), *ODD_ROWS]
+    assert_rows(near_duplicate_groups(corpus(spark, rows), 3, 0.9), groups_of(rows, 3, Fraction(9, 10)))
+
+
 def test_a_crowd_of_near_copies_takes_linear_work(spark, verified):
     text = prose(random.Random(1), 100)
     groups = near_duplicate_groups(corpus(spark, [(number, f"{text} {number}") for number in range(1500)]))
