@@ -1,6 +1,6 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
-A document is paired only with the first holder of each of its rare lines, never with all holders.
+A document is paired only with the first holder of each line that is rare or in a block, never with all holders.
 A line too short to be a block also pairs it with the first holders of the shortest blocks that begin
 and end with that line. So there are at most three pairs per line. Pairs are aligned on line hashes;
 texts move only to be edited.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text, with_value
 from cardcensus.llm.patience import aligned_blocks, moved_blocks
-from cardcensus.operators.skew import lookup_join
+from cardcensus.operators.skew import MAX_HOT_KEYS, MIN_ROWS_PER_SALT, lookup_join
 from cardcensus.operators.sparse_join import attach, spare_name
 from cardcensus.operators.stack import stack
 from cardcensus.sources.scratch import materialize
@@ -49,8 +49,8 @@ def repeated_lines(
 
     The document with the lower id is the earlier one; lines are compared without their outer spaces.
     Two documents overlap if they share a rare line, one that occurs at most ``max_frequency``
-    times. Commoner lines, such as a licence notice, prove nothing alone, but they count too where
-    they run on for ``passage_bytes`` or make up a whole document, however many hold them.
+    times. Commoner lines count too where they have ``min_block_bytes``, alone or in a run, or make up
+    a whole document, however many hold them.
 
     An aligned block goes if it has ``min_block_bytes`` or is the whole document, and a block that was
     moved or repeated if it has ``passage_bytes``. The first holder of a line always keeps it.
@@ -66,7 +66,7 @@ def repeated_lines(
         return pa.array(found, pa.list_(pa.int32()))
 
     outlines = materialize(_outlines(docs))
-    pairs = materialize(_overlapping(outlines, max_frequency, min_block_bytes, passage_bytes))
+    pairs = materialize(_overlapping(outlines, max_frequency, min_block_bytes))
     earlier = outlines.select(F.col("key").alias("earlier"), "hashes")
     with_earlier = lookup_join(pairs, earlier, ["earlier"], "inner").select(
         "key", "span", _within("hashes", "earlier_span").alias("earlier_hashes")
@@ -87,7 +87,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int, passage_bytes: int) -> DataFrame:
+def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int) -> DataFrame:
     """Pairs of a document's ``key`` and that of an ``earlier`` one, with the lines of each to align."""
     numbered = F.transform("sizes", lambda size, place: F.struct(F.get("hashes", place), size, place))
     written = F.filter(numbered.cast("array<struct<hash: long, size: int, place: int>>"), lambda line: line.size > 0)
@@ -99,9 +99,9 @@ def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int,
     nth = F.row_number().over(Window.partitionBy("key", is_seen).orderBy("pos"))
     runs = repeated.withColumn("run", F.when(is_seen, F.col("pos") - nth))
     is_rare = F.col("frequency") <= max_frequency
-    in_passage = F.sum("size").over(Window.partitionBy("key", "run")) >= passage_bytes
+    in_block = F.sum("size").over(Window.partitionBy("key", "run")) >= min_block_bytes
     in_copy = F.count("run").over(Window.partitionBy("key")) == F.col("n_lines")
-    marked = _with_blocks(runs.withColumn("telling", is_seen & (is_rare | in_passage | in_copy)), min_block_bytes)
+    marked = _with_blocks(runs.withColumn("telling", is_seen & (is_rare | in_block | in_copy)), min_block_bytes)
     useful = marked.where(F.col("telling") | (F.size("blocks") > 0))
     by_line = materialize(useful.select("key", "place", "first", "telling", "blocks"))
     by_block = _with_first_holder(by_line.select("key", "place", "telling", F.explode("blocks").alias("hash")))
@@ -115,7 +115,11 @@ def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int,
 def _with_first_holder(rows: DataFrame) -> DataFrame:
     """The rows whose ``hash`` occurs more than once, with its ``frequency`` and its ``first`` key and place."""
     holders = rows.groupBy("hash").agg(F.count("*").alias("frequency"), F.min(F.struct("key", "place")).alias("first"))
-    return lookup_join(rows, materialize(holders.where(F.col("frequency") > 1)), ["hash"], "inner")
+    repeated = materialize(holders.where(F.col("frequency") > 1))
+    # The frequencies already tell which hashes would crowd a task. Their rows are joined where they lie.
+    crowded = repeated.where(F.col("frequency") > MIN_ROWS_PER_SALT).orderBy(F.desc("frequency"), "hash")
+    hot = F.broadcast(materialize(crowded.limit(MAX_HOT_KEYS)))
+    return rows.join(hot, "hash").unionByName(rows.join(hot, "hash", "left_anti").join(repeated, "hash"))
 
 
 def _with_blocks(lines: DataFrame, min_block_bytes: int) -> DataFrame:
