@@ -1,11 +1,13 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
 A document is paired only with the first holder of each line that is rare or in a block, never with all holders.
-A line too short to be a block also pairs it with the first holders of the shortest blocks that begin
-and end with that line. So there are at most three pairs per line. Pairs are aligned on line hashes;
+A line too short to be a block or a passage also pairs it with the first holders of the shortest ones that
+begin and end with that line. So there are at most five pairs per line. Pairs are aligned on line hashes;
 texts move only to be edited.
 """
 
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def repeated_lines(
         return pa.array(found, pa.list_(pa.int32()))
 
     outlines = materialize(_outlines(docs))
-    pairs = materialize(_overlapping(outlines, max_frequency, min_block_bytes))
+    pairs = materialize(_overlapping(outlines, max_frequency, min_block_bytes, passage_bytes))
     earlier = outlines.select(F.col("key").alias("earlier"), "hashes")
     with_earlier = lookup_join(pairs, earlier, ["earlier"], "inner").select(
         "key", "span", _within("hashes", "earlier_span").alias("earlier_hashes")
@@ -87,7 +89,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int) -> DataFrame:
+def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int, passage_bytes: int) -> DataFrame:
     """Pairs of a document's ``key`` and that of an ``earlier`` one, with the lines of each to align."""
     numbered = F.transform("sizes", lambda size, place: F.struct(F.get("hashes", place), size, place))
     written = F.filter(numbered.cast("array<struct<hash: long, size: int, place: int>>"), lambda line: line.size > 0)
@@ -101,7 +103,8 @@ def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int)
     is_rare = F.col("frequency") <= max_frequency
     in_block = F.sum("size").over(Window.partitionBy("key", "run")) >= min_block_bytes
     in_copy = F.count("run").over(Window.partitionBy("key")) == F.col("n_lines")
-    marked = _with_blocks(runs.withColumn("telling", is_seen & (is_rare | in_block | in_copy)), min_block_bytes)
+    judged = runs.withColumn("telling", is_seen & (is_rare | in_block | in_copy))
+    marked = _with_blocks(judged, min_block_bytes, passage_bytes)
     useful = marked.where(F.col("telling") | (F.size("blocks") > 0))
     by_line = materialize(useful.select("key", "place", "first", "telling", "blocks"))
     by_block = _with_first_holder(by_line.select("key", "place", "telling", F.explode("blocks").alias("hash")))
@@ -122,25 +125,30 @@ def _with_first_holder(rows: DataFrame) -> DataFrame:
     return rows.join(hot, "hash").unionByName(rows.join(hot, "hash", "left_anti").join(repeated, "hash"))
 
 
-def _with_blocks(lines: DataFrame, min_block_bytes: int) -> DataFrame:
-    """Add ``blocks``: for a line that is no block alone, the hashes of the shortest that begin and end with it."""
+def _with_blocks(lines: DataFrame, *least_bytes: int) -> DataFrame:
+    """Add ``blocks``: for each size above a line's, the hashes of the shortest blocks that begin and end with it."""
 
-    def is_block(stretch: Column) -> Column:
+    def is_block(stretch: Column, least: int) -> Column:
         n_lines, size = F.size(stretch), F.aggregate(stretch["size"], F.lit(0), lambda total, own: total + own)
         is_unbroken = stretch[n_lines - 1].pos - stretch[0].pos == n_lines - 1
-        return (n_lines > 1) & is_unbroken & ((size >= min_block_bytes) | (n_lines == F.col("n_lines")))
+        return (n_lines > 1) & is_unbroken & ((size >= least) | (n_lines == F.col("n_lines")))
 
     def hashed(stretch: Column) -> Column:
         # The distances stand for the blank lines in between.
         return F.xxhash64(F.transform(stretch, lambda line: F.xxhash64(line.hash, line.place - F.col("place"))))
 
-    document, reach = Window.partitionBy("key"), max(min_block_bytes - 1, 0)
-    neighbours = F.collect_list(F.struct("pos", "place", "hash", "size"))
-    onward = neighbours.over(document.orderBy(F.col("end") - F.col("size")).rangeBetween(0, reach))
-    back = neighbours.over(document.orderBy("end").rangeBetween(-reach, 0))
+    def stretches(least: int) -> list[Column]:
+        neighbours, reach = F.collect_list(F.struct("pos", "place", "hash", "size")), max(least - 1, 0)
+        onward = neighbours.over(document.orderBy("begin").rangeBetween(0, reach))
+        back = neighbours.over(document.orderBy("end").rangeBetween(-reach, 0))
+        return [F.struct(stretch.alias("lines"), F.lit(least).alias("least")) for stretch in (onward, back)]
+
+    document = Window.partitionBy("key")
     measured = lines.withColumn("end", F.sum("size").over(document.orderBy("pos")))
-    stretched = measured.withColumn("blocks", F.array(onward, back))
-    return stretched.withColumn("blocks", F.transform(F.filter("blocks", is_block), hashed))
+    placed = measured.withColumn("begin", F.col("end") - F.col("size"))
+    stretched = placed.withColumn("blocks", F.array(*(each for least in least_bytes for each in stretches(least))))
+    blocks = F.filter("blocks", lambda stretch: is_block(stretch.lines, stretch.least))
+    return stretched.withColumn("blocks", F.array_distinct(F.transform(blocks, lambda block: hashed(block.lines))))
 
 
 def _around(place: str) -> Column:
@@ -159,8 +167,15 @@ def _common_lines(
         (aligned_blocks(earlier, later), min(min_block_bytes, sum(sizes))),
         (moved_blocks(earlier, later), passage_bytes),
     )
-    large = (block for blocks, least in rules for block in blocks if sum(sizes[block.start : block.stop]) >= least)
-    return sorted({line for block in large for line in block})
+    # Moved blocks can overlap many times over, so no line is summed or listed once per block.
+    before, common = [0, *accumulate(sizes)], set()
+    for blocks, least in rules:
+        listed = 0
+        for block in blocks:
+            if before[block.stop] - before[block.start] >= least:
+                common.update(range(max(block.start, listed), block.stop))
+                listed = block.stop
+    return sorted(common)
 
 
 def _without_lines(deleted: Column) -> Column:

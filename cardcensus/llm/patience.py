@@ -18,16 +18,22 @@ def aligned_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[range]:
 
 
 def moved_blocks(earlier: Sequence[int], later: Sequence[int]) -> Iterator[range]:
-    """Stretches of ``later`` that ``earlier`` has in any place, which an alignment can't pair if they cross."""
-    first_place = {line: place for place, line in reversed(list(enumerate(earlier)))}
-    start = 0
-    while start < len(later):
-        source, end = first_place.get(later[start], len(earlier)), start
-        while source < len(earlier) and end < len(later) and earlier[source] == later[end]:
-            source, end = source + 1, end + 1
-        if end > start:
-            yield range(start, end)
-        start = max(end, start + 1)
+    """Stretches of ``later`` that ``earlier`` has in any place, which an alignment can't pair if they cross.
+
+    Every such stretch that is not part of a longer one is given, in order. They may overlap.
+    """
+    moves, shorter, longest = _suffix_automaton(earlier)
+    state = length = 0
+    for place, line in enumerate(later):
+        if length and line not in moves[state]:
+            yield range(place - length, place)
+        while state and line not in moves[state]:
+            state = shorter[state]
+            length = longest[state]
+        if line in moves[state]:
+            state, length = moves[state][line], length + 1
+    if length:
+        yield range(len(later) - length, len(later))
 
 
 def align(earlier: Sequence[int], later: Sequence[int]) -> list[Pair]:
@@ -52,6 +58,38 @@ def align(earlier: Sequence[int], later: Sequence[int]) -> list[Pair]:
     return sorted(pairs)
 
 
+def _suffix_automaton(lines: Sequence[int]) -> tuple[list[dict[int, int]], list[int], list[int]]:
+    """An index of all stretches of ``lines``, built in linear time however often a line repeats.
+
+    A state stands for the stretches that end in the same places, state 0 for the empty one. Each has the state
+    that a further line leads to, the state of its next shorter ending, and the length of its longest stretch.
+    """
+    moves, shorter, longest = [{}], [-1], [0]
+
+    def new_state(onward: dict[int, int], ending: int, length: int) -> int:
+        moves.append(onward)
+        shorter.append(ending)
+        longest.append(length)
+        return len(moves) - 1
+
+    whole = 0
+    for line in lines:
+        state, whole = whole, new_state({}, 0, longest[whole] + 1)
+        while state >= 0 and line not in moves[state]:
+            moves[state][line] = whole
+            state = shorter[state]
+        if state < 0:
+            continue
+        known = shorter[whole] = moves[state][line]
+        if longest[known] > longest[state] + 1:
+            split = new_state(dict(moves[known]), shorter[known], longest[state] + 1)
+            shorter[known] = shorter[whole] = split
+            while state >= 0 and moves[state][line] == known:
+                moves[state][line] = split
+                state = shorter[state]
+    return moves, shorter, longest
+
+
 def _counterparts(earlier: Sequence[int], left: range, later: Sequence[int], right: range) -> list[Pair]:
     """Pairs of lines that are unique on both sides; failing any, each line's nth occurrence with its nth."""
     places, seen, pairs = defaultdict(list), Counter(), []
