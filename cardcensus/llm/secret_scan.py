@@ -39,6 +39,39 @@ _SENSITIVE_CONTEXT = re.compile(
 _CONTEXT_CHARS = 48
 # ... or a beginning by which well-known services mark their tokens.
 _TOKEN_PREFIX = re.compile(r"gh[oprsu]_|glpat-|xox[abprs]-|sk[-_]|AIza|eyJ")
+# ... or a place in a key block, whose headers and body may be quoted, commented out or cut off ...
+_KEY_BLOCK = re.compile(
+    r"(?as)BEGIN (?=[\w ]{0,40}(?i:key))(?![\w ]{0,40}PUBLIC)[\w ]{3,60}-{4,5}+"
+    r"(?:(?:(?!-{4,5} ?(?:BEGIN|END) ).)*+(?=-+ ?END )"
+    r"|(?:\\[nr]|[\w-]{1,40}: [^\n\\]*|[\w+/]{16,}|\W|[\w+/]+=*(?=\r?\n|\Z))*+)"
+)
+# ... or a place in a value that begins below the line of such a word, and may run on as a list or a wrapped string.
+_OPEN_ASSIGNMENT = re.compile(
+    r"""(?ai)[\w. -]{0,48}+["'\]]{0,2}[ \t]*+"""
+    r"""(?:[:=][^\w\n#]*+(?:\d|bearer|basic)?[ \t\r]*+(?:#.*+)?(?:\n|\Z)|,?\r?\n\s*+["']?value["']? ?:)"""
+    r"(?:\s*+#.*+)*+"
+)
+_VALUE_LINES = re.compile(
+    r"""(?a)[\s\[(-]*+(?![\w.-]+["']?(?::\s| =))\S++"""
+    r"(?:[ \t\r\\+]*+\n[ \t+-]*+\S++(?<!:)(?=[ \t\r\\+]*+(?:\n|\Z)))*"
+)
+_ESCAPED_BREAK = re.compile(r"\\[nr]")
+# The last line of a key can be too short to measure, and then goes with the one before it.
+_KEY_LINE = re.compile(
+    r"(?a)[\w+/]{16,}={0,2}(?:[^\w\n]*+\n[^\w+/]*+(?=[+/]*\w)[\w+/]{1,15}+={0,2}(?=[^\w\n]*(?:\n|\Z)))?"
+)
+
+# What is assigned to such a word is also measured whole, symbols and all. 'author' is no such word.
+_ASSIGNED_VALUE = re.compile(
+    r"""(?a)(?i:ord|d|orization)?s?(?![a-z])[\w.-]{0,48}+["'\]]{0,2}[ \t]*+(?::=|=>|[:=](?!=))"""
+    r"\s*+(?i:bearer |basic )?"
+    r"""(?:(["'`])(?i:bearer |basic )?(?P<quoted>(?:\\.|(?!\1).)*+)\1"""
+    r"""|(?P<bare>(?:(?![&;]\w+=|[,;.]?(?:\s|\Z))[^"'`])++))"""
+)
+# A short or unquoted value needs a symbol, as the measure alone can't tell it from a name or an expression.
+# A reference to a variable and a row of stars don't count.
+_WITH_SYMBOL = re.compile(r"(?![$%]?[{(<].*[})>]s?\Z|\$[A-Z_]+\Z|(.)\1*+\Z)(?=.*[!#$%&*?@^~|]).{6}")
+_MEASURABLE_CHARS = 16
 
 _SURROUNDING_CHARS = 512
 _COMPRESSION_LEVEL = 19
@@ -62,8 +95,9 @@ def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty:
     Spans count code points, end exclusive, and cover the secret without the name it is assigned to.
     All matches of ``KNOWN_FORMS`` are reported. Any other string of 16 or more token characters in a
     sensitive context is reported as 'novel' if its novelty reaches ``min_novelty``; novelty is about 1
-    for random characters, and near 0 for what the compressor already knows. ``dictionary`` defaults
-    to the ``identifier_dictionary`` of the documents.
+    for random characters, and near 0 for what the compressor already knows. The context reaches to a value
+    below its key and along the lines of a key block. A value assigned to a keyword is measured whole if it
+    has a symbol, or is quoted and as long. ``dictionary`` defaults to the ``identifier_dictionary`` of the documents.
 
     Every row is scanned whole and on its own, whatever its id. Null and empty texts have no secrets.
     """
@@ -150,13 +184,45 @@ def _findings(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]
     for start, end in _sensitive_candidates(text):
         if 0 in covered[start:end] and (novelty := meter.novelty(text, start, end)) >= min_novelty:
             found.append((NOVEL, start, end, novelty))
+            covered[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda finding: finding[1])
 
 
 def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
-    if not (_SENSITIVE_CONTEXT.search(text) or _TOKEN_PREFIX.search(text)):
+    """Spans to measure. A whole value comes before the strings inside it."""
+    key_lines = dict(_key_block_lines(text))
+    yield from key_lines.items()
+    keywords = [match.end() for match in _SENSITIVE_CONTEXT.finditer(text)]
+    if not (keywords or _TOKEN_PREFIX.search(text)):
         return
+    yield from _assigned_values(text, keywords)
+    yield from _values_below(text, keywords)
     for match in _CANDIDATE.finditer(text):
         before = text[max(0, match.start() - _CONTEXT_CHARS) : match.start()].rpartition("\n")[2]
-        if _SENSITIVE_CONTEXT.search(before) or _TOKEN_PREFIX.match(match[0]):
+        # After an escaped line break, a key's line would come again with the 'n' in front.
+        if match.start() + 1 not in key_lines and (_SENSITIVE_CONTEXT.search(before) or _TOKEN_PREFIX.match(match[0])):
             yield match.span()
+
+
+def _key_block_lines(text: str) -> Iterator[tuple[int, int]]:
+    for block in _KEY_BLOCK.finditer(text):
+        body = _ESCAPED_BREAK.sub(" \n", block[0])
+        for line in _KEY_LINE.finditer(body):
+            yield block.start() + line.start(), block.start() + line.end()
+
+
+def _assigned_values(text: str, keywords: list[int]) -> Iterator[tuple[int, int]]:
+    read = 0
+    for keyword in keywords:
+        if keyword >= read and (match := _ASSIGNED_VALUE.match(text, keyword)):
+            read = match.end()
+            if _WITH_SYMBOL.match(match[match.lastgroup]) or len(match["quoted"] or "") >= _MEASURABLE_CHARS:
+                yield match.span(match.lastgroup)
+
+
+def _values_below(text: str, keywords: list[int]) -> Iterator[tuple[int, int]]:
+    read = 0
+    for keyword in keywords:
+        if keyword >= read and (opening := _OPEN_ASSIGNMENT.match(text, keyword)):
+            read = (_VALUE_LINES.match(text, opening.end()) or opening).end()
+            yield from (match.span() for match in _CANDIDATE.finditer(text, opening.end(), read))

@@ -60,6 +60,47 @@ def test_incompressible_strings_are_reported_in_sensitive_contexts_only(spark):
     assert found == [[("novel", RANDOM)]] * len(reported) + [[("novel", f"ghp_{RANDOM}")]] + [[]] * len(harmless)
 
 
+def test_every_line_of_a_private_key_is_reported(spark):
+    # Random characters, made up for the test.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(25)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    block, breaks = [begin, *lines, "Zq8x0w==", end], ["\n", "\r\n", "\\n", "\n# "]
+    after = f"\nthe picture {RANDOM}"
+    cut_off = "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "", *lines]) + after
+    public = "\n".join(block).replace("PRIVATE", "PUBLIC")
+    found = scanned(spark, [*(between.join(block) + after for between in breaks), cut_off, public])
+    expected = [*([*lines[:-1], between.join(block[-3:-1])] for between in breaks), lines, []]
+    assert found == [[("novel", line) for line in reported] for reported in expected]
+
+
+def test_a_value_below_its_key_is_reported(spark):
+    # Settings and values made up for the test.
+    other = "Jf5uG0aEo1iRyC6hVbKx4MzP"
+    below = [
+        f"api_key:\n  {RANDOM}\npicture: {other}",
+        f'{{"token":\r\n{" " * 60}"{RANDOM}"}}',
+        f"secret: >-  # rotated\n  {RANDOM}",
+        f"auth:\n  token:\n    {RANDOM}",
+    ]
+    found = scanned(spark, [*below, f"keys:\n  - {RANDOM}\n  - {other}", "api_key:\n  your_api_key_goes_here"])
+    assert found == [[("novel", RANDOM)]] * len(below) + [[("novel", RANDOM), ("novel", other)], []]
+    assert scanned(spark, [f"- name: API_KEY\n  value: {RANDOM}{other}"]) == [[("novel", RANDOM + other)]]
+
+
+def test_a_password_with_symbols_is_reported_whole(spark):
+    # Passwords made up for the test.
+    assigned = {
+        'pwd = "{}"': "q7$Zr!2X#kT9 &vL*p4@Wm",
+        "DB_PWD: '{}', user: 'me'": 'x9#Kq"2!vZ',
+        "pwd = {} # rotated": "u3^Tn!8B%dQ1&yH",
+        '"passphrase":\n  "{}"': f"{RANDOM}!x\\\"7#",
+    }
+    harmless = ['author = "Quillon V. Zebrowitz"', 'pwd = "${DB_PWD}"', 'pwd = "********"', "pwd = os.getcwd()"]
+    found = scanned(spark, [*(form.format(value) for form, value in assigned.items()), *harmless])
+    assert found == [[("novel", value)] for value in assigned.values()] + [[]] * len(harmless)
+
+
 def test_a_known_form_is_not_reported_twice(spark):
     assert scanned(spark, [f"token = '{RANDOM}'", "password: aaaaaaaa"]) == [
         [("assign", RANDOM)],
