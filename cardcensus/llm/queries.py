@@ -1,6 +1,6 @@
-"""The operators applied to a whole corpus: a folder with ``documents``, ``labels`` and ``benchmark`` as Parquet.
+"""The operators applied to a whole corpus: a folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
-Each query returns one row per document. Long results are given as digests, so that runs can be compared.
+A query on texts returns one row per document. Long results are given as digests, so that runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from cardcensus.llm.phrase_index import build_index
 from cardcensus.llm.secret_scan import KNOWN_FORMS, NOVEL, describe_spans, scan_secrets
 from cardcensus.llm.sharding import assign_shards, number_slots
 from cardcensus.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from cardcensus.llm.vector_approximation import build_approximations, top_k
 
 
 def secret_spans(spark: SparkSession, location: str) -> DataFrame:
@@ -88,5 +89,11 @@ def near_duplicate_components(spark: SparkSession, location: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, location), shingle_words=3, threshold=0.9)
 
 
+def nearest_neighbours(spark: SparkSession, location: str, every: int = 50, k: int = 5) -> DataFrame:
+    """Find the five rows of highest integer inner product for each embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, location, "embeddings")
+    return top_k(build_approximations(embeddings), embeddings.where(F.col("vec_id") % every == 0), k)
+
+
 def _texts(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "documents").select("doc_id", "text")

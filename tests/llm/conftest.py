@@ -5,6 +5,7 @@ import pytest
 from hypothesis import settings
 from tokenizers import Tokenizer
 
+from cardcensus.llm import vectors
 from cardcensus.llm.bpe import DEFAULT_TOKENIZER, Vocabulary
 from cardcensus.session import session_settings
 
@@ -29,3 +30,12 @@ def vocabulary():
 def tokenizer():
     """The tokenizers library, whose ids are the standard."""
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER))
+
+
+@pytest.fixture
+def many_tiles(spark, as_if_large, monkeypatch):
+    """A few hundred vectors make many pages, stripes and groups of queries."""
+    monkeypatch.setattr(vectors, "_PAGE_ROWS", 16)
+    monkeypatch.setattr(vectors, "_PAGES_PER_STRIPE", 4)
+    monkeypatch.setattr(vectors, "_COMPONENTS_PER_GROUP", 1000)
+    monkeypatch.setattr(vectors, "_QUERIES_AT_ONCE", 7)
