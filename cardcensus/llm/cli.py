@@ -11,11 +11,14 @@ from cardcensus.llm.bpe import Vocabulary
 from cardcensus.llm.chunked_bpe import encode
 from cardcensus.llm.decontamination import drop_contaminated
 from cardcensus.llm.fingerprints import fingerprint
+from cardcensus.llm.hard_negatives import build_sorted_lists, mine_hard_negatives
 from cardcensus.llm.line_dedup import dedup_lines
 from cardcensus.llm.secret_scan import scan_secrets
+from cardcensus.llm.spelling import count_words, group_variants, words_of
 from cardcensus.llm.token_files import count_tokens
 from cardcensus.llm.toxicity import score_toxicity, train_toxicity
 from cardcensus.llm.url_filter import judge_captures
+from cardcensus.llm.vector_approximation import build_approximations, top_k
 from cardcensus.session import build_session
 
 
@@ -86,6 +89,22 @@ def _count_tokens(spark: SparkSession, source: str, separator: int, id_type: str
     return count_tokens(spark, source, separator, id_type)
 
 
+def _search(spark: SparkSession, source: str, queries: str, k: int = 5) -> DataFrame:
+    """Find the embeddings of highest inner product with each query, exactly."""
+    return top_k(build_approximations(spark.read.parquet(source)), spark.read.parquet(queries), k)
+
+
+def _spellings(spark: SparkSession, source: str, min_length: int = 7, min_ratio: int = 10) -> DataFrame:
+    """List the documents' words, each with the much commoner word that is one edit away."""
+    return group_variants(count_words(words_of(spark.read.parquet(source), min_length), min_length), min_ratio)
+
+
+def _negatives(spark: SparkSession, source: str, anchors: str, positives: int = 5, negatives: int = 3) -> DataFrame:
+    """Mine hard negatives among labelled embeddings for each anchor's best positives."""
+    index = build_sorted_lists(spark.read.parquet(source))
+    return mine_hard_negatives(index, spark.read.parquet(anchors), positives, negatives)
+
+
 _COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     _secrets,
     _toxicity,
@@ -97,6 +116,9 @@ _COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     _shard,
     _filter_urls,
     _count_tokens,
+    _search,
+    _spellings,
+    _negatives,
 )
 
 

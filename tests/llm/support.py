@@ -112,5 +112,29 @@ def overlaps(texts: list[str | None], items: list[tuple], window: int) -> list[t
     return found
 
 
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", _lower(text))
+
+
+def is_one_edit(left: str, right: str) -> bool:
+    short, long = sorted((left, right), key=len)
+    if left == right or len(long) > len(short) + 1:
+        return False
+    place = next((place for place, (a, b) in enumerate(zip(short, long)) if a != b), len(short))
+    return long[place + 1 :] == short[place + (len(short) == len(long)) :]
+
+
+def variants_of(counts: dict[str, int], near: dict[str, list[str]] | None = None) -> list[tuple]:
+    """Each word with its form, root, count, near words and its form's count. By default all pairs are tried."""
+    near = near or {word: [other for other in counts if is_one_edit(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
 def _lower(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
