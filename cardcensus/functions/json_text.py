@@ -1,16 +1,25 @@
-"""JSON held as text: tests, merging and a canonical form. Null, broken and non-object JSON never match or raise."""
+"""JSON held as text: tests, merging and a canonical form. Null and broken JSON never match or raise."""
 
 import json
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from cardcensus.functions.values import with_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark hands out a JSON string without its quotes, like a number. So each scalar is first turned into a string that
+# shows its kind: "text" into ":text", and 12 or null into "12:" or "null:".
+_SCALAR = r'"((?:[^"\\]++|\\.)*+)"?|([^\s\[\]{},:"]++)'
+_MARKED = '"$2:$1"'
+_NUMBER = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]?([-+]?[0-9]*+):"
+
 # The characters that JSON escapes with one letter, and a pattern for those that need no escape.
 _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
 _PLAIN = r"[ !#-\[\]-~]"
@@ -21,14 +30,25 @@ def has_key(text: Column | str, key: str) -> Column:
     return _may_spell(text, key) & F.array_contains(F.json_object_keys(text), key) & _is_object(text)
 
 
-def contains(text: Column | str, pattern: Mapping) -> Column:
-    """True if the object holds all members of ``pattern``, a nested mapping with scalar leaves.
+def contains(text: Column | str, pattern: object) -> Column:
+    """True if the JSON text contains ``pattern``, which is any JSON value as Python holds it; never null.
 
-    Types matter: the pattern ``{"n": 1}`` doesn't match ``{"n": "1"}``.
+    An object contains one whose keys it all has, with values that contain that one's. An array contains
+    one if each element of the latter is contained in some element of its own. A scalar contains only its
+    equal: numbers count by their exact value, and never equal strings. Kinds must agree, except that a
+    whole text that is an array contains its scalars. Of repeated keys the last counts.
+
+    The pattern becomes one expression, which opens only the levels that it names. VARIANT isn't used,
+    as it refuses repeated keys and rounds long numbers.
     """
-    parsed = F.from_json(text, _shape_of(pattern), _STRICT)
-    spelled = (_may_spell(text, key) for key in pattern)
-    return reduce(and_, [*spelled, *_leaves_match(parsed, pattern), _is_object(text)])
+
+    def holds(whole: Column) -> Column:
+        is_scalar = not isinstance(pattern, Mapping | list)
+        return _holds(whole, pattern) | _holds(whole, [pattern]) if is_scalar else _holds(whole, pattern)
+
+    marked = F.concat(F.lit("["), F.regexp_replace(text, _SCALAR, _MARKED), F.lit("]"))
+    spelled = (_may_spell(text, word) for word in dict.fromkeys(_words_of(pattern)))
+    return reduce(and_, [*spelled, with_value(F.get(_items(marked), 0), holds), _is_valid(text)]).eqNullSafe(True)
 
 
 def merged(earlier: Column, later: Column) -> Column:
@@ -77,26 +97,59 @@ def _may_spell(text: Column | str, key: str) -> Column:
 
 
 def _is_object(text: Column | str) -> Column:
+    return F.regexp_like(text, F.lit(r"\A\s*\{")) & _is_valid(text)
+
+
+def _is_valid(text: Column | str) -> Column:
     # Spark stops reading after the first value, which would let '{} junk' pass. So the text is
     # put in an array before a marker that it cannot forge, and the marker must come second.
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    return F.get(parsed, 1)["end"].eqNullSafe(marker) & F.regexp_like(text, F.lit(r"\A\s*\{"))
+    return F.get(_items(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))), 1).eqNullSafe(marker)
 
 
-def _shape_of(pattern: Mapping) -> StructType:
-    return StructType(
-        [
-            StructField(key, _shape_of(value) if isinstance(value, Mapping) else VariantType())
-            for key, value in pattern.items()
-        ]
-    )
+def _items(array: Column) -> Column:
+    """The elements of a JSON array: strings unescaped, and the others as JSON. Null for anything else."""
+    return F.from_json(array, "array<string>", _STRICT)
+
+
+def _holds(value: Column, pattern: object) -> Column:
+    """Containment for one value of a text whose scalars are marked."""
+    if isinstance(pattern, Mapping):
+        members = [_holds(_member(value, f":{key}"), wanted) for key, wanted in pattern.items()]
+        return reduce(and_, members) if members else value.startswith("{")
+    if isinstance(pattern, list):
+        items = [_any_holds(_items(value), wanted) for wanted in pattern]
+        return reduce(and_, items) if items else value.startswith("[")
+    if isinstance(pattern, str):
+        return value == f":{pattern}"
+    if isinstance(pattern, bool | None):
+        return value == f"{json.dumps(pattern)}:"
+    return with_value(value, lambda number: _equals_number(number, Decimal(str(pattern))))
+
+
+def _member(value: Column, key: str) -> Column:
+    return F.from_json(value, StructType([StructField(key, StringType())]))[key]
+
+
+def _any_holds(items: Column, pattern: object) -> Column:
+    return F.exists(items, lambda item: _holds(item, pattern))
+
+
+def _equals_number(value: Column, number: Decimal) -> Column:
+    """Numbers of any length are equal if their signs, their significant digits and the places of the first are."""
+    sign, whole, fraction, exponent = (F.regexp_extract(value, _NUMBER, group) for group in range(1, 5))
+    digits, wanted = F.concat(whole, fraction), "".join(map(str, number.as_tuple().digits)).strip("0")
+    same_digits = (whole != "") & (F.btrim(digits, F.lit("0")) == wanted)
+    first_place = F.length(F.ltrim(digits, F.lit("0"))) - F.length(fraction) - 1
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("long"))
+    same_size = ((sign == "-") == number.is_signed()) & (shift == number.adjusted() - first_place)
+    return same_digits & same_size if wanted else same_digits
 
 
-def _leaves_match(parsed: Column, pattern: Mapping) -> Iterator[Column]:
-    for key, value in pattern.items():
-        if isinstance(value, Mapping):
-            yield from _leaves_match(parsed[key], value)
-        else:
-            yield F.to_json(parsed[key]).eqNullSafe(F.to_json(F.parse_json(F.lit(json.dumps(value)))))
+def _words_of(pattern: object) -> Iterator[str]:
+    """All keys and strings in a pattern."""
+    if isinstance(pattern, str):
+        yield pattern
+    elif isinstance(pattern, Mapping | list):
+        for part in [*pattern, *pattern.values()] if isinstance(pattern, Mapping) else pattern:
+            yield from _words_of(part)

@@ -1,6 +1,8 @@
 """Statistics and searches over the audit log. 'Now' is the time of its newest entry."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,17 @@ CONTEXT_SEARCHES = {
     "card_request": {"request": {"page_kind": "card_details"}},
 }
 
+CONTEXT_PATTERNS = (
+    '{"request":{"tries":[572]}}',
+    '{"request":{"tries":[391,759,391]}}',
+    '{"request":{"tries":572}}',
+    '{"cause":{"error_code":"DB_ERROR","request":{"tries":[]}}}',
+    '["DB_ERROR","error_code","DB_ERROR"]',
+    '["DB_ERROR"]',
+    '"DB_ERROR"',
+    '{"result_count":1.0}',
+)
+
 
 def level_figures() -> list[Column]:
     return [F.count("*").alias("entries"), F.avg("execution_time_ms").alias("avg_execution_time_ms")]
@@ -70,5 +83,19 @@ def audit_context_search(
     return log.select(F.explode(matching).alias("search"), "id", "created_at", "operation").distinct()
 
 
+def json_containment_search(
+    spark: SparkSession, location: str, patterns: Sequence[str] = CONTEXT_PATTERNS, column: str = "context"
+) -> DataFrame:
+    """The entries whose JSON ``column`` contains each pattern, with arrays and objects at any level; one scan.
+
+    ``patterns`` are JSON texts, numbered from 1. See ``json_text.contains`` for the rules.
+    """
+    wanted = (json.loads(pattern, parse_float=Decimal) for pattern in patterns)
+    numbers = (F.when(json_text.contains(column, value), number) for number, value in enumerate(wanted, start=1))
+    matching = F.explode(F.array(*numbers).cast("array<int>")).alias("pattern")
+    log = Warehouse(spark, location).read("audit_logs").where(F.col(column).isNotNull())
+    return log.select(matching, "id", "created_at", column).dropna(subset="pattern").distinct()
+
+
 def _hours_ago(log: DataFrame, hours: int) -> Column:
     return log.agg(plus_seconds(F.max("created_at"), -3600 * hours)).scalar()
