@@ -2,27 +2,29 @@
 
 A document is paired only with the first holder of each line that is rare or in a block, never with all holders.
 A line too short to be a block or a passage also pairs it with the first holders of the shortest ones that
-begin and end with that line. So there are at most five pairs per line. Pairs are aligned on line hashes;
-texts move only to be edited.
+begin and end with that line. So there are at most five pairs per line. Pairs are aligned whole, on line hashes,
+and the shorter document travels to the longer. Texts move only to be edited.
 """
 
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text, with_value
-from cardcensus.llm.patience import aligned_blocks, moved_blocks
+from cardcensus.functions.values import with_value
+from cardcensus.llm.corpus import document_key, limit_batch_bytes, whole_text
+from cardcensus.llm.patience import Outline, aligned_blocks, moved_blocks
 from cardcensus.operators.skew import MAX_HOT_KEYS, MIN_ROWS_PER_SALT, lookup_join
 from cardcensus.operators.sparse_join import attach, spare_name
 from cardcensus.operators.stack import stack
 from cardcensus.sources.scratch import materialize
 
 _PADDING = " \t\r"
-# A pair is aligned from this many lines before the first of the lines that paired it to as many after the
-# last. So a very long document doesn't travel whole to each of its partners.
-_CONTEXT_LINES = 1000
+# A document meets its shorter partners in parties of about this many lines, or of as many as it has itself.
+LINES_PER_PARTY = 20_000
 
 
 def dedup_lines(docs: DataFrame, drop_emptied: bool = True, **limits: int) -> DataFrame:
@@ -61,21 +63,16 @@ def repeated_lines(
     """
     limit_batch_bytes(docs.sparkSession)
 
-    @F.arrow_udf("array<int>")
-    def common_lines(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
-        pairs = zip(earlier.to_pylist(), later.to_pylist(), sizes.to_pylist())
-        found = [_common_lines(*pair, min_block_bytes, passage_bytes) for pair in pairs]
-        return pa.array(found, pa.list_(pa.int32()))
+    @F.arrow_udf("array<array<int>>")
+    def common_lines(parties: pa.Array) -> pa.Array:
+        found = [_deleted_in(party, min_block_bytes) for party in _unpacked(parties, passage_bytes)]
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     outlines = materialize(_outlines(docs))
     pairs = materialize(_overlapping(outlines, max_frequency, min_block_bytes, passage_bytes))
-    earlier = outlines.select(F.col("key").alias("earlier"), "hashes")
-    with_earlier = lookup_join(pairs, earlier, ["earlier"], "inner").select(
-        "key", "span", _within("hashes", "earlier_span").alias("earlier_hashes")
-    )
-    found = common_lines("earlier_hashes", _within("hashes", "span"), _within("sizes", "span"))
-    common = with_earlier.join(outlines, "key").select("key", "span.start", F.explode(found).alias("line"))
-    return common.groupBy("key").agg(F.sort_array(F.collect_set(F.col("start") + F.col("line"))).alias("lines"))
+    aligned = _parties(pairs, outlines).select(F.col("party.key").alias("key"), common_lines("party").alias("lines"))
+    common = aligned.select(F.inline(F.arrays_zip("key", "lines"))).select("key", F.explode("lines").alias("line"))
+    return common.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
@@ -90,11 +87,12 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int, passage_bytes: int) -> DataFrame:
-    """Pairs of a document's ``key`` and that of an ``earlier`` one, with the lines of each to align."""
+    """The pairs to align: the keys of the longer ``host`` and of its ``guest``, and their lengths in lines."""
     numbered = F.transform("sizes", lambda size, place: F.struct(F.get("hashes", place), size, place))
     written = F.filter(numbered.cast("array<struct<hash: long, size: int, place: int>>"), lambda line: line.size > 0)
-    counted = outlines.select("key", written.alias("written")).withColumn("n_lines", F.size("written"))
-    lines = counted.select("key", "n_lines", F.posexplode("written")).select("key", "n_lines", "pos", "col.*")
+    counted = outlines.select("key", F.size("sizes").alias("length"), written.alias("written"))
+    exploded = counted.select("key", "length", F.size("written").alias("n_lines"), F.posexplode("written"))
+    lines = exploded.select("key", "length", "n_lines", "pos", "col.*")
     repeated = _with_first_holder(lines).repartition("key")
 
     is_seen = F.col("first.key") != F.col("key")
@@ -106,18 +104,19 @@ def _overlapping(outlines: DataFrame, max_frequency: int, min_block_bytes: int,
     judged = runs.withColumn("telling", is_seen & (is_rare | in_block | in_copy))
     marked = _with_blocks(judged, min_block_bytes, passage_bytes)
     useful = marked.where(F.col("telling") | (F.size("blocks") > 0))
-    by_line = materialize(useful.select("key", "place", "first", "telling", "blocks"))
-    by_block = _with_first_holder(by_line.select("key", "place", "telling", F.explode("blocks").alias("hash")))
+    by_line = materialize(useful.select("key", "length", "first", "telling", "blocks"))
+    by_block = _with_first_holder(by_line.select("key", "length", "telling", F.explode("blocks").alias("hash")))
 
     anchors = stack([by_line, by_block]).where(F.col("telling") & is_seen)
-    return anchors.groupBy("key", F.col("first.key").alias("earlier")).agg(
-        _around("place").alias("span"), _around("first.place").alias("earlier_span")
-    )
+    sides = F.struct("length", "key"), F.struct("first.length", "first.key")
+    host, guest = F.greatest(*sides), F.least(*sides)
+    pairs = anchors.select(host["key"], guest["key"], host["length"], guest["length"])
+    return pairs.toDF("host", "guest", "host_length", "guest_length").distinct()
 
 
 def _with_first_holder(rows: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` occurs more than once, with its ``frequency`` and its ``first`` key and place."""
-    holders = rows.groupBy("hash").agg(F.count("*").alias("frequency"), F.min(F.struct("key", "place")).alias("first"))
+    """The rows whose ``hash`` occurs more than once, with its ``frequency`` and the ``first`` document to hold it."""
+    holders = rows.groupBy("hash").agg(F.count("*").alias("frequency"), F.min(F.struct("key", "length")).alias("first"))
     repeated = materialize(holders.where(F.col("frequency") > 1))
     # The frequencies already tell which hashes would crowd a task. Their rows are joined where they lie.
     crowded = repeated.where(F.col("frequency") > MIN_ROWS_PER_SALT).orderBy(F.desc("frequency"), "hash")
@@ -151,31 +150,48 @@ def _with_blocks(lines: DataFrame, *least_bytes: int) -> DataFrame:
     return stretched.withColumn("blocks", F.array_distinct(F.transform(blocks, lambda block: hashed(block.lines))))
 
 
-def _around(place: str) -> Column:
-    start = F.greatest(F.min(place) - _CONTEXT_LINES, F.lit(0))
-    return F.struct(start.alias("start"), (F.max(place) + _CONTEXT_LINES + 1 - start).alias("length"))
-
-
-def _within(lines: str, span: str) -> Column:
-    return F.slice(lines, F.col(span)["start"] + 1, F.col(span)["length"])
-
-
-def _common_lines(
-    earlier: list[int], later: list[int], sizes: list[int], min_block_bytes: int, passage_bytes: int
-) -> list[int]:
-    rules = (
-        (aligned_blocks(earlier, later), min(min_block_bytes, sum(sizes))),
-        (moved_blocks(earlier, later), passage_bytes),
-    )
-    # Moved blocks can overlap many times over, so no line is summed or listed once per block.
-    before, common = [0, *accumulate(sizes)], set()
-    for blocks, least in rules:
-        listed = 0
-        for block in blocks:
-            if before[block.stop] - before[block.start] >= least:
-                common.update(range(max(block.start, listed), block.stop))
-                listed = block.stop
-    return sorted(common)
+def _parties(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each ``party`` is the outline of a host, followed by those of some guests. A busy host gives many parties."""
+    most_lines = F.greatest(F.max("host_length"), F.lit(LINES_PER_PARTY))
+    hosts = materialize(pairs.groupBy("host").agg(F.ceil(F.sum("guest_length") / most_lines).alias("parties")))
+    counted = lookup_join(pairs.select("host", "guest"), materialize(hosts.where("parties > 1")), ["host"])
+    number = F.pmod(F.xxhash64("guest"), F.coalesce("parties", F.lit(1))).alias("number")
+
+    def outlines_as(role: str) -> DataFrame:
+        return outlines.select(F.col("key").alias(role), F.struct("key", "hashes", "sizes").alias("outline"))
+
+    invited = lookup_join(counted.select("host", "guest", number), outlines_as("guest"), ["guest"], "inner")
+    guest = F.col("outline").withField("is_later", F.col("guest") > F.col("host"))
+    guests = invited.groupBy("host", "number").agg(F.collect_list(guest).alias("guests"))
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parties") - 1))
+    hosted = hosts.join(outlines_as("host"), "host").withColumn("number", numbers).join(guests, ["host", "number"])
+    host = F.col("outline").withField("is_later", F.lit(False))
+    return hosted.select(F.concat(F.array(host), "guests").alias("party"))
+
+
+def _unpacked(parties: pa.Array, passage_bytes: int) -> Iterator[list[tuple[Outline, bool]]]:
+    """The members of each party: their outlines, and whether they are later than the host."""
+    members = pc.list_flatten(parties)
+    columns = (members.field(name).to_numpy(zero_copy_only=False) for name in ("hashes", "sizes", "is_later"))
+    each = ((Outline(hashes.tolist(), sizes.tolist(), passage_bytes), later) for hashes, sizes, later in zip(*columns))
+    return (list(islice(each, size)) for size in pc.list_value_length(parties).to_pylist())
+
+
+def _deleted_in(party: list[tuple[Outline, bool]], min_block_bytes: int) -> list[list[int]]:
+    """The lines that each member loses: the host to the earlier guests, and the later guests to the host."""
+    (host, _), *guests = party
+    of_host = _common_lines([guest for guest, is_later in guests if not is_later], host, min_block_bytes)
+    return [of_host, *(_common_lines([host], guest, min_block_bytes) if is_later else [] for guest, is_later in guests)]
+
+
+def _common_lines(partners: list[Outline], later: Outline, min_block_bytes: int) -> list[int]:
+    least = min(min_block_bytes, later.size())
+    aligned = [block for earlier in partners for block in aligned_blocks(earlier, later) if later.size(block) >= least]
+    # Blocks can overlap many times over, so no line is listed once per block.
+    common = []
+    for block in sorted(aligned + moved_blocks(partners, later), key=lambda block: block.start):
+        common += range(max(block.start, common[-1] + 1 if common else 0), block.stop)
+    return common
 
 
 def _without_lines(deleted: Column) -> Column:

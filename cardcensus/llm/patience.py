@@ -1,13 +1,61 @@
-"""Patience diff of two sequences of lines, given as hashes."""
+"""Patience diff of two sequences of lines, given as hashes.
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+Once both sides are indexed, comparing them takes time in proportion to the shorter one. So a very long
+document is indexed once, and then meets each of its many partners whole.
+"""
 
-Pair = tuple[int, int]
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cached_property
+from itertools import accumulate
 
+Pair = tuple[int, int]
 
-def aligned_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[range]:
+# Stretches of lines are hashed as polynomials modulo a Mersenne prime.
+_MODULUS, _BASE = 2**89 - 1, 3**55
+
+
+class Outline:
+    """The ``hashes`` and ``sizes`` of a document's lines. A passage is a stretch of at least ``passage_bytes``."""
+
+    def __init__(self, hashes: Sequence[int], sizes: Iterable[int] = (), passage_bytes: int = 1) -> None:
+        self.hashes, self._passage_bytes = hashes, max(passage_bytes, 1)
+        self._bytes_before = list(accumulate(sizes, initial=0))
+
+    def size(self, stretch: range | None = None) -> int:
+        """The bytes of a stretch, by default of the whole document."""
+        before = self._bytes_before
+        return before[-1] if stretch is None else before[stretch.stop] - before[stretch.start]
+
+    @cached_property
+    def places(self) -> dict[int, list[int]]:
+        """Where each line stands."""
+        places = defaultdict(list)
+        for place, line in enumerate(self.hashes):
+            places[line].append(place)
+        return places
+
+    @cached_property
+    def passages(self) -> dict[tuple[int, int], list[range]]:
+        """The shortest passage that begins with each line and the shortest that ends with it, by length and hash.
+
+        Every line of a passage lies in one of these that is part of that passage.
+        """
+        before, least = self._bytes_before, self._passage_bytes
+        onward = ((start, bisect_left(before, size + least)) for start, size in enumerate(before))
+        back = ((bisect_right(before, size - least) - 1, stop) for stop, size in enumerate(before))
+        prefixes = list(accumulate(self.hashes, lambda total, line: (total * _BASE + line) % _MODULUS, initial=0))
+        powers = list(accumulate(self.hashes, lambda power, _: power * _BASE % _MODULUS, initial=1))
+        passages = defaultdict(list)
+        for start, stop in {*onward, *back}:
+            if start >= 0 and stop < len(before):
+                hashed = (prefixes[stop] - prefixes[start] * powers[stop - start]) % _MODULUS
+                passages[stop - start, hashed].append(range(start, stop))
+        return passages
+
+
+def aligned_blocks(earlier: Outline, later: Outline) -> list[range]:
     """The stretches of ``later`` that the alignment pairs, line for line, with a stretch of ``earlier``."""
     blocks, last = [], None
     for left, right in align(earlier, later):
@@ -17,90 +65,52 @@ def aligned_blocks(earlier: Sequence[int], later: Sequence[int]) -> list[range]:
     return blocks
 
 
-def moved_blocks(earlier: Sequence[int], later: Sequence[int]) -> Iterator[range]:
-    """Stretches of ``later`` that ``earlier`` has in any place, which an alignment can't pair if they cross.
+def moved_blocks(partners: Iterable[Outline], later: Outline) -> list[range]:
+    """Overlapping stretches that cover the passages of ``later`` which a partner has in any place.
 
-    Every such stretch that is not part of a longer one is given, in order. They may overlap.
+    An alignment can't pair passages that cross, or that ``later`` repeats.
     """
-    moves, shorter, longest = _suffix_automaton(earlier)
-    state = length = 0
-    for place, line in enumerate(later):
-        if length and line not in moves[state]:
-            yield range(place - length, place)
-        while state and line not in moves[state]:
-            state = shorter[state]
-            length = longest[state]
-        if line in moves[state]:
-            state, length = moves[state][line], length + 1
-    if length:
-        yield range(len(later) - length, len(later))
-
-
-def align(earlier: Sequence[int], later: Sequence[int]) -> list[Pair]:
+    shared = set().union(*(earlier.passages.keys() & later.passages.keys() for earlier in partners))
+    return [stretch for passage in shared for stretch in later.passages[passage]]
+
+
+def align(earlier: Outline, later: Outline) -> list[Pair]:
     """Places of equal lines, rising on both sides.
 
     Equal lines at either end are paired first, then the longest rising run of lines that occur once
     on each side. The gaps between those are aligned in the same way.
     """
-    pairs, gaps = [], [(range(len(earlier)), range(len(later)))]
+    old, new = earlier.hashes, later.hashes
+    pairs, gaps = [], [(range(len(old)), range(len(new)))]
     while gaps:
         left, right = gaps.pop()
-        while left and right and earlier[left[0]] == later[right[0]]:
+        while left and right and old[left[0]] == new[right[0]]:
             pairs.append((left[0], right[0]))
             left, right = left[1:], right[1:]
-        while left and right and earlier[left[-1]] == later[right[-1]]:
+        while left and right and old[left[-1]] == new[right[-1]]:
             pairs.append((left[-1], right[-1]))
             left, right = left[:-1], right[:-1]
-        if anchors := _longest_rising(_counterparts(earlier, left, later, right)):
+        if left and right and (anchors := _longest_rising(_counterparts(earlier, left, later, right))):
             pairs += anchors
             fences = [(left.start - 1, right.start - 1), *anchors, (left.stop, right.stop)]
             gaps += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(fences, fences[1:])]
     return sorted(pairs)
 
 
-def _suffix_automaton(lines: Sequence[int]) -> tuple[list[dict[int, int]], list[int], list[int]]:
-    """An index of all stretches of ``lines``, built in linear time however often a line repeats.
-
-    A state stands for the stretches that end in the same places, state 0 for the empty one. Each has the state
-    that a further line leads to, the state of its next shorter ending, and the length of its longest stretch.
-    """
-    moves, shorter, longest = [{}], [-1], [0]
-
-    def new_state(onward: dict[int, int], ending: int, length: int) -> int:
-        moves.append(onward)
-        shorter.append(ending)
-        longest.append(length)
-        return len(moves) - 1
-
-    whole = 0
-    for line in lines:
-        state, whole = whole, new_state({}, 0, longest[whole] + 1)
-        while state >= 0 and line not in moves[state]:
-            moves[state][line] = whole
-            state = shorter[state]
-        if state < 0:
-            continue
-        known = shorter[whole] = moves[state][line]
-        if longest[known] > longest[state] + 1:
-            split = new_state(dict(moves[known]), shorter[known], longest[state] + 1)
-            shorter[known] = shorter[whole] = split
-            while state >= 0 and moves[state][line] == known:
-                moves[state][line] = split
-                state = shorter[state]
-    return moves, shorter, longest
-
-
-def _counterparts(earlier: Sequence[int], left: range, later: Sequence[int], right: range) -> list[Pair]:
+def _counterparts(earlier: Outline, left: range, later: Outline, right: range) -> list[Pair]:
     """Pairs of lines that are unique on both sides; failing any, each line's nth occurrence with its nth."""
-    places, seen, pairs = defaultdict(list), Counter(), []
-    for place in left:
-        places[earlier[place]].append(place)
-    for place in right:
-        line = later[place]
-        if seen[line] < len(places.get(line, ())):
-            pairs.append((places[line][seen[line]], place))
-        seen[line] += 1
-    return [pair for pair in pairs if seen[later[pair[1]]] == len(places[later[pair[1]]]) == 1] or pairs
+
+    def within(places: list[int], stretch: range) -> range:
+        return range(bisect_left(places, stretch.start), bisect_left(places, stretch.stop))
+
+    shorter, stretch, other = (earlier, left, later) if len(left) < len(right) else (later, right, earlier)
+    unique, repeated = [], []
+    for line in filter(other.places.__contains__, set(shorter.hashes[stretch.start : stretch.stop])):
+        old, new = earlier.places[line], later.places[line]
+        in_left, in_right = within(old, left), within(new, right)
+        found = unique if len(in_left) == len(in_right) == 1 else repeated
+        found.extend((old[first], new[second]) for first, second in zip(in_left, in_right))
+    return sorted(unique or repeated, key=lambda pair: pair[1])
 
 
 def _longest_rising(pairs: list[Pair]) -> list[Pair]:
