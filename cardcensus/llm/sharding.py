@@ -22,8 +22,6 @@ from cardcensus.sources.scratch import materialize
 
 DIMENSIONS = ("source", "lang", "n_chars")
 MAX_SHARDS = 2**20
-# Equal texts stay in one shard if together they fill no more than this share of it.
-GROUP_SHARE = 0.05
 
 # A point's key in a dimension is its coordinate, followed by this many bits of a hash that breaks ties.
 _BITS = 31
@@ -40,13 +38,18 @@ class _Search(NamedTuple):
     wanted: float
 
 
+# For each node that is split: the dimension, the greatest key that goes left, and the right child.
+_Level = dict[int, tuple[int, int, int]]
+
+
 def assign_shards(
     docs: DataFrame, shards: int | None = None, target_bytes: int = 2**30, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
     """Add ``size``, the bytes of the text plus one, and ``shard``, counted from 0.
 
-    There are ``shards`` leaves, or as many as bring each down to ``target_bytes``. A shard misses the
-    mean by no more than the largest document, or group of equal texts that is kept together.
+    There are ``shards`` leaves, or as many as bring each down to ``target_bytes``. Equal texts are
+    weighed as one point, and so share a shard; only a group larger than a whole shard has to be cut,
+    and its rows are placed one by one. A shard misses the mean by no more than the largest point.
     Numbers and times are scaled to their range; other values are placed by hash, which keeps equal
     ones together. Null lies at the low end. Ties are split by the hash of id and text, so a hot
     source spans as many shards as it needs. Repeated rows each count, and share a shard.
@@ -61,7 +64,7 @@ def assign_shards(
         raise ValueError(f"There must be 1 to {MAX_SHARDS} shards, not {shards}.")
 
     groups = rows.groupBy("key").agg(F.min("keys").alias("note"), F.count("*").alias("n"), F.sum("size").alias("size"))
-    homes = materialize(groups.where((F.col("n") > 1) & (F.col("size") <= GROUP_SHARE * total / shards)))
+    homes = materialize(groups.where((F.col("n") > 1) & (F.col("size") <= total / shards)))
     at_home = attach(rows, F.col("key"), homes, "home")
     points = materialize(at_home.select(F.coalesce("home", "keys").alias("keys"), "size"))
 
@@ -102,26 +105,34 @@ def _top_bits(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - _BITS)
 
 
-def _grow_tree(points: DataFrame, n_dimensions: int, shards: int) -> list[DataFrame]:
+def _grow_tree(points: DataFrame, n_dimensions: int, shards: int) -> list[_Level]:
     """The cuts of each level. A node is named by its first shard; ``leaves`` has how many it must become."""
     levels, leaves = [], {0: shards}
     points = points.withColumn("node", F.lit(0))
     while leaves := {node: count for node, count in leaves.items() if count > 1}:
         cuts = _medians(points, _widest(points, n_dimensions, leaves))
-        splits = [(node, (dimension, cut, node + leaves[node] // 2)) for node, dimension, cut in cuts]
-        columns = "node int, split struct<dimension: int, cut: long, right: int>"
-        levels.append(literal_rows(points.sparkSession, splits, columns))
+        levels.append({node: (dimension, cut, node + leaves[node] // 2) for node, dimension, cut in cuts})
         points = _descend(points, levels[-1], "node", "keys")
-        lefts = {node: right - node for node, (_, _, right) in splits}
-        leaves = lefts | {right: leaves[node] - lefts[node] for node, (_, _, right) in splits}
+        lefts = {node: right - node for node, (_, _, right) in levels[-1].items()}
+        leaves = lefts | {right: leaves[node] - lefts[node] for node, (_, _, right) in levels[-1].items()}
     return levels
 
 
-def _descend(rows: DataFrame, level: DataFrame, node: str, keys: str) -> DataFrame:
-    parent, name = spare_name(), spare_name()
-    joined, split = rows.join(F.broadcast(level.toDF(parent, name)), F.col(node) == F.col(parent), "left"), F.col(name)
+def _descend(rows: DataFrame, level: _Level, node: str, keys: str) -> DataFrame:
+    name = spare_name()
+    joined, split = _with_values_of(rows, node, level, name, "dimension: int, cut: long, right: int"), F.col(name)
     child = F.when(F.col(keys)[split.dimension] > split.cut, split.right).otherwise(F.col(node))
-    return joined.withColumn(node, child).drop(parent, name)
+    return joined.withColumn(node, child).drop(name)
+
+
+def _with_values_of(rows: DataFrame, node: str, values: dict[int, tuple], name: str, fields: str) -> DataFrame:
+    """Add the struct ``name``: the values of the row's node, or null. Those of a single node need no join."""
+    if len(values) == 1:
+        ((only, own),) = values.items()
+        return rows.withColumn(name, F.when(F.col(node) == only, F.struct(*map(F.lit, own)).cast(f"struct<{fields}>")))
+    number = spare_name()
+    listed = literal_rows(rows.sparkSession, values.items(), f"{number} int, {name} struct<{fields}>")
+    return rows.join(F.broadcast(listed), F.col(node) == F.col(number), "left").drop(number)
 
 
 def _widest(points: DataFrame, n_dimensions: int, leaves: dict[int, int]) -> list[_Search]:
@@ -152,8 +163,9 @@ def _medians(points: DataFrame, searches: list[_Search]) -> list[tuple[int, int,
 def _median_bins(points: DataFrame, searches: list[_Search]) -> DataFrame:
     """Each search narrowed to the bin that holds its median, and the bytes in that bin."""
     bins = max(_BINS_PER_PASS // len(searches), 64)
-    sought = literal_rows(points.sparkSession, searches, "node int, dimension int, low long, high long, wanted double")
-    keyed = points.join(F.broadcast(sought), "node").withColumn("key", F.col("keys")[F.col("dimension")])
+    by_node = {search.node: search[1:] for search in searches}
+    sought = _with_values_of(points, "node", by_node, "search", "dimension: int, low: long, high: long, wanted: double")
+    keyed = sought.select("node", "keys", "size", "search.*").withColumn("key", F.col("keys")[F.col("dimension")])
     bin_of = F.expr(f"(key - low) div ((high - low) div {bins} + 1)").alias("bin")
     histogram = (
         keyed.where(F.col("key").between(F.col("low"), F.col("high")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardcensus.llm.queries import document_shards
 from cardcensus.llm.sharding import assign_shards, number_slots, write_shards
 from tests.llm.support import ODD_ROWS, SAMPLE, corpus, prose, rows_of, sample_texts
-from tests.support import sample
+from tests.support import plan_of, sample
 
 
 def by_shard(rows: list, column: str) -> dict[int, list]:
@@ -19,10 +19,30 @@ def by_shard(rows: list, column: str) -> dict[int, list]:
     return dict(sorted(shards.items()))
 
 
-def assert_balanced(rows: list, shards: int) -> None:
-    sizes, loads = [row["size"] for row in rows], by_shard(rows, "size")
+def assert_balanced(rows: list, shards: int, text: str = "text") -> None:
+    """Groups that fit into a shard are whole, and no shard misses the mean by more than the largest of them."""
+    groups, loads = defaultdict(list), by_shard(rows, "size")
+    for row in rows:
+        groups[row[text], row["size"]].append(row["shard"])
+    mean = sum(row["size"] for row in rows) / shards
+    fitting = [(size * len(homes), set(homes)) for (_, size), homes in groups.items() if size * len(homes) <= mean]
+    assert all(len(homes) == 1 for _, homes in fitting)
+    largest = max(*(size for size, _ in fitting), *(row["size"] for row in rows))
     assert list(loads) == list(range(shards))
-    assert all(abs(sum(load) - sum(sizes) / shards) <= max(sizes) for load in loads.values())
+    assert all(abs(sum(load) - mean) <= largest for load in loads.values())
+
+
+def plain_tree(points: list[tuple], first: int, leaves: int) -> dict[str, int]:
+    """The shard of each text, for points of coordinates, bytes and text, by sorting every node."""
+    if leaves == 1 or not points:
+        return {text: first for _, _, text in points}
+    widths = [max(side) - min(side) for side in zip(*(place for place, _, _ in points))]
+    ordered = sorted(points, key=lambda point: point[0][widths.index(max(widths))])
+    wanted, cut = sum(size for _, size, _ in points) * (leaves // 2) / leaves, 0
+    while cut < len(ordered) and wanted >= ordered[cut][1] / 2:
+        wanted, cut = wanted - ordered[cut][1], cut + 1
+    half = leaves // 2
+    return plain_tree(ordered[:cut], first, half) | plain_tree(ordered[cut:], first + half, leaves - half)
 
 
 def assert_gapless(rows: list) -> None:
@@ -42,6 +62,23 @@ def test_the_widest_dimension_is_split(spark):
     assert all(row["shard"] == 2 * (row["x"] >= 8) + (row["doc_id"] >= 128) for row in rows)
 
 
+@pytest.mark.parametrize("shards", [7, 16])
+def test_shards_are_the_leaves_of_a_sequential_tree(spark, shards):
+    rng, count = random.Random(4), 600
+    texts = [f"{group} " * (1 + group % 23) for group in rng.choices(range(400), k=count)]
+    places = list(zip(*(rng.sample(range(10**6), count) for _ in "xyz")))
+    rows = [(number, text, *place) for number, (text, place) in enumerate(zip(texts, places))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, x int, y int, z int")
+    placed = assign_shards(docs, shards, dimensions=["x", "y", "z"])
+    assert "NestedLoopJoin" not in plan_of(placed)
+
+    ranges, groups = [(min(side), max(side)) for side in zip(*places)], defaultdict(list)
+    for text, place in zip(texts, places):
+        groups[text].append([(value - low) / (high - low) for value, (low, high) in zip(place, ranges)])
+    expected = plain_tree([(min(own), (len(text) + 1) * len(own), text) for text, own in groups.items()], 0, shards)
+    assert dict(placed["doc_id", "shard"].collect()) == dict(enumerate(map(expected.get, texts)))
+
+
 def test_leaves_reach_the_target_despite_a_hot_source_and_many_copies(spark, as_if_large, tmp_path):
     rng = random.Random(1)
     texts = [prose(rng, rng.randrange(60)) + str(number) for number in range(2000)] + ["a flood of copies " * 9] * 1500
@@ -72,5 +109,5 @@ def test_the_query_on_the_sample(spark):
     rows = document_shards(spark, sample(SAMPLE)).collect()
     expected = {key: (len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in sample_texts().items()}
     assert len(rows) == len(expected) and {row.doc_id: (row["size"], row.text_crc32) for row in rows} == expected
-    assert_balanced(rows, 16)
+    assert_balanced(rows, 16, "text_crc32")
     assert_gapless(rows)
