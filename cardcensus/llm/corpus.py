@@ -1,7 +1,5 @@
 """Reading a corpus, and telling its documents apart."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +34,3 @@ def document_key() -> Column:
 def text_digest() -> Column:
     """Stands for the text where equal texts are grouped."""
     return F.unhex(F.sha2(whole_text(), 256))
-
-
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), use)[0]

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import whole_text, with_value
+from cardcensus.functions.values import with_value
+from cardcensus.llm.corpus import whole_text
 from cardcensus.operators.sparse_join import spare_name
 
 SKETCH_SIZE = 64
@@ -49,6 +50,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
     """The sketch of a whole text, whose words are parted by white space and taken in lower case.
 
     A text with too few words is one shingle. A null text, or one without words, has the empty sketch.
+    Scripts that are written without spaces need them put in first, or a whole line counts as one word.
     """
 
     def shingles(words: Column) -> Column:

@@ -2,14 +2,23 @@
 
 A list's history is a table of dated entries: ``list_name``, ``pattern``, ``action``, ``dated_at`` and,
 optionally, ``expires_at``. A pattern is a domain, which covers its subdomains, with or without a path,
-which covers all below it. Case, scheme, user, port, query, fragment and repeated slashes don't count;
-percent escapes and dot segments are resolved.
+which covers all below it. A pattern with a query covers the URLs of exactly its path that have all its parameters.
+
+URLs are read as browsers read them. Case, scheme, user, port, fragment, repeated slashes, tabs, line breaks and
+outer control characters don't count. A backslash is a slash, percent escapes and dot segments are resolved, and
+hosts are compared in their ASCII form.
 """
 
+import re
+import stringprep
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardcensus.llm.corpus import with_value
+from cardcensus.functions.values import with_value
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.sparse_join import attach, split_by_key
@@ -19,7 +28,9 @@ from cardcensus.sources.scratch import materialize
 ACTIONS = ("remove", "allow", "block")
 
 _NEVER = 2**63 - 1
-_HOST_AND_PATH = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
+_IGNORED = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z|[\t\n\r]"
+_SCHEME = r"(?:https?:/*+|(?:[a-z][a-z0-9+.-]*:)?//)?"
+_HOST_PATH_AND_QUERY = rf"^{_SCHEME}(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^?#]*)\??([^#]*)"
 _LISTING = ["list_name", "pattern"]
 
 
@@ -32,10 +43,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     list name is the empty one.
     """
     expiry = _micros("expires_at") if "expires_at" in entries.columns else F.lit(None)
-    labels, segments = _labels_and_segments(F.col("pattern"))
-    dated = entries.where(F.size(labels) > 0).select(
+    parts = F.col("pattern")
+    parsed = entries.withColumn("pattern", _parts(parts)).where(F.size(parts.labels) > 0)
+    dated = parsed.select(
         F.coalesce("list_name", F.lit("")).alias("list_name"),
-        _pattern(labels, segments).alias("pattern"),
+        _pattern(parts.labels, parts.segments, parts.parameters).alias("pattern"),
         _micros("dated_at").alias("start"),
         _strength(F.lower("action")).alias("strength"),
         F.coalesce(expiry, F.lit(_NEVER)).alias("expiry"),
@@ -56,9 +68,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to ``captures`` (``url``, ``fetched_at``) the deciding validity interval ``rule``, and ``blocked``.
 
     Of the entries that cover the URL and were valid at the time, the one with the longest domain
-    decides, then the longest path, then 'block' before 'allow', then the last list by name. Without
-    any, as for a null time or a null or hostless URL, ``rule`` is null and the capture isn't blocked.
-    Every row is returned, repeated ones too.
+    decides, then the longest path, the most parameters, 'block' before 'allow', and the last list by
+    name. Without any, as for a null time or a null or hostless URL, ``rule`` is null and the capture
+    isn't blocked. Every row is returned, repeated ones too.
     """
     intervals = materialize(validity_intervals(entries))
     key = F.struct(F.col("url").cast("string").alias("url"), _micros("fetched_at").alias("time"))
@@ -70,26 +82,41 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """A row for each capture and each listing that ever covered it, with the ``depth`` of the pattern."""
-    labels, segments = _labels_and_segments(F.col("pattern"))
-    most_labels, most_segments = intervals.agg(F.max(F.size(labels)), F.max(F.size(segments))).first()
-
-    def covering(parts: Column) -> Column:
-        """All domains above the host with all folders above the path, as deep as any pattern goes."""
-
-        def at(n_labels: Column, n_segments: Column) -> Column:
-            pattern = _pattern(F.slice(parts[0], -n_labels, n_labels), F.slice(parts[1], 1, n_segments))
-            return F.struct(pattern.alias("pattern"), F.array(n_labels, n_segments).alias("depth"))
+    """A row for each capture and each listing that ever covered it, with the ``depth`` of the pattern.
 
-        hosts = F.sequence(F.lit(1), F.least(F.size(parts[0]), F.lit(most_labels or 1)))
-        paths = F.sequence(F.lit(0), F.least(F.size(parts[1]), F.lit(most_segments or 0)))
-        patterns = F.transform(hosts, lambda n_labels: F.transform(paths, lambda n_segments: at(n_labels, n_segments)))
-        return F.when(F.size(parts[0]) > 0, F.flatten(patterns))
-
-    possible = captures.select("key", F.inline(with_value(F.array(*_labels_and_segments(F.col("key.url"))), covering)))
-    listings = materialize(intervals.select(*_LISTING).distinct())
-    likely = materialize(split_by_key(possible, F.col("pattern"), listings.select("pattern"))[0])
-    return lookup_join(likely, listings, ["pattern"], "inner")
+    A pattern with a query is sought under its longest parameter; its others are checked after the join.
+    """
+    address, query = F.substring_index("pattern", "?", 1), F.split_part("pattern", F.lit("?"), F.lit(2))
+    required = F.array_remove(F.split(query, "&"), "")
+    longest = F.array_max(F.transform(required, lambda own: F.struct(F.length(own), own.alias("own")))).own
+    n_labels = F.size(F.split(F.substring_index(address, "/", 1), r"\."))
+    described = {
+        "sought": F.concat_ws("?", address, longest),
+        "required": required,
+        "depth": F.array(n_labels, F.size(F.split(address, "/")) - 1, F.size(required)),
+    }
+    listings = materialize(intervals.select(*_LISTING).distinct().withColumns(described))
+    deepest = listings.agg(*(F.max(F.col("depth")[nth]) for nth in range(3))).first()
+
+    parsed = captures.select("key", _parts(F.col("key.url")).alias("parts"))
+    possible = parsed.select("key", "parts.parameters", F.explode(_covering(F.col("parts"), *deepest)).alias("sought"))
+    likely = materialize(split_by_key(possible, F.col("sought"), listings.select("sought"))[0])
+    found = lookup_join(likely, listings, ["sought"], "inner")
+    return found.where(F.size(F.array_except("required", "parameters")) == 0).select("key", *_LISTING, "depth")
+
+
+def _covering(parts: Column, most_labels: int | None, most_segments: int | None, most_parameters: int | None) -> Column:
+    """All domains above the host, as deep as any pattern goes, with all folders above the path and each parameter."""
+
+    def under(n_labels: Column) -> Column:
+        labels = F.slice(parts.labels, -n_labels, n_labels)
+        depths = F.sequence(F.lit(0), F.least(F.size(parts.segments), F.lit(most_segments or 0)))
+        folders = F.transform(depths, lambda depth: _pattern(labels, F.slice(parts.segments, 1, depth)))
+        queries = F.transform(parts.parameters, lambda own: _pattern(labels, parts.segments, F.array(own)))
+        return F.concat(folders, queries) if most_parameters else folders
+
+    hosts = F.sequence(F.lit(1), F.least(F.size(parts.labels), F.lit(most_labels or 1)))
+    return F.when(F.size(parts.labels) > 0, F.flatten(F.transform(hosts, under)))
 
 
 def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -107,13 +134,22 @@ def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
     return matched.where(F.col("key").isNotNull() & F.col("rule").isNotNull() & still_valid)
 
 
-def _labels_and_segments(url: Column) -> tuple[Column, Column]:
-    """The labels of a URL's host and the segments of its path. A part with a broken escape is left undecoded."""
+def _parts(url: Column) -> Column:
+    """The ``labels`` of a URL's host, the ``segments`` of its path and the ``parameters`` of its query, sorted.
+
+    A part with a broken escape is left undecoded, and an escaped '?' or '&' never becomes a separator.
+    """
+    plain = F.translate(F.lower(F.regexp_replace(url, _IGNORED, "")), "\\", "/")
 
-    def parts(group: int, separator: str) -> Column:
-        raw = F.regexp_extract(F.lower(F.trim(url)), _HOST_AND_PATH, group)
-        decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2b")))), raw)
-        return F.array_remove(F.split(decoded, separator), "")
+    def decoded(group: int) -> Column:
+        def decode(raw: Column) -> Column:
+            guarded = F.regexp_replace(F.replace(raw, F.lit("+"), F.lit("%2b")), "%(?=3f|26)", "%25")
+            return F.coalesce(F.lower(F.try_url_decode(guarded)), raw)
+
+        return with_value(F.regexp_extract(plain, _HOST_PATH_AND_QUERY, group), decode)
+
+    def pieces(text: Column, separator: str) -> Column:
+        return F.array_remove(F.split(text, separator), "")
 
     def walk(kept: Column, segment: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
@@ -123,11 +159,33 @@ def _labels_and_segments(url: Column) -> tuple[Column, Column]:
         walked = F.aggregate(segments, F.array().cast("array<string>"), walk)
         return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
 
-    return parts(1, r"\."), with_value(F.array_remove(parts(2, "/"), "."), resolved)
+    return F.struct(
+        pieces(F.arrow_udf(_ascii_hosts, "string")(F.make_valid_utf8(decoded(1))), r"\.").alias("labels"),
+        with_value(F.array_remove(pieces(decoded(2), "/"), "."), resolved).alias("segments"),
+        F.array_sort(F.array_distinct(pieces(decoded(3), "&"))).alias("parameters"),
+    )
+
+
+def _ascii_hosts(hosts: pa.Array) -> pa.Array:
+    """Hosts as the name system knows them. Only those beyond ASCII leave Arrow."""
+    is_foreign = pc.fill_null(pc.invert(pc.string_is_ascii(hosts)), False)
+    encoded = [_ascii_host(host) for host in hosts.filter(is_foreign).to_pylist()]
+    return pc.replace_with_mask(hosts, is_foreign, pa.array(encoded, hosts.type))
+
+
+def _ascii_host(host: str) -> str:
+    visible = "".join(letter for letter in host if not stringprep.in_table_b1(letter))
+    labels = re.split("[.\N{IDEOGRAPHIC FULL STOP}]", unicodedata.normalize("NFKC", visible).lower())
+    # No name server knows a label of more than 63 letters, and encoding one takes quadratic time.
+    encoded = (own if own.isascii() or len(own) > 63 else f"xn--{own.encode('punycode').decode()}" for own in labels)
+    return ".".join(encoded)
 
 
-def _pattern(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.array_join(labels, "."), segments)
+def _pattern(labels: Column, segments: Column, parameters: Column | None = None) -> Column:
+    address = F.concat_ws("/", F.array_join(labels, "."), segments)
+    if parameters is None:
+        return address
+    return F.concat_ws("?", address, F.when(F.size(parameters) > 0, F.array_join(parameters, "&")))
 
 
 def _strength(action: Column) -> Column:

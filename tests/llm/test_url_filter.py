@@ -98,6 +98,52 @@ def test_odd_urls(spark):
     assert [row["blocked"] for row in found] == [*verdicts.values(), False]
 
 
+def test_urls_are_read_as_a_browser_reads_them(spark):
+    verdicts = {
+        "https://bad.example\\x": True,
+        "https://bad.example\\@ok.example/": True,
+        "https://ok.example\\@bad.example/": False,
+        "https:\\\\bad.example": True,
+        "https:bad.example": True,
+        "https:///bad.example": True,
+        "\thttps://bad.example/": True,
+        "https://bad.example\n": True,
+        "\x01 ht\ttps://b\r\nad.example \x00": True,
+        "https://ｂａｄ。example/": True,
+        "https://b\N{SOFT HYPHEN}ad.example/": True,
+        "https://xn--bcher-kva.example/": True,
+        "https://www.BÜCHER.example/": True,
+        "https://b%C3%BCcher.example/": True,
+        "https://bu\N{COMBINING DIAERESIS}cher.example/": True,
+        "https://bucher.example/": False,
+        "https://straße.example/": True,
+        "https://strasse.example/": False,
+    }
+    blocked = ("bad.example", "bücher.example", "xn--strae-oqa.example")
+    found = judged(spark, [(url, at(1)) for url in verdicts], [("list", own, "block", at(0), None) for own in blocked])
+    assert dict(zip(verdicts, (row["blocked"] for row in found))) == verdicts
+
+
+def test_an_entry_with_a_query_covers_only_urls_with_its_parameters(spark):
+    verdicts = {
+        "tube.example/watch?v=bad": True,
+        "m.tube.example/watch?t=9&v=b%61d#top": True,
+        "tube.example/watch?v=good": False,
+        "tube.example/watch?v=badge": False,
+        "tube.example/watch?q=x%26v=bad": False,
+        "tube.example/watch%3Fv=bad": False,
+        "tube.example/watch": False,
+        "tube.example/watch/later?v=bad": False,
+        "tube.example/watch?v=bad&t=9&cut=1": False,
+        "tube.example/list?b=22&c=3&a=1": True,
+        "tube.example/list?b=22": False,
+    }
+    actions = {"watch?v=bad": "block", "watch?v=bad&cut=1": "allow", "list?a=1&b=22": "block"}
+    entries = [("list", f"tube.example/{path}", action, at(0), None) for path, action in actions.items()]
+    found = judged(spark, [(url, at(1)) for url in verdicts], entries)
+    assert dict(zip(verdicts, (row["blocked"] for row in found))) == verdicts
+
+
 @pytest.mark.parametrize("captures", [[], [("http://a.example", at(1))]])
 def test_empty_tables(spark, captures):
     entries = [] if captures else [("list", "a.example", "block", at(0), None)]
