@@ -93,7 +93,7 @@ def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty:
     """Add ``secrets``, an ``array<struct<kind, start, end, novelty>>`` ordered by start and then kind.
 
     Spans count code points, end exclusive, and cover the secret without the name it is assigned to.
-    All matches of ``KNOWN_FORMS`` are reported. Any other string of 16 or more token characters in a
+    All matches of ``KNOWN_FORMS`` are reported, unmeasured. Any other string of 16 or more token characters in a
     sensitive context is reported as 'novel' if its novelty reaches ``min_novelty``; novelty is about 1
     for random characters, and near 0 for what the compressor already knows. The context reaches to a value
     below its key and along the lines of a key block. A value assigned to a keyword is measured whole if it
@@ -173,7 +173,7 @@ def _random_like(candidate: str) -> str:
 
 def _findings(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
     found = [
-        (kind, *match.span(1), meter.novelty(text, *match.span(1)))
+        (kind, *match.span(1), None)
         for kind, (pattern, least) in KNOWN_FORMS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
