@@ -1,10 +1,11 @@
 """Upserts: the effect of applying records one by one, computed for all of them at once.
 
-A batch is first folded to one row per key by a single aggregation, however many records a key has,
-and then joined with the stored rows of only the partitions that it falls in.
+A batch is first folded to one row per key by a single aggregation, however many records a key has. A table
+that takes revisions is then asked for the rows of just those keys, and gets only the rows that change. Any
+other is rewritten in the partitions that the batch falls in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cardcensus.operators.ordered import Ordered, numbered_in_place
+from cardcensus.operators.sparse_join import may_be_among, narrowed
 from cardcensus.operators.stack import stack
+from cardcensus.sources.layouts import Clustered
+from cardcensus.sources.revisions import ACTION, BEFORE
 from cardcensus.sources.schemas import FLAG_DEFAULTS
 from cardcensus.sources.scratch import materialize
-from cardcensus.sources.table import Table
+from cardcensus.sources.table import Table, retried
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,8 @@ class MergePolicy:
         latest: Take the greatest value, stored or given.
         stored_order: Overwritten columns that hold ``order`` in the table. If named, a record older
             than the stored row overwrites nothing, so batches may come in any order.
+        supplied_by: The same for ``if_supplied``: a struct in the table that holds, for each such
+            column, the time and id of the record that supplied it last. ``order`` begins with these two.
         replace: A matching row is dropped and inserted anew, with a new id and default values.
     """
 
@@ -46,48 +52,62 @@ class MergePolicy:
     earliest: tuple[str, ...] = ()
     latest: tuple[str, ...] = ()
     stored_order: tuple[str, ...] = ()
+    supplied_by: str | None = None
     replace: bool = False
 
 
 class Merge:
     """A batch of records, folded and numbered, that is ready to be applied to a table.
 
-    If the table has ids, new rows get those after the greatest stored one. They are numbered where
-    they lie, except that a table which has to be rewritten whole anyway gets them in key order.
+    If the table has ids, new rows get those after the greatest stored one: in key order, except in a first
+    load and in tables that arrange their files themselves, where they are numbered as they lie.
     """
 
     def __init__(self, table: Table, records: DataFrame, policy: MergePolicy) -> None:
         self._table, self._policy, self._partitions, self._last_id = table, policy, None, None
+        self._revises = table.takes_revisions and not policy.replace
         self._changes = _fold(records, policy)
-        if table.exists:
+        if not table.is_blank:
             self._changes = materialize(self._changes)
             self._partitions = table.partitions_of(self._changes)
-        self._stored = table.read_or_empty(self._partitions)
-        self._added = _added_rows(self._stored, self._changes, policy)
+        self._stored = self._concerned = table.read_or_empty(self._partitions)
+        if self._revises and not table.is_blank:
+            self._concerned = materialize(rows_with_keys_of(table, self._changes, policy.keys))
+        self._added = _added_rows(self._concerned, self._changes, policy)
         if "id" in self._stored.columns and "id" not in policy.insert_only:
             last_id, new = table.last_id(), self._added.drop("id")
-            if table.exists and not table.partitioning:
+            if table.exists and not (table.partitioning or table.layout):
                 new = new.repartitionByRange(*policy.keys)
             numbered, count = numbered_in_place(new.sortWithinPartitions(*policy.keys), "id")
             self._added, self._last_id = numbered.withColumn("id", F.col("id") + last_id), last_id + count
 
-    def apply(self, completed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Change the table, and return the rows written, each with its ``action``.
+    def apply(
+        self, completed: Callable[[DataFrame], DataFrame] = lambda rows: rows, notes: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Change the table, and return the rows of the batch's partitions, each with its ``action``.
 
         The action is inserted, updated, replaced or untouched. ``completed`` may fill in patched
-        columns from the keys, which is cheaper for the folded batch than for its records.
+        columns from the keys, which is cheaper for the folded batch than for its records. ``notes``
+        are stored with each revision.
         """
-        merged = self._stored.limit(0)
-        if self._table.exists:
-            merged = _kept_rows(self._stored, completed(self._changes), self._policy)
-        merged = stack([merged, completed(self._added)])
-        self._table.replace(merged, partitions=self._partitions, last_id=self._last_id)
-        with_note = StructType(list(self._table.stored_schema())).add("_action", "string")
-        return self._table.read(with_note, self._partitions).withColumnRenamed("_action", "action")
+        table, kept = self._table, self._stored.limit(0)
+        if not table.is_blank:
+            kept = _kept_rows(self._concerned, completed(self._changes), self._policy)
+        merged = stack([kept, completed(self._added)])
+        if not self._revises:
+            table.replace(merged.drop(BEFORE), partitions=self._partitions, last_id=self._last_id)
+            with_note = StructType(list(table.stored_schema())).add(ACTION, "string")
+            return table.read(with_note, self._partitions).withColumnRenamed(ACTION, "action")
+
+        is_same = F.struct(*self._stored.columns).eqNullSafe(F.col(BEFORE))
+        changed = merged if table.is_blank else merged.where(~is_same)
+        table.revise(changed.withColumns(notes or {}), last_id=self._last_id)
+        others = without_keys_of(self._stored, self._concerned, table.row_key).withColumn(ACTION, F.lit("untouched"))
+        return stack([others, merged.drop(BEFORE)]).withColumnRenamed(ACTION, "action")
 
 
 def merge_into(table: Table, records: DataFrame, policy: MergePolicy) -> DataFrame:
-    """Apply ``records`` to ``table`` and return the rows written, each with its ``action``."""
+    """Apply ``records`` to ``table`` and return the rows of their partitions, each with its ``action``."""
     return Merge(table, records, policy).apply()
 
 
@@ -99,20 +119,37 @@ def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str], batch: int
     rows = materialize(rows)
     partitions = table.partitions_of(rows)
     others = without_keys_of(table.read(partitions=partitions), rows, keys)
-    table.replace(others.select(*rows.columns).unionByName(rows), batch, partitions)
+    table.replace(stack([others, rows]).select(*rows.columns), batch, partitions)
 
 
 def append_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add the rows whose key the table doesn't hold yet, once each.
+    """Add the rows whose key the table doesn't hold yet, once each, even if other jobs add them at the same time.
 
     Rows with one key must be copies, and the first key column is never null. If that column grows
     with time, as arrival ids do, the table's older files are skipped.
     """
-    fresh = rows.distinct()
-    if table.exists:
-        overlap = table.read().where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
-        fresh = without_keys_of(fresh, overlap, keys)
-    table.append(fresh)
+
+    def attempt() -> None:
+        fresh = rows.distinct()
+        table.refresh()
+        if table.exists:
+            overlap = table.read().where(F.col(keys[0]) >= rows.agg(F.min(keys[0])).scalar())
+            fresh = without_keys_of(fresh, overlap, keys)
+        table.append(fresh)
+
+    retried(attempt)
+
+
+def rows_with_keys_of(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in ``batch``, which is read several times. Null equals null.
+
+    The other rows aren't shuffled. For a small batch, a clustered table doesn't even read most of them.
+    """
+    stored = table.read()
+    if isinstance(table.layout, Clustered):
+        for name in set(keys) & set(table.layout.filtered):
+            stored = stored.where(may_be_among(name, batch.select(name)))
+    return _join(narrowed(stored, batch, keys), batch.select(*keys), keys, "left_semi")
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -129,16 +166,17 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+    same_key = F.expr(" AND ".join(f"old.`{key}` <=> new.`{key}`" for key in keys))
     return left.alias("old").join(right.alias("new"), same_key, how)
 
 
 def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
-    """One row per key. Values that may be supplied as null are wrapped in a struct."""
+    """One row per key. A value that may be supplied as null is wrapped in a struct, after its record's order."""
     order = F.struct(*policy.order)
 
-    def supplied(name: str) -> Column:
-        return ~F.array_contains("omitted", name).eqNullSafe(True)
+    def last_supplied(name: str) -> Column:
+        is_omitted = F.array_contains("omitted", name) if "omitted" in records.columns else F.lit(False)
+        return F.max(F.when(is_omitted, None).otherwise(F.struct(*policy.order, name)))
 
     folds = [F.count("*").alias("_records")]
     if policy.overwrite:
@@ -146,7 +184,7 @@ def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
     if policy.insert_only:
         folds.append(F.min_by(F.struct(*policy.insert_only), order).alias("_first"))
     folds += [F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in policy.patch]
-    folds += [F.max_by(F.struct(name), F.when(supplied(name), order)).alias(name) for name in policy.if_supplied]
+    folds += [last_supplied(name).alias(name) for name in policy.if_supplied]
     folds += [F.min(name).alias(name) for name in policy.earliest]
     folds += [F.max(name).alias(name) for name in policy.latest]
     return records.groupBy(*policy.keys).agg(*folds)
@@ -154,11 +192,12 @@ def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
 
 def _kept_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
     if policy.replace:
-        return without_keys_of(stored, changes, policy.keys).withColumn("_action", F.lit("untouched"))
+        return without_keys_of(stored, changes, policy.keys).withColumn(ACTION, F.lit("untouched"))
     matched = F.col("new._records").isNotNull()
     return _join(stored, changes, policy.keys, "left").select(
-        *(_updated_value(name, matched, policy).alias(name) for name in stored.columns),
-        F.when(matched, "updated").otherwise("untouched").alias("_action"),
+        *(_updated_value(column, matched, policy).alias(column.name) for column in stored.schema),
+        F.when(matched, "updated").otherwise("untouched").alias(ACTION),
+        F.struct("old.*").alias(BEFORE),
     )
 
 
@@ -167,13 +206,14 @@ def _added_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> D
     known = _join(stored.select(*policy.keys), changes, policy.keys, "left_semi")
     if not policy.replace:
         return _new_rows(without_keys_of(changes, known, policy.keys), stored, policy)
-    replaced = known.distinct().withColumn("_action", F.lit("replaced"))
+    replaced = known.distinct().withColumn(ACTION, F.lit("replaced"))
     return _join(_new_rows(changes, stored, policy), replaced, policy.keys, "left").select(
-        *(f"old.{name}" for name in stored.columns), F.coalesce("new._action", "old._action").alias("_action")
+        *(f"old.{name}" for name in stored.columns), F.coalesce(f"new.{ACTION}", f"old.{ACTION}").alias(ACTION)
     )
 
 
-def _updated_value(name: str, matched: Column, policy: MergePolicy) -> Column:
+def _updated_value(column: StructField, matched: Column, policy: MergePolicy) -> Column:
+    name = column.name
     old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
     if name in policy.overwrite:
         if policy.stored_order:
@@ -183,7 +223,12 @@ def _updated_value(name: str, matched: Column, policy: MergePolicy) -> Column:
     if name in policy.patch:
         return F.coalesce(new, old)
     if name in policy.if_supplied:
-        return F.when(new.isNotNull(), new[name]).otherwise(old)
+        stays = new.isNull()
+        if policy.supplied_by:
+            stays |= _supplier(f"new.{name}", policy) < F.col(f"old.{policy.supplied_by}.{name}")
+        return F.when(stays, old).otherwise(new[name])
+    if name == policy.supplied_by:
+        return _suppliers(column, policy, "new.", old)
     if name in policy.earliest:
         return F.least(old, new)
     if name in policy.latest:
@@ -192,6 +237,8 @@ def _updated_value(name: str, matched: Column, policy: MergePolicy) -> Column:
 
 
 def _new_rows(changes: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
+    given = changes.columns
+
     def value(column: StructField) -> Column:
         name = column.name
         if name in policy.overwrite:
@@ -200,7 +247,25 @@ def _new_rows(changes: DataFrame, stored: DataFrame, policy: MergePolicy) -> Dat
             return F.col(f"_first.{name}")
         if name in policy.if_supplied:
             return F.col(name)[name]
-        return F.col(name) if name in changes.columns else F.lit(FLAG_DEFAULTS.get(name))
+        if name == policy.supplied_by:
+            return _suppliers(column, policy, "", F.lit(None).cast(column.dataType))
+        return F.col(name) if name in given else F.lit(FLAG_DEFAULTS.get(name))
 
     columns = (value(column).cast(column.dataType).alias(column.name) for column in stored.schema)
-    return changes.select(*columns, F.lit("inserted").alias("_action"))
+    return changes.select(*columns, F.lit("inserted").alias(ACTION))
+
+
+def _supplier(folded: str, policy: MergePolicy) -> Column:
+    """The time and id of the record that a folded value came from, as a table stores them; null if none gave one."""
+    time, record = (f"{folded}.{part}" for part in policy.order[:2])
+    return F.expr(f"CASE WHEN {folded} IS NOT NULL THEN named_struct('scraped_at', {time}, 'record_id', {record}) END")
+
+
+def _suppliers(column: StructField, policy: MergePolicy, side: str, stored: Column) -> Column:
+    """``supplied_by`` after the batch: for each field, the later of the stored supplier and the batch's."""
+
+    def later(name: str) -> Column:
+        given = name in policy.if_supplied
+        return F.greatest(stored[name], _supplier(side + name, policy)) if given else stored[name]
+
+    return F.struct(*(later(name).alias(name) for name in column.dataType.names))

@@ -30,14 +30,17 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     return F.broadcast(dimension) if estimated_bytes(dimension) <= MAX_DIMENSION_BYTES else dimension
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup under Spark's broadcast limit is left to Spark, which then doesn't shuffle the rows at
     all. Otherwise the keys are counted, and each hot key is spread over as many tasks as its size
-    calls for; only the lookup rows of those keys are copied.
+    calls for; only the lookup rows of those keys are copied. If the rows are costly to compute, the
+    keys may be ``counted`` in a table that they come from.
     """
-    hot = None if _fits_broadcast(lookup) else _hot_keys(rows, keys)
+    hot = None if _fits_broadcast(lookup) else _hot_keys(rows if counted is None else counted, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 

@@ -1,6 +1,7 @@
 """Joins for wide rows of which few have a partner: those that surely have none bypass the shuffle."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from cardcensus.sources.scratch import materialize
 # Up to this size rows are shuffled anyway: that is cheap, and spreads a few files over all cores.
 SMALL_INPUT_BYTES = 2**30
 
+# Up to this many values are written into a filter, which Parquet then checks before it reads.
+MAX_LISTED_VALUES = 1000
+
 # The Bloom filter is a table of at most this many 64-bit words, whatever it holds.
 _FILTER_WORDS = 2**20
 # With this share of its bits set, it lets half of all other keys through.
@@ -41,6 +45,27 @@ def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFra
     return rows.join(F.broadcast(bloom), held, "left_semi"), rows.join(F.broadcast(bloom), held, "left_anti")
 
 
+def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Large ``rows`` without most of those whose key ``batch`` lacks, so that a join with it shuffles few."""
+    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+        return rows
+    key = F.struct(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    return split_by_key(rows, key, batch.select(key))[0]
+
+
+def may_be_among(name: str, values: DataFrame) -> Column:
+    """A condition that holds at least where the string column ``name`` is among the ``values``.
+
+    It lists them, so that a scan skips the row groups that have none. With too many to list, it always holds.
+    """
+    found = [value for (value,) in values.select(values[0].cast("binary")).take(MAX_LISTED_VALUES + 1)]
+    if len(found) > MAX_LISTED_VALUES or None in found:
+        return F.lit(True)
+    # As hexadecimal SQL, any text is safe and the whole list reaches the JVM in one call.
+    listed = ", ".join(sorted({f"string(X'{value.hex()}')" for value in found}))
+    return F.expr(f"`{name}` IN ({listed})") if found else F.lit(False)
+
+
 def attach(rows: DataFrame, key: Column, notes: DataFrame, name: str, keys: DataFrame | None = None) -> DataFrame:
     """Add the column ``name``: the ``note`` that ``notes`` has under the row's ``key``, or null.
 

@@ -18,6 +18,7 @@ from cardcensus.plans.crawl.traversal import Traversal
 from cardcensus.session import concurrently
 from cardcensus.sources.formats import JSON
 from cardcensus.sources.schemas import AUDIT_LEVELS, CARD_PATH, TABLES
+from cardcensus.sources.table import retried
 from cardcensus.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "audit_trail"
@@ -196,8 +197,12 @@ def audit_rows_from_crawls(spark: SparkSession, location: str, site: Site = SITE
 
 def _store_once(warehouse: Warehouse, name: str, entries: DataFrame) -> DataFrame:
     """Number and append the entries whose run and status the table doesn't have yet, and return the table."""
-    table, key = warehouse.table(name, AUDIT), ["run_id", "status"]
-    stored = table.read_or_empty()
-    new = with_new_ids(without_keys_of(entries, stored, key), stored, ["created_at", *key])
-    table.append(stack([stored.limit(0), new]))
-    return table.read()
+
+    def attempt() -> DataFrame:
+        table, key = warehouse.table(name, AUDIT), ["run_id", "status"]
+        stored = table.read_or_empty()
+        new = with_new_ids(without_keys_of(entries, stored, key), stored, ["created_at", *key])
+        table.append(stack([stored.limit(0), new]))
+        return table.read()
+
+    return retried(attempt)

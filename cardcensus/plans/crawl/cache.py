@@ -10,12 +10,13 @@ from cardcensus.functions.times import MICROS_PER_SECOND, seconds_between, utc
 from cardcensus.functions.values import has_text
 from cardcensus.operators.admission import admitted
 from cardcensus.operators.latest import latest
-from cardcensus.operators.merge import replace_rows
+from cardcensus.operators.merge import rows_with_keys_of
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, last_request_time, latest_pages, loaded
-from cardcensus.sources.schemas import Buckets, TableSpec
+from cardcensus.sources.revisions import ACTION
+from cardcensus.sources.schemas import TableSpec
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.table import Table
 from cardcensus.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ CACHE = TableSpec(
     """cache_key STRING, page_kind STRING, url STRING, cached_at TIMESTAMP, fetch_id BIGINT, html STRING,
     key_hash STRING, checksum STRING, size_bytes BIGINT""",
     key=("cache_key",),
-    partitioning=Buckets(("cache_key",)),
+    row_key=("cache_key",),
 )
 
 # Seconds for which a page stays fresh, by what it lists; pages higher up change less often.
@@ -66,18 +67,23 @@ def cache_key(site: Site = SITE) -> Column:
 
 
 def cache_build(spark: SparkSession, location: str, out: str | None = None, site: Site = SITE) -> DataFrame:
-    """Merge the fetches that are new into the cache table, by key, and list its entries without their content."""
+    """Merge the fetches that are new into the cache table, by key, and list its entries without their content.
+
+    Only the new entries are written, and no stored page is read.
+    """
     warehouse = Warehouse.branch(spark, location, out)
     cache = warehouse.table(CACHE_TABLE, CACHE)
+    if not cache.takes_revisions:
+        cache.compact()
     arrived, last_fetch = _not_yet_cached(warehouse, cache, site)
-    entries = _with_digests(latest(arrived, CACHE.key, _ENTRY_ORDER))
+    entries = _with_digests(latest(arrived, CACHE.key, _ENTRY_ORDER)).withColumn(ACTION, F.lit("inserted"))
     if cache.exists:
-        entries = materialize(entries)
-        held = cache.read(partitions=cache.partitions_of(entries))
-        newer = held.select(F.col("cache_key").alias("held_key"), F.struct(*_ENTRY_ORDER).alias("held_order"))
-        outdated = (F.col("cache_key") == F.col("held_key")) & (F.struct(*_ENTRY_ORDER) < F.col("held_order"))
-        entries = entries.join(newer, outdated, "left_anti")
-    replace_rows(cache, entries, CACHE.key, last_fetch)
+        order, held_order = F.struct(*_ENTRY_ORDER), F.col("held_order")
+        held = rows_with_keys_of(cache, materialize(arrived.select(*CACHE.key).distinct()), CACHE.key)
+        compared = entries.join(held.select(*CACHE.key, order.alias("held_order")), "cache_key", "left")
+        action = F.when(held_order.isNull(), "inserted").when(order > held_order, "updated")
+        entries = compared.withColumn(ACTION, action).dropna(subset=ACTION).drop("held_order")
+    cache.revise(entries, last_fetch)
     return cache.read().select("cache_key", "key_hash", "page_kind", "cached_at", "checksum", "size_bytes")
 
 

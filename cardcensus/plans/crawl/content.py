@@ -10,7 +10,7 @@ from cardcensus.operators.sparse_join import drop_copies
 from cardcensus.operators.stack import stack
 from cardcensus.plans.crawl.extract import LISTING_KINDS, listed_item
 from cardcensus.plans.crawl.site import FETCH_ORDER, SITE, Site, loaded
-from cardcensus.sources.schemas import Buckets, TableSpec
+from cardcensus.sources.schemas import TableSpec
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ CONTENT_TABLE = "page_contents"
 CONTENTS = TableSpec(
     "page_kind STRING, url STRING, requested_at TIMESTAMP, fetch_id BIGINT, content STRING, checksum STRING",
     key=_PAGE,
-    partitioning=Buckets(_PAGE),
+    row_key=_PAGE,
 )
 
 _LATER_WINS = MergePolicy(_PAGE, FETCH_ORDER, overwrite=(*FETCH_ORDER, "content", "checksum"), stored_order=FETCH_ORDER)

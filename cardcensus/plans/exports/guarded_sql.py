@@ -34,6 +34,8 @@ EXAMPLE_BINDINGS = (("Baseball", 1990, 1999), ("Hockey", 2000, 2009), ("Baseball
 _QUERY_START = re.compile(r"[\s(]*(SELECT|WITH|FROM|VALUES|TABLE)\b", re.IGNORECASE)
 # Nodes of an analysed plan, as JSON, that call any Java method or start a program.
 _FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+# The warehouse's views have plain names. Whatever sessions share is read under its catalog or database.
+_FOREIGN_TABLE = re.compile(r'\.AliasIdentifier","name":"((?:[^"\\]|\\.)*)","qualifier":(?!\[\])')
 
 
 class RefusedStatement(ValueError):
@@ -50,21 +52,24 @@ class Answer:
 def run_query(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None) -> Answer:
     """Run a query with ``:name`` parameters over the warehouse's tables, and log it whatever happens.
 
-    A query can't name a file, call Java or start a program. The screen doesn't replace access control
-    on the storage, nor does it limit what a query may cost.
+    A query can't name a file or any other table, call Java or start a program. The screen doesn't
+    replace access control on the storage, nor does it limit what a query may cost.
     """
     spark, started_at, clock, row_count = warehouse.spark, datetime.now(UTC), time.perf_counter(), None
     try:
         _refuse_unless_allowed(spark, statement)
         rows = _session_for(warehouse, statement).sql(statement, args=dict(parameters or {}))
-        if foreign := _FOREIGN_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        plan = rows._jdf.queryExecution().analyzed().toJSON()
+        if foreign := _FOREIGN_CODE.search(plan):
             raise RefusedStatement(f"The statement would run foreign code: {foreign[1]}")
+        if foreign := _FOREIGN_TABLE.search(plan):
+            raise RefusedStatement(f"The statement names a table outside the warehouse: {foreign[1]}")
         head = rows.take(PREVIEW_ROWS + 1)
         row_count = rows.count() if len(head) > PREVIEW_ROWS else len(head)
         return Answer(rows, row_count, head[:PREVIEW_ROWS])
     finally:
         entry = (started_at, statement, time.perf_counter() - clock, row_count is not None, row_count)
-        warehouse.table(LOG_TABLE).append(literal_rows(spark, [entry], LOG_COLUMNS))
+        warehouse.table(LOG_TABLE).append(literal_rows(spark, [entry], LOG_COLUMNS), blind=True)
 
 
 def guarded_sql_read(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardcensus.functions.conditions import GRADE_FORMAT, YEAR_FORMAT, Rules, non_negative, one_of
-from cardcensus.functions.times import utc_date
+from cardcensus.functions.times import MICROS_PER_DAY, utc_date
+from cardcensus.sources.layouts import Clustered, Layout
 
 # Value domains.
 AUDIT_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
@@ -21,6 +22,19 @@ ROLLUP_SCOPES = ("sport", "year", "set", "card")
 CARD_PATH = ("sport", "year", "set_title", "card_name")
 COPY_KEY = (*CARD_PATH, "cert_number")
 
+# Fields of a graded copy that a record may leave out, and all that it can give.
+OPTIONAL_COPY_FIELDS = (
+    "rank",
+    "grade",
+    "report_url",
+    "rank_by_grade",
+    "chronology",
+    "chron_by_grade",
+    "completed_date_raw",
+    "completed_date_iso",
+)
+COPY_FIELDS = ("card_url", *OPTIONAL_COPY_FIELDS)
+
 # What a column holds when nobody gave it a value: a fixed flag, or the time of the change.
 FLAG_DEFAULTS = {"is_active": True, "is_complete": False}
 FIRST_SEEN_STAMPS = ("created_at", "discovered_at")
@@ -63,11 +77,15 @@ class Parent:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table with a ``row_key``, which tells its rows apart, is changed by revisions instead of being rewritten."""
+
     columns: str
     key: tuple[str, ...]
     parents: tuple[Parent, ...] = ()
     rules: Rules = field(default_factory=dict)
     partitioning: Partitioning | Buckets | None = None
+    row_key: tuple[str, ...] = ()
+    layout: Layout | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -80,9 +98,26 @@ _CATEGORY = Parent("category_id", "categories")
 _YEAR = Parent("year_id", "category_years")
 _SET = Parent("set_id", "card_sets")
 
+_RECORD = "STRUCT<scraped_at: TIMESTAMP, record_id: BIGINT>"
+
 # For each figure of a totals table, the column that tells which record gave it last.
 FIGURE_ORDERS = ("children_order", "items_order", "graded_order")
-_FIGURE_ORDERS = ", ".join(f"{name} STRUCT<scraped_at: TIMESTAMP, record_id: BIGINT>" for name in FIGURE_ORDERS)
+_FIGURE_ORDERS = ", ".join(f"{name} {_RECORD}" for name in FIGURE_ORDERS)
+
+# For each field of a graded copy, the record or the request that gave it last.
+_SUPPLIERS = ", ".join(f"{name}: {_RECORD}" for name in COPY_FIELDS)
+
+# Graded copies are searched by certificate, by card page and by time. A card's copies are found on few days.
+_COPY_LAYOUT = Clustered(
+    order=(f"unix_micros(discovered_at) div {MICROS_PER_DAY}", *COPY_KEY),
+    filtered=("cert_number", "_cert_digits", "_card_page"),
+    derived={
+        "_cert_digits": "regexp_replace(cert_number, '[^0-9]', '')",
+        "_card_page": "substring_index(card_url, '?', 1)",
+        # Spark's default form of timestamps has no statistics in Parquet.
+        "_discovered_micros": "unix_micros(discovered_at)",
+    },
+)
 
 # In a discovery table: the request whose page last showed the row. Null if no crawl has seen it.
 _LAST_SIGHTING = "requested_at TIMESTAMP, fetch_id BIGINT"
@@ -127,6 +162,7 @@ WAREHOUSE_TABLES = {
         updated_at TIMESTAMP NOT NULL""",
         key=("card_uid",),
         parents=(_CATEGORY, _YEAR, _SET),
+        row_key=("id",),
     ),
     "grades": TableSpec(
         "id BIGINT NOT NULL, grade_label STRING NOT NULL, grade_value DECIMAL(3,1), is_active BOOLEAN NOT NULL",
@@ -188,23 +224,27 @@ WAREHOUSE_TABLES = {
         key=CARD_PATH,
         parents=(Parent("set_per_year_id", "sets_per_year"),),
         rules=YEAR_FORMAT,
+        row_key=("id",),
     ),
     "card_grade_rows": TableSpec(
         f"""id BIGINT NOT NULL, card_per_set_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
         set_title STRING NOT NULL, card_name STRING NOT NULL, card_url STRING NOT NULL, rank STRING,
         grade STRING, report_url STRING, rank_by_grade STRING, chronology STRING, chron_by_grade STRING,
         completed_date_raw STRING, completed_date_iso TIMESTAMP, cert_number STRING NOT NULL,
-        is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL, {_LAST_SIGHTING}""",
+        is_active BOOLEAN NOT NULL, discovered_at TIMESTAMP NOT NULL, {_LAST_SIGHTING},
+        supplied_by STRUCT<{_SUPPLIERS}>""",
         key=COPY_KEY,
         parents=(Parent("card_per_set_id", "cards_per_set"),),
         rules={"cert_missing": "coalesce(cert_number, '') <> ''"} | YEAR_FORMAT | GRADE_FORMAT,
-        partitioning=Buckets(COPY_KEY),
+        row_key=("id",),
+        layout=_COPY_LAYOUT,
     ),
     "totals_rollups": TableSpec(
         """id BIGINT NOT NULL, scope STRING NOT NULL, sport STRING NOT NULL, year STRING, set_title STRING,
         card_name STRING, metrics STRING NOT NULL, computed_at TIMESTAMP NOT NULL""",
         key=("scope", *CARD_PATH),
         rules=one_of("scope", ROLLUP_SCOPES) | YEAR_FORMAT,
+        row_key=("id",),
     ),
 }
 

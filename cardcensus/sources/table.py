@@ -4,26 +4,42 @@ Spark's overwrite mode deletes before it writes, so a reader or a crash can meet
 each write goes to a new folder, and then one small file names the folders that make up the table:
 
     cards/write=w3f9.../part-*.parquet
+    cards/write=w81c.../revises=true/part-*.parquet
     cards/_versions/0000000007.json
 
-Nothing is ever deleted; ``superseded`` tells a retention job which folders are no longer in use.
+Nothing is ever deleted; ``superseded`` tells a retention job which folders and files are no longer in use.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from cardcensus.sources import revisions
 from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import FORMATS, PARQUET, FileFormat
+from cardcensus.sources.layouts import Bucketed, Clustered, Layout
+from cardcensus.sources.revisions import ACTION, BEFORE, GENERATION
 from cardcensus.sources.schemas import Buckets, Partitioning
 
+# The column in which ``read_with_files`` names a row's file, by the last two parts of its path.
+FILE = "_file"
+
+WRITE_ATTEMPTS = 10
+
+# Changes that revise stored rows are written apart from new rows, so that readers find them without a scan.
+_REVISES = "revises"
+
+Result = TypeVar("Result")
+
 
 class MissingTable(LookupError):
     """The table has never been written."""
@@ -33,6 +49,14 @@ class ConcurrentWrite(RuntimeError):
     """Another job changed the table since this one read it. Running the job again is safe."""
 
 
+def retried(change: Callable[[], Result]) -> Result:
+    """Make a change, which must read its tables afresh, and make it again if another job got in between."""
+    for _ in range(WRITE_ATTEMPTS - 1):
+        with suppress(ConcurrentWrite):
+            return change()
+    return change()
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of.
@@ -40,6 +64,8 @@ class Version:
     ``adopted`` is plain Parquet, written by other tools, that counts as part of the table.
     ``batch`` is the last stream batch or arrival id applied, by which replayed input is recognised.
     ``last_id`` is the greatest id, if the writer knew it.
+    ``retired`` are files in the folders that no longer count.
+    ``generation`` counts the writes that changed rows. Those after ``rewritten`` have only added folders.
     """
 
     schema: dict | None = None
@@ -47,13 +73,17 @@ class Version:
     adopted: str | None = None
     batch: int | None = None
     last_id: int | None = None
+    retired: list[str] = field(default_factory=list)
+    generation: int = 0
+    rewritten: int = 0
 
 
 class Table:
     """A handle on the version that was current when it was opened, or that it last wrote.
 
-    ``partitioning`` and ``file_format`` apply to a new table; one that exists knows its own. A column
-    whose name starts with '_' is a writer's note: it is written, but isn't part of the table's schema.
+    ``partitioning``, ``file_format`` and ``layout`` apply to a new table; one that exists knows its own.
+    A table with a ``row_key`` can be changed by ``revise``. A column whose name starts with '_' is a
+    writer's note: it is written, but isn't part of the table's schema.
     """
 
     def __init__(
@@ -63,46 +93,92 @@ class Table:
         declared: StructType | None = None,
         partitioning: Partitioning | Buckets | None = None,
         file_format: FileFormat = PARQUET,
+        row_key: Sequence[str] = (),
+        layout: Layout | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.declared = declared
         self.partitioning = partitioning
         self.file_format = file_format
+        self.row_key = row_key
+        self.layout = self._declared_layout = layout
         self.version: Version | None = None
         self._number = 0
-        self._open_latest()
+        self.refresh()
 
     @property
     def exists(self) -> bool:
         return self.version is not None
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether the table has never held a row."""
+        return not (self.generation or self.paths or self.exists and self.version.adopted)
+
+    @property
+    def generation(self) -> int:
+        return self.version.generation if self.exists else 0
+
+    @property
+    def takes_revisions(self) -> bool:
+        return bool(self.row_key) and not self.partitioning
+
     @property
     def paths(self) -> list[str]:
         """The written folders that hold the table's rows."""
         folders = self.version.folders if self.version else []
         return [f"{self.folder.path}/{name}" if name.startswith("write=") else name for name in folders]
 
+    def refresh(self) -> bool:
+        """Move on to the newest version; False if there is none beyond this handle's."""
+        name = self.folder.last_name("_versions/*.json")
+        number = int(name.removesuffix(".json")) if name else 0
+        if number <= self._number:
+            return False
+        content = json.loads(self.folder.read_text(f"_versions/{name}"))
+        partitioning, layout = content.pop("partitioning"), content.pop("layout", None)
+        self.partitioning = partitioning and (Buckets if "keys" in partitioning else Partitioning)(**partitioning)
+        self.layout = layout and (Bucketed if "count" in layout else Clustered)(**layout)
+        self.file_format, self.row_key = FORMATS[content.pop("format")], content.pop("row_key", ()) or self.row_key
+        self.version, self._number = Version(**content), number
+        return True
+
     def read(self, schema: StructType | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, under ``schema`` or else the table's own. A calendar partition's column comes last.
 
         If ``partitions`` are named, the folders of the others aren't even listed.
         """
-        version = self._current()
-        schema = schema or (self.declared if version.schema is None else None) or self.stored_schema()
-        wanted = [path for path in self.paths if partitions is None or path.rpartition("=")[2] in partitions]
-        parts = [
-            self._read_folders(schema, root, list(paths))
-            for root, paths in groupby(sorted(wanted), lambda path: path.rpartition("/write=")[0])
-        ]
-        if version.adopted:
-            adopted = self._with_partition(self.spark.read.schema(schema).parquet(version.adopted))
-            parts.append(adopted if partitions is None else adopted.where(self.partitioning.of().isin(*partitions)))
-        return self._without_bucket(reduce(DataFrame.unionByName, parts) if parts else self._no_rows(schema))
+        schema = schema or self._own_schema()
+        if revising := [path for path in self.paths if path.endswith(f"/{_REVISES}=true")]:
+            noted = StructType([*schema, *revisions.NOTES])
+            later = self._union(self._load(noted, revising), noted).select(*self.row_key, GENERATION)
+            return revisions.current(self._scan(noted), later, self.row_key).drop(ACTION, GENERATION)
+        return self._scan(schema, partitions)
 
     def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or none under the declared schema if the table has never been written."""
-        return self.read(None, partitions) if self.exists else self._without_bucket(self._no_rows(self.declared))
+        return self.read(None, partitions) if self.exists else self._union([], self.declared)
+
+    def read_with_derived(self) -> DataFrame:
+        """The rows, with the columns that the declared layout derives for searches."""
+        derived = self._declared_layout.with_derived(self.read())
+        is_stored = isinstance(self.layout, Clustered) and not self.version.adopted
+        return self.read(derived.schema) if is_stored else derived
+
+    def read_with_files(self) -> DataFrame:
+        """The rows of a table without revisions, each with the ``FILE`` it lies in. Filters on that skip files."""
+        return self._scan(self._own_schema(), with_files=True)
+
+    def changes_since(self, generation: int, *notes: StructField) -> DataFrame | None:
+        """The changes after a generation, with their ``revisions`` notes; None if a rewrite has swallowed some."""
+        if generation < self._current().rewritten:
+            return None
+        writes = [list(paths) for _, paths in groupby(self.paths, _write_of)]
+        recent = [path for paths in writes[len(writes) - (self.generation - generation) :] for path in paths]
+        own = self._own_schema()
+        schema = StructType([*own, *revisions.NOTES, StructField(BEFORE, own), *notes])
+        return self._union(self._load(schema, recent), schema).fillna({ACTION: "inserted"})
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that ``rows`` fall in; None, which stands for all of it, if the table has none."""
@@ -110,6 +186,10 @@ class Table:
             return {partition for (partition,) in rows.select(self.partitioning.of()).distinct().collect()}
         return None
 
+    def partitions_from(self, first: str) -> set[str] | None:
+        """The stored calendar partitions from ``first`` on; None if the table has none."""
+        return {name for name in map(_partition_of, self.paths) if name >= first} if self.partitioning else None
+
     def last_id(self) -> int:
         """The greatest id, or 0 without rows. The table is scanned only if its last writer left no record."""
         if not self.exists:
@@ -128,9 +208,13 @@ class Table:
         return self.exists and self.version.batch is not None and self.version.batch >= batch
 
     def superseded(self) -> list[str]:
-        """Folders that only earlier versions or failed writes use. Ask while no job is writing."""
-        in_use = {name.partition("/")[0] for name in self._current().folders}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names("write=*") if name not in in_use]
+        """Folders and files that only earlier versions or failed writes use. Ask while no job is writing."""
+        version = self._current()
+        own, retired = [name for name in version.folders if name.startswith("write=")], set(version.retired)
+        unused = set(self.folder.names("write=*")) - {name.partition("/")[0] for name in own}
+        files = (f"{name}/{file}" for name in own if retired for file in self.folder.names(f"{name}/part-*"))
+        unused.update(file for file in files if "/".join(file.split("/")[-2:]) in retired)
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
 
     def create(self) -> None:
         """Give the table a first version: the rows it starts out with, or none under its declared schema."""
@@ -148,71 +232,131 @@ class Table:
 
         The rows may be computed from the table itself.
         """
-        kept = []
+        kept = Version(batch=batch, last_id=last_id, generation=self.generation + 1)
         if partitions is not None and self.exists:
             if self.version.adopted:
                 others = self.read().where(~self.partitioning.of().isin(*partitions))
                 rows = rows.unionByName(others, allowMissingColumns=True)
             else:
-                kept = [name for name in self.version.folders if name.rpartition("=")[2] not in partitions]
-        self._commit(Version(self._schema_of(rows), kept + self._write(rows), None, batch, last_id))
+                folders = [name for name in self.version.folders if _partition_of(name) not in partitions]
+                kept = replace(kept, folders=folders, retired=self.version.retired)
+        self._rewrite(rows, kept)
+
+    def compact(self, layout: Layout | None = None) -> None:
+        """Write the same rows anew, without revisions and in few files; in ``layout`` from now on, if one is given."""
+        rows, self.layout = self.read(), layout or self.layout
+        self._rewrite(rows, Version(last_id=self.version.last_id, generation=self.generation))
+
+    def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
+        """Store ``rows`` in place of some files, named as by ``read_with_files``."""
+        retired = [*self.version.retired, *files]
+        self._rewrite(rows, replace(self.version, retired=retired, generation=self.generation + 1))
+
+    def append(self, rows: DataFrame, batch: int | None = None, blind: bool = False) -> None:
+        """Add ``rows`` without rewriting anything.
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` without rewriting anything. Appends of several jobs may overlap."""
-        folders = self._write(rows)
+        Rows that were chosen by reading the table are only right for the version read, so the append is
+        refused if another job got in between. ``blind`` appends, which looked at nothing, may overlap.
+        """
+        folders = self._write(self._stamped(rows) if self.takes_revisions else rows)
         while True:
-            before = self.version or Version()
-            schema = before.schema or self._schema_of(rows)
             try:
-                return self._commit(Version(schema, before.folders + folders, before.adopted, batch))
+                return self._add(rows, folders, batch, None)
             except ConcurrentWrite:
-                if not self._open_latest():
+                if not (blind and self.refresh()):
                     raise
 
+    def revise(self, changes: DataFrame, batch: int | None = None, last_id: int | None = None) -> None:
+        """Insert, update or delete rows, as the ``revisions.ACTION`` of each says. Only the changes are written."""
+        folders = self._write(self._stamped(changes).withColumn(_REVISES, F.col(ACTION) != "inserted"), _REVISES)
+        if folders or not self._number or batch not in (None, self.version.batch):
+            self._add(changes, folders, batch, last_id)
+
+    def note_applied(self, batch: int) -> None:
+        """Remember that a batch is done, without changing a row."""
+        if not self.has_applied(batch):
+            self._commit(replace(self._current(), batch=batch))
+
     def _current(self) -> Version:
         if self.version is None:
             raise MissingTable(f"There is no table at {self.folder.path}.")
         return self.version
 
-    def _open_latest(self) -> bool:
-        """Move on to the newest version; False if there is none beyond this handle's."""
-        name = self.folder.last_name("_versions/*.json")
-        number = int(name.removesuffix(".json")) if name else 0
-        if number <= self._number:
-            return False
-        content = json.loads(self.folder.read_text(f"_versions/{name}"))
-        self.file_format = FORMATS[content.pop("format")]
-        partitioning = content.pop("partitioning")
-        self.partitioning = partitioning and (Buckets if "keys" in partitioning else Partitioning)(**partitioning)
-        self.version, self._number = Version(**content), number
-        return True
+    def _own_schema(self) -> StructType:
+        return (self.declared if self._current().schema is None else None) or self.stored_schema()
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(GENERATION, F.lit(self.generation + 1).cast("long"))
+
+    def _add(self, rows: DataFrame, folders: list[str], batch: int | None, last_id: int | None) -> None:
+        before = self.version or Version()
+        grown = replace(before, folders=before.folders + folders, generation=before.generation + bool(folders))
+        self._commit(replace(grown, schema=before.schema or self._schema_of(rows), batch=batch, last_id=last_id))
+
+    def _rewrite(self, rows: DataFrame, kept: Version) -> None:
+        if not (kept.folders or kept.adopted):
+            # With no file left from before, a table can take on the form that is now declared for it.
+            self.layout = self.layout or self._declared_layout
+            self.partitioning = None if self.row_key else self.partitioning
+        folders = kept.folders + self._write(rows)
+        self._commit(replace(kept, schema=self._schema_of(rows), folders=folders, rewritten=kept.generation))
 
     def _commit(self, version: Version) -> None:
         if version.batch is None and self.exists:
             version = replace(version, batch=self.version.batch)
-        layout = {"format": self.file_format.name, "partitioning": self.partitioning and asdict(self.partitioning)}
-        content = json.dumps(asdict(version) | layout)
+        form = {"format": self.file_format.name, "partitioning": self.partitioning, "layout": self.layout}
+        content = json.dumps(asdict(version) | form | {"row_key": self.row_key}, default=asdict)
         if not self.folder.publish_text(f"_versions/{self._number + 1:010d}.json", content):
             raise ConcurrentWrite(f"Another job has changed {self.folder.path} in the meantime.")
         self.version, self._number = version, self._number + 1
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, *partition_by: str) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
-        partition_by = [self.partitioning.name] if self.partitioning else []
-        if partition_by:
+        if self.partitioning:
+            partition_by = (self.partitioning.name,)
             # Rebalancing gathers each partition into few files, and splits one too large for one task.
             rows = self._with_partition(rows).hint("rebalance", *partition_by)
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.save(f"{self.folder.path}/{name}", partitionBy=partition_by or None)
+        if self.layout:
+            self.layout.write(rows, self.folder.uri_of(name), partition_by)
+        else:
+            writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
+            writer.save(f"{self.folder.path}/{name}", partitionBy=partition_by or None)
         return [f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")] if partition_by else [name]
 
+    def _scan(
+        self, schema: StructType, partitions: Collection[str] | None = None, with_files: bool = False
+    ) -> DataFrame:
+        version = self._current()
+        wanted = [path for path in self.paths if partitions is None or _partition_of(path) in partitions]
+        parts = self._load(schema, wanted)
+        if version.adopted:
+            adopted = self._with_partition(self.spark.read.schema(schema).parquet(version.adopted))
+            parts.append(adopted if partitions is None else adopted.where(self.partitioning.of().isin(*partitions)))
+        if not (with_files or version.retired):
+            return self._union(parts, schema)
+        named = [part.withColumn(FILE, F.substring_index("_metadata.file_path", "/", -2)) for part in parts]
+        rows = self._union(named, StructType(list(schema)).add(FILE, "string"))
+        in_use = rows.where(~F.col(FILE).isin(version.retired))
+        return in_use if with_files else in_use.drop(FILE)
+
+    def _load(self, schema: StructType, paths: list[str]) -> list[DataFrame]:
+        by_root = groupby(sorted(paths), lambda path: path.rpartition("/write=")[0])
+        return [self._read_folders(schema, root, list(own)) for root, own in by_root]
+
     def _read_folders(self, schema: StructType, root: str, paths: list[str]) -> DataFrame:
+        if isinstance(self.layout, Bucketed):
+            names = [path.removeprefix(f"{root}/") for path in paths]
+            return self.layout.read(self.spark, schema, Folder(self.spark, root).uri_of("."), names)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         if not self.partitioning:
             return reader.schema(schema).load(paths)
         partitioned = StructType(list(schema)).add(self.partitioning.name, "string")
         return reader.schema(partitioned).option("basePath", root).load(paths).drop("write")
 
+    def _union(self, parts: list[DataFrame], schema: StructType) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, parts) if parts else self._no_rows(schema)
+        return rows.drop(self.partitioning.name) if isinstance(self.partitioning, Buckets) else rows
+
     def _schema_of(self, rows: DataFrame) -> dict:
         own = rows.drop(self.partitioning.name) if self.partitioning else rows
         return StructType([column for column in own.schema if not column.name.startswith("_")]).jsonValue()
@@ -220,9 +364,14 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.of()) if self.partitioning else rows
 
-    def _without_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(self.partitioning.name) if isinstance(self.partitioning, Buckets) else rows
-
     def _no_rows(self, schema: StructType) -> DataFrame:
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self._with_partition(self.spark.range(1).select(columns).limit(0))
+
+
+def _write_of(path: str) -> str:
+    return path.rpartition("write=")[2].partition("/")[0]
+
+
+def _partition_of(path: str) -> str:
+    return path.rpartition("=")[2]

@@ -33,11 +33,13 @@ class Warehouse:
 
     def table(self, name: str, spec: TableSpec | None = None, file_format: FileFormat = PARQUET) -> Table:
         """Open a table. Jobs pass the ``spec`` of tables that they alone keep."""
-        spec = spec or TABLES.get(name)
-        declared, partitioning = (spec.schema, spec.partitioning) if spec else (None, None)
+        spec, path = spec or TABLES.get(name), f"{self.location}/{name}"
+        if spec is None:
+            return Table(self.spark, path, file_format=file_format)
+        partitioning = spec.partitioning
         if isinstance(partitioning, Buckets) and (count := self.spark.conf.get(BUCKETS_SETTING, None)):
             partitioning = replace(partitioning, count=int(count))
-        table = Table(self.spark, f"{self.location}/{name}", declared, partitioning, file_format)
+        table = Table(self.spark, path, spec.schema, partitioning, file_format, spec.row_key, spec.layout)
         if not table.exists and name in TABLES:
             self._start_from_source(table, name)
         return table
@@ -59,7 +61,7 @@ class Warehouse:
             written = Table(self.spark, self.source.uri_of(name))
             if written.exists:
                 table.version = replace(written.version, folders=written.paths, batch=None)
-                table.partitioning = written.partitioning
+                table.partitioning, table.layout = written.partitioning, written.layout
                 return
         if self.source.has(f"{name}.parquet"):
             table.version = Version(adopted=self.source.uri_of(f"{name}.parquet"))

@@ -11,7 +11,7 @@ from itertools import product
 from pathlib import Path
 
 from cardcensus.plans.crawl.site import SITE
-from cardcensus.plans.warehouse.discovery import OPTIONAL_COPY_FIELDS
+from cardcensus.sources.schemas import OPTIONAL_COPY_FIELDS
 from tests.support import write_tables
 
 MICRO = timedelta(microseconds=1)

@@ -7,10 +7,12 @@ from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -92,6 +94,15 @@ def corrupt(folder: Path, pattern: str) -> int:
     return len(files)
 
 
+def stored_files(table: Table) -> set[str]:
+    """The files in a table's folders."""
+    return {unquote(urlsplit(uri).path) for uri in table.read().inputFiles()} if table.exists else set()
+
+
+def rows_in(files: Iterable[str]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def frame(spark, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
@@ -139,6 +150,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def nodes_of(plan: DataFrame | JavaObject) -> list[JavaObject]:
+    """A physical operator and all below it, parents first, without subqueries."""
+    node = plan._jdf.queryExecution().executedPlan() if isinstance(plan, DataFrame) else plan
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return nodes_of(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return nodes_of(node.plan())
+    children = node.children()
+    return [node, *(below for nth in range(children.size()) for below in nodes_of(children.apply(nth)))]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its scans couldn't skip."""
+    rows.collect()
+    scans = (node for node in nodes_of(rows) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

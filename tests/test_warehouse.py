@@ -140,13 +140,13 @@ def test_a_merge_of_reports_opens_no_other_month(spark, tmp_path):
     assert tuples(merged, "id", "action") == [(3, "inserted")]
 
 
-def test_a_merge_of_one_copy_rewrites_one_bucket_and_a_new_card_collects_its_copies(spark, tmp_path):
+def test_a_merge_of_one_copy_rewrites_nothing_and_a_new_card_collects_its_copies(spark, tmp_path):
     warehouse, card = Warehouse(spark, tmp_path), {"sport": "Polo", "year": "2001", "set_title": "S", "card_name": "C"}
     copies = [card | {"cert_number": str(number), "grade": "9"} for number in range(300)]
     discovery.load_grade_rows(warehouse, frame(spark, "grade_rows", copies))
     before = warehouse.table("card_grade_rows").paths
-    discovery.load_grade_rows(warehouse, frame(spark, "grade_rows", [copies[7] | {"grade": "8"}]))
-    assert len(before) == 16 and len(set(before) & set(warehouse.table("card_grade_rows").paths)) == 15
+    discovery.load_grade_rows(warehouse, frame(spark, "grade_rows", [copies[7] | {"grade": "8", "scraped_at": at(9)}]))
+    assert warehouse.table("card_grade_rows").paths[:-1] == before
 
     listing = card | {"entity": "cards_per_set", "page_url": "u", "urls": []}
     discovery.load_indexes(warehouse, frame(spark, "upsert_feed", [listing]))
