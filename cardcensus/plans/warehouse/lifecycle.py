@@ -1,4 +1,4 @@
-"""Creating a warehouse, and bringing an older one up to the declared schemas."""
+"""Creating a warehouse, compacting its tables, and bringing an older one up to the declared schemas."""
 
 from datetime import datetime
 
@@ -8,6 +8,8 @@ from pyspark.sql.types import StructField, StructType
 
 from cardcensus.operators.merge import with_new_ids
 from cardcensus.operators.stack import stack
+from cardcensus.plans.warehouse.grade_loads import LOG_TABLE, update_log
+from cardcensus.plans.warehouse.running_totals import TOTALS_TABLE, update_totals
 from cardcensus.session import concurrently, literal_rows
 from cardcensus.sources.schemas import FLAG_DEFAULTS, TABLES, TIME_STAMPS, WAREHOUSE_TABLES
 from cardcensus.sources.warehouse import Warehouse
@@ -63,6 +65,19 @@ def warehouse_setup(spark: SparkSession, location: str, out: str | None = None)
     return both.select("table_name", "name", "id", "grade_value", "is_active", "inserted")
 
 
+def compact(warehouse: Warehouse, name: str) -> list[str]:
+    """Fold a table's revisions and small files into few files with the same rows; returns what is superseded.
+
+    The load log and the running totals first take in the changes to graded copies that they still lack.
+    """
+    table = warehouse.table(name)
+    for follower, catch_up in ((LOG_TABLE, update_log), (TOTALS_TABLE, update_totals)):
+        if name == "card_grade_rows" and warehouse.table(follower).exists:
+            catch_up(warehouse)
+    table.compact()
+    return table.superseded()
+
+
 def migrate(warehouse: Warehouse, name: str, at: datetime) -> bool:
     """Rewrite a table under its declared schema; False if it already has it.
 
