@@ -6,10 +6,11 @@ off. Pages may nest to any depth.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
+from itertools import islice
 from xml.etree.ElementTree import Element, SubElement
 
 # Element classes of the HTML standard.
@@ -33,8 +34,8 @@ _IMPLIED = frozenset({"html", "head", "body", "colgroup"})
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FORMATTING_SCOPE = _SCOPE - {"table"}
 _NOT_INLINE = _BLOCKS | {*_RAW_TEXT, *"base col link meta param source template track".split()}
-# Browsers reopen only the last three of a kind. Here a kind is a tag name, which loses no text and no anchor.
-_REOPENED_PER_TAG = 3
+# Of formatting elements with the same tag and attributes, the HTML standard reopens only the last three.
+_REOPENED_ALIKE = 3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # A token is a cell of plain text (most of a page is those), an element of raw text, a tag, or
@@ -51,9 +52,13 @@ _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class RunawayMarkup(ValueError):
+    """Repairing the page would take many more elements than it has characters, and could exhaust the memory."""
+
+
 def parse(html: str) -> Element:
-    """The document tree of ``html``. Any text gives a tree."""
-    tree = _Tree()
+    """The document tree of ``html``. Any text gives a tree, unless it is ``RunawayMarkup``."""
+    tree = _Tree(most_reopened=100_000 + len(html))
     pieces = iter(_TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n")))
     tree.add_text(_decode(next(pieces)))
     for cell, cell_text, raw_tag, raw_attributes, raw_text, slash, tag, attributes, text in zip(*[pieces] * 9):
@@ -78,12 +83,39 @@ def text_of(element: Element) -> str:
     return "".join(map(str.strip, element.itertext()))
 
 
+def attributes_of(element: Element) -> dict[str, str]:
+    """The decoded attributes; of repeated ones, the first counts. Tags keep them unparsed until they are asked for."""
+    found = reversed(_ATTRIBUTE.findall(element.get("raw", "")))
+    return {name.lower(): _ENTITY.sub(_decode_in_attribute, "".join(values)) for name, *values in found}
+
+
 def attribute(element: Element, name: str) -> str | None:
-    """An attribute's decoded value. Tags keep their attributes unparsed until one is asked for."""
-    for found, *values in _ATTRIBUTE.findall(element.get("raw", "")):
-        if found.lower() == name:
-            return _ENTITY.sub(_decode_in_attribute, "".join(values))
-    return None
+    return attributes_of(element).get(name)
+
+
+def flattened(page: Element, bare_tags: Collection[str]) -> tuple[list[tuple], bytes]:
+    """A tree's elements in document order, and its ``text_of`` as UTF-8.
+
+    An element is its tag, its attributes, its position, where its text starts, the position of the last element
+    below it, and where its text stops. Those without attributes are listed only if they have one of ``bare_tags``.
+    """
+    elements, text, due = [], bytearray(), [page]
+    while due:
+        node = due.pop()
+        if isinstance(node, int):
+            elements[node] += len(elements) - 1, len(text)
+        elif isinstance(node, str):
+            text += node.strip().encode()
+        else:
+            if node.tail:
+                due.append(node.tail)
+            if (raw := node.get("raw")) or node.tag in bare_tags:
+                due.append(len(elements))
+                elements.append((node.tag, attributes_of(node) if raw else None, len(elements), len(text)))
+            if node.text:
+                text += node.text.strip().encode()
+            due += node[::-1]
+    return elements, bytes(text)
 
 
 def _decode(text: str) -> str:
@@ -105,12 +137,14 @@ class _Tree:
         formatting: For the page and each open cell, the formatting elements that no end tag has ended.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, most_reopened: int) -> None:
         self.open = [Element("#document")]
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.depth_of: dict[Element, int] = {}
         self.formatting: list[list[Element]] = [[]]
         self.before_table: dict[Element, Element] = {}
+        self.times_started: Counter[tuple] = Counter()
+        self.most_reopened = most_reopened
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _TABLE_PARTS and tag != "table":
@@ -118,22 +152,20 @@ class _Tree:
         elif tag not in _IMPLIED:
             self._end_implied_by(tag)
             if tag not in _NOT_INLINE:
-                self._reopen(self.formatting[-1])
+                self._reopen()
             element = Element(tag, raw=attributes)
             if tag == "table":
                 self.before_table[element] = SubElement(self._parent(), "#astray")
             if tag != "template":
                 self._parent().append(element)
             if tag in _FORMATTING:
-                if len(same := self._active(tag)) == _REOPENED_PER_TAG:
-                    self.formatting[-1].remove(same[0])
-                self.formatting[-1].append(element)
+                self._start_formatting(element)
             if tag not in _VOID:
                 self._push(element)
 
     def end(self, tag: str) -> None:
-        if tag in _FORMATTING and (active := self._active(tag)):
-            self._end_formatting(active[-1])
+        if tag in _FORMATTING and (active := next(self._active(tag), None)) is not None:
+            self._end_formatting(active)
         elif self.open[-1].tag == tag:
             self._pop_to(len(self.open) - 1)
         elif tag in _TABLE_PARTS:
@@ -156,7 +188,7 @@ class _Tree:
     def add_text(self, text: str) -> None:
         within = self.open[-1].tag
         if self.formatting[-1] and within not in _RAW_TEXT and (text.strip(" \t\n\f") if within in _FRAME else text):
-            self._reopen(self.formatting[-1])
+            self._reopen()
         parent = self._parent()
         if len(parent):
             parent[-1].tail = (parent[-1].tail or "") + text
@@ -175,7 +207,7 @@ class _Tree:
 
     def _end_implied_by(self, tag: str) -> None:
         if tag == "a":
-            for anchor in self._active(tag):
+            for anchor in list(self._active(tag)):
                 self._end_formatting(anchor)
                 self.formatting[-1] = [element for element in self.formatting[-1] if element is not anchor]
         elif tag in _BLOCKS:
@@ -187,16 +219,35 @@ class _Tree:
             if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
                 self._pop_to(len(self.open) - 1)
 
-    def _active(self, tag: str) -> list[Element]:
-        return [element for element in self.formatting[-1] if element.tag == tag]
+    def _active(self, tag: str) -> Iterator[Element]:
+        """The formatting elements with a tag that are in force, the last one first."""
+        return (element for element in reversed(self.formatting[-1]) if element.tag == tag)
 
-    def _reopen(self, elements: list[Element]) -> None:
-        """Open a copy of each of the elements that is closed but still in force."""
+    def _start_formatting(self, element: Element) -> None:
+        active = self.formatting[-1]
+        active.append(element)
+        if element.tag != "a":
+            attributes = attributes_of(element)
+            kind = element.tag, frozenset(attributes.items())
+            self.times_started[kind] += 1
+            if self.times_started[kind] > _REOPENED_ALIKE:
+                alike = (other for other in self._active(element.tag) if attributes_of(other) == attributes)
+                if (surplus := next(islice(alike, _REOPENED_ALIKE, None), None)) is not None:
+                    active.remove(surplus)
+
+    def _reopen(self, only: Collection[Element] | None = None) -> None:
+        """Open a copy of each formatting element that is closed but still in force, or ``only`` of some."""
         active = self.formatting[-1]
-        for element in elements:
-            if element not in self.depth_of and element in active:
-                self._push(SubElement(self._parent(), element.tag, element.attrib))
-                active[active.index(element)] = self.open[-1]
+        first = len(active)
+        while first and active[first - 1] not in self.depth_of:
+            first -= 1
+        self.most_reopened -= len(active) - first
+        if self.most_reopened < 0:
+            raise RunawayMarkup(f"{len(active)} formatting elements are reopened again and again.")
+        for place, element in enumerate(active[first:], first):
+            if only is None or element in only:
+                active[place] = SubElement(self._parent(), element.tag, element.attrib)
+                self._push(active[place])
 
     def _end_formatting(self, element: Element) -> None:
         """Blocks that began inside the element move out of it, and a copy of it wraps what they hold so far."""

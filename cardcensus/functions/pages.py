@@ -1,14 +1,13 @@
-"""Arrow UDFs that lift elements out of HTML.
+"""Reading HTML with column expressions.
 
-Repairing nested markup is the one step that Spark's own functions cannot do. These UDFs do no more
-than that; choosing, cleaning and typing what they return is left to column expressions.
+Repairing nested markup is the one step that Spark's own functions cannot do. An Arrow UDF does that, and
+returns the page as a flat list of elements. Anchors, rows, cells and headers are then chosen from it in Spark.
 """
 
-import logging
 import sys
-from collections.abc import Callable, Iterable
-from functools import cache
-from xml.etree.ElementTree import Element
+from collections.abc import Callable, Collection
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,127 +16,187 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cardcensus.functions import markup
-from cardcensus.functions.markup import attribute, parse, text_of
+from cardcensus.functions.markup import attribute, flattened, parse, text_of
+from cardcensus.functions.values import with_value
 
 # Executors get this code with the task, so the package needn't be installed on them.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PLACES = [(name, pa.int32()) for name in ("position", "text_start", "last_below", "text_stop")]
+_ELEMENT = pa.struct([("tag", pa.string()), ("attributes", pa.map_(pa.string(), pa.string())), *_PLACES])
+_PAGE = pa.struct([("elements", pa.list_(_ELEMENT)), ("text", pa.binary())])
+_ANCHORS = pa.list_(pa.struct([("href", pa.string()), ("text", pa.string())]))
 
-def _strings(*names: str) -> list[tuple[str, pa.DataType]]:
-    return [(name, pa.string()) for name in names]
-
-
-_ANCHORS = pa.list_(pa.struct(_strings("href", "text")))
-_ENTRIES = pa.list_(pa.struct([*_strings("name", "href", "image_url"), ("cells", pa.list_(pa.string()))]))
-_COPIES = pa.list_(pa.struct(_strings("rank", "grade", "completed", "cert_number")))
-_HEADER = _strings("player_name", "card_image_url", "subset_name")
+# The tags that matter here even without attributes.
+_BARE_TAGS = frozenset({"a", "h1", "img", "table", "tr", "td"})
 
 # How the site marks up a card's page.
-_PLAYER_CLASSES = frozenset({"player-name", "card-title"})
-_SUBSET_CLASSES = frozenset({"subset", "variation"})
+_PLAYER_CLASSES = ("player-name", "card-title")
+_SUBSET_CLASSES = ("subset", "variation")
 _CARD_IMAGE_HINT = "card"
+_COPY_CELLS = ("rank", "grade", "completed", "cert_number")
 
 
-def anchors_udf(containing: str = "") -> Callable[[Column | str], Column]:
-    """A UDF giving ``array<struct<href, text>>``: the anchors whose non-empty href contains a text."""
+class Page(NamedTuple):
+    """The ``elements`` and ``text`` of ``markup.flattened`` as columns, and what can be read from them."""
 
-    def read(page: Element) -> list[tuple]:
-        return [(href, text_of(anchor)) for anchor, href in _anchors(page, containing)]
+    elements: Column
+    text: Column
 
-    return _page_udf("page_anchors", read, _ANCHORS)
+    def all(self, tag: str, within: Column | None = None) -> Column:
+        """The elements with a tag: on the whole page, or an element itself and those below it."""
+        if within is None:
+            return F.filter(self.elements, lambda element: element.tag == tag)
+        below = F.transform(F.sequence(within.position, within.last_below), lambda position: self.elements[position])
+        return F.filter(below, lambda element: element.tag == tag)
 
+    def text_of(self, element: Column) -> Column:
+        return F.substring(self.text, element.text_start + 1, element.text_stop - element.text_start).cast("string")
 
-def listing_entries(html: Column | str, link_marker: str) -> Column:
-    """``array<struct<name, href, image_url, cells>>``: what a listing page lists.
+    def links(self, containing: str) -> Column:
+        """The anchors whose non-empty href contains a text."""
+
+        def is_link(element: Column) -> Column:
+            href = element.attributes["href"]
+            return (element.tag == "a") & (href != "") & href.contains(containing)
+
+        return F.filter(self.elements, is_link)
+
+    def entries(self, link_marker: str) -> Column:
+        """``array<struct<name, href, image_url, cells>>``: what a listing page lists.
+
+        Entries are the anchors whose href contains ``link_marker`` or, on a page without any, the table
+        rows. An entry with cells is named by the first one, and ``cells`` holds the others.
+        """
+
+        def entry(element: Column) -> Column:
+            def described(cells: Column) -> Column:
+                return F.struct(
+                    F.coalesce(F.get(cells, 0), self.text_of(element)).alias("name"),
+                    F.get(self.all("a", element), 0).attributes["href"].alias("href"),
+                    F.get(self.all("img", element), 0).attributes["src"].alias("image_url"),
+                    F.slice(cells, 2, F.size(cells)).alias("cells"),
+                )
+
+            return with_value(F.transform(self.all("td", element), self.text_of), described)
+
+        chosen = with_value(self.links(link_marker), lambda own: F.when(F.size(own) > 0, own).otherwise(self.all("tr")))
+        return F.transform(chosen, entry)
+
+    def copy_rows(self) -> Column:
+        """The cells of each row in the first table that has at least three."""
+
+        def rows_of(table: Column) -> Column:
+            return F.transform(self.all("tr", table), lambda row: self.all("td", row))
+
+        rows = F.flatten(F.transform(F.slice(self.all("table"), 1, 1), rows_of))
+        return F.filter(rows, lambda cells: F.size(cells) >= 3)
+
+    def copies(self) -> Column:
+        """``array<struct<rank, grade, completed, cert_number>>``: the graded copies on a card's page."""
+
+        def copy(cells: Column) -> Column:
+            return F.struct(*(self.text_of(F.get(cells, nth)).alias(name) for nth, name in enumerate(_COPY_CELLS)))
+
+        return F.transform(self.copy_rows(), copy)
+
+    def header(self) -> list[Column]:
+        """``player_name``, ``card_image_url`` and ``subset_name`` of a card's page."""
+
+        def first(condition: Callable[[Column], Column]) -> Column:
+            return F.get(F.filter(self.elements, condition), 0)
+
+        def has_class(element: Column, names: Collection[str]) -> Column:
+            return element.attributes["class"].rlike(rf"(?U)(?<!\S)({'|'.join(names)})(?!\S)")
 
-    Entries are the anchors whose href contains ``link_marker`` or, on a page without any, the table
-    rows. An entry with cells is named by the first one, and ``cells`` holds the others.
+        def shows_card(element: Column) -> Column:
+            source, description = (element.attributes[name].contains(_CARD_IMAGE_HINT) for name in ("src", "alt"))
+            return (element.tag == "img") & (source | description)
+
+        player = first(lambda element: (element.tag == "h1") | has_class(element, _PLAYER_CLASSES))
+        subset = first(lambda element: has_class(element, _SUBSET_CLASSES))
+        return [
+            with_value(player, self.text_of).alias("player_name"),
+            first(shows_card).attributes["src"].alias("card_image_url"),
+            with_value(subset, self.text_of).alias("subset_name"),
+        ]
+
+
+def try_read(html: Column | str, reader: Callable[[Page], Column], tags: Collection[str] = _BARE_TAGS) -> Column:
+    """``struct<value, error_type>``: what ``reader`` makes of a page, or the type of the error that parsing raised.
+
+    Both are null for null and empty pages. Elements without attributes are listed only for the given ``tags``.
     """
 
-    def read(page: Element) -> list[tuple]:
-        links = [anchor for anchor, _ in _anchors(page, link_marker)]
-        # In nested tables a cell belongs to every row around it.
-        cell_text = cache(text_of)
-        return [_entry(element, cell_text) for element in links or page.iter("tr")]
+    def outcome(parsed: Column) -> Column:
+        # Spark copies a binary field each time that it is taken from a struct.
+        value = with_value(parsed.value.text, lambda text: reader(Page(parsed.value.elements, text)))
+        return F.struct(F.when(parsed.value.isNotNull(), value).alias("value"), parsed.error_type.alias("error_type"))
 
-    return _page_udf("listing_entries", read, _ENTRIES)(html)
+    def page_elements(pages: pa.Array) -> pa.Array:
+        return _attempted(pages, lambda text: flattened(parse(text), tags), _PAGE)
 
+    return with_value(F.arrow_udf(page_elements, from_arrow_type(_outcome_of(_PAGE)))(html), outcome)
 
-def graded_copies(html: Column | str) -> Column:
-    """``array<struct<rank, grade, completed, cert_number>>``: the first table of a card's page."""
-    return _page_udf("graded_copies", _copies, _COPIES)(html)
 
+def anchors(html: Column | str, containing: str = "") -> Column:
+    """``array<struct<href, text>>``: the anchors whose non-empty href contains a text."""
 
-def card_summary(html: Column | str) -> Column:
-    """``struct<player_name, card_image_url, subset_name, row_count>`` of a card's page."""
-    result = pa.struct([*_HEADER, ("row_count", pa.int32())])
-    return _page_udf("card_summary", lambda page: (*_header(page), len(_copy_rows(page))), result)(html)
+    def read(page: Page) -> Column:
+        def described(anchor: Column) -> Column:
+            return F.struct(anchor.attributes["href"].alias("href"), page.text_of(anchor).alias("text"))
 
+        return F.transform(page.links(containing), described)
+
+    return try_read(html, read, tags=()).value
 
-def card_content(html: Column | str) -> Column:
-    """``struct<player_name, card_image_url, subset_name, table_rows>``; the rows are those of ``graded_copies``."""
-    result = pa.struct([*_HEADER, ("table_rows", _COPIES)])
-    return _page_udf("card_content", lambda page: (*_header(page), _copies(page)), result)(html)
 
+def listing_entries(html: Column | str, link_marker: str) -> Column:
+    """See ``Page.entries``. Like the functions below, it gives null for null, empty and unreadable pages."""
+    return try_read(html, partial(Page.entries, link_marker=link_marker)).value
 
-def _page_udf(name: str, read: Callable[[Element], object], result: pa.DataType) -> Callable[..., Column]:
-    """Null, empty and unreadable pages give null. Equal pages within a batch are parsed once."""
 
-    def read_page(html: str) -> object:
-        try:
-            return read(parse(html)) if html else None
-        except Exception:
-            logging.getLogger(__name__).exception("%s skipped a page of %d characters", name, len(html))
-            return None
+def graded_copies(html: Column | str) -> Column:
+    """See ``Page.copies``."""
+    return try_read(html, Page.copies).value
 
-    def read_batch(pages: pa.Array) -> pa.Array:
-        encoded = pages.dictionary_encode()
-        values = [read_page(html) for html in encoded.dictionary.to_pylist()]
-        return pa.array(values, result).take(encoded.indices)
 
-    read_batch.__name__ = name
-    return F.arrow_udf(read_batch, from_arrow_type(result))
+def card_summary(html: Column | str) -> Column:
+    """``struct<player_name, card_image_url, subset_name, row_count>`` of a card's page."""
+    return try_read(html, lambda page: F.struct(*page.header(), F.size(page.copy_rows()).alias("row_count"))).value
+
 
+def card_content(html: Column | str) -> Column:
+    """``struct<player_name, card_image_url, subset_name, table_rows>``; the rows are those of ``graded_copies``."""
+    return try_read(html, lambda page: F.struct(*page.header(), page.copies().alias("table_rows"))).value
 
-def _anchors(page: Element, containing: str) -> list[tuple[Element, str]]:
-    linked = ((anchor, attribute(anchor, "href")) for anchor in page.iter("a"))
-    return [(anchor, href) for anchor, href in linked if href and containing in href]
 
+def anchors_udf(containing: str = "") -> Callable[[Column | str], Column]:
+    """``anchors`` as a single UDF, because a function of columns can't be given a name in SQL."""
 
-def _first_attribute(elements: Iterable[Element], name: str) -> str | None:
-    return next((attribute(element, name) for element in elements), None)
+    def read(html: str) -> list[tuple]:
+        linked = ((attribute(anchor, "href"), anchor) for anchor in parse(html).iter("a"))
+        return [(href, text_of(anchor)) for href, anchor in linked if href and containing in href]
 
+    def page_anchors(pages: pa.Array) -> pa.Array:
+        return _attempted(pages, read, _ANCHORS).flatten()[0]
 
-def _entry(element: Element, cell_text: Callable[[Element], str]) -> tuple:
-    name, *cells = [cell_text(cell) for cell in element.iter("td")] or [text_of(element)]
-    return name, _first_attribute(element.iter("a"), "href"), _first_attribute(element.iter("img"), "src"), cells
+    return F.arrow_udf(page_anchors, from_arrow_type(_ANCHORS))
 
 
-def _copy_rows(page: Element) -> list[list[Element]]:
-    table = next(page.iter("table"), Element("table"))
-    return [cells for row in table.iter("tr") if len(cells := list(row.iter("td"))) >= 3]
+def _outcome_of(value: pa.DataType) -> pa.DataType:
+    return pa.struct([("value", value), ("error_type", pa.string())])
 
 
-def _copies(page: Element) -> list[tuple]:
-    return [(*map(text_of, cells[:4]), None)[:4] for cells in _copy_rows(page)]
+def _attempted(pages: pa.Array, read: Callable[[str], object], value: pa.DataType) -> pa.Array:
+    """The outcome of reading each page; one that fails spares the others. Equal pages are read once."""
 
+    def attempt(html: str) -> tuple:
+        try:
+            return read(html) if html else None, None
+        except Exception as error:
+            return None, type(error).__name__
 
-def _header(page: Element) -> tuple:
-    marked = [
-        (element, set((attribute(element, "class") or "").split()))
-        for element in page.iter()
-        if element.get("raw") or element.tag == "h1"
-    ]
-    players = (element for element, classes in marked if element.tag == "h1" or classes & _PLAYER_CLASSES)
-    subsets = (element for element, classes in marked if classes & _SUBSET_CLASSES)
-    images = (
-        image
-        for image in page.iter("img")
-        if any(_CARD_IMAGE_HINT in (attribute(image, name) or "") for name in ("src", "alt"))
-    )
-    return (
-        next(map(text_of, players), None),
-        _first_attribute(images, "src"),
-        next(map(text_of, subsets), None),
-    )
+    encoded = pages.dictionary_encode()
+    return pa.array(map(attempt, encoded.dictionary.to_pylist()), _outcome_of(value)).take(encoded.indices)

@@ -83,8 +83,7 @@ def extract_grade_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, location: str, site: Site = SITE) -> DataFrame:
     """The links to population reports on every stored page, with absolute URL and host."""
-    register_sql_functions(spark, site)
-    links = _numbered(_distinct_pages(Warehouse(spark, location)), F.expr("report_links(html)"))
+    links = _numbered(_distinct_pages(Warehouse(spark, location)), pages.anchors("html", site.link_marker))
     return links.select(
         "fetch_id", "pos", "href", F.col("text").alias("link_text"), site.absolute("href").alias("link_url")
     ).withColumn("host", authority_of("link_url"))

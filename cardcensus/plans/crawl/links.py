@@ -17,7 +17,7 @@ def site_link_depth(spark: SparkSession, location: str, site: Site = SITE) -> Da
     fetches = Warehouse(spark, location).read("page_fetches")
     versions = loaded(fetches).select(F.col("url").alias("src"), "html").distinct()
     # A page without links keeps one row, with a null target.
-    anchors = versions.select("src", F.inline_outer(pages.anchors_udf()("html")))
+    anchors = versions.select("src", F.inline_outer(pages.anchors("html")))
     links = materialize(anchors.select("src", without_fragment(site.absolute("href")).alias("dst")).distinct())
     edges = links.dropna()
 

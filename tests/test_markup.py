@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardcensus.functions.markup import attribute, parse, text_of
+from cardcensus.functions.markup import attribute, flattened, parse, text_of
 
 
 def texts(html: str, tag: str) -> list[str]:
@@ -32,6 +32,8 @@ def cells(html: str) -> list[list[str]]:
         ('<a>whole</a><a href="cut', ["whole"]),
         ("<a>two\r\nlines", ["two\nlines"]),
         ("<a>cut</", ["cut</"]),
+        ("<a><p><b id=1><b id=2><b id=3><b id=4></p>x</b></b></b>Ann </b> Lee</a>", ["xAnnLee"]),
+        ("<a><p><b id=1><b ID='1'><b id=1 id=2><b id=&#49;></p>x</b></b></b>Ann </b> Lee</a>", ["xAnn  Lee"]),
     ],
 )
 def test_anchors_and_their_text(html, expected):
@@ -92,6 +94,12 @@ def test_a_table_outside_a_cell_ends_the_one_before():
     assert texts("<table><tr><td>1</td></tr><table><tr><td>2", "table") == ["1", "2"]
 
 
+def test_a_flat_list_tells_what_lies_below_each_element():
+    elements, text = flattened(parse("é <p id=1>a<i> b <a>c</a></i> d <b ID=2 x></b></p> e"), {"a"})
+    assert text.decode() == "éabcde"
+    assert elements == [("p", {"id": "1"}, 0, 2, 2, 6), ("a", None, 1, 4, 1, 5), ("b", {"id": "2", "x": ""}, 2, 6, 2, 6)]
+
+
 def test_omitted_end_tags():
     assert texts("<p>one<p>two<div>three</div>", "p") == ["one", "two"]
     assert texts("<ul><li>one<ul><li>two</ul><li>three</ul>", "li") == ["onetwo", "two", "three"]
@@ -137,14 +145,14 @@ def test_no_repair_loses_or_repeats_text(pieces):
 
 
 HOSTILE = ["<b></i>", "<table><td>", "<a ", "<script ", "<!--", "x</i>", "<template><table>x"]
-HOSTILE += ["<div><span></li>", "<b><div></b>", "<a><div>", "<p><i>x"]
+HOSTILE += ["<div><span></li>", "<b><div></b>", "<a><div>", "<p><i>x", "<b id={}>x"]
 
 
 @pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_pages_take_linear_time(piece):
     def seconds(repeats: int) -> float:
         start = time.process_time()
-        text_of(parse(piece * repeats))
+        flattened(parse("".join(map(piece.format, range(repeats)))), ())
         return time.process_time() - start
 
     assert seconds(40_000) < 25 * seconds(5_000) + 0.2
