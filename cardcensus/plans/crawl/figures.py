@@ -27,17 +27,21 @@ def crawl_figures_load(spark: SparkSession, location: str, out: str | None = Non
 
     Figures go to the metrics of ``totals_rollups``, images to ``categories`` and grade cells to the
     metrics of ``sets_per_year``. A listing that shows no figures or cells doesn't erase earlier ones.
-    What each crawl saw is kept in ``crawl_figures``, so only crawls with new requests are replayed.
+    What each crawl saw is kept in ``crawl_figures``, so only crawls with new requests are replayed, and
+    only what they saw is merged.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    last = _last_shown(findings(warehouse, SIGHTINGS_TABLE, _shown_by_crawl, site))
-    shown = materialize(last.selectExpr("*", "image.image_url", "cells.grades", "image.requested_at AS seen_at"))
-    together(
-        spark,
-        lambda: _store_figures(warehouse, shown.where(F.col("figures").isNotNull())),
-        lambda: _store_images(warehouse, shown.where(F.col("scope") == "sport")),
-        lambda: _store_grades(warehouse, shown.where(F.col("scope") == "set"), site),
-    )
+    with findings(warehouse, SIGHTINGS_TABLE, _shown_by_crawl, site) as found:
+        last = found.groupBy("scope", *_SET_PATH).agg(*_last_shown(), F.bool_or("is_new").alias("is_new"))
+        shown = materialize(last.selectExpr("*", "image.image_url", "cells.grades", "image.requested_at AS seen_at"))
+        new = shown.where("is_new")
+        if not (warehouse.table("totals_rollups").exists and new.isEmpty()):
+            together(
+                spark,
+                lambda: _store_figures(warehouse, new.where(F.col("figures").isNotNull())),
+                lambda: _store_images(warehouse, new.where(F.col("scope") == "sport")),
+                lambda: _store_grades(warehouse, new.where(F.col("scope") == "set"), site),
+            )
     figures = (f"figures.{name}" for name in HEADLINE_FIGURES)
     grades = F.when(F.col("scope") == "set", F.coalesce("grades", F.array())).alias("grades")
     return shown.select("scope", *_SET_PATH, *figures, "image_url", grades, "seen_at")
@@ -62,13 +66,13 @@ def _shown_by_crawl(traversal: Traversal) -> DataFrame:
         "cells": F.when(F.size("grades") > 0, dated("grades")),
         "discovered_at": F.col("requested_at"),
     }
-    return _last_shown(seen.withColumns(shown), "crawl_id")
+    return seen.withColumns(shown).groupBy("crawl_id", "scope", *_SET_PATH).agg(*_last_shown())
 
 
-def _last_shown(sightings: DataFrame, *keys: str) -> DataFrame:
+def _last_shown() -> list[Column]:
     """Many sightings as one of the same form. Each value follows its time and place, so the greatest is the last."""
     last = (F.max(name).alias(name) for name in ("figures", "image", "cells"))
-    return sightings.groupBy(*keys, "scope", *_SET_PATH).agg(*last, F.min("discovered_at").alias("discovered_at"))
+    return [*last, F.min("discovered_at").alias("discovered_at")]
 
 
 def _store_figures(warehouse: Warehouse, shown: DataFrame) -> None:

@@ -4,6 +4,7 @@ import hashlib
 import json
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from unittest import mock
 from urllib.parse import urlsplit
 
@@ -16,6 +17,8 @@ from cardcensus.plans.crawl.links import site_link_depth
 from cardcensus.plans.crawl.politeness import host_request_schedule
 from cardcensus.plans.crawl.site import Site
 from cardcensus.plans.crawl.traversal import CrawlFilter, Traversal
+from cardcensus.session import concurrently
+from cardcensus.sources.table import ConcurrentWrite
 from tests import sequential
 from tests.sequential import ROOT
 from tests.support import Stopped, assert_matches_sql, assert_rows, at, stop_at_write, stored_rows, tuples, write_tables
@@ -308,10 +311,23 @@ def test_a_catalog_load_that_stopped_inserts_nothing_twice(spark, tmp_path):
         catalog.crawl_catalog_load(spark, tmp_path, tmp_path)
     for _ in range(2):
         catalog.crawl_catalog_load(spark, tmp_path, tmp_path)
-    assert tuples(warehouse.read("category_years"), "id", "category_id", "year", "is_active") == [(1, 4, 2001, True)]
-    assert_rows(warehouse.read("card_sets")["id", "year_id", "set_name"], [(1, 1, "Gold"), (2, 1, "Tin")])
+    # The stored card is an orphan that points at year 1 and set 1, so no new row gets those ids.
+    assert tuples(warehouse.read("category_years"), "id", "category_id", "year", "is_active") == [(2, 4, 2001, True)]
+    assert_rows(warehouse.read("card_sets")["id", "year_id", "set_name"], [(2, 2, "Gold"), (3, 2, "Tin")])
     cards = warehouse.read("cards")["category_id", "set_id", "player", "detail_url"]
-    assert_rows(cards, [(1, 1, "kept", None), *((4, set_id, "A", f"{ROOT}/card/Ann") for set_id in (1, 2))])
+    assert_rows(cards, [(1, 1, "kept", None), *((4, set_id, "A", f"{ROOT}/card/Ann") for set_id in (2, 3))])
+
+
+def test_overlapping_catalog_loads_insert_nothing_twice(spark, tmp_path):
+    def load(_: int) -> None:
+        with suppress(ConcurrentWrite):
+            catalog.crawl_catalog_load(spark, tmp_path, tmp_path)
+
+    warehouse = Warehouse(spark, write_tables(tmp_path, page_fetches=small_site()))
+    with stop_at_write("categories"), pytest.raises(Stopped):
+        load(0)
+    concurrently(spark, load, range(2))
+    assert [warehouse.read(name).count() for name in ("categories", "category_years", "card_sets")] == [1, 1, 2]
 
 
 def test_figures_and_contents_are_stored_once(spark, tmp_path):
@@ -346,7 +362,8 @@ def test_figures_come_from_all_crawls_but_only_those_with_new_requests_are_repla
 
     both = [root_page(1, 1, "Polo<td>2"), root_page(2, 2, "Polo<td>3")]
     assert load(both) == ([("Polo", 3)], [{(1,), (2,)}])
-    assert load(both) == ([("Polo", 3)], [])
+    written = sorted(tmp_path.rglob("*"))
+    assert load(both) == ([("Polo", 3)], []) and sorted(tmp_path.rglob("*")) == written
     assert load([*both, root_page(3, 2, "Golf<td>4")]) == ([("Golf", 4), ("Polo", 2)], [{(2,)}])
 
 
