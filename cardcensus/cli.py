@@ -19,10 +19,11 @@ from cardcensus.plans.crawl.traversal import CrawlFilter, Traversal
 from cardcensus.plans.exports import extracts
 from cardcensus.plans.exports.guarded_sql import RefusedStatement, run_query
 from cardcensus.plans.quality import validation
-from cardcensus.plans.warehouse import deletes, feeds, lifecycle, snapshots
+from cardcensus.plans.reports import bucketed, lookups
+from cardcensus.plans.warehouse import deletes, feeds, lifecycle, refresh, running_totals, snapshots
 from cardcensus.session import build_session
 from cardcensus.sources.formats import FORMATS
-from cardcensus.sources.schemas import CORE_TABLES, WAREHOUSE_TABLES
+from cardcensus.sources.schemas import COPY_KEY, CORE_TABLES, WAREHOUSE_TABLES
 from cardcensus.sources.table import ConcurrentWrite, MissingTable
 from cardcensus.sources.warehouse import Warehouse
 from cardcensus.streaming.runner import Arrivals
@@ -31,6 +32,8 @@ logger = logging.getLogger("cardcensus")
 
 SHOWN_ROWS = 20
 
+_FAILURES = MissingTable, ConcurrentWrite, RefusedStatement, extracts.LossyExport, refresh.StageFailed, deletes.BadKey
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code: 0 for success, 1 for failure."""
@@ -45,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), arguments.warehouse, arguments.source)
     try:
         return arguments.handler(warehouse, arguments) or 0
-    except (MissingTable, ConcurrentWrite, RefusedStatement, extracts.LossyExport, PySparkException) as failure:
+    except (*_FAILURES, PySparkException) as failure:
         logger.error("%s: %s", type(failure).__name__, failure)
         return 1
 
@@ -80,19 +83,50 @@ def _crawl(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
 
 def _snapshot(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Count the scraped graded copies into a new snapshot."""
-    print("snapshot", snapshots.add_snapshot(warehouse, warehouse.read("grade_rows"), arguments.at))
+    copies = snapshots.scraped_copies(warehouse.read("grade_rows"))
+    print("snapshot", snapshots.add_snapshot(warehouse, copies, arguments.at))
+
+
+def _update(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Run the scheduled job: crawls, catalog, snapshot and totals. The exit code is 1 if a stage fails."""
+    refresh.refresh(warehouse, arguments.at, Site(arguments.origin))
+
+
+def _totals(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Bring the totals of the graded copies up to date from their changes, and show those of the sports."""
+    running_totals.update_totals(warehouse)
+    sports = running_totals.current_totals(warehouse).where("scope = 'sport'").select("sport", *running_totals.FIGURES)
+    sports.orderBy("total_graded", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
+def _find(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Look up graded copies by certificate, player or time of discovery."""
+    if arguments.certificates:
+        found = lookups.copies_with_certificates(warehouse, arguments.certificates)
+    elif arguments.discovered:
+        found = lookups.copies_discovered(warehouse, *arguments.discovered)
+    else:
+        found = lookups.copies_of_player(warehouse, arguments.player)
+    found.select(*COPY_KEY, "grade", "discovered_at").show(SHOWN_ROWS, truncate=False)
 
 
 def _delete(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Delete rows of a table, and everything that depends on them."""
-    deletes.delete_cascading(warehouse, {arguments.table: arguments.where}).show(truncate=False)
+    if arguments.key:
+        deleted = deletes.delete_discovered(warehouse, {arguments.table: [dict(arguments.key)]})
+        deleted.groupBy("table_name", "cause").count().show(truncate=False)
+    else:
+        deletes.delete_cascading(warehouse, {arguments.table: arguments.where}).show(truncate=False)
 
 
 def _compact(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Rewrite a table into few files, and list the folders that a retention job may then remove."""
-    table = warehouse.table(arguments.table)
-    table.replace(table.read())
-    print(*table.superseded(), sep="\n")
+    print(*lifecycle.compact(warehouse, arguments.table), sep="\n")
+
+
+def _bucket(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Store cards and populations in the same buckets, so that reports don't shuffle populations."""
+    bucketed.bucket_by_card(warehouse, arguments.buckets)
 
 
 def _validate(warehouse: Warehouse, arguments: argparse.Namespace) -> int:
@@ -148,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that 'run' knows.")
     now = datetime.now(UTC)
+    today = _instant(f"{now:%Y-%m-%d}")
 
     def command(handler: Callable) -> argparse.ArgumentParser:
         own = commands.add_parser(handler.__name__.lstrip("_"), help=_summary(handler), description=_summary(handler))
@@ -157,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--source", help="a read-only folder for the tables that the warehouse doesn't have")
         return own
 
-    for handler in (_setup, _load):
+    for handler in (_setup, _load, _totals):
         command(handler)
 
     command(_validate).add_argument("--stored", action="store_true", help="check the loaded tables, not the feeds")
@@ -169,24 +204,36 @@ def _parser() -> argparse.ArgumentParser:
     crawl = command(_crawl)
     for level in ("sports", "years", "sets", "cards"):
         crawl.add_argument(f"--{level}", nargs="+", default=(), metavar="NAME", help=f"follow only these {level}")
-    crawl.add_argument("--origin", default=SITE.origin, help="scheme and host of the crawled site")
     crawl.add_argument("--dry-run", action="store_true", help="show what would be loaded, and change no table")
     crawl.add_argument("--strict", action="store_true", help="exit with 1 if a crawl lost a listing page")
 
     command(_snapshot).add_argument("--at", type=_instant, default=now, help="the snapshot's time")
 
+    update = command(_update)
+    update.add_argument("--at", type=_instant, default=today, help="the snapshot's time (default: last midnight, UTC)")
+    for reads_pages in (crawl, update):
+        reads_pages.add_argument("--origin", default=SITE.origin, help="scheme and host of the crawled site")
+
     delete = command(_delete)
     delete.add_argument("table", choices=WAREHOUSE_TABLES, metavar="table")
-    delete.add_argument("--where", required=True, help="an SQL condition on the table's rows")
+    rows = delete.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--where", help="an SQL condition on the table's rows")
+    rows.add_argument("--key", nargs="+", type=_assignment, metavar="FIELD=VALUE", help="for the discovery tables")
 
     command(_compact).add_argument("table")
+    command(_bucket).add_argument("buckets", type=int, help="enough to keep each at a few gigabytes")
+
+    search = command(_find).add_mutually_exclusive_group(required=True)
+    search.add_argument("--certificates", nargs="+", metavar="NUMBER", help="only their digits count")
+    search.add_argument("--player", help="the whole name, in any case")
+    search.add_argument("--discovered", nargs=2, type=_instant, metavar=("FROM", "BEFORE"))
 
     export = command(_export)
     export.add_argument("out", help="the folder to export to")
     export.add_argument("--tables", nargs="+", default=CORE_TABLES, metavar="TABLE")
     export.add_argument("--formats", nargs="+", default=["parquet"], choices=FORMATS)
 
-    command(_refresh).add_argument("--today", type=_instant, default=_instant(f"{now:%Y-%m-%d}"))
+    command(_refresh).add_argument("--today", type=_instant, default=today)
 
     sql = command(_sql)
     sql.add_argument("statement", help="a query, with :name for parameters")

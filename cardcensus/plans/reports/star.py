@@ -78,8 +78,10 @@ def per_card(populations: DataFrame, *by: str) -> DataFrame:
 
 def current_cards(warehouse: Warehouse, *columns: str) -> DataFrame:
     """One row per card in the latest snapshot: its partial aggregates, set, year and sport."""
-    cards = cards_in(warehouse.read("cards"), sets_with_own_sport(warehouse), *columns)
-    return per_card(current_populations(warehouse)).join(cards, "card_uid")
+    cards = warehouse.read("cards").select("card_uid", "set_id", *columns)
+    # The cards meet their populations before their sets, while both still lie in their buckets, if they have any.
+    populated = per_card(current_populations(warehouse)).join(cards, "card_uid")
+    return lookup_join(populated, sets_with_own_sport(warehouse), ["set_id"], "inner", counted=cards)
 
 
 def monthly_means(warehouse: Warehouse) -> DataFrame:

@@ -39,9 +39,15 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     cli("load", home)
     assert "migrated" not in cli("migrate", home)
     assert cli("snapshot", home, "--at", "2025-04-01") == "snapshot 1\n"
+    assert "|sport|1       |1        |2           |1         |" in cli("totals", home)
+    assert "K2" in cli("find", home, "--certificates", "#2") and "K1" not in cli("find", home, "--player", "Nobody")
+    assert "requested" in cli("delete", home, "card_grade_rows", "--key", "cert_number=K2")
+    assert "K2" not in cli("find", home, "--discovered", "2025-01-01", "2026-01-01")
+    cli("delete", home, "cards", "--key", "card_uid=c", exit_code=1)
     assert "cards.set_id" in cli("validate", home, exit_code=1)
     cli("delete", home, "cards", "--where", "set_id = 9")
     assert len(cli("compact", home, "cards").splitlines()) == 2
+    cli("bucket", home, 2)
     cli("validate", home)
     assert "card_grade_rows" in cli("validate", home, "--stored")
 
@@ -64,3 +70,11 @@ def test_a_crawl_ends_with_an_exit_code(spark, cli, tmp_path):
     assert not warehouse.table("years_index").exists
     cli("crawl", tmp_path, "--strict", exit_code=1)
     assert tuples(warehouse.read("card_grade_rows"), "cert_number") == [("K1",)]
+
+
+def test_the_scheduled_job_ends_with_an_exit_code(spark, cli, tmp_path):
+    cli("setup", tmp_path)
+    cli("update", tmp_path, exit_code=1)
+    write_tables(tmp_path, page_fetches=[fetch | {"page_kind": "card_details"} for fetch in small_site()])
+    cli("update", tmp_path)
+    assert sorted(tuples(Warehouse(spark, tmp_path).read("category_totals"), "total_graded")) == [(0,)] * 5 + [(2,)]

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from cardcensus import Warehouse
 from cardcensus.functions.times import utc
 from cardcensus.plans.exports import extracts, guarded_sql
+from cardcensus.plans.reports.bucketed import bucket_by_card
 from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import FORMATS, FileFormat
 from cardcensus.sources.jdbc import EMBEDDED_URL, Database
@@ -164,3 +165,21 @@ def test_a_query_reaches_neither_files_nor_foreign_code(spark, tmp_path):
             guarded_sql.run_query(warehouse, statement)
     assert spark._jvm.System.getProperty("breached") is None and not (tmp_path / "breached").exists()
     assert tuples(warehouse.read(guarded_sql.LOG_TABLE), "success") == [(False,)] * len(statements)
+
+
+def test_a_query_reaches_no_table_that_sessions_share(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path / "warehouse", cards=[{}], populations=[{}]))
+    bucket_by_card(warehouse, 2)
+    spark.range(3).createOrReplaceGlobalTempView("private_rows")
+    spark.range(3).write.saveAsTable("private_table", path=str(tmp_path / "private"))
+    statements = [
+        "SELECT * FROM global_temp.private_rows",
+        "SELECT * FROM private_table AS cards",
+        "SELECT (SELECT max(id) FROM IDENTIFIER('global_temp.' || 'private_rows')) FROM cards",
+        "WITH cards AS (TABLE spark_catalog.default.private_table) SELECT * FROM cards",
+    ]
+    for statement in statements:
+        with pytest.raises(guarded_sql.RefusedStatement, match="outside the warehouse: private_"):
+            guarded_sql.run_query(warehouse, statement)
+    own = "WITH c AS (TABLE cards) SELECT * FROM c JOIN populations p USING (card_uid), range(2)"
+    assert guarded_sql.run_query(warehouse, own).row_count == 2
