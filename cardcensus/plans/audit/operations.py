@@ -20,7 +20,7 @@ def starts(entries: DataFrame) -> DataFrame:
 
 
 def ends(entries: DataFrame) -> DataFrame:
-    """``run_id``, ``ended_at`` and ``outcome`` of each run's first end that isn't before its start."""
+    """``run_id``, ``ended_at``, ``end_id`` and ``outcome`` of each run's first end that isn't before its start."""
     candidates = entries.where(F.col("status").isin(*END_STATUSES) & F.col("run_id").isNotNull())
     first = F.min(F.struct(F.col("created_at").alias("ended_at"), "id", F.col("status").alias("outcome")))
     return (
@@ -28,7 +28,7 @@ def ends(entries: DataFrame) -> DataFrame:
         .where(F.col("started_at").isNull() | (F.col("created_at") >= F.col("started_at")))
         .groupBy("run_id")
         .agg(first.alias("end"))
-        .select("run_id", "end.ended_at", "end.outcome")
+        .selectExpr("run_id", "end.ended_at", "end.id AS end_id", "end.outcome")
     )
 
 

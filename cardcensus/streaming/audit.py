@@ -2,14 +2,17 @@
 
 A per-key state function would put all of a batch's rows of a busy client or run through one task.
 These streams use the batch operators instead, and take their state from the tables they write.
-Those tables fill in time order or are stored by day, so a batch reads only the times that it touches.
+Those tables are stored by day, so a batch lists only the days that it touches, however old the stream is.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions.times import MICROS_PER_SECOND, millis_between, plus_seconds, seconds_between
 from cardcensus.operators.admission import admitted
+from cardcensus.operators.merge import without_keys_of
 from cardcensus.operators.ordered import Ordered
 from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.stack import stack
@@ -17,32 +20,35 @@ from cardcensus.plans.audit import operations
 from cardcensus.plans.audit.query_log import LIMIT_WINDOW_SECONDS, REQUEST_LIMIT, client_requests
 from cardcensus.sources.schemas import AUDIT_STATUSES, TABLES, Partitioning, TableSpec
 from cardcensus.sources.scratch import materialize
+from cardcensus.sources.table import Table
 from cardcensus.sources.warehouse import Warehouse
 from cardcensus.streaming.runner import Arrivals
 
 _AUDIT = TABLES["audit_logs"]
+_DAY = Partitioning("day", "created_at", "yyyy_MM_dd")
 
 DECISIONS_TABLE = "rate_limit_log"
-DECISIONS = TableSpec("id BIGINT, client STRING, decided_at TIMESTAMP, admitted BOOLEAN", key=("id",))
+DECISIONS = TableSpec(
+    "id BIGINT, client STRING, decided_at TIMESTAMP, admitted BOOLEAN",
+    key=("id",),
+    partitioning=replace(_DAY, source="decided_at"),
+)
 
 ON_TIME_TABLE = "audit_on_time"
+ON_TIME = replace(_AUDIT, partitioning=_DAY)
 CORRECTIONS_TABLE = "audit_corrections"
-CORRECTIONS = TableSpec(f"{_AUDIT.columns}, stream_time TIMESTAMP", key=("id",))
+CORRECTIONS = TableSpec(f"{_AUDIT.columns}, stream_time TIMESTAMP", key=("id",), partitioning=_DAY)
 
 MARKS_TABLE = "operation_marks"
-MARKS = TableSpec(
-    "run_id STRING, id BIGINT, status STRING, created_at TIMESTAMP",
-    key=("id",),
-    partitioning=Partitioning("day", "created_at", "yyyy_MM_dd"),
-)
+MARKS = TableSpec("run_id STRING, id BIGINT, status STRING, created_at TIMESTAMP", key=("id",), partitioning=_DAY)
 CLOCK_TABLE = "operation_clock"
 CLOCK = TableSpec("created_at TIMESTAMP", key=())
-SESSIONS_TABLE = "operation_sessions"
-SESSIONS = TableSpec(
-    "run_id STRING, started_at TIMESTAMP, outcome STRING, duration_ms BIGINT",
-    key=("run_id",),
-    partitioning=Partitioning("start_day", "started_at", "yyyy_MM_dd"),
+OPEN_TABLE = "open_operations"
+OPEN = TableSpec(
+    "run_id STRING, started_at TIMESTAMP, outcome STRING, ended_at TIMESTAMP, end_id BIGINT", key=("run_id",)
 )
+SESSIONS_TABLE = "closed_operations"
+SESSIONS = replace(OPEN, partitioning=Partitioning("start_day", "started_at", _DAY.pattern))
 
 
 def stream_rate_limit(
@@ -61,8 +67,7 @@ def stream_rate_limit(
     decisions = warehouse.table(DECISIONS_TABLE, DECISIONS)
 
     def decide(batch: DataFrame, _: int) -> None:
-        horizon = _constant(batch, plus_seconds(F.min("created_at"), -window_seconds))
-        recent = decisions.read_or_empty().where(F.col("decided_at") > horizon)
+        (recent,) = _since(batch, plus_seconds(F.min("created_at"), -window_seconds), "decided_at", decisions)
         requests = batch.distinct().join(recent, "id", "left_anti")
 
         # Each client's clock so far enters as a row without id, which sorts before the requests.
@@ -83,7 +88,7 @@ def stream_rate_limit(
         decisions.append(timed.join(grants, "id", "left").fillna({"admitted": False}))
 
     arrivals.run(warehouse, DECISIONS_TABLE, client_requests(arrivals.read(warehouse, "audit_logs")), decide)
-    return decisions.read_or_empty()
+    return decisions.read_or_empty().select(DECISIONS.schema.names)
 
 
 def stream_late_audit_rows(
@@ -99,12 +104,11 @@ def stream_late_audit_rows(
     would drop such rows instead, and which ones would depend on where batches end.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    on_time, corrections = warehouse.table(ON_TIME_TABLE, _AUDIT), warehouse.table(CORRECTIONS_TABLE, CORRECTIONS)
+    on_time, corrections = warehouse.table(ON_TIME_TABLE, ON_TIME), warehouse.table(CORRECTIONS_TABLE, CORRECTIONS)
     late_by = seconds_between("created_at", "stream_time")
 
     def divert(batch: DataFrame, _: int) -> None:
-        overlaps = F.col("created_at") >= _constant(batch, F.min("created_at"))
-        kept, diverted = (table.read_or_empty().where(overlaps) for table in (on_time, corrections))
+        kept, diverted = _since(batch, F.min("created_at"), "created_at", on_time, corrections)
         known = kept.select("id").union(diverted.select("id"))
         times = batch.select("id", "created_at").distinct().join(known, "id", "left_anti")
 
@@ -130,58 +134,73 @@ def stream_operation_sessions(
 ) -> DataFrame:
     """Keep one session per started run: its outcome and duration, TIMEOUT, or OPEN while it may still end.
 
-    Starts and ends are kept in ``operation_marks``, and a run is worked out again whenever one of
-    its entries arrives, so late entries can revise any outcome. Spark's state holds only the days
-    on which each run has marks; a batch reads those days, and the ones on which sessions were open.
+    The stream's state is ``open_operations``, which a run leaves for ``closed_operations`` when it ends or the
+    newest entry passes its deadline. Starts and ends are kept by day, and a run is worked out again from the
+    days around each one that arrives. So an entry of any lateness still revises its session, by one more row.
     """
     warehouse = Warehouse.branch(spark, location, out)
-    marks, sessions = warehouse.table(MARKS_TABLE, MARKS), warehouse.table(SESSIONS_TABLE, SESSIONS)
-    clock, columns = warehouse.table(CLOCK_TABLE, CLOCK), SESSIONS.schema.names
-    is_mark = F.col("run_id").isNotNull() & F.col("status").isin(*AUDIT_STATUSES)
-    deadline = plus_seconds("started_at", timeout_seconds)
+    marks, clock = warehouse.table(MARKS_TABLE, MARKS), warehouse.table(CLOCK_TABLE, CLOCK)
+    still_open, closed = warehouse.table(OPEN_TABLE, OPEN), warehouse.table(SESSIONS_TABLE, SESSIONS)
+    deadline, is_open = plus_seconds("started_at", timeout_seconds), F.col("outcome") == "OPEN"
 
     def follow(rows: DataFrame, batch: int) -> None:
-        rows, before = materialize(rows), clock.read_or_empty()
+        arrived = materialize(rows.where(F.col("run_id").isNotNull() & F.col("status").isin(*AUDIT_STATUSES)))
         if not marks.has_applied(batch):
-            marks.append(rows.where(is_mark).drop("days"), batch)
-        now = _constant(stack([rows, before]), F.max("created_at"))
-
-        runs = rows.where(F.col("days").isNotNull())
-        touched = runs.select("days").union(before.select(_days_back(timeout_seconds)))
-        days = {day for (day,) in touched.select(F.explode("days")).distinct().collect()}
-        of_runs = lookup_join(marks.read(partitions=days), runs.select("run_id"), ["run_id"], "left_semi")
-        others = sessions.read_or_empty(days).select(columns).join(runs, "run_id", "left_anti")
-        outcome = F.when((F.col("outcome") == "OPEN") & (deadline < now), "TIMEOUT").otherwise(F.col("outcome"))
-        sessions.replace(others.union(_sessions_of(of_runs, deadline)).withColumn("outcome", outcome), batch, days)
-        # The clock goes last, so that a replayed batch looks at the same days again.
+            marks.append(arrived, batch)
+        now, _ = _constant(stack([rows, clock.read_or_empty()]), F.max("created_at"))
+        days = {day for (day,) in arrived.select(F.explode(_days_around(timeout_seconds))).distinct().collect()}
+        runs = arrived.select("run_id").distinct()
+        nearby = lookup_join(marks.read(partitions=days), runs, ["run_id"], "left_semi")
+
+        outcome = F.when(is_open & (deadline < now), "TIMEOUT").otherwise(F.col("outcome"))
+        known = _best_known(stack([still_open.read_or_empty(), _sessions_of(nearby, deadline)]))
+        sessions = materialize(known.withColumn("outcome", outcome))
+        if not closed.has_applied(batch):
+            news = without_keys_of(sessions.where(~is_open), closed.read_or_empty(days), sessions.columns)
+            closed.append(news, batch)
+        still_open.replace(sessions.where(is_open))
         clock.replace(spark.range(1, numPartitions=1).select(now.alias("created_at")))
 
-    entries = arrivals.read(warehouse, "audit_logs").select(MARKS.schema.names)
-    days_of_runs = entries.where(is_mark).groupBy("run_id").agg(F.collect_set(MARKS.partitioning.of()).alias("days"))
-    arrivals.run(warehouse, MARKS_TABLE, stack([entries, days_of_runs]), follow)
-    return sessions.read_or_empty().select(columns)
+    arrivals.run(warehouse, MARKS_TABLE, arrivals.read(warehouse, "audit_logs").select(MARKS.schema.names), follow)
+    return current_sessions(warehouse)
+
 
+def current_sessions(warehouse: Warehouse) -> DataFrame:
+    """One row for each run that ``stream_operation_sessions`` has seen start, with all revisions applied."""
+    # The open ones are read first, so that a run which closes in between is found twice rather than never.
+    tables = warehouse.table(OPEN_TABLE, OPEN), warehouse.table(SESSIONS_TABLE, SESSIONS)
+    sessions = _best_known(stack(table.read_or_empty() for table in tables))
+    duration = millis_between("started_at", "ended_at").alias("duration_ms")
+    return sessions.select("run_id", "started_at", "outcome", duration)
 
-def _days_back(seconds: int) -> Column:
-    """The days that the given number of seconds up to ``created_at`` fall in."""
-    steps = {*range(0, seconds, 86_400), seconds}
-    return F.array_compact(F.array(*(MARKS.partitioning.of(plus_seconds("created_at", -step)) for step in steps)))
+
+def _days_around(seconds: int) -> Column:
+    """The days that lie within so many seconds of ``created_at``."""
+    steps = {*range(-seconds, seconds, 86_400), seconds}
+    return F.array(*(_DAY.of(plus_seconds("created_at", step)) for step in steps))
 
 
 def _sessions_of(marks: DataFrame, deadline: Column) -> DataFrame:
-    in_time = F.col("ended_at") <= deadline
-    return (
-        operations.starts(marks)
-        .join(operations.ends(marks), "run_id", "left")
-        .select(
-            "run_id",
-            "started_at",
-            F.when(in_time, F.col("outcome")).otherwise("OPEN").alias("outcome"),
-            F.when(in_time, millis_between("started_at", "ended_at")).alias("duration_ms"),
-        )
-    )
+    paired = operations.starts(marks).join(operations.ends(marks), "run_id", "left")
+    in_time = {name: F.when(F.col("ended_at") <= deadline, F.col(name)) for name in ("outcome", "ended_at", "end_id")}
+    return paired.withColumns(in_time).fillna({"outcome": "OPEN"})
+
+
+def _best_known(sessions: DataFrame) -> DataFrame:
+    """One of each run's sessions. More entries can only bring an earlier start or end, so the least is the truest."""
+    own = OPEN.schema.names[1:]
+    order = F.struct("started_at", F.col("ended_at").isNull(), "ended_at", "end_id", F.col("outcome") == "OPEN")
+    return sessions.groupBy("run_id").agg(F.min_by(F.struct(*own), order).alias("best")).select("run_id", "best.*")
+
+
+def _since(batch: DataFrame, instant: Column, column: str, *tables: Table) -> list[DataFrame]:
+    """The rows of each table whose ``column`` isn't before an instant, which is aggregated from the batch."""
+    time, day = _constant(batch, instant)
+    recent = (table.read_or_empty(table.partitions_from(day) if day else ()) for table in tables)
+    return [rows.where(F.col(column) >= time) for rows in recent]
 
 
-def _constant(rows: DataFrame, instant: Column) -> Column:
-    """An aggregated timestamp as a literal, so that the steps of a batch don't each compute it."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(instant)).first()[0]).cast("long"))
+def _constant(rows: DataFrame, instant: Column) -> tuple[Column, str | None]:
+    """An aggregated timestamp as a literal, so that the steps of a batch don't each compute it, and its day."""
+    micros, day = rows.agg(F.unix_micros(instant), _DAY.of(instant)).first()
+    return F.timestamp_micros(F.lit(micros).cast("long")), day

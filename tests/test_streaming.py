@@ -132,6 +132,26 @@ def test_a_late_start_revises_a_session_and_the_clock_times_others_out(spark, tm
     assert seen[2] == [("left", "TIMEOUT", None), ("reversed", "PARTIAL", 3_600_000), ("revised", "FAILURE", 6000)]
 
 
+def test_the_state_holds_only_open_runs_and_entries_of_any_lateness_revise_closed_ones(spark, tmp_path):
+    day = 86400
+    batches = [
+        [("done", "STARTED", 0), ("done", "SUCCESS", 1), ("slow", "STARTED", day - 5), ("again", "STARTED", day)],
+        [("running", "STARTED", 30 * day)],
+        [("slow", "FAILURE", day + 5), ("again", "STARTED", -9 * day), ("done", "STARTED", 20 * day)],
+        [("again", "PARTIAL", -9 * day + 2), ("slow", "SUCCESS", 5), ("running", "SUCCESS", 30 * day + 3)],
+    ]
+    landing, warehouse, states = Landing(tmp_path / "landing"), Warehouse(spark, tmp_path), []
+    for number, batch in enumerate(batches):
+        rows = [dict(zip(("run_id", "status"), entry), created_at=at(entry[2])) for entry in batch]
+        landing.deliver(arrow_table("audit_logs", [row | {"id": 10 * number + nth} for nth, row in enumerate(rows)]))
+        sessions = audit.stream_operation_sessions(spark, tmp_path, tmp_path, landing.arrivals())
+        states.append(sorted(run for (run,) in tuples(warehouse.read(audit.OPEN_TABLE), "run_id")))
+    assert states == [["again", "slow"], ["running"], ["running"], []] and not list(tmp_path.glob("_streams/*/state"))
+    expected = [("done", at(0), "SUCCESS", 1000), ("slow", at(day - 5), "FAILURE", 10_000)]
+    expected += [("again", at(-9 * day), "PARTIAL", 2000), ("running", at(30 * day), "SUCCESS", 3000)]
+    assert_rows(sessions, expected)
+
+
 def test_the_allowance_and_clock_of_a_client_carry_over_batches(spark, tmp_path):
     landing = Landing(tmp_path / "landing")
     for batch in [{1: 100, 2: 150}, {}, {2: 150, 3: 0, 4: 160}, {5: 209, 6: 210}]:
@@ -149,7 +169,7 @@ def test_every_entry_is_on_time_or_diverted_whole(spark, as_if_large, hostile, t
     audit.stream_late_audit_rows(spark, hostile, tmp_path, landing.arrivals())
     warehouse = Warehouse(spark, tmp_path, hostile)
     both = warehouse.read(audit.ON_TIME_TABLE).union(warehouse.read(audit.CORRECTIONS_TABLE).drop("stream_time"))
-    assert_rows(both, tuples(warehouse.read("audit_logs").distinct()))
+    assert_rows(both.drop("day"), tuples(warehouse.read("audit_logs").distinct()))
 
 
 def test_stragglers_count_however_late_they_come(spark, tmp_path):
@@ -160,16 +180,25 @@ def test_stragglers_count_however_late_they_come(spark, tmp_path):
     assert dict(tuples(hours, "window_start", "entries")) == {at(0): 2, at(86400): 2}
 
 
-@pytest.mark.parametrize("job", [aggregates.stream_audit_levels, audit.stream_operation_sessions])
-def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (aggregates.stream_audit_levels, 2),
+        (audit.stream_operation_sessions, 2),
+        (audit.stream_rate_limit, 1),
+        (audit.stream_late_audit_rows, 1),
+    ],
+)
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, job, tables):
     def deliver(*days: int) -> None:
-        starts = [{"id": day, "run_id": str(day), "status": "STARTED", "created_at": at(day * 86400)} for day in days]
+        entry = {"status": "STARTED", "operation": "API_QUERY", "ip_address": "192.0.2.1"}
+        starts = [entry | {"id": day, "run_id": str(day), "created_at": at(day * 86400)} for day in days]
         landing.deliver(arrow_table("audit_logs", starts))
         job(spark, tmp_path, tmp_path, landing.arrivals())
 
     landing = Landing(tmp_path / "landing")
     deliver(0, 10)
-    assert corrupt(tmp_path, "*=2025_03_01/*.parquet") == 2
+    assert corrupt(tmp_path, "*=2025_03_01/*.parquet") == tables
     deliver(10, 11)
 
 
