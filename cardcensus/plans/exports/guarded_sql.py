@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from cardcensus.plans.audit.query_log import screened
 from cardcensus.plans.crawl.extract import register_sql_functions
 from cardcensus.session import concurrently, literal_rows
+from cardcensus.sources.layouts import PASSING_NAME
 from cardcensus.sources.warehouse import Warehouse
 
 LOG_TABLE = "query_log"
@@ -35,7 +36,7 @@ _QUERY_START = re.compile(r"[\s(]*(SELECT|WITH|FROM|VALUES|TABLE)\b", re.IGNOREC
 # Nodes of an analysed plan, as JSON, that call any Java method or start a program.
 _FOREIGN_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
 # The warehouse's views have plain names. Whatever sessions share is read under its catalog or database.
-_FOREIGN_TABLE = re.compile(r'\.AliasIdentifier","name":"((?:[^"\\]|\\.)*)","qualifier":(?!\[\])')
+_FOREIGN_TABLE = re.compile(rf'\.AliasIdentifier","name":"(?!{PASSING_NAME})((?:[^"\\]|\\.)*)","qualifier":(?!\[\])')
 
 
 class RefusedStatement(ValueError):

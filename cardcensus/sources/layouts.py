@@ -19,6 +19,9 @@ _SKIPPING = {
 # Low enough that a search for hundreds of values still passes over most row groups.
 _FALSE_POSITIVES = "0.0001"
 
+# Bucketed files are opened under a random name with this start, which leaves the catalog again at once.
+PASSING_NAME = "cardcensus_buckets_"
+
 
 @dataclass(frozen=True)
 class Clustered:
@@ -74,7 +77,7 @@ Layout = Clustered | Bucketed
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A passing name for an external table, as Spark knows buckets only from its catalog. The files stay."""
-    name = f"cardcensus_{uuid.uuid4().hex}"
+    name = f"{PASSING_NAME}{uuid.uuid4().hex}"
     try:
         yield name
     finally:

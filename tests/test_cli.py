@@ -77,4 +77,4 @@ def test_the_scheduled_job_ends_with_an_exit_code(spark, cli, tmp_path):
     cli("update", tmp_path, exit_code=1)
     write_tables(tmp_path, page_fetches=[fetch | {"page_kind": "card_details"} for fetch in small_site()])
     cli("update", tmp_path)
-    assert sorted(tuples(Warehouse(spark, tmp_path).read("category_totals"), "total_graded")) == [(0,)] * 5 + [(2,)]
+    assert sorted(tuples(Warehouse(spark, tmp_path).read("category_totals"), "total_graded")) == [(0,)] * 5 + [(4,)]
