@@ -154,6 +154,7 @@ WAREHOUSE_TABLES = {
         key=("year_id", "set_name"),
         parents=(_CATEGORY, _YEAR),
         rules=non_negative("num_sets", "total_items"),
+        row_key=("id",),
     ),
     "cards": TableSpec(
         """id BIGINT NOT NULL, card_uid STRING NOT NULL, category_id BIGINT NOT NULL, year_id BIGINT NOT NULL,
@@ -215,6 +216,7 @@ WAREHOUSE_TABLES = {
         key=CARD_PATH[:3],
         parents=(Parent("year_index_id", "years_index"),),
         rules=YEAR_FORMAT,
+        row_key=("id",),
     ),
     "cards_per_set": TableSpec(
         f"""id BIGINT NOT NULL, set_per_year_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,
