@@ -38,7 +38,8 @@ def build_approximations(embeddings: DataFrame, scale: float = SCALE, bits: int
     """
     if not 1 <= bits <= 8:
         raise ValueError(f"A component takes 1 to 8 bits, not {bits}.")
-    return build_pages(integer_vectors(embeddings, scale), scale, partial(approximate, bits=bits))
+    by_id = integer_vectors(embeddings, scale).sortWithinPartitions("vec_id")
+    return build_pages(by_id, scale, partial(approximate, bits=bits))
 
 
 def top_k(index: PagedIndex, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -66,12 +67,19 @@ def top_k(index: PagedIndex, queries: DataFrame, k: int = 5) -> DataFrame:
 
 
 def approximate(vectors: np.ndarray, bits: int) -> Page:
-    """The ``marks`` between each dimension's slices, and the slice of each component as bit planes of ``cells``."""
+    """The ``marks`` between each dimension's slices, and the slice of each component as bit planes of ``cells``.
+
+    The vectors come in the order of their ids; ``twins`` counts the equal ones before each.
+    """
     marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, 2**bits + 1).astype(int)]
     slices = np.zeros(vectors.shape, np.uint8)
     for mark in marks[1:-1]:
         slices += vectors >= mark
-    return {"marks": marks, "cells": np.stack([np.packbits(slices >> bit & 1) for bit in range(bits)])}
+    cells = np.stack([np.packbits(slices >> bit & 1) for bit in range(bits)])
+    _, kinds, counts = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+    twins = np.empty(len(vectors), np.min_scalar_type(len(vectors)))
+    twins[np.argsort(kinds.ravel(), kind="stable")] = ragged(counts)[1]
+    return {"marks": marks, "cells": cells, "twins": twins}
 
 
 def score_bounds(page: Page, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +105,8 @@ def search_page(page: Page, own_ids: np.ndarray, queries: np.ndarray, leaders: L
     if len(ids) > k:
         # So many rows surely reach this score that k remain without the query's own.
         needed = np.maximum(needed, np.partition(least, -k - 1, axis=1)[:, -k - 1])
-    query, row = np.nonzero((greatest >= needed[:, None]) & (ids != own_ids[:, None]))
+    # Equal vectors tie, so of a crowd only the first k and the query itself can come before the others.
+    query, row = np.nonzero((greatest >= needed[:, None]) & (ids != own_ids[:, None]) & (page["twins"] <= k))
     row = row[np.lexsort((-greatest[query, row], query))]
     turn = ragged(np.bincount(query))[1]
 

@@ -40,6 +40,12 @@ def test_few_exact_vectors_are_read():
     assert reads < 0.01 * 4000 * 50 and page["cells"].nbytes < 0.4 * vectors.nbytes
 
 
+def test_of_a_crowd_of_equal_vectors_only_the_first_are_read():
+    vectors, leaders = np.ones((4000, 8), np.int8), Leaders(2, 5)
+    assert search_page(page_of(vectors, 6), np.array([2, 3000]), vectors[:2], leaders, 5) == 11
+    assert leaders.entries()[1].tolist() == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize(("k", "bits"), [(1, 1), (5, 6), (40, 3)])
 def test_the_search_equals_brute_force_on_ties_crowds_and_odd_rows(spark, many_tiles, k, bits):
     rows = random_vectors(k, 400) + ODD_VECTORS
