@@ -41,7 +41,9 @@ def words_of(docs: DataFrame, min_length: int = 7, letters: str = LETTERS) -> Da
     Null and empty texts have none, a text of any length is read whole, and repeated rows each count.
     """
     runs = F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]{{{max(min_length, 1)},}}+"), 0)
-    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and needed only where lower() would also touch letters beyond ASCII.
+    translated = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(translated)
     return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
