@@ -1,6 +1,7 @@
 """The insults here are made-up words, planted for the tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -43,6 +44,41 @@ def test_gradients_match_finite_differences():
         values -= nudge
 
 
+def plain_score(model: toxicity.ToxicityModel, text: str | None) -> float:
+    """The textbook network, one window, direction and word at a time."""
+
+    def sigmoid(value: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-value))
+
+    def vector_of(word: bytes) -> np.ndarray:
+        return model.lexicon.vectors[model.lexicon.look_up(pa.array([word.decode()])).features].sum(axis=0)
+
+    def states(vectors: list[np.ndarray], direction: int) -> list[np.ndarray]:
+        found = [np.zeros(toxicity.HIDDEN_WIDTH)]
+        for vector in vectors:
+            given = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            kept = np.split(weights["recurrent"][direction] @ found[-1], 3)
+            update, reset = sigmoid(given[1] + kept[1]), sigmoid(given[2] + kept[2])
+            found.append((1 - update) * found[-1] + update * np.tanh(given[0] + reset * kept[0]))
+        return found[1:]
+
+    weights, size, scores = model.weights, toxicity.WINDOW_WORDS, []
+    words = [vector_of(word) for word in re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())]
+    words += [np.zeros(toxicity.INPUT_WIDTH)] * (size - len(words))
+    for start in [*range(0, len(words) - size, toxicity.WINDOW_STRIDE), len(words) - size]:
+        window = words[start : start + size]
+        joined = np.hstack([states(window, 0), states(window[::-1], 1)[::-1]])
+        pooled = np.average(joined, axis=0, weights=np.exp(joined @ weights["attention"]))
+        scores.append(sigmoid(pooled @ weights["output"] + weights["output_bias"][0]))
+    return max(scores)
+
+
+def test_scores_match_a_plain_loop_over_windows_and_steps(spark, model):
+    rows = [*ODD_ROWS, *((seed, made_up_text(random.Random(seed), seed % 2 == 0)) for seed in range(30))]
+    for row in rows_of(score_toxicity(corpus(spark, rows), model)):
+        assert row["score"] == pytest.approx(plain_score(model, row["text"]), rel=1e-3)
+
+
 def test_unseen_texts_and_unseen_word_forms_are_classified(model):
     rng, toxic = random.Random(2), np.arange(300) % 3 == 0
     scores = model.score(pa.array([made_up_text(rng, bool(label)) for label in toxic]))
