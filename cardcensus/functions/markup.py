@@ -85,8 +85,9 @@ def text_of(element: Element) -> str:
 
 def attributes_of(element: Element) -> dict[str, str]:
     """The decoded attributes; of repeated ones, the first counts. Tags keep them unparsed until they are asked for."""
-    found = reversed(_ATTRIBUTE.findall(element.get("raw", "")))
-    return {name.lower(): _ENTITY.sub(_decode_in_attribute, "".join(values)) for name, *values in found}
+    raw = element.get("raw", "")
+    found = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(raw)[::-1]}
+    return {name: _ENTITY.sub(_decode_in_attribute, value) for name, value in found.items()} if "&" in raw else found
 
 
 def attribute(element: Element, name: str) -> str | None:
@@ -102,19 +103,22 @@ def flattened(page: Element, bare_tags: Collection[str]) -> tuple[list[tuple], b
     elements, text, due = [], bytearray(), [page]
     while due:
         node = due.pop()
-        if isinstance(node, int):
-            elements[node] += len(elements) - 1, len(text)
-        elif isinstance(node, str):
-            text += node.strip().encode()
-        else:
-            if node.tail:
-                due.append(node.tail)
-            if (raw := node.get("raw")) or node.tag in bare_tags:
-                due.append(len(elements))
-                elements.append((node.tag, attributes_of(node) if raw else None, len(elements), len(text)))
+        if isinstance(node, Element):
+            position, start, raw = len(elements), len(text), node.get("raw")
             if node.text:
                 text += node.text.strip().encode()
-            due += node[::-1]
+            if is_listed := raw or node.tag in bare_tags:
+                elements.append((node.tag, attributes_of(node) if raw else None, position, start, position, len(text)))
+            if len(node):
+                due += (node, position if is_listed else None), *node[::-1]
+                continue
+        else:
+            # All that lies below this element has been passed.
+            node, position = node
+            if position is not None:
+                elements[position] = *elements[position][:4], len(elements) - 1, len(text)
+        if node.tail:
+            text += node.tail.strip().encode()
     return elements, bytes(text)
 
 

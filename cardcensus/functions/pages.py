@@ -4,6 +4,7 @@ Repairing nested markup is the one step that Spark's own functions cannot do. An
 returns the page as a flat list of elements. Anchors, rows, cells and headers are then chosen from it in Spark.
 """
 
+import logging
 import sys
 from collections.abc import Callable, Collection
 from functools import partial
@@ -196,6 +197,7 @@ def _attempted(pages: pa.Array, read: Callable[[str], object], value: pa.DataTyp
         try:
             return read(html) if html else None, None
         except Exception as error:
+            logging.getLogger(__name__).exception("A page of %d characters could not be read", len(html))
             return None, type(error).__name__
 
     encoded = pages.dictionary_encode()
