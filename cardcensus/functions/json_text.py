@@ -39,7 +39,8 @@ def contains(text: Column | str, pattern: object) -> Column:
     whole text that is an array contains its scalars. Of repeated keys the last counts.
 
     The pattern becomes one expression, which opens only the levels that it names. VARIANT isn't used,
-    as it refuses repeated keys and rounds long numbers.
+    as it refuses repeated keys and rounds long numbers. Spark takes texts of over 1000 levels for broken,
+    and needs up to two passes of its analyzer for each level of the pattern.
     """
 
     def holds(whole: Column) -> Column:

@@ -11,6 +11,7 @@ from cardcensus.functions import json_text
 from cardcensus.functions.times import plus_seconds
 from cardcensus.functions.values import names_where
 from cardcensus.operators.ordered import Ordered
+from cardcensus.session import session_settings
 from cardcensus.sources.warehouse import Warehouse
 
 CONTEXT_SEARCHES = {
@@ -94,7 +95,9 @@ def json_containment_search(
     numbers = (F.when(json_text.contains(column, value), number) for number, value in enumerate(wanted, start=1))
     matching = F.explode(F.array(*numbers).cast("array<int>")).alias("pattern")
     log = Warehouse(spark, location).read("audit_logs").where(F.col(column).isNotNull())
-    return log.select(matching, "id", "created_at", column).dropna(subset="pattern").distinct()
+    levels = max((pattern.count("[") + pattern.count("{") for pattern in patterns), default=0)
+    with session_settings(spark, {"spark.sql.analyzer.maxIterations": str(100 + 2 * levels)}):
+        return log.select(matching, "id", "created_at", column).dropna(subset="pattern").distinct()
 
 
 def _hours_ago(log: DataFrame, hours: int) -> Column:
