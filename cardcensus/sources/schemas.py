@@ -107,13 +107,15 @@ _FIGURE_ORDERS = ", ".join(f"{name} {_RECORD}" for name in FIGURE_ORDERS)
 # For each field of a graded copy, the record or the request that gave it last.
 _SUPPLIERS = ", ".join(f"{name}: {_RECORD}" for name in COPY_FIELDS)
 
+_CARD_PAGE = "substring_index(card_url, '?', 1)"
+
 # Graded copies are searched by certificate, by card page and by time. A card's copies are found on few days.
 _COPY_LAYOUT = Clustered(
-    order=(f"unix_micros(discovered_at) div {MICROS_PER_DAY}", *COPY_KEY),
+    order=(f"unix_micros(discovered_at) div {MICROS_PER_DAY}", _CARD_PAGE, "cert_number"),
     filtered=("cert_number", "_cert_digits", "_card_page"),
     derived={
         "_cert_digits": "regexp_replace(cert_number, '[^0-9]', '')",
-        "_card_page": "substring_index(card_url, '?', 1)",
+        "_card_page": _CARD_PAGE,
         # Spark's default form of timestamps has no statistics in Parquet.
         "_discovered_micros": "unix_micros(discovered_at)",
     },

@@ -1,5 +1,7 @@
 """Searches that skip data, and joins that skip the shuffle."""
 
+from functools import partial
+
 import pytest
 
 from cardcensus import Warehouse
@@ -7,7 +9,7 @@ from cardcensus.operators import sparse_join
 from cardcensus.operators.merge import rows_with_keys_of
 from cardcensus.plans.reports import bucketed, dashboards, lookups, trends
 from cardcensus.plans.warehouse import deletes, discovery, loading, snapshots
-from cardcensus.session import session_settings
+from cardcensus.session import concurrently, session_settings
 from cardcensus.sources.schemas import COPY_KEY
 from tests.support import (
     assert_matches_sql,
@@ -62,7 +64,7 @@ def test_a_certificate_is_found_in_one_row_group(stocked):
 def test_a_player_is_found_by_the_current_page_however_many_pages_there_are(stocked, monkeypatch):
     found = lookups.copies_of_player(stocked, "aNN")
     assert_rows(found.groupBy("card_name").count(), [("7", 49), ("0", 1)])
-    assert rows_scanned(found) < COPIES / 10
+    assert rows_scanned(found) < COPIES / 20
     monkeypatch.setattr(sparse_join, "MAX_LISTED_VALUES", 0)
     monkeypatch.setattr(sparse_join, "SMALL_INPUT_BYTES", 0)
     assert_rows(lookups.copies_of_player(stocked, "aNN"), tuples(found))
@@ -104,10 +106,8 @@ def test_bucketed_tables_are_joined_where_they_lie(spark, as_if_large, tmp_path)
 
     plain, written = tmp_path / "plain", Warehouse(spark, out).table("populations").paths
     bucketed.bucket_by_card(Warehouse(spark, out), 4)
-    for folder in (out, plain):
-        snapshots.capture_snapshot(spark, location, folder)
-        loading.upsert_cards(spark, location, folder)
-        deletes.cascade_delete(spark, location, folder)
+    for change in (snapshots.capture_snapshot, loading.upsert_cards, deletes.cascade_delete):
+        concurrently(spark, partial(change, spark, location), (out, plain))
     assert Warehouse(spark, out).table("populations").paths[:1] == written
     current = dashboards.latest_card_populations(spark, out)
     assert reads_facts(join_with_facts(current).left()) and shuffles(join_with_facts(current).left()) == 0
