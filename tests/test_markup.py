@@ -97,7 +97,8 @@ def test_a_table_outside_a_cell_ends_the_one_before():
 def test_a_flat_list_tells_what_lies_below_each_element():
     elements, text = flattened(parse("é <p id=1>a<i> b <a>c</a></i> d <b ID=2 x></b></p> e"), {"a"})
     assert text.decode() == "éabcde"
-    assert elements == [("p", {"id": "1"}, 0, 2, 2, 6), ("a", None, 1, 4, 1, 5), ("b", {"id": "2", "x": ""}, 2, 6, 2, 6)]
+    assert [element[:2] for element in elements] == [("p", {"id": "1"}), ("a", None), ("b", {"id": "2", "x": ""})]
+    assert [element[2:] for element in elements] == [(0, 2, 2, 6), (1, 4, 1, 5), (2, 6, 2, 6)]
 
 
 def test_omitted_end_tags():
