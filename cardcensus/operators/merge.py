@@ -65,7 +65,7 @@ class Merge:
 
     def __init__(self, table: Table, records: DataFrame, policy: MergePolicy) -> None:
         self._table, self._policy, self._partitions, self._last_id = table, policy, None, None
-        self._revises = table.takes_revisions and not policy.replace
+        self._revises = table.takes_revisions
         self._changes = _fold(records, policy)
         if not table.is_blank:
             self._changes = materialize(self._changes)
@@ -90,17 +90,21 @@ class Merge:
         columns from the keys, which is cheaper for the folded batch than for its records. ``notes``
         are stored with each revision.
         """
-        table, kept = self._table, self._stored.limit(0)
+        table, kept, added = self._table, self._stored.limit(0), completed(self._added)
         if not table.is_blank:
             kept = _kept_rows(self._concerned, completed(self._changes), self._policy)
-        merged = stack([kept, completed(self._added)])
+        merged = stack([kept, added])
         if not self._revises:
             table.replace(merged.drop(BEFORE), partitions=self._partitions, last_id=self._last_id)
             with_note = StructType(list(table.stored_schema())).add(ACTION, "string")
             return table.read(with_note, self._partitions).withColumnRenamed(ACTION, "action")
 
-        is_same = F.struct(*self._stored.columns).eqNullSafe(F.col(BEFORE))
-        changed = merged if table.is_blank else merged.where(~is_same)
+        if self._policy.replace:
+            actions = {"deleted": self._concerned, "inserted": added}
+            changed = stack(rows.withColumn(ACTION, F.lit(action)) for action, rows in actions.items())
+        else:
+            is_same = F.struct(*self._stored.columns).eqNullSafe(F.col(BEFORE))
+            changed = merged if table.is_blank else merged.where(~is_same)
         table.revise(changed.withColumns(notes or {}), last_id=self._last_id)
         others = without_keys_of(self._stored, self._concerned, table.row_key).withColumn(ACTION, F.lit("untouched"))
         return stack([others, merged.drop(BEFORE)]).withColumnRenamed(ACTION, "action")
@@ -111,6 +115,11 @@ def merge_into(table: Table, records: DataFrame, policy: MergePolicy) -> DataFra
     return Merge(table, records, policy).apply()
 
 
+def folded_rows(records: DataFrame, columns: StructType, policy: MergePolicy) -> DataFrame:
+    """The rows that ``records`` would give an empty table of those ``columns``: one for each key."""
+    return _new_rows(_fold(records, policy), columns, policy).drop(ACTION)
+
+
 def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
     """Store ``rows`` in place of those with the same keys. A row must stay in its partition."""
     if not table.exists:
@@ -205,9 +214,9 @@ def _added_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> D
     # Narrowing the stored keys to the batch's first spares a large table the shuffle for a small batch.
     known = _join(stored.select(*policy.keys), changes, policy.keys, "left_semi")
     if not policy.replace:
-        return _new_rows(without_keys_of(changes, known, policy.keys), stored, policy)
+        return _new_rows(without_keys_of(changes, known, policy.keys), stored.schema, policy)
     replaced = known.distinct().withColumn(ACTION, F.lit("replaced"))
-    return _join(_new_rows(changes, stored, policy), replaced, policy.keys, "left").select(
+    return _join(_new_rows(changes, stored.schema, policy), replaced, policy.keys, "left").select(
         *(f"old.{name}" for name in stored.columns), F.coalesce(f"new.{ACTION}", f"old.{ACTION}").alias(ACTION)
     )
 
@@ -236,7 +245,7 @@ def _updated_value(column: StructField, matched: Column, policy: MergePolicy) ->
     return old
 
 
-def _new_rows(changes: DataFrame, stored: DataFrame, policy: MergePolicy) -> DataFrame:
+def _new_rows(changes: DataFrame, schema: StructType, policy: MergePolicy) -> DataFrame:
     given = changes.columns
 
     def value(column: StructField) -> Column:
@@ -251,7 +260,7 @@ def _new_rows(changes: DataFrame, stored: DataFrame, policy: MergePolicy) -> Dat
             return _suppliers(column, policy, "", F.lit(None).cast(column.dataType))
         return F.col(name) if name in given else F.lit(FLAG_DEFAULTS.get(name))
 
-    columns = (value(column).cast(column.dataType).alias(column.name) for column in stored.schema)
+    columns = (value(column).cast(column.dataType).alias(column.name) for column in schema)
     return changes.select(*columns, F.lit("inserted").alias(ACTION))
 
 

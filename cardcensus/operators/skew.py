@@ -40,7 +40,7 @@ def lookup_join(
     calls for; only the lookup rows of those keys are copied. If the rows are costly to compute, the
     keys may be ``counted`` in a table that they come from.
     """
-    hot = None if _fits_broadcast(lookup) else _hot_keys(rows if counted is None else counted, keys)
+    hot = None if fits_broadcast(lookup) else _hot_keys(rows if counted is None else counted, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 
@@ -60,7 +60,7 @@ def lookup_join(
     return spread.drop(*helpers).join(copies.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
+def fits_broadcast(lookup: DataFrame) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(lookup) <= limit
 

@@ -26,6 +26,11 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether sparing most of the rows a shuffle is worth some extra work."""
+    return estimated_bytes(rows) > SMALL_INPUT_BYTES
+
+
 def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the single column of ``keys``, and those whose key surely isn't.
 
@@ -36,7 +41,7 @@ def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFra
     word, bits = spare_name(), spare_name()
     held_word, held_bits = _filter_slot(keys[0])
     bloom = keys.groupBy(held_word.alias(word)).agg(F.bit_or(held_bits).alias(bits))
-    if estimated_bytes(rows) > SMALL_INPUT_BYTES:
+    if is_large(rows):
         bloom = materialize(bloom)
         if (bloom.agg(F.sum(F.bit_count(bits))).first()[0] or 0) > _FULL * 64 * _FILTER_WORDS:
             return rows, rows.limit(0)
@@ -47,7 +52,7 @@ def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFra
 
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Large ``rows`` without most of those whose key ``batch`` lacks, so that a join with it shuffles few."""
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    if not is_large(rows):
         return rows
     key = F.struct(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
     return split_by_key(rows, key, batch.select(key))[0]
@@ -87,7 +92,7 @@ def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """``distinct`` for rows that are copies if they share an id. Only the ids that repeat need the shuffle."""
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    if not is_large(rows):
         return rows.distinct()
     repeated = rows.groupBy(id_column).count().where(F.col("count") > 1).select(id_column)
     maybe, others = split_by_key(rows, F.col(id_column), repeated)

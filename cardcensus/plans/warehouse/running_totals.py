@@ -16,7 +16,7 @@ from cardcensus.operators.delete import delete_keys
 from cardcensus.operators.merge import rows_with_keys_of
 from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse.discovery import accepted_grade_rows, load_grade_rows
-from cardcensus.sources.revisions import ACTION, BEFORE
+from cardcensus.sources.revisions import ACTION, signed
 from cardcensus.sources.schemas import CARD_PATH, COPY_KEY, ROLLUP_SCOPES, TableSpec
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.table import retried
@@ -63,7 +63,7 @@ def update_totals(warehouse: Warehouse) -> None:
             steps = _steps(copies.read_or_empty().select(*CARD_PATH, "grade", F.lit(1).alias("sign")))
             totals.replace(_moved(totals.read_or_empty().limit(0), steps).drop(ACTION), copies.generation)
         else:
-            steps = materialize(_steps(_signed(changes)))
+            steps = materialize(_steps(signed(changes, (*CARD_PATH, "grade"))))
             totals.revise(_moved(rows_with_keys_of(totals, steps, _KEY), steps), copies.generation)
 
     retried(attempt)
@@ -98,17 +98,9 @@ def totals_from_changes(
     return history.read()
 
 
-def _signed(changes: DataFrame) -> DataFrame:
-    """A deleted copy counts -1, an inserted one +1, and an updated one both, as it was and as it is."""
-    counted = (*CARD_PATH, "grade")
-    now = changes.select(*counted, F.when(F.col(ACTION) == "deleted", -1).otherwise(1).alias("sign"))
-    before = changes.where(F.col(ACTION) == "updated").select(*(f"{BEFORE}.{name}" for name in counted), F.lit(-1))
-    return now.union(before)
-
-
-def _steps(signed: DataFrame) -> DataFrame:
+def _steps(copies: DataFrame) -> DataFrame:
     """By how many copies each row of the table moves. Copies are summed per card and grade before they fan out."""
-    per_card = signed.groupBy(*CARD_PATH, "grade").agg(F.sum("sign").alias("step")).where(F.col("step") != 0)
+    per_card = copies.groupBy(*CARD_PATH, "grade").agg(F.sum("sign").alias("step")).where(F.col("step") != 0)
     grade_and_total = F.explode(F.array_distinct(F.array("grade", F.lit(None)))).alias("grade")
     fanned = per_card.select(*CARD_PATH, grade_and_total, "step").select(_groups(ROLLUP_SCOPES), "grade", "step")
     return fanned.groupBy(*_KEY).agg(F.sum("step").alias("step"))

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
+from cardcensus.operators.skew import fits_broadcast
+from cardcensus.operators.sparse_join import is_large, split_by_key
+
 # 'inserted', 'updated' or 'deleted'.
 ACTION = "_action"
 # What an updated row held before, if its writer knew.
@@ -23,9 +26,24 @@ def current(stored: DataFrame, revising: DataFrame, key: Sequence[str]) -> DataF
     """The ``stored`` rows that still count, given the key and generation of those that are ``revising`` others.
 
     An anti join is used rather than an aggregation by key. So a reader's filters reach all files, and
-    as long as the revisions are few enough to broadcast, the table isn't shuffled.
+    as long as the revisions are few enough to broadcast, the table isn't shuffled. Beyond that, a large
+    table shuffles only the rows that pass a Bloom filter of the revised keys.
     """
     same_key = [F.col(f"own.{name}").eqNullSafe(F.col(f"later.{name}")) for name in key]
     is_older = F.coalesce(f"own.{GENERATION}", F.lit(0)) < F.col(f"later.{GENERATION}")
+
+    def unrevised(rows: DataFrame) -> DataFrame:
+        return rows.alias("own").join(revising.alias("later"), [*same_key, is_older], "left_anti")
+
     standing = stored.where(~F.col(ACTION).eqNullSafe("deleted"))
-    return standing.alias("own").join(revising.alias("later"), [*same_key, is_older], "left_anti")
+    if fits_broadcast(revising) or not is_large(stored):
+        return unrevised(standing)
+    maybe_revised, others = split_by_key(standing, F.struct(*key), revising.select(F.struct(*key)))
+    return unrevised(maybe_revised).union(others)
+
+
+def signed(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the changes with a ``sign``: -1 for a row as it was, and +1 for a row as it is."""
+    now = changes.select(*columns, F.when(F.col(ACTION) == "deleted", -1).otherwise(1).alias("sign"))
+    before = changes.where(F.col(ACTION) == "updated").select(*(f"{BEFORE}.{name}" for name in columns), F.lit(-1))
+    return now.union(before)

@@ -108,30 +108,39 @@ _FIGURE_ORDERS = ", ".join(f"{name} {_RECORD}" for name in FIGURE_ORDERS)
 _SUPPLIERS = ", ".join(f"{name}: {_RECORD}" for name in COPY_FIELDS)
 
 _CARD_PAGE = "substring_index(card_url, '?', 1)"
+_CERT_DIGITS = "regexp_replace(cert_number, '[^0-9]', '')"
 
 # Graded copies are searched by certificate, by card page and by time. A card's copies are found on few days.
 _COPY_LAYOUT = Clustered(
     order=(f"unix_micros(discovered_at) div {MICROS_PER_DAY}", _CARD_PAGE, "cert_number"),
     filtered=("cert_number", "_cert_digits", "_card_page"),
     derived={
-        "_cert_digits": "regexp_replace(cert_number, '[^0-9]', '')",
+        "_cert_digits": _CERT_DIGITS,
         "_card_page": _CARD_PAGE,
         # Spark's default form of timestamps has no statistics in Parquet.
         "_discovered_micros": "unix_micros(discovered_at)",
     },
 )
 
+# Cards take this form on request. They are searched by player and by certificate, and merged by card_uid.
+CARD_SEARCH_LAYOUT = Clustered(
+    order=("lower(player)", "card_uid"),
+    filtered=("card_uid", "_cert_digits"),
+    derived={"_player": "lower(player)", "_cert_digits": _CERT_DIGITS},
+)
+
 # In a discovery table: the request whose page last showed the row. Null if no crawl has seen it.
 _LAST_SIGHTING = "requested_at TIMESTAMP, fetch_id BIGINT"
 
 
-def _totals(parent: Parent, children: str) -> TableSpec:
+def _totals(parent: Parent, children: str, row_key: tuple[str, ...] = ()) -> TableSpec:
     return TableSpec(
         f"""id BIGINT NOT NULL, {parent.column} BIGINT NOT NULL, {children} BIGINT, total_items BIGINT,
         total_graded BIGINT, last_updated TIMESTAMP NOT NULL, {_FIGURE_ORDERS}""",
         key=(parent.column,),
         parents=(parent,),
         rules=non_negative(children, "total_items", "total_graded"),
+        row_key=row_key,
     )
 
 
@@ -196,7 +205,7 @@ WAREHOUSE_TABLES = {
     ),
     "category_totals": _totals(_CATEGORY, "num_sets"),
     "year_totals": _totals(_YEAR, "num_sets"),
-    "set_totals": _totals(_SET, "num_cards"),
+    "set_totals": _totals(_SET, "num_cards", row_key=("id",)),
     "population_reports": TableSpec(
         """id BIGINT NOT NULL, card_uid STRING NOT NULL, grade_label STRING NOT NULL,
         snapshot_date TIMESTAMP NOT NULL, population_count INT NOT NULL, total_graded INT,

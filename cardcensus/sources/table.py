@@ -150,7 +150,7 @@ class Table:
         If ``partitions`` are named, the folders of the others aren't even listed.
         """
         schema = schema or self._own_schema()
-        if revising := [path for path in self.paths if path.endswith(f"/{_REVISES}=true")]:
+        if revising := self._revising_paths():
             noted = StructType([*schema, *revisions.NOTES])
             later = self._union(self._load(noted, revising), noted).select(*self.row_key, GENERATION)
             return revisions.current(self._scan(noted), later, self.row_key).drop(ACTION, GENERATION)
@@ -160,11 +160,12 @@ class Table:
         """The rows, or none under the declared schema if the table has never been written."""
         return self.read(None, partitions) if self.exists else self._union([], self.declared)
 
-    def read_with_derived(self) -> DataFrame:
-        """The rows, with the columns that the declared layout derives for searches."""
-        derived = self._declared_layout.with_derived(self.read())
-        is_stored = isinstance(self.layout, Clustered) and not self.version.adopted
-        return self.read(derived.schema) if is_stored else derived
+    def read_with_derived(self, layout: Clustered | None = None) -> DataFrame:
+        """The rows, with the columns that ``layout`` or else the declared one derives; computed if not stored."""
+        layout = layout or self._declared_layout
+        if isinstance(self.layout, Clustered) and not self._current().adopted:
+            return self.read(layout.with_derived(self._no_rows(self._own_schema())).schema)
+        return layout.with_derived(self.read())
 
     def read_with_files(self) -> DataFrame:
         """The rows of a table without revisions, each with the ``FILE`` it lies in. Filters on that skip files."""
@@ -197,6 +198,12 @@ class Table:
         known = self.version.last_id
         return (self.read().agg(F.max("id")).first()[0] or 0) if known is None else known
 
+    def revised_share(self) -> float:
+        """The share of the stored rows that update or delete another. No column is read."""
+        schema = self._own_schema()
+        revising = sum(part.count() for part in self._load(schema, self._revising_paths()))
+        return revising / self._scan(schema).count() if revising else 0.0
+
     def stored_schema(self) -> StructType:
         """The columns that the files really have, whatever is declared."""
         version = self._current()
@@ -285,6 +292,9 @@ class Table:
     def _own_schema(self) -> StructType:
         return (self.declared if self._current().schema is None else None) or self.stored_schema()
 
+    def _revising_paths(self) -> list[str]:
+        return [path for path in self.paths if path.endswith(f"/{_REVISES}=true")]
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(GENERATION, F.lit(self.generation + 1).cast("long"))
 
