@@ -10,6 +10,7 @@ from cardcensus.operators.merge import with_new_ids
 from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse.grade_loads import LOG_TABLE, update_log
 from cardcensus.plans.warehouse.running_totals import TOTALS_TABLE, update_totals
+from cardcensus.plans.warehouse.tallies import TALLIES_TABLE, update_tallies
 from cardcensus.session import concurrently, literal_rows
 from cardcensus.sources.schemas import FLAG_DEFAULTS, TABLES, TIME_STAMPS, WAREHOUSE_TABLES
 from cardcensus.sources.warehouse import Warehouse
@@ -18,6 +19,16 @@ from cardcensus.sources.warehouse import Warehouse
 DEFAULT_SPORTS = ("baseball", "football", "basketball", "hockey", "soccer")
 DEFAULT_GRADES = ("10.0", "9.5", "9.0", "8.5", "8.0", "7.5", "7.0")
 
+# A table is due for compaction once this share of its stored rows are revisions, or it has this many folders.
+MAX_REVISED_SHARE = 0.2
+MAX_FOLDERS = 200
+
+# The tables that are kept current from another's changes, and how each catches up.
+_FOLLOWERS = {
+    "card_grade_rows": {LOG_TABLE: update_log, TOTALS_TABLE: update_totals},
+    "cards": {TALLIES_TABLE: update_tallies},
+}
+
 
 def set_up(warehouse: Warehouse) -> None:
     """Create the tables that are missing and add the default sports and grades that are absent.
@@ -68,16 +79,33 @@ def warehouse_setup(spark: SparkSession, location: str, out: str | None = None)
 def compact(warehouse: Warehouse, name: str) -> list[str]:
     """Fold a table's revisions and small files into few files with the same rows; returns what is superseded.
 
-    The load log and the running totals first take in the changes to graded copies that they still lack.
+    The logs and totals that follow the table first take in the changes that they still lack.
     """
     table = warehouse.table(name)
-    for follower, catch_up in ((LOG_TABLE, update_log), (TOTALS_TABLE, update_totals)):
-        if name == "card_grade_rows" and warehouse.table(follower).exists:
+    for follower, catch_up in _FOLLOWERS.get(name, {}).items():
+        if warehouse.table(follower).exists:
             catch_up(warehouse)
     table.compact()
     return table.superseded()
 
 
+def compact_due(
+    warehouse: Warehouse, max_revised_share: float = MAX_REVISED_SHARE, max_folders: int = MAX_FOLDERS
+) -> dict[str, list[str]]:
+    """Compact the tables whose revisions have piled up; returns what is superseded in each.
+
+    Deciding reads no rows, so this may follow every load. As a table waits until a fixed share of it has
+    changed, the rewrites for that reason cost a fixed multiple of the changes, however large it is.
+    """
+
+    def is_due(name: str) -> bool:
+        table = warehouse.table(name)
+        may_be = table.exists and table.takes_revisions
+        return may_be and (len(table.paths) > max_folders or table.revised_share() > max_revised_share)
+
+    return {name: compact(warehouse, name) for name in sorted(warehouse.possible_names()) if is_due(name)}
+
+
 def migrate(warehouse: Warehouse, name: str, at: datetime) -> bool:
     """Rewrite a table under its declared schema; False if it already has it.
 

@@ -168,6 +168,13 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its shuffles wrote."""
+    rows.collect()
+    shuffles = (node for node in nodes_of(rows) if node.nodeName() == "Exchange")
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
