@@ -1,14 +1,15 @@
-"""Finding graded copies in the largest table without scanning it.
+"""Finding graded copies and cards without scanning their tables.
 
-The table stores what is searched for in its normal form: the digits of the certificate, the card's page and
-the time of discovery. Each search is thus a plain comparison that reaches the Parquet files, which skip
-row groups by their Bloom filters and pages by their ranges. Revisions are stored alike, so later loads count at once.
+The tables store what is searched for in its normal form: the digits of the certificate, the player in lower
+case, the card's page and the time of discovery. Each search is thus a plain comparison that reaches the Parquet
+files, which skip row groups by their Bloom filters and pages by their ranges. Revisions are stored alike, so
+later loads count at once. Copies are always stored so, and cards after ``cluster_cards``.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardcensus.functions.times import utc
@@ -17,20 +18,40 @@ from cardcensus.operators.skew import lookup_join
 from cardcensus.operators.sparse_join import may_be_among, narrowed
 from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse.discovery import load_grade_rows
-from cardcensus.sources.schemas import COPY_KEY
+from cardcensus.sources.layouts import Clustered
+from cardcensus.sources.schemas import CARD_SEARCH_LAYOUT, COPY_KEY
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.warehouse import Warehouse
 
 
+def cluster_cards(warehouse: Warehouse) -> None:
+    """Store the cards for searches from now on, unless they are stored so already. Small merges skip data too.
+
+    Cards that lay in buckets leave them; their populations don't.
+    """
+    table = warehouse.table("cards")
+    if not isinstance(table.layout, Clustered):
+        table.compact(CARD_SEARCH_LAYOUT)
+
+
+def cards_of_player(warehouse: Warehouse, player: str) -> DataFrame:
+    """A player's cards, active or not. The name may be in any case."""
+    return _own_columns(_cards(warehouse).where(F.col("_player") == F.lower(F.lit(player))))
+
+
+def cards_with_certificates(warehouse: Warehouse, certificates: Sequence[str]) -> DataFrame:
+    """The cards whose certificate has the same ASCII digits as one of those given; leading zeros count."""
+    return _own_columns(_cards(warehouse).where(_has_certificate(certificates)))
+
+
 def copies_with_certificates(warehouse: Warehouse, certificates: Sequence[str]) -> DataFrame:
     """The copies whose certificate has the same ASCII digits as one of those given; leading zeros count."""
-    wanted = [digits_of(F.lit(certificate)) for certificate in certificates]
-    return _own_columns(_copies(warehouse).where(F.col("_cert_digits").isin(wanted)))
+    return _own_columns(_copies(warehouse).where(_has_certificate(certificates)))
 
 
 def copies_of_player(warehouse: Warehouse, player: str) -> DataFrame:
     """The copies on the pages of a player's cards, active or not. The name may be in any case."""
-    cards = warehouse.read("cards").where((F.lower("player") == F.lower(F.lit(player))) & has_text("detail_url"))
+    cards = cards_of_player(warehouse, player).where(has_text("detail_url"))
     pages, key = materialize(cards.select(F.col("detail_url").alias("_card_page")).distinct()), ["_card_page"]
     likely = narrowed(_copies(warehouse).where(may_be_among("_card_page", pages)), pages, key)
     return _own_columns(lookup_join(likely, pages, key, "left_semi"))
@@ -68,9 +89,35 @@ def graded_copy_lookup(
     return stack(found.select(F.lit(search).alias("search"), *shown) for search, found in searches.items())
 
 
+def clustered_card_lookup(
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    player: str = "Orvel Tazkin",
+    certificates: Sequence[str] = ("12345",),
+) -> DataFrame:
+    """Store the cards for searches, and find some by player and by certificate, with one row per search and match."""
+    warehouse = Warehouse.branch(spark, location, out)
+    cluster_cards(warehouse)
+    searches = {
+        "player": cards_of_player(warehouse, player),
+        "certificate": cards_with_certificates(warehouse, certificates),
+    }
+    shown = ("card_uid", "player", "cert_number", "is_active")
+    return stack(found.select(F.lit(search).alias("search"), *shown) for search, found in searches.items())
+
+
+def _has_certificate(certificates: Sequence[str]) -> Column:
+    return F.col("_cert_digits").isin([digits_of(F.lit(certificate)) for certificate in certificates])
+
+
+def _cards(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table("cards").read_with_derived(CARD_SEARCH_LAYOUT)
+
+
 def _copies(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("card_grade_rows").read_with_derived()
 
 
-def _own_columns(copies: DataFrame) -> DataFrame:
-    return copies.drop(*(name for name in copies.columns if name.startswith("_")))
+def _own_columns(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))

@@ -8,7 +8,7 @@ from cardcensus import Warehouse
 from cardcensus.operators import sparse_join
 from cardcensus.operators.merge import rows_with_keys_of
 from cardcensus.plans.reports import bucketed, dashboards, lookups, trends
-from cardcensus.plans.warehouse import deletes, discovery, loading, snapshots
+from cardcensus.plans.warehouse import deletes, discovery, entities, loading, snapshots
 from cardcensus.session import concurrently, session_settings
 from cardcensus.sources.schemas import COPY_KEY
 from tests.support import (
@@ -23,7 +23,7 @@ from tests.support import (
     write_tables,
 )
 
-COPIES, DAY = 200_000, 86_400
+COPIES, CARDS, DAY = 200_000, 200_000, 86_400
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +83,31 @@ def test_a_small_batch_reads_few_stored_rows_and_reading_revisions_shuffles_none
     assert "Exchange" not in [node.nodeName() for node in nodes_of(table.read())]
 
 
+def test_clustered_cards_are_searched_and_merged_without_a_scan(spark, tmp_path):
+    cards = spark.range(1, CARDS + 1).selectExpr(
+        "id",
+        "concat('c', id) AS card_uid",
+        "concat(if(id % 3 = 0, 'PLAYER ', 'Player '), id % 5000) AS player",
+        "concat('K-', id) AS cert_number",
+    )
+    frame(spark, "cards", []).unionByName(cards, True).write.parquet(str(tmp_path / "cards.parquet"))
+    warehouse = Warehouse(spark, tmp_path)
+    unclustered = tuples(lookups.cards_of_player(warehouse, "player 7"), "card_uid")
+    lookups.cluster_cards(warehouse)
+
+    card = {"entity": "cards", "category_id": 1, "year_id": 1, "set_id": 1}
+    feed = [card | {"card_uid": "c7"}, card | {"card_uid": "new", "player": "pLaYeR 7", "cert_number": "#8"}]
+    loading.load(warehouse, frame(spark, "upsert_feed", feed), entities.CARDS)
+    by_player = lookups.cards_of_player(warehouse, "PLAYER 7")
+    by_certificate = lookups.cards_with_certificates(warehouse, ["7", "no. 8"])
+    by_key = rows_with_keys_of(warehouse.table("cards"), frame(spark, "upsert_feed", feed), ["card_uid"])
+    assert len(unclustered) == CARDS / 5000 and by_player.columns == warehouse.read("cards").columns
+    assert_rows(by_player.select("card_uid"), {*unclustered, ("new",)} - {("c7",)})
+    assert_rows(by_certificate.select("card_uid"), [("c8",), ("new",)])
+    assert rows_scanned(by_player) < CARDS / 50 and rows_scanned(by_key) < CARDS / 10
+    assert rows_scanned(by_certificate) < CARDS / 5
+
+
 def test_bucketed_tables_are_joined_where_they_lie(spark, as_if_large, tmp_path):
     def reads_facts(node) -> bool:
         return any("/populations/" in str(each.relation().location().rootPaths()) for each in scans(node))
