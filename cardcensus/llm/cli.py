@@ -19,6 +19,7 @@ from cardcensus.llm.token_files import count_tokens
 from cardcensus.llm.toxicity import score_toxicity, train_toxicity
 from cardcensus.llm.url_filter import judge_captures
 from cardcensus.llm.vector_approximation import build_approximations, top_k
+from cardcensus.llm.vectors import SCALE, PagedIndex
 from cardcensus.session import build_session
 
 
@@ -89,9 +90,14 @@ def _count_tokens(spark: SparkSession, source: str, separator: int, id_type: str
     return count_tokens(spark, source, separator, id_type)
 
 
+def _approximate(spark: SparkSession, source: str, scale: float = SCALE, bits: int = 6) -> DataFrame:
+    """Store the embeddings with their approximations, as a source for any number of searches."""
+    return build_approximations(spark.read.parquet(source), scale, bits).to_rows()
+
+
 def _search(spark: SparkSession, source: str, queries: str, k: int = 5) -> DataFrame:
     """Find the embeddings of highest inner product with each query, exactly."""
-    return top_k(build_approximations(spark.read.parquet(source)), spark.read.parquet(queries), k)
+    return top_k(_index_at(spark, source, build_approximations), spark.read.parquet(queries), k)
 
 
 def _spellings(spark: SparkSession, source: str, min_length: int = 7, min_ratio: int = 10) -> DataFrame:
@@ -99,12 +105,23 @@ def _spellings(spark: SparkSession, source: str, min_length: int = 7, min_ratio:
     return group_variants(count_words(words_of(spark.read.parquet(source), min_length), min_length), min_ratio)
 
 
+def _sort_lists(spark: SparkSession, source: str, scale: float = SCALE) -> DataFrame:
+    """Store labelled embeddings with their sorted lists, as a source for mining negatives any number of times."""
+    return build_sorted_lists(spark.read.parquet(source), scale).to_rows()
+
+
 def _negatives(spark: SparkSession, source: str, anchors: str, positives: int = 5, negatives: int = 3) -> DataFrame:
     """Mine hard negatives among labelled embeddings for each anchor's best positives."""
-    index = build_sorted_lists(spark.read.parquet(source))
+    index = _index_at(spark, source, build_sorted_lists)
     return mine_hard_negatives(index, spark.read.parquet(anchors), positives, negatives)
 
 
+def _index_at(spark: SparkSession, source: str, build: Callable[[DataFrame], PagedIndex]) -> PagedIndex:
+    """The index that is stored in a folder, or a new one if the folder holds embeddings."""
+    rows = spark.read.parquet(source)
+    return build(rows) if "embedding" in rows.columns else PagedIndex.read(spark, source)
+
+
 _COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     _secrets,
     _toxicity,
@@ -116,8 +133,10 @@ _COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     _shard,
     _filter_urls,
     _count_tokens,
+    _approximate,
     _search,
     _spellings,
+    _sort_lists,
     _negatives,
 )
 

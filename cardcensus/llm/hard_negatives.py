@@ -80,6 +80,7 @@ def mine_hard_negatives(
     """
     if min(positives, negatives) < 1 or not 0 <= min_percent <= max_percent <= 100:
         raise ValueError("It takes at least one positive and one negative, and rising limits from 0 to 100 percent.")
+    index.require("lists", "sorted lists")
     asking = materialize(integer_vectors(anchors, index.scale, "label"))
     any_score = F.array(_window(F.lit(0), F.lit(0), F.lit(-MAX_SCORE), F.lit(MAX_SCORE)))
     liked = _best_in_windows(index, asking.withColumn("windows", any_score), positives, same_label=True)

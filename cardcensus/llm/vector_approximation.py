@@ -53,6 +53,7 @@ def top_k(index: PagedIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
+    index.require("cells", "approximations")
 
     def search(pages: list[Page], rows: pa.Table, vectors: np.ndarray) -> pa.Table:
         own_ids, leaders = rows["vec_id"].to_numpy(), Leaders(len(rows), k)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardcensus.llm.arrays import releasing_memory, sorted_distinct
@@ -44,6 +44,20 @@ class PagedIndex(NamedTuple):
     n_pages: int
     scale: float
 
+    def to_rows(self) -> DataFrame:
+        """The index as a table to store, so that later applications can ``read`` it instead of building it."""
+        return self.pages.withColumn("scale", F.lit(float(self.scale)))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "PagedIndex":
+        stored = spark.read.parquet(path)
+        n_pages, scale = stored.agg(F.count("*"), F.max("scale")).first()
+        return cls(stored.drop("scale"), n_pages, scale if n_pages else SCALE)
+
+    def require(self, column: str, kind: str) -> None:
+        if column not in self.pages.columns:
+            raise ValueError(f"This search needs an index of {kind}.")
+
 
 class Leaders:
     """The ``k`` best rows so far in each of many rankings: higher scores first, ties to the smaller id."""

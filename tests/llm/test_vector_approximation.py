@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardcensus.llm.queries import nearest_neighbours
 from cardcensus.llm.vector_approximation import approximate, build_approximations, score_bounds, search_page, top_k
-from cardcensus.llm.vectors import Leaders
+from cardcensus.llm.vectors import Leaders, PagedIndex
 from tests.llm.embeddings import HUGE_VECTORS, ODD_VECTORS, best_by_brute_force, embeddings, random_vectors
 from tests.llm.support import SAMPLE
 from tests.support import assert_matches_sql, assert_rows, plan_of, sample
@@ -63,6 +63,13 @@ def test_one_index_answers_queries_from_elsewhere(spark):
         assert_rows(top_k(index, embeddings(spark, [(9, vector, 0)]), 1), [expected])
 
 
+@pytest.mark.parametrize(("rows", "expected"), [([(1, [1.0, 0.0], 0)], [(9, 1, 1, 50)]), ([], [])])
+def test_a_stored_index_keeps_its_scale(spark, tmp_path, rows, expected):
+    build_approximations(embeddings(spark, rows), scale=10).to_rows().write.parquet(str(tmp_path / "index"))
+    index = PagedIndex.read(spark, str(tmp_path / "index"))
+    assert_rows(top_k(index, embeddings(spark, [(9, [0.5, 0.25], 0)])), expected)
+
+
 def test_the_sample_matches_its_sql(spark):
     found = nearest_neighbours(spark, sample(SAMPLE))
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
