@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import UTC, datetime
+from itertools import chain
 from typing import get_args
 
 from pyspark.errors import PySparkException
@@ -20,7 +21,7 @@ from cardcensus.plans.exports import extracts
 from cardcensus.plans.exports.guarded_sql import RefusedStatement, run_query
 from cardcensus.plans.quality import validation
 from cardcensus.plans.reports import bucketed, lookups
-from cardcensus.plans.warehouse import deletes, feeds, lifecycle, refresh, running_totals, snapshots
+from cardcensus.plans.warehouse import deletes, feeds, lifecycle, refresh, running_totals, snapshots, tallies
 from cardcensus.session import build_session
 from cardcensus.sources.formats import FORMATS
 from cardcensus.sources.schemas import COPY_KEY, CORE_TABLES, WAREHOUSE_TABLES
@@ -92,10 +93,15 @@ def _update(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     refresh.refresh(warehouse, arguments.at, Site(arguments.origin))
 
 
-def _totals(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Bring the totals of the graded copies up to date from their changes, and show those of the sports."""
-    running_totals.update_totals(warehouse)
-    sports = running_totals.current_totals(warehouse).where("scope = 'sport'").select("sport", *running_totals.FIGURES)
+def _totals(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Bring the totals of the graded copies or the cards up to date from their changes, and show the sports'."""
+    if arguments.cards:
+        totals = tallies.update_hierarchy_totals(warehouse, datetime.now(UTC)).where("scope = 'category'")
+        sports = warehouse.read("categories").selectExpr("id", "name AS sport").join(totals, "id").drop("id", "scope")
+    else:
+        running_totals.update_totals(warehouse)
+        totals = running_totals.current_totals(warehouse).where("scope = 'sport'")
+        sports = totals.select("sport", *running_totals.FIGURES)
     sports.orderBy("total_graded", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 
@@ -110,6 +116,15 @@ def _find(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     found.select(*COPY_KEY, "grade", "discovered_at").show(SHOWN_ROWS, truncate=False)
 
 
+def _cards(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Look up cards by certificate or player."""
+    if arguments.certificates:
+        found = lookups.cards_with_certificates(warehouse, arguments.certificates)
+    else:
+        found = lookups.cards_of_player(warehouse, arguments.player)
+    found.select("card_uid", "set_id", "player", "cert_number", "is_active").show(SHOWN_ROWS, truncate=False)
+
+
 def _delete(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Delete rows of a table, and everything that depends on them."""
     if arguments.key:
@@ -120,8 +135,17 @@ def _delete(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    """Rewrite a table into few files, and list the folders that a retention job may then remove."""
-    print(*lifecycle.compact(warehouse, arguments.table), sep="\n")
+    """Rewrite tables into few files, and list the folders that a retention job may then remove."""
+    name = arguments.table
+    compacted = {name: lifecycle.compact(warehouse, name)} if name else lifecycle.compact_due(warehouse)
+    logger.info("Compacted: %s", ", ".join(compacted) or "none was due")
+    for path in chain(*compacted.values()):
+        print(path)
+
+
+def _cluster(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Store the cards by player and with Bloom filters, so that lookups and small loads skip most of them."""
+    lookups.cluster_cards(warehouse)
 
 
 def _bucket(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
@@ -192,9 +216,10 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--source", help="a read-only folder for the tables that the warehouse doesn't have")
         return own
 
-    for handler in (_setup, _load, _totals):
+    for handler in (_setup, _load, _cluster):
         command(handler)
 
+    command(_totals).add_argument("--cards", action="store_true", help="the totals tables of sports, years and sets")
     command(_validate).add_argument("--stored", action="store_true", help="check the loaded tables, not the feeds")
 
     migrate = command(_migrate)
@@ -220,13 +245,14 @@ def _parser() -> argparse.ArgumentParser:
     rows.add_argument("--where", help="an SQL condition on the table's rows")
     rows.add_argument("--key", nargs="+", type=_assignment, metavar="FIELD=VALUE", help="for the discovery tables")
 
-    command(_compact).add_argument("table")
+    command(_compact).add_argument("table", nargs="?", help="default: those whose revisions have piled up")
     command(_bucket).add_argument("buckets", type=int, help="enough to keep each at a few gigabytes")
 
-    search = command(_find).add_mutually_exclusive_group(required=True)
-    search.add_argument("--certificates", nargs="+", metavar="NUMBER", help="only their digits count")
-    search.add_argument("--player", help="the whole name, in any case")
-    search.add_argument("--discovered", nargs=2, type=_instant, metavar=("FROM", "BEFORE"))
+    copies, cards = (command(handler).add_mutually_exclusive_group(required=True) for handler in (_find, _cards))
+    for search in (copies, cards):
+        search.add_argument("--certificates", nargs="+", metavar="NUMBER", help="only their digits count")
+        search.add_argument("--player", help="the whole name, in any case")
+    copies.add_argument("--discovered", nargs=2, type=_instant, metavar=("FROM", "BEFORE"))
 
     export = command(_export)
     export.add_argument("out", help="the folder to export to")

@@ -47,6 +47,10 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     assert "cards.set_id" in cli("validate", home, exit_code=1)
     cli("delete", home, "cards", "--where", "set_id = 9")
     assert len(cli("compact", home, "cards").splitlines()) == 2
+    assert "/card_grade_rows/" in cli("compact", home) and cli("compact", home) == ""
+    assert "|baseball  |1       |1          |2           |" in cli("totals", home, "--cards")
+    cli("cluster", home)
+    assert "|c " not in cli("cards", home, "--player", "Nobody")
     cli("bucket", home, 2)
     cli("validate", home)
     assert "card_grade_rows" in cli("validate", home, "--stored")
