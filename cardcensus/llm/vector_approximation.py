@@ -23,12 +23,16 @@ from cardcensus.llm.vectors import (
     build_pages,
     exactly,
     integer_vectors,
+    largest_product,
     search_pages,
+    true_cells,
 )
 from cardcensus.sources.scratch import materialize
 
 # Each step reads twice as many vectors per query as the last, up to this many.
 _MOST_READS_PER_STEP = 64
+# The least scores are worked out only if the kth scores so far leave more candidates than this for each result.
+_CANDIDATES_PER_RESULT = 8
 
 
 def build_approximations(embeddings: DataFrame, scale: float = SCALE, bits: int = 6) -> PagedIndex:
@@ -38,8 +42,7 @@ def build_approximations(embeddings: DataFrame, scale: float = SCALE, bits: int
     """
     if not 1 <= bits <= 8:
         raise ValueError(f"A component takes 1 to 8 bits, not {bits}.")
-    by_id = integer_vectors(embeddings, scale).sortWithinPartitions("vec_id")
-    return build_pages(by_id, scale, partial(approximate, bits=bits))
+    return build_pages(integer_vectors(embeddings, scale), scale, partial(approximate, bits=bits))
 
 
 def top_k(index: PagedIndex, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -68,46 +71,49 @@ def top_k(index: PagedIndex, queries: DataFrame, k: int = 5) -> DataFrame:
 
 
 def approximate(vectors: np.ndarray, bits: int) -> Page:
-    """The ``marks`` between each dimension's slices, and the slice of each component as bit planes of ``cells``.
-
-    The vectors come in the order of their ids; ``twins`` counts the equal ones before each.
-    """
+    """The ``marks`` between each dimension's slices, and the slice of each component as bit planes of ``cells``."""
     marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, 2**bits + 1).astype(int)]
     slices = np.zeros(vectors.shape, np.uint8)
     for mark in marks[1:-1]:
         slices += vectors >= mark
     cells = np.stack([np.packbits(slices >> bit & 1) for bit in range(bits)])
-    _, kinds, counts = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-    twins = np.empty(len(vectors), np.min_scalar_type(len(vectors)))
-    twins[np.argsort(kinds.ravel(), kind="stable")] = ragged(counts)[1]
-    return {"marks": marks, "cells": cells, "twins": twins}
-
-
-def score_bounds(page: Page, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the greatest score that each query can have with each row, from the row's cell alone."""
-    marks, width = page["marks"].astype(np.float64), queries.shape[1]
-    shape = len(page["vec_id"]), marks.shape[1]
-    planes = (np.unpackbits(plane, count=shape[0] * shape[1]) << bit for bit, plane in enumerate(page["cells"]))
-    cells = sum(planes).reshape(shape)[:, :width].astype(np.intp) * shape[1] + np.arange(width)
-    # Each slice is widened by more than rounding can take from a sum of that many products.
-    slack = (width + 4) * np.finfo(np.float64).eps * (np.abs(marks[1:]) + np.abs(marks[:-1]))
-    middles, radii = (marks[1:] + marks[:-1]) / 2, (marks[1:] - marks[:-1]) / 2 + slack
-    queries = queries.astype(np.float64)
-    middle, radius = queries @ middles.take(cells).T, np.abs(queries) @ radii.take(cells).T
-    return np.minimum(middle - radius, MAX_SCORE), np.maximum(middle + radius, -MAX_SCORE)
+    return {"marks": marks, "cells": cells}
+
+
+class ScoreBounds:
+    """The ``greatest`` and the least score that each query can have with each row, from the row's cell alone."""
+
+    def __init__(self, page: Page, queries: np.ndarray) -> None:
+        self._may_clip = largest_product(queries, page["marks"]) > MAX_SCORE
+        kind, width = np.float64 if self._may_clip else np.float32, queries.shape[1]
+        marks, shape = page["marks"].astype(np.float64), (len(page["vec_id"]), page["marks"].shape[1])
+        planes = (np.unpackbits(plane, count=shape[0] * shape[1]) << bit for bit, plane in enumerate(page["cells"]))
+        cells = sum(planes).reshape(shape)[:, :width].astype(np.intp) * shape[1] + np.arange(width)
+        # Each slice is widened by more than rounding can take from a sum of that many products.
+        slack = (width + 4) * float(np.finfo(kind).eps) * (np.abs(marks[1:]) + np.abs(marks[:-1]))
+        self._ends = np.hstack([end.astype(kind).take(cells) for end in (marks[:-1] - slack, marks[1:] + slack)]).T
+        self._falling, self._rising = np.minimum(queries, 0).astype(kind), np.maximum(queries, 0).astype(kind)
+        greatest = np.hstack([self._falling, self._rising]) @ self._ends
+        self.greatest = np.maximum(greatest, -MAX_SCORE) if self._may_clip else greatest
+
+    def least(self) -> np.ndarray:
+        least = np.hstack([self._rising, self._falling]) @ self._ends
+        return np.minimum(least, MAX_SCORE) if self._may_clip else least
 
 
 def search_page(page: Page, own_ids: np.ndarray, queries: np.ndarray, leaders: Leaders, k: int) -> int:
     """Enter each query's best rows of a page into its ranking, and return how many exact vectors that took."""
     ids, width = page["vec_id"], min(queries.shape[1], page["marks"].shape[1])
     queries = queries[:, :width]
-    least, greatest = score_bounds(page, queries)
-    needed = leaders.kth_scores.astype(np.float64)
-    if len(ids) > k:
+    bounds = ScoreBounds(page, queries)
+    greatest = bounds.greatest
+    is_candidate = (greatest >= leaders.kth_scores.astype(greatest.dtype)[:, None]) & (page["twins"] <= k)
+    if np.count_nonzero(is_candidate) > _CANDIDATES_PER_RESULT * k * len(queries):
         # So many rows surely reach this score that k remain without the query's own.
-        needed = np.maximum(needed, np.partition(least, -k - 1, axis=1)[:, -k - 1])
-    # Equal vectors tie, so of a crowd only the first k and the query itself can come before the others.
-    query, row = np.nonzero((greatest >= needed[:, None]) & (ids != own_ids[:, None]) & (page["twins"] <= k))
+        is_candidate &= greatest >= np.partition(bounds.least(), -k - 1, axis=1)[:, -k - 1, None]
+    query, row = true_cells(is_candidate)
+    is_other = ids[row] != own_ids[query]
+    query, row = query[is_other], row[is_other]
     row = row[np.lexsort((-greatest[query, row], query))]
     turn = ragged(np.bincount(query))[1]
 

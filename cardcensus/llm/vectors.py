@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardcensus.llm.arrays import releasing_memory, sorted_distinct
+from cardcensus.llm.arrays import ragged, releasing_memory, sorted_distinct
 from cardcensus.llm.corpus import limit_batch_bytes
 from cardcensus.operators.ordered import numbered_in_place
 
@@ -32,7 +32,7 @@ _PAGE_COMPONENTS = 2**18
 _PAGES_PER_STRIPE = 64
 _COMPONENTS_PER_GROUP = 2**22
 # A search holds a few numbers for each pair of these queries and a page's rows.
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 512
 
 Page = dict[str, np.ndarray]
 
@@ -73,7 +73,8 @@ class Leaders:
 
     def offer(self, rankings: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Enter rows, each of which is new to its ranking."""
-        good, k = scores >= self.kth_scores[rankings], self._scores.shape[1]
+        kth, k = self.kth_scores[rankings], self._scores.shape[1]
+        good = (scores > kth) | (scores == kth) & (ids < self._ids[rankings, -1])
         touched = sorted_distinct(rankings[good])
         rankings = np.concatenate([np.repeat(touched, k), rankings[good]])
         ids = np.concatenate([self._ids[touched].ravel(), ids[good]])
@@ -103,22 +104,37 @@ def integer_vectors(embeddings: DataFrame, scale: float, *kept: str) -> DataFram
 
 
 def build_pages(vectors: DataFrame, scale: float, describe: Callable[[np.ndarray], Page]) -> PagedIndex:
-    """Store the rows of ``integer_vectors`` in pages: each column as an array, and those that ``describe`` adds."""
+    """Store the rows of ``integer_vectors`` in pages: each column as an array, and those that ``describe`` adds.
+
+    Each page also gets the ``twins`` of ``with_twins``.
+    """
     limit_batch_bytes(vectors.sparkSession)
     flat = vectors.drop("vector").columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in releasing_memory(batches):
             for rows, matrix in _matrices(batch, _PAGE_ROWS):
-                page = {name: rows[name].to_numpy() for name in flat} | {"vector": _narrow(matrix)}
+                page = with_twins({name: rows[name].to_numpy() for name in flat} | {"vector": _narrow(matrix)})
                 page |= describe(page["vector"])
                 yield pa.record_batch({name: [_packed(array)] for name, array in page.items()})
 
-    names = [*flat, "vector", *describe(np.zeros((1, 1), np.int8))]
+    names = [*flat, "vector", "twins", *describe(np.zeros((1, 1), np.int8))]
     pages = vectors.mapInArrow(pack, ", ".join(f"{name} binary" for name in names))
     return PagedIndex(*numbered_in_place(pages, "page"), scale)
 
 
+def with_twins(page: Page) -> Page:
+    """Add ``twins``: for each row, how many rows differ from it only by a smaller id.
+
+    Such rows always tie, so of a crowd only the first k and the query itself can come before the others.
+    """
+    content = np.ascontiguousarray(np.column_stack([array for name, array in page.items() if name != "vec_id"]))
+    _, kinds, counts = np.unique(content.view(f"V{content[0].nbytes}").ravel(), return_inverse=True, return_counts=True)
+    twins = np.empty(len(content), np.min_scalar_type(len(content)))
+    twins[np.lexsort((page["vec_id"], kinds))] = ragged(counts)[1]
+    return page | {"twins": twins}
+
+
 def search_pages(
     index: PagedIndex, queries: DataFrame, search: Callable[[list[Page], pa.Table, np.ndarray], pa.Table], columns: str
 ) -> DataFrame:
@@ -156,13 +172,23 @@ def best_rows(found: DataFrame, k: int, *ranking: str) -> DataFrame:
 
 def exactly(product: Callable[[np.ndarray, np.ndarray], np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Inner products of integer rows, in the fastest type that rounds none of them, and clipped to a bigint."""
-    most = _magnitude(left) * _magnitude(right) * left.shape[-1]
+    most = largest_product(left, right)
     if most < 2**53:
         kind = np.float32 if most < 2**24 else np.float64
         return product(left.astype(kind), right.astype(kind)).astype(np.int64)
     return product(left.astype(object), right.astype(object)).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
 
 
+def largest_product(left: np.ndarray, right: np.ndarray) -> int:
+    """A size that no inner product of integer rows exceeds, nor any part of its sum."""
+    return _magnitude(left) * _magnitude(right) * left.shape[-1]
+
+
+def true_cells(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``np.nonzero`` gives, but much faster if few cells are true."""
+    return np.divmod(np.flatnonzero(matrix), max(matrix.shape[1], 1))
+
+
 def _magnitude(values: np.ndarray) -> int:
     return max(int(values.max(initial=0)), -int(values.min(initial=0)))
 

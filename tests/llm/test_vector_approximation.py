@@ -5,15 +5,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardcensus.llm.queries import nearest_neighbours
-from cardcensus.llm.vector_approximation import approximate, build_approximations, score_bounds, search_page, top_k
-from cardcensus.llm.vectors import Leaders, PagedIndex
-from tests.llm.embeddings import HUGE_VECTORS, ODD_VECTORS, best_by_brute_force, embeddings, random_vectors
+from cardcensus.llm.vector_approximation import ScoreBounds, approximate, build_approximations, search_page, top_k
+from cardcensus.llm.vectors import Leaders, PagedIndex, with_twins
+from tests.llm.embeddings import BIGINT, HUGE_VECTORS, ODD_VECTORS, best_by_brute_force, embeddings, random_vectors
 from tests.llm.support import SAMPLE
 from tests.support import assert_matches_sql, assert_rows, plan_of, sample
 
 
 def page_of(vectors: np.ndarray, bits: int) -> dict:
-    return {"vec_id": np.arange(len(vectors)), "vector": vectors} | approximate(vectors, bits)
+    return with_twins({"vec_id": np.arange(len(vectors)), "vector": vectors}) | approximate(vectors, bits)
 
 
 def search(spark, rows: list[tuple], k: int, bits: int = 6):
@@ -25,11 +25,24 @@ def search(spark, rows: list[tuple], k: int, bits: int = 6):
 def test_every_score_lies_within_the_bounds_of_its_cell(seed, bits, rows, size):
     rng = np.random.default_rng(seed)
     vectors, queries = rng.integers(-size, size + 1, (rows, 7)), rng.integers(-size, size + 1, (5, 7))
-    least, greatest = score_bounds(page_of(vectors, bits), queries)
-    scores = (queries @ vectors.T).astype(object)
+    bounds = ScoreBounds(page_of(vectors, bits), queries)
+    least, greatest, scores = bounds.least(), bounds.greatest, (queries @ vectors.T).astype(object)
     assert (least.astype(object) <= scores).all() and (scores <= greatest.astype(object)).all()
 
 
+@given(st.integers(0, 2**32), st.sampled_from([0, 2**12, 2**25, 2**40]))
+def test_scores_closer_than_a_float_can_tell_are_ranked_exactly_across_pages(seed, offset):
+    rng = np.random.default_rng(seed)
+    vectors, ids = offset + rng.integers(-2, 3, (240, 3)), rng.permutation(240)
+    queries, leaders = vectors[:6] * rng.choice([-1, 1], (6, 3)), Leaders(6, 2)
+    for rows in np.split(np.arange(240), 3):
+        page = with_twins({"vec_id": ids[rows], "vector": vectors[rows]}) | approximate(vectors[rows], 4)
+        search_page(page, ids[:6], queries, leaders, 2)
+    scores = (queries.astype(object) @ vectors.T.astype(object)).clip(-BIGINT, BIGINT)
+    ranked = [[found for _, found in sorted(zip(-own, ids)) if found != own_id] for own, own_id in zip(scores, ids)]
+    assert leaders.entries()[1].tolist() == [found for ranking in ranked for found in ranking[:2]]
+
+
 def test_few_exact_vectors_are_read():
     rng = np.random.default_rng(1)
     vectors, queries = (np.floor(rng.normal(0, 32, (rows, 64))).astype(np.int16) for rows in (4000, 50))
