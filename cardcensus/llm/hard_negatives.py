@@ -27,11 +27,13 @@ from cardcensus.llm.vectors import (
     exactly,
     integer_vectors,
     search_pages,
+    true_cells,
 )
 from cardcensus.sources.scratch import materialize
 
 # The threshold is tested at depths that grow by this factor.
 _DEPTH_FACTOR = 4
+_PLACES_AT_ONCE = 2**21
 
 
 class Windows:
@@ -112,30 +114,38 @@ def walk_lists(page: Page, anchors: np.ndarray, eligible: np.ndarray, windows: W
     reads = np.hstack([anchors >= 0, anchors < 0])
     weights = np.where(reads, anchors[:, dimensions], 0)
 
-    active, rows, unmet, depth = np.arange(len(anchors)), np.arange(n_rows), eligible, 0
+    places = np.empty_like(rising)
+    np.put_along_axis(places, rising, np.arange(n_rows, dtype=rising.dtype), axis=1)
+    places = np.ascontiguousarray(places.T)
+
+    def first_met(anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The depth at which an anchor first comes to a row, in any of the lists as it reads them."""
+        return np.where(reads[anchor, :width], n_rows - 1 - places[row], places[row]).min(axis=1)
+
+    active, wanted, depth = np.flatnonzero(eligible.any(axis=1)), eligible.any(axis=0), 0
     while depth < n_rows:
         thresholds = exactly(np.inner, weights[active], vectors[lists[:, depth], dimensions])
         needed = windows.needed()[active]
-        goes_on = (thresholds >= needed) & unmet.any(axis=1)
-        active, needed, unmet = active[goes_on], needed[goes_on], unmet[goes_on]
+        goes_on = thresholds >= needed
+        active, needed = active[goes_on], needed[goes_on]
         if not len(active):
             break
-        wanted = unmet.any(axis=0)
-        rows, unmet = rows[wanted], unmet.compress(wanted, axis=1)
 
-        # Sorted access: the next stretch of every list, for all anchors at once.
+        # Sorted access: the next stretch of every list that an anchor still reads.
         start, depth = depth, min(max(1, depth * _DEPTH_FACTOR), n_rows)
-        listed = np.zeros((len(lists), n_rows), np.float32)
-        np.put_along_axis(listed, lists[:, start:depth].astype(np.intp), 1, axis=1)
-        met = unmet & (reads[active].astype(np.float32) @ listed.take(rows, axis=1) > 0)
-        unmet = unmet & ~met
-
-        # Random access: the vectors of the rows just met.
-        is_fetched = met.any(axis=0)
-        fetched = rows[is_fetched]
+        is_listed = np.zeros(n_rows, bool)
+        is_listed[lists[reads[active].any(axis=0), start:depth]] = True
+
+        # Random access: the vectors of those rows. An anchor takes a row in the stretch where it first meets it.
+        fetched = np.flatnonzero(is_listed & wanted)
         scores = exactly(np.inner, anchors[active], vectors[fetched])
-        anchor, nth = np.nonzero(met.compress(is_fetched, axis=1) & (scores >= needed[:, None]))
-        windows.offer(active[anchor], page["vec_id"][fetched[nth]], scores[anchor, nth])
+        nth, place = true_cells(scores >= needed[:, None])
+        anchor, row, score = active[nth], fetched[place], scores[nth, place]
+        good = np.flatnonzero(eligible[anchor, row])
+        for pairs in np.array_split(good, len(good) * width // _PLACES_AT_ONCE + 1):
+            met = first_met(anchor[pairs], row[pairs])
+            taken = pairs[(start <= met) & (met < depth)]
+            windows.offer(anchor[taken], page["vec_id"][row[taken]], score[taken])
     return depth
 
 
@@ -148,13 +158,15 @@ def _best_in_windows(index: PagedIndex, anchors: DataFrame, k: int, same_label:
     """The ``k`` best other rows, of the anchor's label or else of all others, in each of its ``windows``."""
 
     def search(pages: list[Page], rows: pa.Table, vectors: np.ndarray) -> pa.Table:
-        own_ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
+        own_ids = rows["vec_id"].to_numpy()
+        labels, label_of = np.unique(rows["label"].to_numpy(), return_inverse=True)
         per_anchor = pc.list_value_length(rows["windows"]).to_numpy()
         given = pa.Table.from_struct_array(pc.list_flatten(rows["windows"]))
         windows = Windows(per_anchor, given["low"].to_numpy(), given["high"].to_numpy(), k)
         for page in pages:
-            eligible = ((page["label"] == labels[:, None]) == same_label) & (page["vec_id"] != own_ids[:, None])
-            walk_lists(page, vectors, eligible, windows)
+            suits_label = ((page["label"] == labels[:, None]) == same_label) & (page["twins"] <= k)
+            if suits_label.any():
+                walk_lists(page, vectors, suits_label[label_of] & (page["vec_id"] != own_ids[:, None]), windows)
         window, ids, scores = windows.leaders.entries()
         positive = {name: given[name].take(window) for name in ("positive_id", "positive_score")}
         return pa.table({"anchor_id": own_ids.repeat(per_anchor)[window], **positive, "vec_id": ids, "score": scores})

@@ -61,3 +61,10 @@ def test_both_limits_are_inclusive_and_a_positive_below_zero_has_no_negatives(sp
     others = [(row_id, [score / 256], 1) for row_id, score in zip((11, 12, 13, 14, 16), (96, 95, 50, 49, -70))]
     rows = [(0, [1 / 256], 0), (1, [100 / 256], 0), (2, [-100 / 256], 0), *others]
     assert_rows(mine(spark, rows), [(0, 1, 1, 12, 100, 95), (0, 1, 2, 13, 100, 50)])
+
+
+def test_a_crowd_of_equal_vectors_gives_the_least_ids_of_each_label(spark):
+    rows = [(row_id, [0.5, 0.5 - row_id % 2 / 4], row_id // 40) for row_id in range(120)]
+    expected = negatives_by_brute_force(rows, 5)
+    assert len(expected) > 300
+    assert_rows(mine(spark, rows), expected)
