@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardcensus.llm.arrays import ragged, releasing_memory, sorted_distinct
@@ -31,6 +31,8 @@ _PAGE_ROWS = 4096
 _PAGE_COMPONENTS = 2**18
 _PAGES_PER_STRIPE = 64
 _COMPONENTS_PER_GROUP = 2**22
+# Beyond this many tiles, each task takes several in turn.
+_MAX_TASKS = 2**16
 # A search holds a few numbers for each pair of these queries and a page's rows.
 _QUERIES_AT_ONCE = 512
 
@@ -155,13 +157,17 @@ def search_pages(
         found = [search(pages, rows, matrix) for rows, matrix in portions]
         return pa.concat_tables(found) if found else pa.table({})
 
+    def dealt(rows: DataFrame, tiles: Column) -> GroupedData:
+        # A tile is little data and much work, so neither a hash nor the merging of small partitions may pair two.
+        copies = rows.withColumn("tile", F.explode(tiles.cast("array<int>")))
+        return copies.repartitionById(min(groups * stripes, _MAX_TASKS), "tile").groupBy("tile")
+
     # Tiles are numbered group by group. A page goes to one tile of each group, a query to all tiles of its own.
     last = F.lit(groups * stripes - 1).cast("long")
     of_page = F.sequence(F.col("page") % stripes, last, F.lit(stripes).cast("long"))
     first_of_query = F.pmod(F.xxhash64("vec_id"), F.lit(groups)) * stripes
-    paged = index.pages.withColumn("tile", F.explode(of_page))
-    asking = queries.withColumn("tile", F.explode(F.sequence(first_of_query, first_of_query + stripes - 1)))
-    return paged.groupBy("tile").cogroup(asking.groupBy("tile")).applyInArrow(search_tile, columns)
+    of_query = F.sequence(first_of_query, first_of_query + stripes - 1)
+    return dealt(index.pages, of_page).cogroup(dealt(queries, of_query)).applyInArrow(search_tile, columns)
 
 
 def best_rows(found: DataFrame, k: int, *ranking: str) -> DataFrame:

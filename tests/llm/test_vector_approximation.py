@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardcensus.llm.queries import nearest_neighbours
 from cardcensus.llm.vector_approximation import ScoreBounds, approximate, build_approximations, search_page, top_k
-from cardcensus.llm.vectors import Leaders, PagedIndex, with_twins
+from cardcensus.llm.vectors import Leaders, PagedIndex, integer_vectors, search_pages, with_twins
 from tests.llm.embeddings import BIGINT, HUGE_VECTORS, ODD_VECTORS, best_by_brute_force, embeddings, random_vectors
 from tests.llm.support import SAMPLE
 from tests.support import assert_matches_sql, assert_rows, plan_of, sample
@@ -70,6 +71,15 @@ def test_few_rows_give_all_that_there_are(spark, rows):
     assert_rows(search(spark, rows, 20), best_by_brute_force(rows, 5, 20))
 
 
+def test_every_tile_is_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr("cardcensus.llm.vectors._PAGE_ROWS", 2)
+    monkeypatch.setattr("cardcensus.llm.vectors._PAGES_PER_STRIPE", 1)
+    table = embeddings(spark, random_vectors(0, 24))
+    index, queries = build_approximations(table), integer_vectors(table, 256)
+    tiles = search_pages(index, queries, lambda pages, *_: pa.table({"pages": [len(pages)]}), "pages long")
+    assert_rows(tiles.select(F.spark_partition_id(), "pages"), [(task, 1) for task in range(index.n_pages)])
+
+
 def test_one_index_answers_queries_from_elsewhere(spark):
     index = build_approximations(embeddings(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)]), scale=10)
     for vector, expected in [([0.5, 0.25], (9, 1, 1, 50)), ([-0.5, -0.25], (9, 1, 2, -30))]:
