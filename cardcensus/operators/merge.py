@@ -5,7 +5,7 @@ that takes revisions is then asked for the rows of just those keys, and gets onl
 other is rewritten in the partitions that the batch falls in.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,7 @@ class Merge:
             self._partitions = table.partitions_of(self._changes)
         self._stored = self._concerned = table.read_or_empty(self._partitions)
         if self._revises and not table.is_blank:
-            self._concerned = materialize(rows_with_keys_of(table, self._changes, policy.keys))
+            self._concerned = materialize(rows_with_keys_of(table, self._changes, policy.keys, self._partitions))
         self._added = _added_rows(self._concerned, self._changes, policy)
         if "id" in self._stored.columns and "id" not in policy.insert_only:
             last_id, new = table.last_id(), self._added.drop("id")
@@ -107,6 +107,8 @@ class Merge:
             changed = merged if table.is_blank else merged.where(~is_same)
         table.revise(changed.withColumns(notes or {}), last_id=self._last_id)
         others = without_keys_of(self._stored, self._concerned, table.row_key).withColumn(ACTION, F.lit("untouched"))
+        if table.partitioning:
+            merged = merged.withColumn(table.partitioning.name, table.partitioning.of())
         return stack([others, merged.drop(BEFORE)]).withColumnRenamed(ACTION, "action")
 
 
@@ -149,12 +151,14 @@ def append_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     retried(attempt)
 
 
-def rows_with_keys_of(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in ``batch``, which is read several times. Null equals null.
+def rows_with_keys_of(
+    table: Table, batch: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
+) -> DataFrame:
+    """The stored rows, in all or some partitions, whose key is in ``batch``. That is read often; null equals null.
 
     The other rows aren't shuffled. For a small batch, a clustered table doesn't even read most of them.
     """
-    stored = table.read()
+    stored = table.read(None, partitions)
     if isinstance(table.layout, Clustered):
         for name in set(keys) & set(table.layout.filtered):
             stored = stored.where(may_be_among(name, batch.select(name)))

@@ -1,6 +1,6 @@
-"""The history of population reports, stored by month."""
+"""The history of population reports, stored by month. A load adds only its new and corrected reports to each."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,12 @@ REPORT_COLUMNS = (*REPORT_KEY, "population_count", "total_graded")
 
 def reports_between(warehouse: Warehouse, first: datetime, last: datetime) -> DataFrame:
     """The stored reports dated from ``first`` to ``last`` inclusive. Other months aren't opened."""
+    start, end = (12 * instant.year + instant.month - 1 for instant in (first.astimezone(UTC), last.astimezone(UTC)))
+    # A filter alone wouldn't keep the revisions of other months from being read.
+    listed = {f"{month // 12:04d}_{month % 12 + 1:02d}" for month in range(start, end + 1)}
+    stored = warehouse.table(POPULATION_REPORTS.table).read(partitions=listed)
     months = F.col(REPORT_MONTH.name).between(REPORT_MONTH.of(F.lit(first)), REPORT_MONTH.of(F.lit(last)))
-    return warehouse.read(POPULATION_REPORTS.table).where(months & F.col("snapshot_date").between(first, last))
+    return stored.where(months & F.col("snapshot_date").between(first, last))
 
 
 def upsert_population_reports(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Creating a warehouse, compacting its tables, and bringing an older one up to the declared schemas."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from cardcensus.operators.merge import with_new_ids
 from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse.grade_loads import LOG_TABLE, update_log
+from cardcensus.plans.warehouse.report_totals import REPORT_TOTALS_TABLE, update_report_totals
 from cardcensus.plans.warehouse.running_totals import TOTALS_TABLE, update_totals
 from cardcensus.plans.warehouse.tallies import TALLIES_TABLE, update_tallies
 from cardcensus.session import concurrently, literal_rows
@@ -19,7 +21,7 @@ from cardcensus.sources.warehouse import Warehouse
 DEFAULT_SPORTS = ("baseball", "football", "basketball", "hockey", "soccer")
 DEFAULT_GRADES = ("10.0", "9.5", "9.0", "8.5", "8.0", "7.5", "7.0")
 
-# A table is due for compaction once this share of its stored rows are revisions, or it has this many folders.
+# A table, or a partition, is due for compaction once this share of its rows are revisions or it has this many folders.
 MAX_REVISED_SHARE = 0.2
 MAX_FOLDERS = 200
 
@@ -27,6 +29,7 @@ MAX_FOLDERS = 200
 _FOLLOWERS = {
     "card_grade_rows": {LOG_TABLE: update_log, TOTALS_TABLE: update_totals},
     "cards": {TALLIES_TABLE: update_tallies},
+    "population_reports": {REPORT_TOTALS_TABLE: update_report_totals},
 }
 
 
@@ -76,16 +79,20 @@ def warehouse_setup(spark: SparkSession, location: str, out: str | None = None)
     return both.select("table_name", "name", "id", "grade_value", "is_active", "inserted")
 
 
-def compact(warehouse: Warehouse, name: str) -> list[str]:
+def compact(warehouse: Warehouse, name: str, partitions: Collection[str] | None = None) -> list[str]:
     """Fold a table's revisions and small files into few files with the same rows; returns what is superseded.
 
-    The logs and totals that follow the table first take in the changes that they still lack.
+    If ``partitions`` are named, the others keep their files. The logs and totals that follow the table first
+    take in the changes that they still lack.
     """
     table = warehouse.table(name)
     for follower, catch_up in _FOLLOWERS.get(name, {}).items():
         if warehouse.table(follower).exists:
             catch_up(warehouse)
-    table.compact()
+    if partitions is None:
+        table.compact()
+    else:
+        table.compact_partitions(partitions)
     return table.superseded()
 
 
@@ -96,14 +103,27 @@ def compact_due(
 
     Deciding reads no rows, so this may follow every load. As a table waits until a fixed share of it has
     changed, the rewrites for that reason cost a fixed multiple of the changes, however large it is.
+    Each month of the report history is judged and rewritten on its own.
     """
-
-    def is_due(name: str) -> bool:
+    superseded = {}
+    for name in sorted(warehouse.possible_names()):
         table = warehouse.table(name)
-        may_be = table.exists and table.takes_revisions
-        return may_be and (len(table.paths) > max_folders or table.revised_share() > max_revised_share)
-
-    return {name: compact(warehouse, name) for name in sorted(warehouse.possible_names()) if is_due(name)}
+        if not (table.exists and table.takes_revisions):
+            continue
+        if table.partitioning:
+            counts = table.folders_per_partition().items()
+            due = {part for part, n in counts if n > max_folders or table.revised_share([part]) > max_revised_share}
+            if due:
+                superseded[name] = compact(warehouse, name, due)
+        elif len(table.paths) > max_folders or table.revised_share() > max_revised_share:
+            superseded[name] = compact(warehouse, name)
+    return superseded
+
+
+def compact_scattered(warehouse: Warehouse, name: str) -> None:
+    """Compact the partitions that many small loads have spread over too many folders. Deciding opens no data file."""
+    if due := {part for part, n in warehouse.table(name).folders_per_partition().items() if n > MAX_FOLDERS}:
+        compact(warehouse, name, due)
 
 
 def migrate(warehouse: Warehouse, name: str, at: datetime) -> bool:

@@ -213,6 +213,7 @@ WAREHOUSE_TABLES = {
         key=("card_uid", "grade_label", "snapshot_date"),
         rules=non_negative("population_count") | {"total_below_count": "total_graded >= population_count"},
         partitioning=REPORT_MONTH,
+        row_key=("id",),
     ),
     "years_index": TableSpec(
         f"""id BIGINT NOT NULL, category_id BIGINT, sport STRING NOT NULL, year STRING NOT NULL,

@@ -12,11 +12,13 @@ Nothing is ever deleted; ``superseded`` tells a retention job which folders and
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
+from pathlib import PurePosixPath
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +84,8 @@ class Table:
     """A handle on the version that was current when it was opened, or that it last wrote.
 
     ``partitioning``, ``file_format`` and ``layout`` apply to a new table; one that exists knows its own.
-    A table with a ``row_key`` can be changed by ``revise``. A column whose name starts with '_' is a
-    writer's note: it is written, but isn't part of the table's schema.
+    A table with a ``row_key`` can be changed by ``revise``; a revised row must stay in its partition. A column
+    whose name starts with '_' is a writer's note: it is written, but isn't part of the table's schema.
     """
 
     def __init__(
@@ -122,7 +124,7 @@ class Table:
 
     @property
     def takes_revisions(self) -> bool:
-        return bool(self.row_key) and not self.partitioning
+        return bool(self.row_key) and not isinstance(self.partitioning, Buckets)
 
     @property
     def paths(self) -> list[str]:
@@ -150,10 +152,10 @@ class Table:
         If ``partitions`` are named, the folders of the others aren't even listed.
         """
         schema = schema or self._own_schema()
-        if revising := self._revising_paths():
+        if revising := self._revising_paths(partitions):
             noted = StructType([*schema, *revisions.NOTES])
             later = self._union(self._load(noted, revising), noted).select(*self.row_key, GENERATION)
-            return revisions.current(self._scan(noted), later, self.row_key).drop(ACTION, GENERATION)
+            return revisions.current(self._scan(noted, partitions), later, self.row_key).drop(ACTION, GENERATION)
         return self._scan(schema, partitions)
 
     def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -198,11 +200,14 @@ class Table:
         known = self.version.last_id
         return (self.read().agg(F.max("id")).first()[0] or 0) if known is None else known
 
-    def revised_share(self) -> float:
+    def revised_share(self, partitions: Collection[str] | None = None) -> float:
         """The share of the stored rows that update or delete another. No column is read."""
         schema = self._own_schema()
-        revising = sum(part.count() for part in self._load(schema, self._revising_paths()))
-        return revising / self._scan(schema).count() if revising else 0.0
+        revising = sum(part.count() for part in self._load(schema, self._revising_paths(partitions)))
+        return revising / self._scan(schema, partitions).count() if revising else 0.0
+
+    def folders_per_partition(self) -> Counter[str]:
+        return Counter(map(_partition_of, self.paths))
 
     def stored_schema(self) -> StructType:
         """The columns that the files really have, whatever is declared."""
@@ -218,7 +223,9 @@ class Table:
         """Folders and files that only earlier versions or failed writes use. Ask while no job is writing."""
         version = self._current()
         own, retired = [name for name in version.folders if name.startswith("write=")], set(version.retired)
-        unused = set(self.folder.names("write=*")) - {name.partition("/")[0] for name in own}
+        parents = {str(parent) for name in own for parent in PurePosixPath(name).parents[:-1]}
+        below = {f"{parent}/{name}" for parent in parents for name in self.folder.names(f"{parent}/*=*")}
+        unused = {*self.folder.names("write=*"), *below} - {*own, *parents}
         files = (f"{name}/{file}" for name in own if retired for file in self.folder.names(f"{name}/part-*"))
         unused.update(file for file in files if "/".join(file.split("/")[-2:]) in retired)
         return [f"{self.folder.path}/{name}" for name in sorted(unused)]
@@ -254,6 +261,13 @@ class Table:
         rows, self.layout = self.read(), layout or self.layout
         self._rewrite(rows, Version(last_id=self.version.last_id, generation=self.generation))
 
+    def compact_partitions(self, partitions: Collection[str]) -> None:
+        """The same for some partitions, while the others keep their files. Adopted files are all rewritten."""
+        if self._current().adopted:
+            return self.compact()
+        others = [name for name in self.version.folders if _partition_of(name) not in partitions]
+        self._rewrite(self.read(None, partitions), replace(self.version, folders=others))
+
     def replace_files(self, files: Collection[str], rows: DataFrame) -> None:
         """Store ``rows`` in place of some files, named as by ``read_with_files``."""
         retired = [*self.version.retired, *files]
@@ -292,8 +306,11 @@ class Table:
     def _own_schema(self) -> StructType:
         return (self.declared if self._current().schema is None else None) or self.stored_schema()
 
-    def _revising_paths(self) -> list[str]:
-        return [path for path in self.paths if path.endswith(f"/{_REVISES}=true")]
+    def _paths_in(self, partitions: Collection[str] | None) -> list[str]:
+        return [path for path in self.paths if partitions is None or _partition_of(path) in partitions]
+
+    def _revising_paths(self, partitions: Collection[str] | None) -> list[str]:
+        return [path for path in self._paths_in(partitions) if f"{_REVISES}=true" in _subfolders(path)]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(GENERATION, F.lit(self.generation + 1).cast("long"))
@@ -307,7 +324,7 @@ class Table:
         if not (kept.folders or kept.adopted):
             # With no file left from before, a table can take on the form that is now declared for it.
             self.layout = self.layout or self._declared_layout
-            self.partitioning = None if self.row_key else self.partitioning
+            self.partitioning = None if self.row_key and not self.takes_revisions else self.partitioning
         folders = kept.folders + self._write(rows)
         self._commit(replace(kept, schema=self._schema_of(rows), folders=folders, rewritten=kept.generation))
 
@@ -323,7 +340,7 @@ class Table:
     def _write(self, rows: DataFrame, *partition_by: str) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         if self.partitioning:
-            partition_by = (self.partitioning.name,)
+            partition_by = (*partition_by, self.partitioning.name)
             # Rebalancing gathers each partition into few files, and splits one too large for one task.
             rows = self._with_partition(rows).hint("rebalance", *partition_by)
         if self.layout:
@@ -331,14 +348,16 @@ class Table:
         else:
             writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
             writer.save(f"{self.folder.path}/{name}", partitionBy=partition_by or None)
-        return [f"{name}/{part}" for part in self.folder.names(f"{name}/*=*")] if partition_by else [name]
+        folders = [name]
+        for _ in partition_by:
+            folders = [f"{folder}/{part}" for folder in folders for part in self.folder.names(f"{folder}/*=*")]
+        return folders
 
     def _scan(
         self, schema: StructType, partitions: Collection[str] | None = None, with_files: bool = False
     ) -> DataFrame:
         version = self._current()
-        wanted = [path for path in self.paths if partitions is None or _partition_of(path) in partitions]
-        parts = self._load(schema, wanted)
+        parts = self._load(schema, self._paths_in(partitions))
         if version.adopted:
             adopted = self._with_partition(self.spark.read.schema(schema).parquet(version.adopted))
             parts.append(adopted if partitions is None else adopted.where(self.partitioning.of().isin(*partitions)))
@@ -350,8 +369,12 @@ class Table:
         return in_use if with_files else in_use.drop(FILE)
 
     def _load(self, schema: StructType, paths: list[str]) -> list[DataFrame]:
-        by_root = groupby(sorted(paths), lambda path: path.rpartition("/write=")[0])
-        return [self._read_folders(schema, root, list(own)) for root, own in by_root]
+        def kind(path: str) -> tuple[str, int]:
+            # Spark takes partition values from paths only if these are equally deep.
+            return path.rpartition("/write=")[0], len(_subfolders(path)) if self.partitioning else 0
+
+        alike = groupby(sorted(paths, key=lambda path: (kind(path), path)), kind)
+        return [self._read_folders(schema, root, list(own)) for (root, _), own in alike]
 
     def _read_folders(self, schema: StructType, root: str, paths: list[str]) -> DataFrame:
         if isinstance(self.layout, Bucketed):
@@ -361,7 +384,7 @@ class Table:
         if not self.partitioning:
             return reader.schema(schema).load(paths)
         partitioned = StructType(list(schema)).add(self.partitioning.name, "string")
-        return reader.schema(partitioned).option("basePath", root).load(paths).drop("write")
+        return reader.schema(partitioned).option("basePath", root).load(paths).drop("write", _REVISES)
 
     def _union(self, parts: list[DataFrame], schema: StructType) -> DataFrame:
         rows = reduce(DataFrame.unionByName, parts) if parts else self._no_rows(schema)
@@ -383,5 +406,9 @@ def _write_of(path: str) -> str:
     return path.rpartition("write=")[2].partition("/")[0]
 
 
+def _subfolders(path: str) -> list[str]:
+    return path.rpartition("write=")[2].split("/")[1:]
+
+
 def _partition_of(path: str) -> str:
     return path.rpartition("=")[2]

@@ -7,6 +7,7 @@ from cardcensus.functions.values import has_text
 from cardcensus.operators.stack import stack
 from cardcensus.plans.warehouse.entities import POPULATION_REPORTS
 from cardcensus.plans.warehouse.history import REPORT_COLUMNS
+from cardcensus.plans.warehouse.lifecycle import compact_scattered
 from cardcensus.plans.warehouse.loading import load
 from cardcensus.sources.schemas import COPY_KEY, TableSpec
 from cardcensus.sources.warehouse import Warehouse
@@ -25,11 +26,17 @@ def stream_population_ingest(
 ) -> DataFrame:
     """Merge arriving population reports into the monthly history, and return the history.
 
-    The merge compares each record with the stored one, so late and replayed batches do no harm.
+    The merge compares each record with the stored one, so late and replayed batches do no harm. A batch
+    writes only the reports that it changes, and a month is compacted once very many batches have added to it.
     """
     warehouse = Warehouse.branch(spark, location, out)
     feed = POPULATION_REPORTS.records(arrivals.read(warehouse, "upsert_feed"))
-    arrivals.run(warehouse, POPULATION_REPORTS.table, feed, lambda batch, _: load(warehouse, batch, POPULATION_REPORTS))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        load(warehouse, batch, POPULATION_REPORTS)
+        compact_scattered(warehouse, POPULATION_REPORTS.table)
+
+    arrivals.run(warehouse, POPULATION_REPORTS.table, feed, merge)
     return warehouse.table(POPULATION_REPORTS.table).read_or_empty().select(*REPORT_COLUMNS, "created_at", "updated_at")
 
 
