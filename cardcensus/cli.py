@@ -14,6 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from cardcensus.jobs import Job, all_jobs
+from cardcensus.plans.audit import lookups as audit_lookups
+from cardcensus.plans.audit.entries import record
 from cardcensus.plans.crawl.ingest import ingest, preview
 from cardcensus.plans.crawl.site import SITE, Site
 from cardcensus.plans.crawl.traversal import CrawlFilter, Traversal
@@ -22,7 +24,8 @@ from cardcensus.plans.exports.guarded_sql import RefusedStatement, run_query
 from cardcensus.plans.quality import validation
 from cardcensus.plans.reports import bucketed, lookups
 from cardcensus.plans.warehouse import deletes, feeds, lifecycle, refresh, running_totals, snapshots, tallies
-from cardcensus.session import build_session
+from cardcensus.plans.warehouse.report_totals import update_report_totals
+from cardcensus.session import build_session, literal_rows
 from cardcensus.sources.formats import FORMATS
 from cardcensus.sources.schemas import COPY_KEY, CORE_TABLES, WAREHOUSE_TABLES
 from cardcensus.sources.table import ConcurrentWrite, MissingTable
@@ -105,6 +108,33 @@ def _totals(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     sports.orderBy("total_graded", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 
+def _months(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Bring the report history's totals by month and grade up to date from its changes, and show the newest."""
+    totals = update_report_totals(warehouse)
+    totals.orderBy("snapshot_month", "population", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
+def _record(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Add the new audit entries to the JSON log and to the trail, which is stored for searches."""
+    audit_lookups.cluster_trail(warehouse)
+    record(warehouse, warehouse.read("audit_logs"))
+
+
+def _trail(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Look up entries of the audit trail by age, level, error code or run, and show the newest."""
+    if arguments.runs:
+        runs = literal_rows(warehouse.spark, zip(arguments.runs), "run_id STRING")
+        found = audit_lookups.entries_of_runs(warehouse, runs)
+    elif arguments.hours is not None:
+        found = audit_lookups.latest_entries(warehouse, arguments.hours)
+    elif arguments.level is not None:
+        found = audit_lookups.entries_at_level(warehouse, arguments.level)
+    else:
+        found = audit_lookups.entries_with_error_code(warehouse, arguments.error_code)
+    shown = found.select("created_at", "id", "level", "status", "run_id", "message")
+    shown.orderBy("created_at", "id", ascending=False).show(SHOWN_ROWS, truncate=60)
+
+
 def _find(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Look up graded copies by certificate, player or time of discovery."""
     if arguments.certificates:
@@ -216,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--source", help="a read-only folder for the tables that the warehouse doesn't have")
         return own
 
-    for handler in (_setup, _load, _cluster):
+    for handler in (_setup, _load, _cluster, _months, _record):
         command(handler)
 
     command(_totals).add_argument("--cards", action="store_true", help="the totals tables of sports, years and sets")
@@ -254,6 +284,12 @@ def _parser() -> argparse.ArgumentParser:
         search.add_argument("--player", help="the whole name, in any case")
     copies.add_argument("--discovered", nargs=2, type=_instant, metavar=("FROM", "BEFORE"))
 
+    trail = command(_trail).add_mutually_exclusive_group(required=True)
+    trail.add_argument("--hours", type=float, help="at most this much older than the newest entry")
+    trail.add_argument("--level", help="such as ERROR, in any case")
+    trail.add_argument("--error-code", help="the error_code in the entry's context")
+    trail.add_argument("--runs", nargs="+", metavar="RUN_ID")
+
     export = command(_export)
     export.add_argument("out", help="the folder to export to")
     export.add_argument("--tables", nargs="+", default=CORE_TABLES, metavar="TABLE")

@@ -5,7 +5,7 @@ import pytest
 from cardcensus import Warehouse
 from cardcensus.cli import main
 from cardcensus.jobs import all_jobs
-from tests.support import tuples, write_tables
+from tests.support import at, tuples, write_tables
 from tests.test_crawl import small_site
 
 
@@ -65,6 +65,23 @@ def test_a_warehouse_from_setup_to_report(spark, cli, tmp_path):
     assert cli("export", home, tmp_path / "out", "--tables", "cards").startswith(f"1 rows in {tmp_path}/out/cards")
 
 
+def test_the_audit_trail_and_the_monthly_totals(cli, tmp_path):
+    # Made-up entries.
+    entries = [
+        {"message": "first", "level": "error", "run_id": "a"},
+        {"message": "second", "context": '{"error_code": "X"}'},
+    ]
+    report = {"card_uid": "c", "grade_label": "9", "snapshot_date": at(0), "population_count": 7}
+    write_tables(tmp_path, audit_logs=entries, population_reports=[report])
+    cli("trail", tmp_path, "--hours", 1, exit_code=1)
+    cli("record", tmp_path)
+    searches = {"--level error": "first", "--runs a b": "first", "--hours 0": "second", "--error-code X": "second"}
+    for search, message in searches.items():
+        shown = cli("trail", tmp_path, *search.split())
+        assert [word for word in ("first", "second") if word in shown] == [message]
+    assert "|2025_03       |9          |1      |7         |0           |" in cli("months", tmp_path)
+
+
 def test_a_crawl_ends_with_an_exit_code(spark, cli, tmp_path):
     cli("crawl", tmp_path, exit_code=1)
     fetches = [fetch | {"html": None} if fetch["url"].endswith("Tin") else fetch for fetch in small_site()]
