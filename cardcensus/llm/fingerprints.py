@@ -19,12 +19,15 @@ SKETCH_SIZE = 64
 SHINGLE_WORDS = 5
 
 
-def fingerprint(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprint(
+    docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS, unspaced: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``sketch`` of each text, its text form ``fingerprint``, and the estimate ``n_shingles``.
 
-    Only the text enters them, so equal texts and repeated rows get equal results.
+    Only the text enters them, so equal texts and repeated rows get equal results. In the Unicode scripts named
+    as ``unspaced``, such as 'Han' or 'Thai', each character counts as a word, so their shingles are of characters.
     """
-    sketched = docs.withColumn("sketch", sketch(whole_text(), k, shingle_words))
+    sketched = docs.withColumn("sketch", sketch(spaced(whole_text(), unspaced), k, shingle_words))
     return sketched.withColumns(
         {"fingerprint": to_text(F.col("sketch")), "n_shingles": distinct_shingles(F.col("sketch"), k)}
     )
@@ -50,7 +53,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
     """The sketch of a whole text, whose words are parted by white space and taken in lower case.
 
     A text with too few words is one shingle. A null text, or one without words, has the empty sketch.
-    Scripts that are written without spaces need them put in first, or a whole line counts as one word.
+    Scripts that are written without spaces must be ``spaced`` first, or a whole line counts as one word.
     """
 
     def shingles(words: Column) -> Column:
@@ -61,6 +64,12 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
     return _least(F.array_distinct(with_value(F.array_remove(F.split(F.lower(text), r"\s"), ""), shingles)), k)
 
 
+def spaced(text: Column, scripts: Sequence[str]) -> Column:
+    """The text with spaces around each character of some Unicode scripts."""
+    classes = "".join(rf"\p{{script={script}}}" for script in scripts)
+    return F.regexp_replace(text, f"[{classes}]", " $0 ") if scripts else text
+
+
 def merge(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
     """The sketch of the union of two sets. Parts of one text must overlap by a shingle less one word."""
     return _least(F.array_union(left, right), k)

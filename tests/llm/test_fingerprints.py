@@ -53,6 +53,17 @@ def test_texts_are_compared_with_others_in_their_row(spark):
     assert row["longer_fingerprint"] != row["same_fingerprint"] == row["fingerprint"]
 
 
+def test_scripts_without_spaces_are_shingled_by_character(spark):
+    # Made-up Han text, partly beyond the basic plane.
+    letters = random.Random(2).choices([chr(start + nth) for start in (0x4E00, 0x20000) for nth in range(200)], k=5000)
+    texts = ["".join(letters), " ".join(letters), "".join([*letters[:99], "字", *letters[100:]]), "plain words", None]
+    docs = corpus(spark, enumerate(texts))
+    found = [row["sketch"] for row in rows_of(sketches.fingerprint(docs, unspaced=["Han", "Thai"]))]
+    by_words = [row["sketch"] for row in rows_of(sketches.fingerprint(docs))]
+    assert found[0] == found[1] == by_words[1] and found[3:] == by_words[3:]
+    assert len({*found[0]} & {*found[2]}) >= 60 and not {*by_words[0]} & {*by_words[2]}
+
+
 def test_merged_parts_give_the_sketch_of_the_whole(spark, as_if_large):
     words = prose(random.Random(1), 30_000).split()
     parts = [("long", " ".join(words[start : start + 104])) for start in range(0, len(words), 100)]
