@@ -13,10 +13,12 @@ from cardcensus.llm.decontamination import drop_contaminated
 from cardcensus.llm.fingerprints import fingerprint
 from cardcensus.llm.hard_negatives import build_sorted_lists, mine_hard_negatives
 from cardcensus.llm.line_dedup import dedup_lines
+from cardcensus.llm.respelling import respell
 from cardcensus.llm.secret_scan import scan_secrets
 from cardcensus.llm.spelling import count_words, group_variants, words_of
 from cardcensus.llm.token_files import count_tokens
 from cardcensus.llm.toxicity import score_toxicity, train_toxicity
+from cardcensus.llm.training_examples import training_examples
 from cardcensus.llm.url_filter import judge_captures
 from cardcensus.llm.vector_approximation import build_approximations, top_k
 from cardcensus.llm.vectors import SCALE, PagedIndex
@@ -65,9 +67,9 @@ def _decontaminate(spark: SparkSession, source: str, benchmark: str, window: int
     return drop_contaminated(spark.read.parquet(source), spark.read.parquet(benchmark), window, slop)
 
 
-def _fingerprint(spark: SparkSession, source: str) -> DataFrame:
-    """Add a bottom-k sketch to each document."""
-    return fingerprint(spark.read.parquet(source))
+def _fingerprint(spark: SparkSession, source: str, unspaced: str = "") -> DataFrame:
+    """Add a bottom-k sketch to each document. Unspaced scripts, such as Han,Thai, are shingled by character."""
+    return fingerprint(spark.read.parquet(source), unspaced=unspaced.replace(",", " ").split())
 
 
 def _encode(spark: SparkSession, source: str, tokenizer: str) -> DataFrame:
@@ -105,6 +107,11 @@ def _spellings(spark: SparkSession, source: str, min_length: int = 7, min_ratio:
     return group_variants(count_words(words_of(spark.read.parquet(source), min_length), min_length), min_ratio)
 
 
+def _respell(spark: SparkSession, source: str, variants: str) -> DataFrame:
+    """Rewrite the documents with the roots that 'spellings' has listed."""
+    return respell(spark.read.parquet(source), spark.read.parquet(variants))
+
+
 def _sort_lists(spark: SparkSession, source: str, scale: float = SCALE) -> DataFrame:
     """Store labelled embeddings with their sorted lists, as a source for mining negatives any number of times."""
     return build_sorted_lists(spark.read.parquet(source), scale).to_rows()
@@ -116,6 +123,11 @@ def _negatives(spark: SparkSession, source: str, anchors: str, positives: int =
     return mine_hard_negatives(index, spark.read.parquet(anchors), positives, negatives)
 
 
+def _examples(spark: SparkSession, source: str, documents: str) -> DataFrame:
+    """Turn mined negatives into training examples with the texts of their documents."""
+    return training_examples(spark.read.parquet(source), spark.read.parquet(documents))
+
+
 def _index_at(spark: SparkSession, source: str, build: Callable[[DataFrame], PagedIndex]) -> PagedIndex:
     """The index that is stored in a folder, or a new one if the folder holds embeddings."""
     rows = spark.read.parquet(source)
@@ -136,8 +148,10 @@ _COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     _approximate,
     _search,
     _spellings,
+    _respell,
     _sort_lists,
     _negatives,
+    _examples,
 )
 
 
