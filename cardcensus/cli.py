@@ -21,12 +21,14 @@ from cardcensus.plans.crawl.site import SITE, Site
 from cardcensus.plans.crawl.traversal import CrawlFilter, Traversal
 from cardcensus.plans.exports import extracts
 from cardcensus.plans.exports.guarded_sql import RefusedStatement, run_query
+from cardcensus.plans.exports.mirror import mirror_table
 from cardcensus.plans.quality import validation
 from cardcensus.plans.reports import bucketed, lookups
 from cardcensus.plans.warehouse import deletes, feeds, lifecycle, refresh, running_totals, snapshots, tallies
 from cardcensus.plans.warehouse.report_totals import update_report_totals
 from cardcensus.session import build_session, literal_rows
 from cardcensus.sources.formats import FORMATS
+from cardcensus.sources.jdbc import Database
 from cardcensus.sources.schemas import COPY_KEY, CORE_TABLES, WAREHOUSE_TABLES
 from cardcensus.sources.table import ConcurrentWrite, MissingTable
 from cardcensus.sources.warehouse import Warehouse
@@ -198,6 +200,11 @@ def _export(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         print(f"{done.row_count} rows in {done.path}")
 
 
+def _mirror(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    """Keep a table of the database that the environment names equal to a warehouse table, sending only changes."""
+    mirror_table(warehouse, arguments.table, Database.from_environment(), arguments.target, arguments.compare)
+
+
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     """Reload the last year of the population extract, or build it if there is none."""
     feed = warehouse.read("upsert_feed")
@@ -295,6 +302,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--tables", nargs="+", default=CORE_TABLES, metavar="TABLE")
     export.add_argument("--formats", nargs="+", default=["parquet"], choices=FORMATS)
 
+    mirror = command(_mirror)
+    with_ids = [name for name, spec in WAREHOUSE_TABLES.items() if spec.columns.startswith("id ")]
+    mirror.add_argument("table", choices=with_ids, metavar="table")
+    mirror.add_argument("target", help="the table's name in the database")
+    mirror.add_argument("--compare", action="store_true", help="also find what other tools have changed")
+
     command(_refresh).add_argument("--today", type=_instant, default=today)
 
     sql = command(_sql)
