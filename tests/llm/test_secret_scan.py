@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cardcensus.llm.queries import secret_spans
@@ -15,9 +17,10 @@ KINDS = ["assign", "access", "hex"]
 RANDOM = "q7Zr2XkT9vLp4Wm8NcYd3HsB"
 
 
-def known_spans(text: str) -> list[tuple[str, int, int]]:
+def known_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 6]
+    assigned = re.finditer(assignment, text, re.I | re.A)
+    found = [("assign", *match.span(group)) for match in assigned if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -126,11 +129,23 @@ def test_an_empty_table_has_no_secrets(spark):
     assert scanned(spark, []) == []
 
 
+def test_the_query_gives_an_assignment_from_its_keyword_on(spark, tmp_path):
+    expected = {
+        "😀 Token = 'abcdef' secret=short": "assign:2:17",
+        "api_key:" + "0a" * 12: "assign:0:32,hex:8:32",
+        "AKIA" + "B" * 16 + "TOKEN=abcdef": "access:0:25,assign:20:32",
+        None: "",
+    }
+    pq.write_table(pa.table({"doc_id": range(len(expected)), "text": list(expected)}), tmp_path / "documents.parquet")
+    found = [(row.spans, row.base_sha256) for row in sorted(secret_spans(spark, tmp_path).collect())]
+    assert found == [(spans, sha256(spans)) for spans in expected.values()]
+
+
 def test_the_query_on_the_sample(spark):
     texts, rows = sample_texts(), secret_spans(spark, sample(SAMPLE)).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], group=0)
         described = [":".join(map(str, span)) for span in spans]
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(span[0] == kind for span in spans) for kind in KINDS]
         assert row.base_sha256 == sha256(",".join(described))
