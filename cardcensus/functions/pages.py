@@ -6,8 +6,8 @@ returns the page as a flat list of elements. Anchors, rows, cells and headers ar
 
 import logging
 import sys
-from collections.abc import Callable, Collection
-from functools import partial
+from collections.abc import Callable, Collection, Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +29,12 @@ _ELEMENT = pa.struct([("tag", pa.string()), ("attributes", pa.map_(pa.string(),
 _PAGE = pa.struct([("elements", pa.list_(_ELEMENT)), ("text", pa.binary())])
 _ANCHORS = pa.list_(pa.struct([("href", pa.string()), ("text", pa.string())]))
 
+# Outcomes go back to Spark as soon as their pages add up to this many characters.
+_CHARS_AT_ONCE = 256 * 1024
+# Crawls meet the same pages again and again, so a task remembers the outcomes of its latest short ones.
+_REMEMBERED_PAGES = 512
+_SHORT_PAGE_CHARS = 16 * 1024
+
 # The tags that matter here even without attributes.
 _BARE_TAGS = frozenset({"a", "h1", "img", "table", "tr", "td"})
 
@@ -135,8 +141,8 @@ def try_read(html: Column | str, reader: Callable[[Page], Column], tags: Collect
         value = with_value(parsed.value.text, lambda text: reader(Page(parsed.value.elements, text)))
         return F.struct(F.when(parsed.value.isNotNull(), value).alias("value"), parsed.error_type.alias("error_type"))
 
-    def page_elements(pages: pa.Array) -> pa.Array:
-        return _attempted(pages, lambda text: flattened(parse(text), tags), _PAGE)
+    def page_elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _attempted(batches, lambda text: flattened(parse(text), tags), _PAGE)
 
     return with_value(F.arrow_udf(page_elements, from_arrow_type(_outcome_of(_PAGE)))(html), outcome)
 
@@ -180,8 +186,8 @@ def anchors_udf(containing: str = "") -> Callable[[Column | str], Column]:
         linked = ((attribute(anchor, "href"), anchor) for anchor in parse(html).iter("a"))
         return [(href, text_of(anchor)) for href, anchor in linked if href and containing in href]
 
-    def page_anchors(pages: pa.Array) -> pa.Array:
-        return _attempted(pages, read, _ANCHORS).flatten()[0]
+    def page_anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (outcomes.flatten()[0] for outcomes in _attempted(batches, read, _ANCHORS))
 
     return F.arrow_udf(page_anchors, from_arrow_type(_ANCHORS))
 
@@ -190,15 +196,28 @@ def _outcome_of(value: pa.DataType) -> pa.DataType:
     return pa.struct([("value", value), ("error_type", pa.string())])
 
 
-def _attempted(pages: pa.Array, read: Callable[[str], object], value: pa.DataType) -> pa.Array:
-    """The outcome of reading each page; one that fails spares the others. Equal pages are read once."""
+def _attempted(batches: Iterator[pa.Array], read: Callable[[str], object], value: pa.DataType) -> Iterator[pa.Array]:
+    """The outcome of reading each page, a few at a time; one that fails spares the others.
+
+    As Python objects a page takes many times its size, so only one is in that form at any time.
+    """
+    outcome = _outcome_of(value)
 
-    def attempt(html: str) -> tuple:
+    def attempt(html: str) -> pa.Array:
         try:
-            return read(html) if html else None, None
+            found = read(html) if html else None, None
         except Exception as error:
             logging.getLogger(__name__).exception("A page of %d characters could not be read", len(html))
-            return None, type(error).__name__
-
-    encoded = pages.dictionary_encode()
-    return pa.array(map(attempt, encoded.dictionary.to_pylist()), _outcome_of(value)).take(encoded.indices)
+            found = None, type(error).__name__
+        return pa.array([found], outcome)
+
+    remembered = lru_cache(_REMEMBERED_PAGES)(attempt)
+    for pages in batches:
+        outcomes, chars = [], 0
+        for count, page in enumerate(pages, start=1):
+            html = page.as_py() or ""
+            outcomes.append(remembered(html) if len(html) <= _SHORT_PAGE_CHARS else attempt(html))
+            chars += len(html)
+            if chars >= _CHARS_AT_ONCE or count == len(pages):
+                yield pa.concat_arrays(outcomes)
+                outcomes, chars = [], 0
