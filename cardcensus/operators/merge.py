@@ -3,6 +3,9 @@
 A batch is first folded to one row per key by a single aggregation, however many records a key has. A table
 that takes revisions is then asked for the rows of just those keys, and gets only the rows that change. Any
 other is rewritten in the partitions that the batch falls in.
+
+A clustered table shuffles its changes once more to arrange them. So there the stored rows are sent to the tasks
+that fold the batch, and these pair, number and write it in the same pass.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -12,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cardcensus.operators.ordered import Ordered, numbered_in_place
-from cardcensus.operators.sparse_join import may_be_among, narrowed
+from cardcensus.operators.ordered import Ordered, numbered_in_place, numbered_where
+from cardcensus.operators.skew import range_count
+from cardcensus.operators.sparse_join import may_be_among, narrowed, sifted
 from cardcensus.operators.stack import stack
 from cardcensus.sources.layouts import Clustered
 from cardcensus.sources.revisions import ACTION, BEFORE
@@ -21,6 +25,9 @@ from cardcensus.sources.schemas import FLAG_DEFAULTS
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.table import Table, retried
 
+# Working columns of a batch: the stored row of a key, and the number of a new row.
+_STORED, _NUMBER = "_stored", "_number"
+
 
 @dataclass(frozen=True)
 class MergePolicy:
@@ -66,6 +73,35 @@ class Merge:
     def __init__(self, table: Table, records: DataFrame, policy: MergePolicy) -> None:
         self._table, self._policy, self._partitions, self._last_id = table, policy, None, None
         self._revises = table.takes_revisions
+        is_clustered = isinstance(table.layout, Clustered) and not table.partitioning
+        self._pairs = self._revises and is_clustered and not policy.replace
+        if self._pairs:
+            self._fold_and_pair(records)
+        else:
+            self._fold_then_look_up(records)
+
+    def _fold_and_pair(self, records: DataFrame) -> None:
+        """Records and stored rows share one shuffle, by ranges of keys: neighbours are alike and compress well.
+
+        If a key has too many records for one task, it goes by hash instead, after each task has folded its own.
+        """
+        table, policy, is_new = self._table, self._policy, F.col(_STORED).isNull()
+        self._stored = table.read_or_empty()
+        held = self._stored if table.is_blank else _likely_rows(table, records, policy.keys)
+        rows = stack([records, held.select(*policy.keys, F.struct("*").alias(_STORED))])
+        if ranges := range_count(records, policy.keys):
+            rows = rows.repartitionByRange(ranges, *policy.keys)
+        paired = _fold(rows, policy).where(F.col("_records") > 0).withColumn(_STORED, F.explode_outer(_STORED))
+        paired, count = numbered_where(paired, _NUMBER, is_new, policy.keys)
+        self._changes, new = paired.where(~is_new), paired.where(is_new)
+        self._concerned = self._changes.select(f"{_STORED}.*")
+        if self._gives_ids:
+            last_id = table.last_id()
+            new, self._last_id = new.withColumn(_NUMBER, F.col(_NUMBER) + last_id), last_id + count
+        self._added = _new_rows(new, self._stored.schema, policy, F.col(_NUMBER) if self._gives_ids else None)
+
+    def _fold_then_look_up(self, records: DataFrame) -> None:
+        table, policy = self._table, self._policy
         self._changes = _fold(records, policy)
         if not table.is_blank:
             self._changes = materialize(self._changes)
@@ -74,13 +110,17 @@ class Merge:
         if self._revises and not table.is_blank:
             self._concerned = materialize(rows_with_keys_of(table, self._changes, policy.keys, self._partitions))
         self._added = _added_rows(self._concerned, self._changes, policy)
-        if "id" in self._stored.columns and "id" not in policy.insert_only:
+        if self._gives_ids:
             last_id, new = table.last_id(), self._added.drop("id")
             if table.exists and not (table.partitioning or table.layout):
                 new = new.repartitionByRange(*policy.keys)
             numbered, count = numbered_in_place(new.sortWithinPartitions(*policy.keys), "id")
             self._added, self._last_id = numbered.withColumn("id", F.col("id") + last_id), last_id + count
 
+    @property
+    def _gives_ids(self) -> bool:
+        return "id" in self._stored.columns and "id" not in self._policy.insert_only
+
     def apply(
         self, completed: Callable[[DataFrame], DataFrame] = lambda rows: rows, notes: Mapping[str, Column] | None = None
     ) -> DataFrame:
@@ -91,7 +131,10 @@ class Merge:
         are stored with each revision.
         """
         table, kept, added = self._table, self._stored.limit(0), completed(self._added)
-        if not table.is_blank:
+        if self._pairs:
+            pairs = completed(self._changes).select(F.col(_STORED).alias("old"), F.struct("*").alias("new"))
+            kept = _updated_rows(pairs, self._stored.schema, self._policy)
+        elif not table.is_blank:
             kept = _kept_rows(self._concerned, completed(self._changes), self._policy)
         merged = stack([kept, added])
         if not self._revises:
@@ -105,6 +148,9 @@ class Merge:
         else:
             is_same = F.struct(*self._stored.columns).eqNullSafe(F.col(BEFORE))
             changed = merged if table.is_blank else merged.where(~is_same)
+            if self._policy.supplied_by and not table.is_blank:
+                # Readers of the changes need the earlier values, but not which records had supplied them.
+                changed = changed.withColumn(BEFORE, F.col(BEFORE).dropFields(self._policy.supplied_by))
         table.revise(changed.withColumns(notes or {}), last_id=self._last_id)
         others = without_keys_of(self._stored, self._concerned, table.row_key).withColumn(ACTION, F.lit("untouched"))
         if table.partitioning:
@@ -178,20 +224,40 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return _join(rows, other.select(*keys), keys, "left_anti")
 
 
+def _likely_rows(
+    table: Table, batch: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
+) -> DataFrame:
+    """The stored rows whose key is in ``batch``, and of a large table few others."""
+    searchable = set(keys) & set(table.layout.filtered) if isinstance(table.layout, Clustered) else ()
+
+    def chosen(stored: DataFrame) -> DataFrame:
+        for name in searchable:
+            stored = stored.where(may_be_among(name, batch.select(name).distinct()))
+        return sifted(stored, batch, keys)
+
+    return table.read(None, partitions, chosen)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same_key = F.expr(" AND ".join(f"old.`{key}` <=> new.`{key}`" for key in keys))
     return left.alias("old").join(right.alias("new"), same_key, how)
 
 
 def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
-    """One row per key. A value that may be supplied as null is wrapped in a struct, after its record's order."""
-    order = F.struct(*policy.order)
+    """One row per key. A value that may be supplied as null is wrapped in a struct, after its record's order.
+
+    Stored rows may come along in the column ``_STORED``. They aren't folded, but listed there under their key.
+    """
+    is_record = F.col(_STORED).isNull() if _STORED in records.columns else F.lit(True)
+    order = F.when(is_record, F.struct(*policy.order))
 
     def last_supplied(name: str) -> Column:
         is_omitted = F.array_contains("omitted", name) if "omitted" in records.columns else F.lit(False)
-        return F.max(F.when(is_omitted, None).otherwise(F.struct(*policy.order, name)))
+        return F.max(F.when(is_omitted | ~is_record, None).otherwise(F.struct(*policy.order, name)))
 
-    folds = [F.count("*").alias("_records")]
+    folds = [F.count_if(is_record).alias("_records")]
+    if _STORED in records.columns:
+        folds.append(F.collect_list(_STORED).alias(_STORED))
     if policy.overwrite:
         folds.append(F.max_by(F.struct(*policy.overwrite), order).alias("_last"))
     if policy.insert_only:
@@ -206,9 +272,14 @@ def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
 def _kept_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
     if policy.replace:
         return without_keys_of(stored, changes, policy.keys).withColumn(ACTION, F.lit("untouched"))
+    return _updated_rows(_join(stored, changes, policy.keys, "left"), stored.schema, policy)
+
+
+def _updated_rows(pairs: DataFrame, schema: StructType, policy: MergePolicy) -> DataFrame:
+    """What becomes of each stored row, ``old``, under the folded records of its key, ``new``."""
     matched = F.col("new._records").isNotNull()
-    return _join(stored, changes, policy.keys, "left").select(
-        *(_updated_value(column, matched, policy).alias(column.name) for column in stored.schema),
+    return pairs.select(
+        *(_updated_value(column, matched, policy).alias(column.name) for column in schema),
         F.when(matched, "updated").otherwise("untouched").alias(ACTION),
         F.struct("old.*").alias(BEFORE),
     )
@@ -249,11 +320,13 @@ def _updated_value(column: StructField, matched: Column, policy: MergePolicy) ->
     return old
 
 
-def _new_rows(changes: DataFrame, schema: StructType, policy: MergePolicy) -> DataFrame:
+def _new_rows(changes: DataFrame, schema: StructType, policy: MergePolicy, ids: Column | None = None) -> DataFrame:
     given = changes.columns
 
     def value(column: StructField) -> Column:
         name = column.name
+        if name == "id" and ids is not None:
+            return ids
         if name in policy.overwrite:
             return F.col(f"_last.{name}")
         if name in policy.insert_only:

@@ -78,11 +78,23 @@ def numbered_in_place(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     return placed.withColumnRenamed(Ordered.POSITION, name).drop("_slice"), sum(sizes)
 
 
-def _placed(rows: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The rows, written once, with their slice and position; and the size of each partition."""
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+def numbered_where(rows: DataFrame, name: str, wanted: Column, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The same for only the ``wanted`` rows, in ``order`` within each partition. The others stay, with null."""
+    placed, sizes = _placed(rows.sortWithinPartitions(wanted.desc(), *order), wanted, "zstd")
+    number = F.when(wanted, F.col(Ordered.POSITION))
+    return placed.withColumn(name, number).drop(Ordered.POSITION, "_slice"), sum(sizes)
+
+
+def _placed(
+    rows: DataFrame, leading: Column | None = None, compression: str | None = None
+) -> tuple[DataFrame, list[int]]:
+    """The rows, written once, with their slice and position; and the size of each partition.
+
+    With a condition that holds for just the ``leading`` rows of each partition, only those count.
+    """
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), compression)
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    counted = dict(placed.groupBy(partition).count().collect())
+    counted = dict((placed if leading is None else placed.where(leading)).groupBy(partition).count().collect())
     sizes = [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
     columns = {
         "_slice": _sum_before(partition, [min(size, 1) for size in sizes]).cast("int"),

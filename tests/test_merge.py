@@ -1,12 +1,15 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from cardcensus.operators.merge import MergePolicy, merge_into
-from cardcensus.session import literal_rows
+from cardcensus.operators.skew import ROWS_PER_SALT_SETTING
+from cardcensus.session import literal_rows, session_settings
+from cardcensus.sources.layouts import Clustered
 from cardcensus.sources.table import Table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, rows_shuffled, tuples
 
 VALUES = ("overwritten", "patched", "supplied", "inserted", "least", "most")
 COLUMNS = ", ".join(f"{name} INT" for name in VALUES)
@@ -70,3 +73,43 @@ def test_a_late_record_wins_only_if_the_table_keeps_no_order(spark, tmp_path, st
     for record in [(1, 5, 2, "newest"), (1, 5, 1, "late")]:
         merge_into(table, literal_rows(spark, [record], columns), policy)
     assert tuples(table.read(), "value") == [(winner,)]
+
+
+@pytest.mark.parametrize("hot_from", ["2", "1000"])
+def test_a_clustered_table_ends_up_like_a_plain_one(spark, tmp_path, hot_from):
+    draw, columns = random.Random(4), f"id BIGINT, key STRING, {COLUMNS}"
+    keys = [None, "", "twice", "twice", *map(str, range(20))]
+    stored = [(number, key, *[2] * len(VALUES)) for number, key in enumerate([*keys[:12], "left alone"], start=1)]
+    records = [
+        (draw.choice(keys), draw.randrange(4), number, draw.choice([None, ["supplied"]]))
+        + tuple(draw.choice([None, 1, 2, 3]) for _ in VALUES)
+        for number in range(150)
+    ]
+    found = []
+    for name, layout in (("plain", None), ("clustered", Clustered(["least"], ["key"]))):
+        table = Table(spark, tmp_path / name, row_key=["id"], layout=layout)
+        table.replace(literal_rows(spark, stored, columns))
+        with session_settings(spark, {ROWS_PER_SALT_SETTING: hot_from}):
+            merged = merge_into(table, literal_rows(spark, records, RECORDS), POLICY)
+        assert_rows(merged.drop("action"), tuples(table.read()))
+        assert sorted(tuples(table.read(), "id")) == [(number + 1,) for number in range(table.last_id())]
+        found.append([(row[0] if row[0] <= len(stored) else None, *row[1:]) for row in tuples(merged)])
+    assert_rows(*found)
+
+
+def test_a_batch_for_a_clustered_table_is_shuffled_once_to_merge_and_once_to_store(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    table = Table(spark, tmp_path, row_key=["id"], layout=Clustered(["value"]))
+    table.replace(spark.range(1, 6001).selectExpr("id", "id AS key", "0L AS value"))
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def counting_write(writer, *arguments, **options):
+        shuffled.append(rows_shuffled(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    records = spark.range(1, 12_001).selectExpr("id AS key", "id AS value")
+    merge_into(table, records, MergePolicy(("key",), order=("value",), overwrite=("value",)))
+    assert sum(shuffled) == 6000 + 2 * 12_000
+    assert_rows(table.read(), [(number,) * 3 for number in range(1, 12_001)])
