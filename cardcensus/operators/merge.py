@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from cardcensus.operators.ordered import Ordered, numbered_in_place, numbered_where
 from cardcensus.operators.skew import range_count
-from cardcensus.operators.sparse_join import may_be_among, narrowed, sifted
+from cardcensus.operators.sparse_join import may_be_among, sifted
 from cardcensus.operators.stack import stack
 from cardcensus.sources.layouts import Clustered
 from cardcensus.sources.revisions import ACTION, BEFORE
@@ -204,11 +204,7 @@ def rows_with_keys_of(
 
     The other rows aren't shuffled. For a small batch, a clustered table doesn't even read most of them.
     """
-    stored = table.read(None, partitions)
-    if isinstance(table.layout, Clustered):
-        for name in set(keys) & set(table.layout.filtered):
-            stored = stored.where(may_be_among(name, batch.select(name)))
-    return _join(narrowed(stored, batch, keys), batch.select(*keys), keys, "left_semi")
+    return _join(_likely_rows(table, batch, keys, partitions), batch.select(*keys), keys, "left_semi")
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
