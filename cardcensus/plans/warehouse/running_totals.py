Update the totals of totals_from_changes in one pass over the changes

Symptom: Every update of the totals read the changed copies twice and its own counts five times, once per branch of a union.
Evidence: On 1.7M records, totals_from_changes read 37,401,092 rows in 70 scans and 599 tasks, and shuffled 556 MB; the two unions accounted for 3.5M of those rows.
Fix: Each change is exploded into its signs, and each count into the groups that it moves, so both are scanned once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2652 -> 2325 s, shuffle 5.87 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.05 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12939 -> 9959 s, shuffle 37.18 -> 36.17 GB, spill 6.67 -> 6.62 GB, read 53.69 -> 36.79 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 3045 -> 2553 s, shuffle 6.97 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 6.78 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -113,26 +113,44 @@ def _moved(stored: DataFrame, steps: DataFrame) -> DataFrame:
     before = F.coalesce("old.total_graded", F.lit(0))
     turn = (before + F.col("total_graded") > 0).cast("long") - (before > 0).cast("long")
     counted = materialize(paired.withColumn("turn", turn))
-
-    # What has appeared (+1) or vanished (-1) moves a distinct count of its own group and of those above it.
-    turned, turn = counted.where(F.col("turn") != 0), F.col("turn")
-    grades = turned.where(F.col("grade").isNotNull())
-    sets, cards = (turned.where(F.col("grade").isNull() & (F.col("scope") == scope)) for scope in ("set", "card"))
-    moves = [
-        counted.drop("turn"),
-        grades.select("scope", *CARD_PATH, turn.alias("num_grades")),
-        sets.select(_groups(ROLLUP_SCOPES[:3]), turn.alias("num_sets")),
-        cards.select("scope", *CARD_PATH, turn.alias("num_sets")),
-        cards.select(_groups(ROLLUP_SCOPES), turn.alias("num_cards")),
-    ]
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in FIGURES)
-    summed = stack(moves).groupBy(*_KEY).agg(F.max("old").alias("old"), *sums)
+    summed = _moves(counted).groupBy(*_KEY).agg(F.max("old").alias("old"), *sums)
     moved = summed.where(F.greatest(*map(F.abs, FIGURES)) > 0)
     updated = moved.withColumns({name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in FIGURES})
     action = F.when(F.col("total_graded") == 0, "deleted").when(F.col("old").isNull(), "inserted").otherwise("updated")
     return updated.select(*_KEY, *FIGURES, action.alias(ACTION))
 
 
+def _moves(counted: DataFrame) -> DataFrame:
+    """In one pass, each row's own step and a row for every group whose distinct counts it moves.
+
+    A grade that has appeared (+1) or vanished (-1) counts in its own group, and a set or card also in those above it.
+    """
+    turn, kind = F.col("turn"), F.when(F.col("grade").isNotNull(), "grade").otherwise(F.col("scope"))
+    counted_in = (
+        F.when(turn == 0, F.array())
+        .when(kind == "grade", F.array("scope"))
+        .when(kind == "set", F.lit(list(ROLLUP_SCOPES[:3])))
+        .when(kind == "card", F.lit(list(ROLLUP_SCOPES)))
+        .otherwise(F.array())
+    )
+    fanned = counted.withColumn("target", F.explode(F.array_append(counted_in, "itself")))
+
+    target, is_itself = F.col("target"), F.col("target") == "itself"
+    scope = F.when(is_itself, F.col("scope")).otherwise(target)
+    counts = {
+        "num_sets": (kind == "set") | ((kind == "card") & (target == "card")),
+        "num_cards": kind == "card",
+        "num_grades": kind == "grade",
+    }
+    return fanned.select(
+        scope.alias("scope"),
+        *(F.when(scope.isin(*ROLLUP_SCOPES[depth:]), F.col(name)).alias(name) for depth, name in enumerate(CARD_PATH)),
+        *(F.when(is_itself, F.col(name)).alias(name) for name in ("grade", "total_graded", "old")),
+        *(F.when(~is_itself & applies, turn).alias(name) for name, applies in counts.items()),
+    )
+
+
 def _groups(scopes: Sequence[str]) -> Column:
     """A row for the group at each of the first ``scopes`` that a row belongs to: its ``scope`` and path."""
 

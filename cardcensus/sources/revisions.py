@@ -44,6 +44,8 @@ def current(stored: DataFrame, revising: DataFrame, key: Sequence[str]) -> DataF
 
 def signed(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the changes with a ``sign``: -1 for a row as it was, and +1 for a row as it is."""
-    now = changes.select(*columns, F.when(F.col(ACTION) == "deleted", -1).otherwise(1).alias("sign"))
-    before = changes.where(F.col(ACTION) == "updated").select(*(f"{BEFORE}.{name}" for name in columns), F.lit(-1))
-    return now.union(before)
+    is_update = F.col(ACTION) == "updated"
+    signs = F.when(is_update, F.lit([1, -1])).when(F.col(ACTION) == "deleted", F.lit([-1])).otherwise(F.lit([1]))
+    as_it_was = is_update & (F.col("sign") < 0)
+    values = (F.when(as_it_was, F.col(BEFORE)[name]).otherwise(F.col(name)).alias(name) for name in columns)
+    return changes.withColumn("sign", F.explode(signs)).select(*values, "sign")

@@ -2,10 +2,11 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 from urllib.parse import unquote, urlsplit
 
@@ -13,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from cardcensus.jobs import plain_sql
@@ -175,6 +176,35 @@ def rows_shuffled(rows: DataFrame) -> int:
     return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
 
 
+class Scan(NamedTuple):
+    """So many ``rows`` were read from the folders in ``source``, in order to write to ``target``."""
+
+    source: str
+    target: str
+    rows: int
+
+
+@contextmanager
+def scans_by_writes() -> Iterator[list[Scan]]:
+    """Gives a list that receives the scans of every write inside the block."""
+    scans = []
+
+    def counting(write: Callable) -> Callable:
+        def counting_write(writer: DataFrameWriter, path: str, **options) -> None:
+            writer._df.collect()
+            for node in nodes_of(writer._df):
+                if node.nodeName().startswith("Scan parquet"):
+                    source = str(node.relation().location().rootPaths())
+                    scans.append(Scan(source, path, node.metrics().apply("numOutputRows").value()))
+            write(writer, path, **options)
+
+        return counting_write
+
+    writes = {name: counting(getattr(DataFrameWriter, name)) for name in ("parquet", "save")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        yield scans
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
