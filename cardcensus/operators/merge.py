Stop rescanning records and stored copies in each load of grade_load_changes

Symptom: Each load went through all its records, or the whole stored table, once more just to get a small result: its least rejected id, the stored rows of its keys, or the fact that its certificates are too many to list.
Evidence: On 1.7M records, grade_load_changes read 35,838,009 rows and shuffled 352 MB. The feed was scanned 51 times (22.5M rows) and the stored copies 24 times (4.7M rows).
Fix: These small results are no longer recomputed from the large inputs. The rejects, and the stored rows of a batch under half the table, are set aside once, which lookups by key in a much revised table share; listing certificates stops as soon as there are too many.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3159 -> 2356 s, shuffle 3.41 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.99 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13225 -> 10170 s, shuffle 22.66 -> 21.92 GB, spill 4.34 -> 4.46 GB, read 54.35 -> 38.36 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 1316 -> 1249 MB; with hot keys, at 1 GB of input CPU 3349 -> 2313 s, shuffle 3.45 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 6.28 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cardcensus.operators.ordered import Ordered, numbered_in_place, numbered_where
-from cardcensus.operators.skew import range_count
-from cardcensus.operators.sparse_join import may_be_among, sifted
+from cardcensus.operators.skew import estimated_bytes, key_counts, range_count
+from cardcensus.operators.sparse_join import may_be_among, outweighs_filter, sifted
 from cardcensus.operators.stack import stack
 from cardcensus.sources.layouts import Clustered
 from cardcensus.sources.revisions import ACTION, BEFORE
@@ -28,6 +28,9 @@ from cardcensus.sources.table import Table, retried
 # Working columns of a batch: the stored row of a key, and the number of a new row.
 _STORED, _NUMBER = "_stored", "_number"
 
+# Below this share of a table, reading a batch's stored rows twice takes fewer rows than a second scan of the table.
+_SMALL_BATCH_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class MergePolicy:
@@ -86,17 +89,23 @@ class Merge:
         If a key has too many records for one task, it goes by hash instead, after each task has folded its own.
         """
         table, policy, is_new = self._table, self._policy, F.col(_STORED).isNull()
-        self._stored = table.read_or_empty()
-        held = self._stored if table.is_blank else _likely_rows(table, records, policy.keys)
+        total, largest = key_counts(records, policy.keys)
+        ranges = range_count(table.spark, total, largest)
+        self._stored = held = table.read_or_empty()
+        last_id = table.last_id() if self._gives_ids else 0
+        if not table.is_blank:
+            # The last id tells the table's size. Spark reads its input once more to find the bounds between ranges.
+            is_small = total < _SMALL_BATCH_SHARE * last_id
+            set_aside = is_small and (ranges not in (None, 1) or table.has_many_revisions())
+            held = _likely_rows(table, records, policy.keys, set_aside=set_aside)
         rows = stack([records, held.select(*policy.keys, F.struct("*").alias(_STORED))])
-        if ranges := range_count(records, policy.keys):
+        if ranges:
             rows = rows.repartitionByRange(ranges, *policy.keys)
         paired = _fold(rows, policy).where(F.col("_records") > 0).withColumn(_STORED, F.explode_outer(_STORED))
         paired, count = numbered_where(paired, _NUMBER, is_new, policy.keys)
         self._changes, new = paired.where(~is_new), paired.where(is_new)
         self._concerned = self._changes.select(f"{_STORED}.*")
         if self._gives_ids:
-            last_id = table.last_id()
             new, self._last_id = new.withColumn(_NUMBER, F.col(_NUMBER) + last_id), last_id + count
         self._added = _new_rows(new, self._stored.schema, policy, F.col(_NUMBER) if self._gives_ids else None)
 
@@ -204,7 +213,10 @@ def rows_with_keys_of(
 
     The other rows aren't shuffled. For a small batch, a clustered table doesn't even read most of them.
     """
-    return _join(_likely_rows(table, batch, keys, partitions), batch.select(*keys), keys, "left_semi")
+    wanted, set_aside = batch.select(*keys), False
+    if partitions is None and table.has_many_revisions():
+        set_aside = estimated_bytes(wanted) < _SMALL_BATCH_SHARE * table.estimated_bytes_of(keys)
+    return _join(_likely_rows(table, batch, keys, partitions, set_aside), wanted, keys, "left_semi")
 
 
 def with_new_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -221,15 +233,23 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def _likely_rows(
-    table: Table, batch: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    partitions: Collection[str] | None = None,
+    set_aside: bool = False,
 ) -> DataFrame:
-    """The stored rows whose key is in ``batch``, and of a large table few others."""
+    """The stored rows whose key is in ``batch``, and of a large table few others.
+
+    If they are ``set_aside`` before the revisions are applied, a large table is scanned once, whatever is done to them.
+    """
     searchable = set(keys) & set(table.layout.filtered) if isinstance(table.layout, Clustered) else ()
 
     def chosen(stored: DataFrame) -> DataFrame:
         for name in searchable:
-            stored = stored.where(may_be_among(name, batch.select(name).distinct()))
-        return sifted(stored, batch, keys)
+            stored = stored.where(may_be_among(name, batch.select(name)))
+        likely = sifted(stored, batch, keys)
+        return materialize(likely) if set_aside and outweighs_filter(stored) else likely
 
     return table.read(None, partitions, chosen)
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key gets one salt for each task's fair share of the rows, within these limits. The setting overrides the upper one.
@@ -69,13 +69,13 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= limit
 
 
-def range_count(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """Into how many ranges of keys to cut ``rows``, so that a task can sort one in memory; None if a key is hot.
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of ``rows``, and of those with the commonest key. Only the hashes of the keys are shuffled."""
+    return tuple(rows.groupBy(F.hash(*keys)).count().agg(F.sum("count"), F.max("count")).fillna(0).first())
 
-    Only the hashes of the keys are shuffled to find out.
-    """
-    spark = rows.sparkSession
-    total, largest = rows.groupBy(F.hash(*keys)).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+
+def range_count(spark: SparkSession, total: int, largest: int) -> int | None:
+    """Into how many ranges to cut rows with these ``key_counts``, so that a task can sort one; None if a key is hot."""
     if largest > int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT))):
         return None
     busy_cores = min(spark.sparkContext.defaultParallelism, total // MIN_ROWS_PER_RANGE)

@@ -74,12 +74,17 @@ def may_be_among(name: str, values: DataFrame) -> Column:
     """A condition that holds at least where the string column ``name`` is among the ``values``.
 
     It lists them, so that a scan skips the row groups that have none. With too many to list, it always holds.
+    The first rows mostly tell which is the case; only values that repeat a lot are all read and shuffled.
     """
-    found = [value for (value,) in values.select(values[0].cast("binary")).take(MAX_LISTED_VALUES + 1)]
+    # As hexadecimal SQL, any text is safe and the whole list reaches the JVM in one call.
+    values, enough = values.select(F.hex(values[0].cast("binary"))), 4 * (MAX_LISTED_VALUES + 1)
+    rows = values.take(enough)
+    if len(rows) == enough and len(set(rows)) <= MAX_LISTED_VALUES:
+        rows = values.distinct().take(MAX_LISTED_VALUES + 1)
+    found = {value for (value,) in rows}
     if len(found) > MAX_LISTED_VALUES or None in found:
         return F.lit(True)
-    # As hexadecimal SQL, any text is safe and the whole list reaches the JVM in one call.
-    listed = ", ".join(sorted({f"string(X'{value.hex()}')" for value in found}))
+    listed = ", ".join(sorted(f"string(X'{value}')" for value in found))
     return F.expr(f"`{name}` IN ({listed})") if found else F.lit(False)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cardcensus.operators.skew import estimated_bytes, fits_broadcast
 from cardcensus.sources import revisions
 from cardcensus.sources.files import Folder
 from cardcensus.sources.formats import FORMATS, PARQUET, FileFormat
@@ -213,6 +214,16 @@ class Table:
         revising = sum(part.count() for part in self._load(schema, self._revising_paths(partitions)))
         return revising / self._scan(schema, partitions).count() if revising else 0.0
 
+    def has_many_revisions(self) -> bool:
+        """Whether the revised keys are too many to broadcast, so that ``read`` scans a large table twice."""
+        noted, paths = StructType([*self._own_schema(), *revisions.NOTES]), self._revising_paths(None)
+        revising = self._union(self._load(noted, paths), noted)
+        return bool(paths) and not fits_broadcast(revising.select(*self.row_key, GENERATION))
+
+    def estimated_bytes_of(self, columns: Sequence[str]) -> int:
+        """The share of the table's files that Spark puts down to some columns. No row is read."""
+        return estimated_bytes(self._scan(self._own_schema()).select(*columns))
+
     def folders_per_partition(self) -> Counter[str]:
         return Counter(map(_partition_of, self.paths))
 

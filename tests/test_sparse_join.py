@@ -2,6 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardcensus.operators import sparse_join
+from cardcensus.operators.merge import rows_with_keys_of
+from cardcensus.sources.layouts import Clustered
+from cardcensus.sources.table import Table
 from tests.support import assert_rows, plan_of
 
 
@@ -35,3 +38,20 @@ def test_copies_are_dropped_at_any_size(spark, monkeypatch, small_input_bytes):
     monkeypatch.setattr(sparse_join, "SMALL_INPUT_BYTES", small_input_bytes)
     rows = spark.range(300).selectExpr("nullif(least(id, 200) % 150, 7) AS id").withColumn("page", F.md5(F.bin("id")))
     assert_rows(sparse_join.drop_copies(rows, "id"), map(tuple, rows.distinct().collect()))
+
+
+def test_values_too_many_to_list_are_not_read_to_their_end(spark, tmp_path):
+    table = Table(spark, tmp_path, layout=Clustered(["name"], ["name"]))
+    table.replace(spark.sql("SELECT '7' AS name"))
+    batch = spark.range(0, 100_000, 1, 2).selectExpr("if(id < 50000, string(id), raise_error('read too far')) AS name")
+    assert " IN " not in plan_of(rows_with_keys_of(table, batch, ["name"]))
+
+
+@pytest.mark.parametrize(
+    ("count", "last", "found"),
+    [(0, "'b'", ""), (3, "'b'", "ab"), (20_000, "'b'", "ab"), (3, "NULL", "abc"), (20_000, "NULL", "abc")],
+)
+def test_few_values_are_listed_however_often_they_repeat(spark, count, last, found):
+    values = spark.range(count).selectExpr(f"if(id < {count - 1}, 'a', {last})")
+    names = spark.sql("SELECT explode(array('a', 'b', 'c')) AS name")
+    assert_rows(names.where(sparse_join.may_be_among("name", values)), zip(found))
