@@ -10,6 +10,8 @@ that fold the batch, and these pair, number and write it in the same pass.
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ from cardcensus.sources.schemas import FLAG_DEFAULTS
 from cardcensus.sources.scratch import materialize
 from cardcensus.sources.table import Table, retried
 
-# Working columns of a batch: the stored row of a key, and the number of a new row.
-_STORED, _NUMBER = "_stored", "_number"
+# Working columns of a batch: the stored row of a key, the number of a new row, and whether a row has to be written.
+_STORED, _NUMBER, _DIFFERS = "_stored", "_number", "_differs"
 
 # Below this share of a table, reading a batch's stored rows twice takes fewer rows than a second scan of the table.
 _SMALL_BATCH_SHARE = 0.5
@@ -88,7 +90,7 @@ class Merge:
 
         If a key has too many records for one task, it goes by hash instead, after each task has folded its own.
         """
-        table, policy, is_new = self._table, self._policy, F.col(_STORED).isNull()
+        table, policy, is_new = self._table, self._policy, F.col(BEFORE).isNull()
         total, largest = key_counts(records, policy.keys)
         ranges = range_count(table.spark, total, largest)
         self._stored = held = table.read_or_empty()
@@ -102,12 +104,12 @@ class Merge:
         if ranges:
             rows = rows.repartitionByRange(ranges, *policy.keys)
         paired = _fold(rows, policy).where(F.col("_records") > 0).withColumn(_STORED, F.explode_outer(_STORED))
-        paired, count = numbered_where(paired, _NUMBER, is_new, policy.keys)
-        self._changes, new = paired.where(~is_new), paired.where(is_new)
-        self._concerned = self._changes.select(f"{_STORED}.*")
+        merged, count = numbered_where(_merged_rows(paired, self._stored.schema, policy), _NUMBER, is_new, policy.keys)
         if self._gives_ids:
-            new, self._last_id = new.withColumn(_NUMBER, F.col(_NUMBER) + last_id), last_id + count
-        self._added = _new_rows(new, self._stored.schema, policy, F.col(_NUMBER) if self._gives_ids else None)
+            new_id = (F.col(_NUMBER) + last_id).cast(self._stored.schema["id"].dataType)
+            merged = merged.withColumn("id", F.when(is_new, new_id).otherwise(F.col("id")))
+            self._last_id = last_id + count
+        self._changes, self._concerned = merged.drop(_NUMBER), merged.where(~is_new).select(f"{BEFORE}.*")
 
     def _fold_then_look_up(self, records: DataFrame) -> None:
         table, policy = self._table, self._policy
@@ -139,11 +141,12 @@ class Merge:
         columns from the keys, which is cheaper for the folded batch than for its records. ``notes``
         are stored with each revision.
         """
-        table, kept, added = self._table, self._stored.limit(0), completed(self._added)
         if self._pairs:
-            pairs = completed(self._changes).select(F.col(_STORED).alias("old"), F.struct("*").alias("new"))
-            kept = _updated_rows(pairs, self._stored.schema, self._policy)
-        elif not table.is_blank:
+            merged = _patched_rows(completed(self._changes), self._policy)
+            return self._revise(merged.drop(_DIFFERS), merged.where(_DIFFERS).drop(_DIFFERS), notes)
+
+        table, kept, added = self._table, self._stored.limit(0), completed(self._added)
+        if not table.is_blank:
             kept = _kept_rows(self._concerned, completed(self._changes), self._policy)
         merged = stack([kept, added])
         if not self._revises:
@@ -154,12 +157,16 @@ class Merge:
         if self._policy.replace:
             actions = {"deleted": self._concerned, "inserted": added}
             changed = stack(rows.withColumn(ACTION, F.lit(action)) for action, rows in actions.items())
+        elif table.is_blank:
+            changed = merged
         else:
             is_same = F.struct(*self._stored.columns).eqNullSafe(F.col(BEFORE))
-            changed = merged if table.is_blank else merged.where(~is_same)
-            if self._policy.supplied_by and not table.is_blank:
-                # Readers of the changes need the earlier values, but not which records had supplied them.
-                changed = changed.withColumn(BEFORE, F.col(BEFORE).dropFields(self._policy.supplied_by))
+            changed = _without_earlier_suppliers(merged.where(~is_same), self._policy)
+        return self._revise(merged, changed, notes)
+
+    def _revise(self, merged: DataFrame, changed: DataFrame, notes: Mapping[str, Column] | None) -> DataFrame:
+        """Write the ``changed`` rows, and return all ``merged`` ones with those that the batch didn't touch."""
+        table = self._table
         table.revise(changed.withColumns(notes or {}), last_id=self._last_id)
         others = without_keys_of(self._stored, self._concerned, table.row_key).withColumn(ACTION, F.lit("untouched"))
         if table.partitioning:
@@ -285,6 +292,42 @@ def _fold(records: DataFrame, policy: MergePolicy) -> DataFrame:
     return records.groupBy(*policy.keys).agg(*folds)
 
 
+def _merged_rows(paired: DataFrame, schema: StructType, policy: MergePolicy) -> DataFrame:
+    """The row that each key's folded records make of its stored row, which is kept as ``BEFORE``, or of none.
+
+    Patched columns may yet be completed, so ``_DIFFERS`` doesn't cover them until ``_patched_rows``.
+    """
+    updatable = {*policy.overwrite, *policy.if_supplied, policy.supplied_by, *policy.earliest, *policy.latest}
+
+    def value(column: StructField) -> Column:
+        # Mostly an insert equals an update of nulls. With both formulas everywhere, the JVM won't compile the code.
+        merged = _updated_value(column, F.lit(True), policy, _STORED)
+        if column.name not in (*updatable, *policy.patch):
+            merged = F.when(F.col(_STORED).isNull(), _new_value(column, paired.columns, policy)).otherwise(merged)
+        return merged.cast(column.dataType).alias(column.name)
+
+    rows = paired.alias("new").select(*map(value, schema), F.col(_STORED).alias(BEFORE))
+    differs = F.col(BEFORE).isNull() | _differs_in([name for name in schema.names if name in updatable])
+    return _without_earlier_suppliers(rows.withColumn(_DIFFERS, differs), policy)
+
+
+def _patched_rows(merged: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Completed ``_merged_rows`` with their action. A patched column that was left empty keeps its stored value."""
+    patched = [name for name in policy.patch if name in merged.columns]
+    rows = merged.withColumns({name: F.coalesce(name, F.col(BEFORE)[name]) for name in patched})
+    action = F.when(F.col(BEFORE).isNull(), "inserted").otherwise("updated")
+    return rows.withColumns({ACTION: action, _DIFFERS: F.col(_DIFFERS) | _differs_in(patched)})
+
+
+def _differs_in(columns: Sequence[str]) -> Column:
+    return reduce(or_, (~F.col(name).eqNullSafe(F.col(BEFORE)[name]) for name in columns), F.lit(False))
+
+
+def _without_earlier_suppliers(rows: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Readers of the changes need the earlier values, but not which records had supplied them."""
+    return rows.withColumn(BEFORE, F.col(BEFORE).dropFields(policy.supplied_by)) if policy.supplied_by else rows
+
+
 def _kept_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> DataFrame:
     if policy.replace:
         return without_keys_of(stored, changes, policy.keys).withColumn(ACTION, F.lit("untouched"))
@@ -312,20 +355,20 @@ def _added_rows(stored: DataFrame, changes: DataFrame, policy: MergePolicy) -> D
     )
 
 
-def _updated_value(column: StructField, matched: Column, policy: MergePolicy) -> Column:
+def _updated_value(column: StructField, matched: Column, policy: MergePolicy, stored: str = "old") -> Column:
     name = column.name
-    old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+    old, new = F.col(f"{stored}.{name}"), F.col(f"new.{name}")
     if name in policy.overwrite:
         if policy.stored_order:
             given = F.struct(*(F.col(f"new._last.{part}") for part in policy.stored_order))
-            matched &= given >= F.struct(*(F.col(f"old.{part}") for part in policy.stored_order))
+            matched &= given >= F.struct(*(F.col(f"{stored}.{part}") for part in policy.stored_order))
         return F.when(matched, F.col(f"new._last.{name}")).otherwise(old)
     if name in policy.patch:
         return F.coalesce(new, old)
     if name in policy.if_supplied:
         stays = new.isNull()
         if policy.supplied_by:
-            stays |= _supplier(f"new.{name}", policy) < F.col(f"old.{policy.supplied_by}.{name}")
+            stays |= _supplier(f"new.{name}", policy) < F.col(f"{stored}.{policy.supplied_by}.{name}")
         return F.when(stays, old).otherwise(new[name])
     if name == policy.supplied_by:
         return _suppliers(column, policy, "new.", old)
@@ -336,27 +379,26 @@ def _updated_value(column: StructField, matched: Column, policy: MergePolicy) ->
     return old
 
 
-def _new_rows(changes: DataFrame, schema: StructType, policy: MergePolicy, ids: Column | None = None) -> DataFrame:
-    given = changes.columns
-
-    def value(column: StructField) -> Column:
-        name = column.name
-        if name == "id" and ids is not None:
-            return ids
-        if name in policy.overwrite:
-            return F.col(f"_last.{name}")
-        if name in policy.insert_only:
-            return F.col(f"_first.{name}")
-        if name in policy.if_supplied:
-            return F.col(name)[name]
-        if name == policy.supplied_by:
-            return _suppliers(column, policy, "", F.lit(None).cast(column.dataType))
-        return F.col(name) if name in given else F.lit(FLAG_DEFAULTS.get(name))
-
-    columns = (value(column).cast(column.dataType).alias(column.name) for column in schema)
+def _new_rows(changes: DataFrame, schema: StructType, policy: MergePolicy) -> DataFrame:
+    columns = (_new_value(column, changes.columns, policy).alias(column.name) for column in schema)
     return changes.select(*columns, F.lit("inserted").alias(ACTION))
 
 
+def _new_value(column: StructField, given: Collection[str], policy: MergePolicy) -> Column:
+    name = column.name
+    if name in policy.overwrite:
+        value = F.col(f"_last.{name}")
+    elif name in policy.insert_only:
+        value = F.col(f"_first.{name}")
+    elif name in policy.if_supplied:
+        value = F.col(name)[name]
+    elif name == policy.supplied_by:
+        value = _suppliers(column, policy, "", F.lit(None).cast(column.dataType))
+    else:
+        value = F.col(name) if name in given else F.lit(FLAG_DEFAULTS.get(name))
+    return value.cast(column.dataType)
+
+
 def _supplier(folded: str, policy: MergePolicy) -> Column:
     """The time and id of the record that a folded value came from, as a table stores them; null if none gave one."""
     time, record = (f"{folded}.{part}" for part in policy.order[:2])

@@ -2,12 +2,14 @@ import random
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardcensus.operators.merge import MergePolicy, merge_into
+from cardcensus.operators.merge import Merge, MergePolicy, merge_into
 from cardcensus.operators.skew import ROWS_PER_SALT_SETTING
 from cardcensus.session import literal_rows, session_settings
 from cardcensus.sources.layouts import Clustered
+from cardcensus.sources.revisions import ACTION
 from cardcensus.sources.table import Table
 from tests.support import assert_rows, rows_shuffled, tuples
 
@@ -97,6 +99,25 @@ def test_a_clustered_table_ends_up_like_a_plain_one(spark, tmp_path, hot_from):
     assert_rows(*found)
 
 
+@pytest.mark.parametrize("layout", [None, Clustered(["key"])])
+def test_a_completed_column_is_written_only_where_it_changes_a_row(spark, tmp_path, layout):
+    table = Table(spark, tmp_path, row_key=["id"], layout=layout)
+    stored = [(1, None, None, None), (2, "", 1, 7), (3, "twice", 1, 7), (4, "twice", 1, 8), (5, "unlinked", 1, 9)]
+    table.replace(literal_rows(spark, stored, "id BIGINT, key STRING, value INT, link INT"))
+    given = [(None, None, None), ("", 1, None), ("twice", 1, None), ("unlinked", 1, None), ("new", None, None)]
+    records = literal_rows(spark, given * 2, "key STRING, value INT, link INT")
+    policy = MergePolicy(("key",), order=("value",), overwrite=("value",), patch=("link",))
+
+    def linked(rows):
+        return rows.withColumn("link", F.when(~F.col("key").eqNullSafe("unlinked"), 7))
+
+    written = [(1, None, None, 7, "updated"), (4, "twice", 1, 7, "updated"), (6, "new", None, 7, "inserted")]
+    for batch in (records, records, records.limit(0)):
+        Merge(table, batch, policy).apply(linked)
+        assert_rows(table.changes_since(1)["id", "key", "value", "link", ACTION], written)
+    assert_rows(table.read()["id", "link"], [(1, 7), (2, 7), (3, 7), (4, 7), (5, 9), (6, 7)])
+
+
 def test_a_batch_for_a_clustered_table_is_shuffled_once_to_merge_and_once_to_store(
     spark, as_if_large, tmp_path, monkeypatch
 ):
